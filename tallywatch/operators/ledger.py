@@ -71,6 +71,10 @@ class Ledger:
         """The postings that meet ``condition``."""
         return replace(self, postings=self.postings.where(condition))
 
+    def since(self, start: datetime) -> Ledger:
+        """The postings dated from ``start`` on, with no upper bound."""
+        return self.where(covered_by(Coverage(start)))
+
     def debits(self) -> Ledger:
         """The postings with a positive amount."""
         return self.where(F.col("amount") > 0)

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.config import Coverage, year_before
+from tallywatch.config import year_before
 from tallywatch.functions.text import count_text, fixed_width, money_text
-from tallywatch.operators.ledger import Ledger, covered_by
+from tallywatch.operators.ledger import Ledger
 from tallywatch.operators.ordering import first_rows
 from tallywatch.schemas import LONG, NET_TOTAL, TEXT, TIME, schema
 
@@ -33,7 +33,7 @@ def roll_up(ledger: Ledger) -> DataFrame:
 
 def last_year(ledger: Ledger, as_of: datetime) -> Ledger:
     """The postings that the rollup view covers: one calendar year back, with no upper bound."""
-    return ledger.where(covered_by(Coverage(year_before(as_of))))
+    return ledger.since(year_before(as_of))
 
 
 def latest(rollup: DataFrame, count: int) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tallywatch.operators.detection import stamp
 from tallywatch.operators.ledger import Ledger
 from tallywatch.operators.scenarios import Scenarios
 from tallywatch.operators.settings import profile_keys, resolve_thresholds
-from tallywatch.plans.daily import Outputs, RunSummary, alert, check_findings, log_outcome, resume, save
+from tallywatch.plans.daily import DailyJob, Outputs, RunSummary, check_findings, log_outcome
 from tallywatch.session import checkpoint
 
 log = logging.getLogger(__name__)
@@ -79,20 +81,27 @@ def run_profiles(
     transactions = scenarios.transaction_counts()
     anomalies = checkpoint(scenarios.anomalies([profile.threshold for profile in runnable]))
 
-    def store(position: int) -> RunSummary:
-        run, threshold = runs[position], runnable[position].threshold
-        try:
-            if run.label in outputs.findings:
-                return resume(run, outputs)
-            own = stamp(anomalies.where(F.col("scenario") == position), run, threshold)
-            summary = save(own, check_findings(own, threshold, transactions[position]), run, outputs)
-        except Exception as error:
-            log.exception("run %s failed", run.label)
-            return _not_run("failed", f"the run could not be stored: {type(error).__name__}")
-        log_outcome(run, summary)
-        return summary
+    def assess_share(position: int) -> tuple[DataFrame, RunSummary]:
+        threshold = runnable[position].threshold
+        share = stamp(anomalies.where(F.col("scenario") == position), runs[position], threshold)
+        return share, check_findings(share, threshold, transactions[position])
 
+    alerts = {}
     with ThreadPoolExecutor(_CONCURRENT_ALERTS) as pool:
-        alerts = [pool.submit(alert, store(position), run, outputs) for position, run in enumerate(runs)]
-    summaries.update((profile.profile_id, done.result()) for profile, done in zip(runnable, alerts))
+        for position, profile in enumerate(runnable):
+            job = DailyJob(runs[position], outputs)
+            summary = _save_alone(job, partial(assess_share, position))
+            alerts[profile.profile_id] = pool.submit(job.alert, summary)
+    summaries.update((profile_id, alert.result()) for profile_id, alert in alerts.items())
     return dict(sorted(summaries.items()))
+
+
+def _save_alone(job: DailyJob, find: Callable[[], tuple[DataFrame, RunSummary]]) -> RunSummary:
+    """Save one profile's run. Whatever goes wrong becomes its status instead of stopping the others."""
+    try:
+        summary = job.save(find)
+    except Exception as error:
+        log.exception("run %s failed", job.run.label)
+        return _not_run("failed", f"the run could not be stored: {type(error).__name__}")
+    log_outcome(job.run, summary)
+    return summary

@@ -11,7 +11,7 @@ from tallywatch.plans.daily import Outputs, queue_alert
 from tallywatch.queries import example
 from tallywatch.queries.example import CLOCK_SQL, LISTING_ORDER_SQL, RUN, THRESHOLD, WITH_LEDGER, money_sql
 from tallywatch.session import checkpoint
-from tallywatch.sources.exports import read_export, write_export
+from tallywatch.sources.exports import as_listing, read_export, write_export
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.history import History
 
@@ -37,7 +37,7 @@ def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of a run's anomalies, exported as CSV for analysts and read back."""
     export = Folder.scratch(spark) / RUN.export_name
-    write_export(checkpoint(example.stamped_anomalies(spark, data_dir)), export)
+    write_export(as_listing(example.stamped_anomalies(spark, data_dir)), export)
     return read_export(export)
 
 
@@ -52,5 +52,5 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     run = replace(RUN, recipients=("audit@ledger.example", "books@ledger.example"))
     folder = Folder.scratch(spark)
     outputs = Outputs(History(folder / "history"), folder)
-    queue_alert(checkpoint(example.stamped_anomalies(spark, data_dir)), run, THRESHOLD, outputs)
+    queue_alert(as_listing(example.stamped_anomalies(spark, data_dir)), run, THRESHOLD, outputs)
     return outputs.outbox.read().drop("export_path")

@@ -12,8 +12,9 @@ from tallywatch.queries.example import (
     LISTING_ORDER_SQL,
     MEAN_SQL,
     RUN,
+    STAMPS_SQL,
     THRESHOLD,
-    TRANSACTION_COLUMNS_SQL,
+    TRANSACTION_SQL,
     WITH_LEDGER,
 )
 from tallywatch.session import checkpoint
@@ -26,7 +27,7 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return example.transactions(spark, data_dir).rows().select(*TRANSACTION_COLUMNS)
 
 
-LOAD_TRANSACTIONS_SQL = f"{WITH_LEDGER} SELECT {TRANSACTION_COLUMNS_SQL} FROM transactions"
+LOAD_TRANSACTIONS_SQL = f"{WITH_LEDGER} SELECT {TRANSACTION_SQL} FROM transactions"
 
 
 def ordered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def ordered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERED_TRANSACTIONS_SQL = f"""{WITH_LEDGER}
-SELECT row_number() OVER (ORDER BY {LISTING_ORDER_SQL}) AS row_no, {TRANSACTION_COLUMNS_SQL} FROM transactions"""
+SELECT row_number() OVER (ORDER BY {LISTING_ORDER_SQL}) AS row_no, {TRANSACTION_SQL} FROM transactions"""
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def account_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACCOUNT_BASELINE_SQL = f"""{WITH_LEDGER}
-SELECT {TRANSACTION_COLUMNS_SQL}, statistics.* EXCLUDE (accountid), pct_diff_from_avg,
+SELECT {TRANSACTION_SQL}, statistics.* EXCLUDE (accountid), pct_diff_from_avg,
        pct_diff_from_avg >= {THRESHOLD} AS is_anomaly
 FROM scored JOIN statistics USING (accountid)"""
 
@@ -74,9 +75,7 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.detect(example.ledger(spark, data_dir), RUN, THRESHOLD)
 
 
-DETECT_ANOMALIES_SQL = f"""
-SELECT *, {CLOCK_SQL} AS detection_date, {THRESHOLD}::DOUBLE AS threshold_used, '{RUN.company}' AS company
-FROM ({ACCOUNT_BASELINE_SQL}) WHERE is_anomaly"""
+DETECT_ANOMALIES_SQL = f"SELECT *, {STAMPS_SQL} FROM ({ACCOUNT_BASELINE_SQL}) WHERE is_anomaly"
 
 
 def anomaly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,9 +64,11 @@ def outputs(data: Dataset) -> Outputs:
 
 CLOCK_SQL = f"TIMESTAMP '{CLOCK}'"
 SINCE_SQL = f"TIMESTAMP '{RUN.since}'"
+STAMPS_SQL = f"{CLOCK_SQL} AS detection_date, {THRESHOLD}::DOUBLE AS threshold_used, '{RUN.company}' AS company"
+HIGHEST_ID_SQL = "(SELECT coalesce(max(anomaly_id), 0) FROM anomaly_history)"
 NET_SQL = "(coalesce(curdebit, 0)::DECIMAL(19,2) - coalesce(curcredit, 0))::DECIMAL(19,2)"
 LISTING_ORDER_SQL = "accountid, dtmdate, amount, accountnumber NULLS FIRST, account NULLS FIRST"
-TRANSACTION_COLUMNS_SQL = "accountid, accountnumber, account, dtmdate, amount"
+TRANSACTION_SQL = "accountid, accountnumber, account, dtmdate, amount"
 
 
 def double_sql(decimal: str) -> str:

@@ -12,7 +12,7 @@ from tallywatch.operators import history
 from tallywatch.plans.archive import Archive
 from tallywatch.plans.cases import CaseBook, ReportedPostings
 from tallywatch.queries import example
-from tallywatch.queries.example import RUN, TRANSACTION_COLUMNS_SQL, WITH_LEDGER
+from tallywatch.queries.example import RUN, TRANSACTION_SQL, WITH_LEDGER
 from tallywatch.sources.dataset import Dataset
 from tallywatch.sources.folder import Folder
 
@@ -109,6 +109,6 @@ def unreported_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNREPORTED_ANOMALIES_SQL = f"""{WITH_LEDGER}
-SELECT {TRANSACTION_COLUMNS_SQL}, avg_amount, pct_diff_from_avg
+SELECT {TRANSACTION_SQL}, avg_amount, pct_diff_from_avg
 FROM anomalies
 ANTI JOIN (FROM anomaly_history WHERE company = '{RUN.company}') USING (accountid, dtmdate, amount)"""

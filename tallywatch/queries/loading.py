@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatch.plans.ingest import Landing
 from tallywatch.plans.quarantine import import_staged
 from tallywatch.queries import example
-from tallywatch.queries.example import CLOCK, CLOCK_SQL, RUN, stored_sql
+from tallywatch.queries.example import CLOCK, CLOCK_SQL, HIGHEST_ID_SQL, RUN, stored_sql
 from tallywatch.sources.dataset import Dataset
 from tallywatch.sources.folder import Folder
 
@@ -67,8 +67,7 @@ judged AS (
         WHEN length(company) > 100 THEN 'company' END AS rejected_for
     FROM typed),
 admitted AS (
-    SELECT (SELECT coalesce(max(anomaly_id), 0) FROM anomaly_history) + row_number() OVER (ORDER BY stage_id)
-               AS anomaly_id,
+    SELECT {HIGHEST_ID_SQL} + row_number() OVER (ORDER BY stage_id) AS anomaly_id,
            typed.*, {CLOCK_SQL} AS created_at
     FROM typed JOIN judged USING (stage_id) WHERE rejected_for IS NULL)
 SELECT * FROM judged LEFT JOIN admitted USING (stage_id)"""

@@ -19,7 +19,7 @@ from tallywatch.queries.example import (
     NET_SQL,
     RUN,
     THRESHOLD,
-    TRANSACTION_COLUMNS_SQL,
+    TRANSACTION_SQL,
     WITH_LEDGER,
     double_sql,
     percent_above_sql,
@@ -115,7 +115,7 @@ considered AS (FROM debits WHERE dtmdate >= TIMESTAMP '{LAST_MONTH}' - INTERVAL
 frozen AS (
     SELECT accountid, {MEAN_SQL} AS avg_amount
     FROM considered WHERE loaded_at <= TIMESTAMP '{LAST_MONTH}' GROUP BY accountid)
-SELECT {TRANSACTION_COLUMNS_SQL}, loaded_at, avg_amount,
+SELECT {TRANSACTION_SQL}, loaded_at, avg_amount,
        {percent_above_sql("amount", "avg_amount")} AS pct_diff_from_avg,
        if(avg_amount IS NULL, 'no_baseline', 'above_mean') AS reason
 FROM considered LEFT JOIN frozen USING (accountid)

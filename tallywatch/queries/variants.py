@@ -19,7 +19,7 @@ from tallywatch.queries.example import (
     RUN,
     SINCE_SQL,
     THRESHOLD,
-    TRANSACTION_COLUMNS_SQL,
+    TRANSACTION_SQL,
     WITH_LEDGER,
     double_sql,
     percent_above_sql,
@@ -36,7 +36,7 @@ def credit_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CREDIT_ANOMALIES_SQL = f"""{WITH_LEDGER},
 credits AS (SELECT * REPLACE (-amount AS amount) FROM joined WHERE amount < 0 AND dtmdate >= {SINCE_SQL})
-SELECT {TRANSACTION_COLUMNS_SQL}, avg_amount, pct_diff_from_avg
+SELECT {TRANSACTION_SQL}, avg_amount, pct_diff_from_avg
 FROM {scored_sql("credits")} WHERE pct_diff_from_avg >= {THRESHOLD}"""
 
 

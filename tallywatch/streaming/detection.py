@@ -15,7 +15,7 @@ from tallywatch.functions.times import at
 from tallywatch.operators.detection import reaches, with_deviation
 from tallywatch.operators.ledger import POSTING_KEY, Catalogue, Ledger, partial_totals
 from tallywatch.operators.ordering import as_of
-from tallywatch.plans.daily import Outputs, detect_and_alert
+from tallywatch.plans.daily import DailyJob, Outputs
 from tallywatch.plans.incremental import baseline_table
 from tallywatch.schemas import LONG, NET, POSTINGS, REAL, TEXT, TIME, schema
 from tallywatch.session import cached
@@ -72,7 +72,8 @@ class RecurringDetection(StreamJob):
         self.landed.append(delivery, label, {"as_of": run.as_of.isoformat()})
         clock = datetime.fromisoformat(self.landed.batch(label).read_note()["as_of"])
         ledger = Ledger.of(self.landed.read(), self.read_accounts())
-        detect_and_alert(ledger, self.read_settings(), replace(run, as_of=clock, tag=label), self.outputs)
+        job = DailyJob(replace(run, as_of=clock, tag=label), self.outputs)
+        job.detect_and_alert(ledger, self.read_settings())
 
 
 class FrozenBaselineDetection(StreamJob):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallywatch.session import cached
+from tallywatch.session import checkpoint
 from tallywatch.sources.folder import Folder
 
 
@@ -62,6 +62,4 @@ class AggregatingStreamJob(StreamJob):
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The state store commits as the batch is computed: do that once and in full, even on a replay.
-        with cached(batch):
-            batch.count()
-            super()._take_batch(batch, batch_id)
+        super()._take_batch(checkpoint(batch), batch_id)

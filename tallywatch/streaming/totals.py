@@ -11,11 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.config import Coverage
 from tallywatch.functions.amounts import net_amount, total
 from tallywatch.functions.times import day_of
 from tallywatch.operators.detection import finish_statistics, spread_aggregates
-from tallywatch.operators.ledger import Catalogue, Ledger, as_listed, covered_by, partial_totals
+from tallywatch.operators.ledger import Catalogue, Ledger, as_listed, partial_totals
 from tallywatch.operators.rollup import roll_up
 from tallywatch.plans.incremental import rollup_table
 from tallywatch.schemas import DAY, LONG, NET, NET_TOTAL, POSTINGS, REAL, TIME, schema
@@ -46,7 +45,7 @@ class RollupStream(StreamJob):
         self.rollup = rollup_table(folder / "rollup")
 
     def take(self, delivery: DataFrame, label: str) -> None:
-        ledger = Ledger.of(delivery, self.catalogue).where(covered_by(Coverage(self.since)))
+        ledger = Ledger.of(delivery, self.catalogue).since(self.since)
         self.rollup.merge(roll_up(ledger), self.rollup.sums(), label)
 
 
