@@ -116,4 +116,4 @@ def as_of(
 def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows, numbered as ``row_no``. Each task passes on only its own first rows."""
     row_no = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(row_no.alias("row_no"), "*")
+    return rows.drop("row_no").orderBy(*order).limit(count).select(row_no.alias("row_no"), "*")

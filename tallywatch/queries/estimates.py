@@ -17,6 +17,10 @@ from tallywatch.sources.dataset import Dataset
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable
 
+# The two supervised models learn from what lies before these times and are applied to the rest.
+TRIAGED_SINCE = datetime(2024, 2, 15)
+PREDICTED_SINCE = datetime(2024, 2, 1)
+
 
 def approx_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load by month and overall, from small stored summaries that combine without the ledger."""
@@ -60,9 +64,9 @@ def account_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each recently stored anomaly, the probability of a real error, learned from earlier verdicts."""
     data = Dataset(spark, data_dir)
-    return rank_for_review(data["anomaly_history"], data["anomaly_reviews"], datetime(2024, 2, 15))
+    return rank_for_review(data["anomaly_history"], data["anomaly_reviews"], TRIAGED_SINCE)
 
 
 def expected_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent transactions against what account and calendar predict, so month-end peaks pass."""
-    return expected_amounts(example.transactions(spark, data_dir), datetime(2024, 2, 1), THRESHOLD)
+    return expected_amounts(example.transactions(spark, data_dir), PREDICTED_SINCE, THRESHOLD)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ class Replay:
         position = position.cast("double")
         shares = [part / deliveries for part in range(1, deliveries)]
         cuts = table.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
+        starts = [math.nextafter(cut, math.inf) for cut in cuts or ()]
         self._waiting = BatchTable(folder / "waiting", table.schema, "delivery")
-        self._waiting.write_partitioned(table.withColumn("delivery", band(position, cuts or [])))
+        self._waiting.write_partitioned(table.withColumn("delivery", band(position, starts)))
         self._inbox = (folder / "inbox").create()
         self.stream = parquet_stream(folder.spark, self._inbox.path, table.schema)
 

@@ -1,14 +1,18 @@
-"""Comparing Spark results with SQL run by DuckDB."""
+"""Comparing results with each other and with SQL run by DuckDB, and looking at plans."""
 
 from __future__ import annotations
 
+import io
 import math
+from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywatch.sources.dataset import TABLES
 
@@ -58,3 +62,16 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     got_columns, wanted_columns = ([(field.name, field.type) for field in t.schema] for t in (got, wanted))
     assert got_columns == wanted_columns, f"{got_columns} != {wanted_columns}"
     assert_same_rows(got, wanted)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task of their last stage gets."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
