@@ -6,15 +6,16 @@ import json
 from dataclasses import asdict
 
 from tallywatch import schemas
-from tallywatch.cli.options import ALERT_OPTIONS, RUN_OPTIONS, Commands, Invocation
+from tallywatch.cli.options import ALERT_OPTIONS, Commands, Invocation
 from tallywatch.config import Coverage, days_before, year_before
 from tallywatch.operators.detection import find_anomalies
 from tallywatch.operators.settings import profile_keys
-from tallywatch.plans import database, incremental, quarantine, setup, views
+from tallywatch.plans import incremental, quarantine, setup, views
 from tallywatch.plans.archive import Archive
 from tallywatch.plans.backfill import Backfill, daily_clocks
 from tallywatch.plans.cases import CaseBook, ReportedPostings
 from tallywatch.plans.daily import DailyJob, RunSummary
+from tallywatch.plans.database import TableNames, detect_in_database
 from tallywatch.plans.ingest import Landing
 from tallywatch.plans.profiles import run_profiles
 from tallywatch.queries import all_queries
@@ -24,6 +25,7 @@ from tallywatch.sources.text_files import read_lines
 
 commands = Commands()
 _LEDGER = ("postings", "accounts")
+_DAILY_OPTIONS = ("as-of", "lookback-days", "setting-key", *ALERT_OPTIONS)
 
 
 def _report(summary: RunSummary, **identity: object) -> bool:
@@ -52,11 +54,11 @@ def merge_settings(call: Invocation) -> None:
     setup.merge_changes(call.settings_store(), call.table("changes", schemas.SETTING_CHANGES))
 
 
-@commands.add(*_LEDGER, "settings", "history", "output", "company", optional=[*RUN_OPTIONS, *ALERT_OPTIONS])
+@commands.add(*_LEDGER, "settings", "history", "output", "company", optional=_DAILY_OPTIONS)
 def detect(call: Invocation) -> bool:
     """Run the daily job: detect, append to history, export and queue the alert."""
     run = call.run()
-    return _report(DailyJob(run, call.outputs()).detect_and_alert(call.ledger(), call.settings()), as_of=run.as_of)
+    return _report(DailyJob(run, call.outputs()).detect_and_alert(call), as_of=run.as_of)
 
 
 @commands.add(*_LEDGER, "profiles", "settings", "history", "output", optional=["as-of", "sender"])
@@ -68,13 +70,13 @@ def detect_profiles(call: Invocation) -> bool:
     return all(outcomes)
 
 
-@commands.add("url", "company", optional=["table", "jdbc-option", "connections", *RUN_OPTIONS])
+@commands.add("url", "output", "company", optional=["table", "jdbc-option", "connections", *_DAILY_OPTIONS])
 def detect_database(call: Invocation) -> bool:
-    """Run detection on the tables of a relational database and append to its history table."""
+    """Run the daily job on the ledger, settings and history tables of a relational database."""
     args, run = call.args, call.run()
     connection = Database(call.spark, args.url, dict(args.jdbc_option), args.connections)
-    tables = database.TableNames(**dict(args.table))
-    return _report(database.run_detection(connection, tables, run), as_of=run.as_of)
+    tables = TableNames(**dict(args.table))
+    return _report(detect_in_database(connection, tables, run, call.output()), as_of=run.as_of)
 
 
 @commands.add(*_LEDGER, "history", "output", "company", optional=["as-of", "lookback-days", "threshold"])

@@ -87,7 +87,6 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
 }
 
-RUN_OPTIONS = ("as-of", "lookback-days", "setting-key")
 ALERT_OPTIONS = ("sender", "recipient", "no-alerts")
 
 
@@ -135,8 +134,8 @@ class Invocation:
         return Outputs(self.history(), self.output())
 
     def clock(self) -> datetime:
-        """The given clock, or the time now."""
-        return getattr(self.args, "as_of", None) or datetime.now()
+        """The given clock, or the time now in whole seconds, which every database stores unchanged."""
+        return getattr(self.args, "as_of", None) or datetime.now().replace(microsecond=0)
 
     def run(self) -> Run:
         """The run that the arguments describe."""

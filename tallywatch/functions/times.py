@@ -30,9 +30,9 @@ def month_of(time: str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
-def epoch_seconds(time: str) -> Column:
-    """Exact seconds since the start of 1970, with their fraction."""
-    return (F.col(time) - at(datetime(1970, 1, 1))).cast("decimal(20,6)")
+def whole_seconds(time: str) -> Column:
+    """A time as a number: the whole seconds since the start of the year 1."""
+    return (F.col(time) - at(datetime.min)).cast("long")
 
 
 def is_weekend(time: str) -> Column:

@@ -7,8 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.amounts import total
-from tallywatch.functions.times import at, days, epoch_seconds
+from tallywatch.functions.amounts import percent_of, to_cents, total
+from tallywatch.functions.times import at, day_of, days, month_of, whole_seconds
 from tallywatch.operators.admission import is_unfit
 from tallywatch.operators.ledger import POSTING_KEY, Ledger
 from tallywatch.operators.ordering import as_of
@@ -80,7 +80,7 @@ def repeated_postings(debits: DataFrame, gap: timedelta) -> DataFrame:
     continues = F.col("first_at") <= F.lag("last_at").over(in_time) + F.lit(gap)
     return (
         debits.where(F.col("accountid").isNotNull())
-        .groupBy("accountid", "amount", F.floor(epoch_seconds("dtmdate") / gap_seconds).alias("slot"))
+        .groupBy("accountid", "amount", F.floor(whole_seconds("dtmdate") / gap_seconds).alias("slot"))
         .agg(F.min("dtmdate").alias("first_at"), F.max("dtmdate").alias("last_at"), F.count("*").alias("rows"))
         .withColumn("opens_chain", ~F.coalesce(continues, F.lit(False)))
         .withColumn("chain", F.count_if("opens_chain").over(in_time))
@@ -96,6 +96,34 @@ def repeated_postings(debits: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def dormant_accounts_woken(ledger: Ledger, since: datetime, silent_days: int) -> DataFrame:
+    """The days from ``since`` on when an account was posted to after at least ``silent_days`` of silence."""
+    day = F.col("posting_day")
+    silence = F.datediff(day, F.lag(day).over(Window.partitionBy("accountid").orderBy(day))) - 1
+    return (
+        ledger.postings.dropna(subset=["accountid", "dtmdate"])
+        .groupBy("accountid", day_of("dtmdate").alias("posting_day"))
+        .agg(F.count("*").alias("postings"), F.sum("amount").alias("net_amount"))
+        .withColumn("silent_days", silence)
+        .where((F.col("silent_days") >= silent_days) & (day >= at(since).cast("date")))
+    )
+
+
+def first_digit_profile(transactions: Ledger) -> DataFrame:
+    """Per month and leading digit: its share of the amounts, and its excess over Benford's law."""
+    digit = F.substring(to_cents(F.col("amount")).cast("string"), 1, 1).cast("int")
+    counts = F.array(*(total("count_transactions", F.col("digit") == number) for number in range(1, 10)))
+    return (
+        transactions.totals(month_of("dtmdate").alias("month_start"), digit.alias("digit"))
+        .groupBy("month_start")
+        .agg(counts.alias("counts"), F.sum("count_transactions").alias("in_month"))
+        .select("month_start", "in_month", F.posexplode("counts").alias("position", "transactions"))
+        .withColumn("digit", F.col("position") + 1)
+        .select("month_start", "digit", "transactions", percent_of("transactions", "in_month").alias("share_pct"))
+        .withColumn("excess_pct", F.col("share_pct") - F.log10(1 + 1 / F.col("digit")) * 100)
+    )
+
+
 def with_reversals(anomalies: DataFrame, credits: DataFrame, within_days: int) -> DataFrame:
     """Add ``reversed_at``: the time of the first equal credit on the account within ``within_days``."""
     reversals = (

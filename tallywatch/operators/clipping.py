@@ -15,10 +15,10 @@ from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.amounts import from_cents, to_cents
+from tallywatch.functions.amounts import from_cents, or_zero, to_cents
 from tallywatch.operators.ledger import Ledger
 from tallywatch.session import checkpoint
 
@@ -26,10 +26,12 @@ from tallywatch.session import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIGMAS = 3
-# The most that Spark's optimizer applies as a per-group limit before the shuffle, by default.
-TOP_AMOUNTS = 1000
+# The most distinct amounts of one account that a task is given: about 3 MB.
+TOP_AMOUNTS = 200_000
 # Squares are summed in two halves of nine digits, so that even the largest amounts stay exact.
 _HALF = 10**9
+# What an account carries from pass to pass.
+_PROGRESS = ("copies", "transactions", "clips_so_far")
 
 
 class Clipped(NamedTuple):
@@ -75,55 +77,53 @@ def _clip_accounts(accounts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(outcomes, columns=Clipped._fields)
 
 
-def _one_pass(remaining: DataFrame, top_amounts: int) -> DataFrame:
-    """Clip every account in ``remaining`` as far as its ``top_amounts`` largest amounts allow."""
-    cents, weight = to_cents(F.col("amount")), F.col("weight").cast("decimal(38,0)")
+def _one_pass(amounts: DataFrame) -> DataFrame:
+    """Clip every account as far as its amounts above ``floor`` allow."""
+    cents, weight = F.col("cents"), F.col("count") * F.col("copies")
     high, low = F.call_function("div", cents, F.lit(_HALF)), cents % _HALF
     power_sums = {"cents": cents, "high_high": high * high, "high_low": high * low, "low_low": low * low}
-    sums = remaining.groupBy("accountid").agg(
-        F.sum("weight").alias("rows"),
-        F.max("clips_so_far").alias("clips_so_far"),
-        F.coalesce(F.max("transactions"), F.sum("weight")).alias("transactions"),
-        *(F.sum(weight * term).alias(name) for name, term in power_sums.items()),
+    is_top = cents > F.col("floor")
+    # The next amount down goes along without weight: it shows whether clipping ends above it.
+    next_down = F.struct(or_zero(F.max(F.when(~is_top, cents))).alias("cents"), F.lit(0).alias("weight"))
+    top = F.collect_list(F.when(is_top, F.struct(cents, weight.alias("weight"))))
+    accounts = amounts.groupBy("accountid", *_PROGRESS).agg(
+        F.sum(weight).alias("rows"),
+        *(F.sum(weight.cast("decimal(38,0)") * term).alias(name) for name, term in power_sums.items()),
+        F.sort_array(F.concat(top, F.array(next_down)), asc=False).alias("top"),
     )
-    rank = F.row_number().over(Window.partitionBy("accountid").orderBy(F.desc("amount")))
-    from_the_top = F.sort_array(F.collect_list(F.struct(cents.alias("cents"), "weight")), asc=False)
-    largest = (
-        remaining.select("accountid", "amount", "weight", rank.alias("rank"))
-        .where(F.col("rank") <= top_amounts)
-        .groupBy("accountid")
-        .agg(from_the_top["cents"].alias("amounts"), from_the_top["weight"].alias("weights"))
-    )
-    outcome = F.pandas_udf(_clip_accounts, _CLIPPED)(F.struct("rows", *power_sums, "amounts", "weights"))
-    return (
-        sums.join(largest, "accountid")
-        .select("accountid", "transactions", "clips_so_far", outcome.alias("outcome"))
-        .withColumn("clips_so_far", F.col("clips_so_far") + F.col("outcome.clips"))
-        .select("accountid", "transactions", "clips_so_far", "outcome.*")
+    lists = F.col("top.cents").alias("amounts"), F.col("top.weight").alias("weights")
+    outcome = F.pandas_udf(_clip_accounts, _CLIPPED)(F.struct("rows", *power_sums, *lists))
+    clipped = accounts.select("accountid", *_PROGRESS, outcome.alias("outcome"))
+    return clipped.select("accountid", *_PROGRESS, "outcome.*").withColumn(
+        "clips_so_far", F.col("clips_so_far") + F.col("clips")
     )
 
 
 def clipped_baselines(transactions: Ledger, top_amounts: int = TOP_AMOUNTS) -> DataFrame:
-    """Per account: how often it was clipped, how many amounts that removed, and the baseline of the rest."""
-    amounts = transactions.postings.groupBy("accountid", "amount").count()
-    remaining = transactions.attach(amounts, transactions.catalogue.listings).select(
-        "accountid",
-        "amount",
-        (F.col("count") * F.col("copies")).alias("weight"),
-        F.lit(0).alias("clips_so_far"),
-        F.lit(None).cast("long").alias("transactions"),
+    """Per account: how often it was clipped, how many amounts that removed, and the baseline of the rest.
+
+    A task gets all of an account's distinct amounts if there are at most ``top_amounts``, and otherwise
+    those within that many cents of its ceiling, which cannot be more.
+    """
+    cents, ceiling = F.col("cents"), F.col("ceiling")
+    amounts = checkpoint(transactions.postings.groupBy("accountid", to_cents(F.col("amount")).alias("cents")).count())
+    unsettled = (
+        amounts.groupBy("accountid")
+        .agg(F.count("*").alias("distinct"), F.sum("count").alias("postings"), F.max(cents).alias("ceiling"))
+        .join(transactions.catalogue.listings, "accountid")
+        .withColumns({"transactions": F.col("postings") * F.col("copies"), "clips_so_far": F.lit(0)})
+        .withColumn("floor", F.when(F.col("distinct") > top_amounts, ceiling - top_amounts).otherwise(0))
     )
-    settled = []
+    remaining, settled = transactions.attach(amounts, unsettled), []
     while True:
-        remaining = checkpoint(remaining)
-        outcomes = checkpoint(_one_pass(remaining, top_amounts))
+        outcomes = checkpoint(_one_pass(remaining))
         settled.append(outcomes.where("settled"))
-        unsettled = outcomes.where(~F.col("settled"))
+        unsettled = outcomes.where(~F.col("settled")).select("accountid", *_PROGRESS, ceiling)
         if unsettled.isEmpty():
             break
-        progress = unsettled.select("accountid", "ceiling", "clips_so_far", "transactions")
-        remaining = transactions.attach(remaining.select("accountid", "amount", "weight"), progress)
-        remaining = remaining.where(to_cents(F.col("amount")) <= F.col("ceiling"))
+        unsettled = unsettled.withColumn("floor", ceiling - top_amounts)
+        remaining = transactions.attach(remaining.select(*amounts.columns), unsettled)
+        remaining = checkpoint(remaining.where(cents <= ceiling))
     return reduce(DataFrame.union, settled).select(
         "accountid",
         F.col("clips_so_far").alias("rounds"),
@@ -131,5 +131,5 @@ def clipped_baselines(transactions: Ledger, top_amounts: int = TOP_AMOUNTS) -> D
         (F.col("transactions") - F.col("kept")).alias("removed"),
         "avg_amount",
         "std_amount",
-        from_cents(F.col("ceiling")).alias("max_amount"),
+        from_cents(ceiling).alias("max_amount"),
     )

@@ -12,9 +12,12 @@ from tallywatch.config import Run
 from tallywatch.functions.amounts import mean_of, percent_above
 from tallywatch.functions.times import at
 from tallywatch.operators.ledger import TRANSACTION_COLUMNS, Ledger
+from tallywatch.schemas import ANOMALIES
 
 STATISTICS_COLUMNS = ("avg_amount", "std_amount", "min_amount", "max_amount", "count_transactions")
-ANOMALY_COLUMNS = (*TRANSACTION_COLUMNS, "avg_amount", "pct_diff_from_avg")
+
+# Keeps a pre-filter on the safe side of floating-point rounding.
+_ROUNDING_MARGIN = 1e-9
 
 
 def spread_aggregates() -> dict[str, Column]:
@@ -50,6 +53,11 @@ def reaches(threshold: float | Column) -> Column:
     return F.col("pct_diff_from_avg") >= threshold
 
 
+def may_reach(threshold: float, lowest_mean: Column) -> Column:
+    """A pre-filter that keeps every row which reaches ``threshold`` against ``lowest_mean`` or a higher one."""
+    return percent_above("amount", lowest_mean * (1 - _ROUNDING_MARGIN)) >= threshold
+
+
 def score(transactions: Ledger, baselines: DataFrame | None = None) -> DataFrame:
     """Every transaction with its account's baseline and its deviation from the mean.
 
@@ -67,7 +75,7 @@ def flag(scored: DataFrame, threshold: float) -> DataFrame:
 
 def find_anomalies(transactions: Ledger, threshold: float, baselines: DataFrame | None = None) -> DataFrame:
     """The transactions that reach the threshold, with their account's mean and their deviation."""
-    return score(transactions, baselines).where(reaches(threshold)).select(*ANOMALY_COLUMNS)
+    return score(transactions, baselines).where(reaches(threshold)).select(*ANOMALIES.names)
 
 
 def stamp(anomalies: DataFrame, run: Run, threshold: float) -> DataFrame:

@@ -64,13 +64,16 @@ class HotKeys:
     pieces: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the buckets that hold more than a fraction of one task's fair share of ``rows``."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
+        """Find the buckets that hold more than a fraction of one task's fair share of ``rows``.
+
+        If ``rows`` is already aggregated, ``weight`` names the column that holds the counts.
+        """
         tasks = shuffle_partitions(rows.sparkSession)
         # Equal values of different types hash differently, so both sides hash in the types of `rows`.
         typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
         bucket = F.pmod(F.hash(*typed_keys), F.lit(tasks * _BUCKETS_PER_TASK))
-        counts = Counter(dict(rows.groupBy(bucket).count().collect()))
+        counts = Counter(dict(rows.groupBy(bucket).agg(F.sum(weight or F.lit(1))).collect()))
         piece_rows = max(1, counts.total() // (tasks * _PIECES_PER_TASK))
         pieces = {number: math.ceil(count / piece_rows) for number, count in counts.most_common()}
         return cls(keys, bucket, {number: count for number, count in pieces.items() if count > 1})

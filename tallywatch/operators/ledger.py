@@ -20,6 +20,7 @@ from tallywatch.functions.amounts import mean_of, net_amount
 from tallywatch.functions.times import at
 from tallywatch.operators.joins import ROW_BYTES, HotKeys, Size
 from tallywatch.schemas import NET_TOTAL
+from tallywatch.session import checkpoint
 
 TRANSACTION_COLUMNS = ("accountid", "accountnumber", "account", "dtmdate", "amount")
 # Listings run by account and time; the other columns only make the order total.
@@ -107,24 +108,37 @@ class Ledger:
     ) -> DataFrame:
         """The joined rows, with their ``account`` name and the columns of ``per_account``."""
         names = self.catalogue.names
-        dimension = names if per_account is None else names.join(per_account, "accountid", how)
-        return self.attach(self.postings, dimension, row_bytes)
+        if per_account is None:
+            return self.attach(self.postings, names)
+        if self._can_broadcast(row_bytes) or "count_transactions" not in per_account.columns:
+            return self.attach(self.postings, names.join(per_account, "accountid", how), row_bytes)
+        # The counts already say which accounts are busy. Keeping them saves a pass over the postings.
+        per_account = checkpoint(per_account)
+        hot_accounts = HotKeys.of(per_account, ["accountid"], weight="count_transactions")
+        return _salted(self.postings, names.join(per_account, "accountid", how), hot_accounts)
 
     def attach(self, rows: DataFrame, dimension: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
         """Inner-join ``rows`` made from these postings to a table with at most the catalogue's rows.
 
         ``row_bytes`` must cover one row of ``dimension`` apart from the account's name.
         """
-        if self.catalogue.size.fits_broadcast(rows.sparkSession, row_bytes):
+        if self._can_broadcast(row_bytes):
             return rows.join(F.broadcast(dimension), "accountid")
-        spread = [name for name in ("dtmdate", "amount") if name in rows.columns]
-        return self._hot_accounts.join(rows, dimension, "inner", spread)
+        return _salted(rows, dimension, self._hot_accounts)
+
+    def _can_broadcast(self, row_bytes: int) -> bool:
+        return self.catalogue.size.fits_broadcast(self.postings.sparkSession, row_bytes)
 
     @cached_property
     def _hot_accounts(self) -> HotKeys:
         return HotKeys.of(self.postings, ["accountid"])
 
 
+def _salted(rows: DataFrame, dimension: DataFrame, hot_accounts: HotKeys) -> DataFrame:
+    spread = [name for name in ("dtmdate", "amount", "cents") if name in rows.columns]
+    return hot_accounts.join(rows, dimension, "inner", spread)
+
+
 def partial_totals() -> list[Column]:
     """Aggregates: the count and sum of postings that have not met the catalogue yet."""
     return [F.count("*").alias("count_transactions"), F.sum("amount").alias("total_amount")]

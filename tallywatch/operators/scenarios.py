@@ -13,14 +13,13 @@ from tallywatch.config import Coverage
 from tallywatch.functions.amounts import mean_of, percent_above
 from tallywatch.functions.bands import band
 from tallywatch.functions.times import at
-from tallywatch.operators.detection import ANOMALY_COLUMNS, reaches, with_deviation
+from tallywatch.operators.detection import may_reach, reaches, with_deviation
 from tallywatch.operators.joins import ROW_BYTES
 from tallywatch.operators.ledger import Ledger, covered_by
+from tallywatch.schemas import ANOMALIES
 from tallywatch.session import checkpoint
 
 _TICK = timedelta(microseconds=1)
-# Percentage points that keep the pre-filter on the safe side of floating-point rounding.
-_ROUNDING_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,7 @@ class Scenarios:
 
     def rows(self) -> DataFrame:
         """Every transaction since the earliest start, ready for :meth:`deviation`."""
-        means = self.baselines.select("accountid", "means")
+        means = self.baselines.select("accountid", "means", F.array_max("counts").alias("count_transactions"))
         return self.transactions.rows(means, row_bytes=ROW_BYTES + 9 * len(self.coverages))
 
     def deviation(self, position: int) -> Column:
@@ -81,7 +80,7 @@ class Scenarios:
 
     def candidates(self, threshold: float) -> DataFrame:
         """The :meth:`rows` that reach ``threshold`` against their account's lowest mean; no others can."""
-        return self.rows().where(percent_above("amount", F.array_min("means")) >= threshold - _ROUNDING_MARGIN)
+        return self.rows().where(may_reach(threshold, F.array_min("means")))
 
     def anomalies(self, thresholds: Sequence[float]) -> DataFrame:
         """One row per ``scenario`` and anomaly, given each scenario's threshold."""
@@ -89,7 +88,7 @@ class Scenarios:
         tried = _in_each(self.candidates(min(thresholds)), self.coverages)
         tried = tried.withColumn("avg_amount", F.col("means")[scenario])
         threshold = F.lit([float(value) for value in thresholds])[scenario]
-        return with_deviation(tried).where(reaches(threshold)).select("scenario", *ANOMALY_COLUMNS)
+        return with_deviation(tried).where(reaches(threshold)).select("scenario", *ANOMALIES.names)
 
 
 def _in_each(rows: DataFrame, coverages: Sequence[Coverage]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.config import Coverage, days_before
-from tallywatch.functions.amounts import or_zero, percent_of, total
+from tallywatch.functions.amounts import or_zero, percent_of
 from tallywatch.functions.bands import band
 from tallywatch.operators.ledger import POSTING_KEY, Ledger
 from tallywatch.operators.ordering import cumulative

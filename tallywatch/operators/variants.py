@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from tallywatch.config import days_before
 from tallywatch.functions.amounts import mean_of, percent_above, to_cents, total
 from tallywatch.functions.times import at, day_of, days
-from tallywatch.operators.detection import finish_statistics, reaches, score, spread_aggregates, with_deviation
-from tallywatch.operators.ledger import POSTING_KEY, Ledger, partial_totals
+from tallywatch.operators.detection import (
+    finish_statistics,
+    may_reach,
+    reaches,
+    score,
+    spread_aggregates,
+    with_deviation,
+)
+from tallywatch.operators.ledger import POSTING_KEY, Ledger
 from tallywatch.operators.ordering import as_of, running
 from tallywatch.schemas import NET_TOTAL
 from tallywatch.session import checkpoint
@@ -65,7 +72,7 @@ def zscore_anomalies(transactions: Ledger, limit: float) -> DataFrame:
     baselines = finish_statistics(totals.withColumn("variance", variance))
     z_score = F.try_divide(F.col("amount").cast("double") - F.col("avg_amount"), "std_amount")
     return (
-        score(transactions, baselines.select("accountid", "avg_amount", "std_amount"))
+        score(transactions, baselines.select("accountid", "avg_amount", "std_amount", "count_transactions"))
         .select(*POSTING_KEY, "avg_amount", "std_amount", z_score.alias("z_score"), "pct_diff_from_avg")
         .where(F.col("z_score") >= limit)
     )
@@ -75,64 +82,70 @@ def trailing_anomalies(ledger: Ledger, since: datetime, lookback_days: int, thre
     """Judge each transaction from ``since`` on by its account's preceding ``lookback_days`` only.
 
     Every amount enters its account's running totals just after its own time and leaves them again one
-    lookback later, so a sliding window becomes a running sum.
+    lookback later, so a sliding window becomes a running sum. Amounts from before ``since`` enter as one
+    opening balance, and only rows near or above the threshold are joined to the catalogue.
     """
     transactions = ledger.transactions(days_before(since, lookback_days))
-    time, count, amount = F.col("dtmdate"), F.col("count_transactions"), F.col("total_amount")
-    changes = F.stack(F.lit(2), time, count, amount, time + days(lookback_days), -count, -amount)
+    postings = transactions.postings.where(F.col("accountid").isNotNull())
+    time, amount = F.col("dtmdate"), F.col("amount")
+    last_judged = at(postings.agg(F.max(time)).first()[0])
+    enters, leaves = F.greatest(time, at(since) - days(1)), time + days(lookback_days)
+    changes = F.stack(F.lit(2), enters, F.lit(1), amount, leaves, F.lit(-1), -amount)
     events = (
-        transactions.postings.groupBy("accountid", "dtmdate")
-        .agg(*partial_totals())
-        .select("accountid", changes.alias("dtmdate", "count_transactions", "total_amount"))
-        .where(F.col("accountid").isNotNull())
+        postings.select("accountid", changes.alias("dtmdate", "rows", "money"))
+        .where(time < last_judged)
+        .groupBy("accountid", time)
+        .agg(F.sum("rows").alias("rows"), F.sum("money").alias("money"))
     )
-    judged = transactions.where(time >= at(since)).rows(ledger.catalogue.listings)
-    sums = {"count_transactions": F.sum, "total_amount": F.sum}
-    prior = as_of(judged.select(*POSTING_KEY, "copies"), events, ["accountid"], time, sums, inclusive=False)
-    prior_count = count * F.col("copies")
-    prior_mean = mean_of(amount.cast(NET_TOTAL) * F.col("copies"), prior_count)
-    baselines = prior.select(*POSTING_KEY, prior_count.alias("prior_count"), prior_mean.alias("avg_amount"))
-    return with_deviation(baselines).where(reaches(threshold))
+    judged = postings.where(time >= at(since)).select(*POSTING_KEY)
+    prior = as_of(judged, events, ["accountid"], time, {"rows": F.sum, "money": F.sum}, inclusive=False)
+    candidates = prior.where(may_reach(threshold, mean_of("money", "rows")))
 
+    prior_count = F.col("rows") * F.col("copies")
+    prior_mean = mean_of(F.col("money").cast(NET_TOTAL) * F.col("copies"), prior_count)
+    baselines = transactions.attach(candidates, ledger.catalogue.names.join(ledger.catalogue.listings, "accountid"))
+    scored = baselines.select(*POSTING_KEY, prior_count.alias("prior_count"), prior_mean.alias("avg_amount"))
+    return with_deviation(scored).where(reaches(threshold))
 
-def exact_medians(values: DataFrame, name: str) -> DataFrame:
-    """Each account's exact median of ``amount``, from rows that each stand for ``weight`` values.
 
-    An account's balance opens at minus its total weight and gains twice each value's weight in
-    ascending order. The one or two values at which it touches zero are the middle ones.
+def _doubled_medians(values: DataFrame, name: str) -> DataFrame:
+    """Twice each account's exact median of the whole number ``value``, which keeps it a whole number.
+
+    An account's balance opens at minus its number of rows and gains two for each row in ascending order.
+    The one or two values at which it touches zero are the middle ones.
     """
-    is_opening = F.grouping("amount") == 1
-    steps = values.groupingSets([["accountid", "amount"], ["accountid"]], "accountid", "amount").agg(
-        (F.sum("weight") * F.when(is_opening, -1).otherwise(2)).alias("step")
-    )
-    balances = running(steps.withColumn("balance", F.col("step")), ["accountid"], ["amount"], {"balance": F.sum})
-    return (
-        balances.where(F.col("balance").between(0, F.col("step")))
-        .groupBy("accountid")
-        .agg(((F.min("amount") + F.max("amount")) * Decimal("0.5")).alias(name))
+    is_opening = F.grouping("value") == 1
+    steps = values.groupingSets([["accountid", "value"], ["accountid"]], "accountid", "value").agg(
+        (F.count("*") * F.when(is_opening, -1).otherwise(2)).alias("step")
     )
+    balances = running(steps.withColumn("balance", F.col("step")), ["accountid"], ["value"], {"balance": F.sum})
+    middle = balances.where(F.col("balance").between(0, F.col("step")))
+    return middle.groupBy("accountid").agg((F.min("value") + F.max("value")).alias(name))
 
 
 def median_anomalies(transactions: Ledger, limit: Decimal) -> DataFrame:
     """Amounts whose robust z-score, built on the exact median and median deviation, reaches ``limit``.
 
-    Repeating all of an account's rows moves neither median, so both are taken before the join.
+    The median is counted in half cents and the median deviation in quarter cents, so all is exact.
+    Repeating all of an account's rows moves neither, so both are taken before the join.
     """
-    known = transactions.postings.where(F.col("accountid").isNotNull())
-    amounts = known.select("accountid", "amount", F.lit(1).alias("weight"))
-    medians = exact_medians(amounts, "median_amount")
+    amounts = transactions.postings.where(F.col("accountid").isNotNull()).select("accountid", "amount")
+    cents = to_cents(F.col("amount"))
+    medians = _doubled_medians(amounts.withColumn("value", cents), "halves")
     medians = checkpoint(medians.join(transactions.catalogue.listings, "accountid", "left_semi"))
-    excess = F.col("amount") - F.col("median_amount")
-    distances = transactions.attach(amounts, medians).withColumn("amount", F.abs(excess))
-    baselines = exact_medians(distances, "mad").where(F.col("mad") > 0).join(medians, "accountid")
+    excess = cents * 2 - F.col("halves")
+    distances = transactions.attach(amounts, medians).withColumn("value", F.abs(excess))
+    quarters = F.col("quarters")
+    baselines = _doubled_medians(distances, "quarters").where(quarters > 0).join(medians, "accountid")
+    scaled_excess = excess * (2 * MAD_SCALE)
     return (
         transactions.rows(baselines)
-        .where(excess * MAD_SCALE >= F.col("mad") * limit)
+        .where(scaled_excess >= quarters * limit)
         .select(
             *POSTING_KEY,
-            F.col("median_amount").cast("double"),
-            F.col("mad").cast("double"),
-            ((excess * MAD_SCALE).cast("double") / F.col("mad").cast("double")).alias("robust_z"),
+            (F.col("halves") / 200).alias("median_amount"),
+            (quarters / 400).alias("mad"),
+            (scaled_excess.cast("double") / quarters).alias("robust_z"),
         )
     )
 

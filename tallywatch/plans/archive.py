@@ -47,6 +47,9 @@ class Archive:
         order = ("run_date", "accountid", "dtmdate", "anomaly_id")
         with self.days.replacing() as staged:
             staged.write_partitioned(source.repartitionByRange(*order).sortWithinPartitions(*order))
+            for day in only:
+                # A day that history no longer holds is replaced by an empty one.
+                staged.batch(day.isoformat()).create()
             differing = _control_totals(source) ^ _control_totals(staged.read_labelled(staged.labels()))
             if differing:
                 raise ArchiveMismatch(f"the copy differs on {sorted({totals[0] for totals in differing})}")

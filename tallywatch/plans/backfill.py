@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from tallywatch.config import DEFAULT_LOOKBACK_DAYS, Coverage, days_before
 from tallywatch.functions.amounts import or_zero
-from tallywatch.operators.detection import ANOMALY_COLUMNS
 from tallywatch.operators.ledger import Ledger
 from tallywatch.operators.scenarios import Scenarios
-from tallywatch.schemas import LONG, TEXT, TIME, schema
+from tallywatch.schemas import ANOMALIES, LONG, TEXT, TIME, schema
 from tallywatch.sources.dataset import few_rows
-from tallywatch.sources.exports import EXPORT
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable
 
@@ -45,7 +43,7 @@ class Backfill:
     @property
     def runs(self) -> BatchTable:
         """The finished runs. A run without anomalies has an empty folder."""
-        return BatchTable(self.folder, schema(*(EXPORT[name] for name in ANOMALY_COLUMNS)), "run_date")
+        return BatchTable(self.folder, ANOMALIES, "run_date")
 
     def replay(
         self,

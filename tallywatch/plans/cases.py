@@ -7,18 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.operators.detection import ANOMALY_COLUMNS
 from tallywatch.operators.history import CASE_KEY, RUN_KEY, case_aggregates, cases
 from tallywatch.operators.joins import lookup, salted_join
 from tallywatch.operators.ledger import POSTING_KEY
-from tallywatch.schemas import HISTORY, LONG, NET, PERCENT, TEXT, TIME, schema
+from tallywatch.schemas import ANOMALIES, HISTORY, LONG, NET, PERCENT, TEXT, TIME, schema, subset
 from tallywatch.session import checkpoint
-from tallywatch.sources.exports import EXPORT
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable, KeyedTable, take_in_once
 
 CASES = schema(
-    *(HISTORY[name] for name in CASE_KEY),
+    *subset(HISTORY, CASE_KEY),
     first_detected=TIME,
     last_detected=TIME,
     runs=LONG,
@@ -42,7 +40,7 @@ class CaseBook:
 
     @property
     def _runs(self) -> BatchTable:
-        return BatchTable(self.folder / "runs", schema(*(HISTORY[name] for name in RUN_KEY)))
+        return BatchTable(self.folder / "runs", subset(HISTORY, RUN_KEY))
 
     def merge(self, history: DataFrame) -> None:
         """Upsert the whole runs in ``history``, in any order. Runs merged before are passed over."""
@@ -74,7 +72,7 @@ class ReportedPostings:
     @property
     def deliveries(self) -> BatchTable:
         """The anomalies that each call of :meth:`report_new` returned."""
-        return BatchTable(self.folder / "deliveries", schema(*(EXPORT[name] for name in ANOMALY_COLUMNS)))
+        return BatchTable(self.folder / "deliveries", ANOMALIES)
 
     def start_from(self, history: DataFrame) -> None:
         """Count everything in ``history`` as reported. Only the first call has an effect."""

@@ -59,6 +59,10 @@ class _Advance:
         """Whether a posting was covered and no longer is."""
         return covered_by(self.old) & (F.col("dtmdate") < at(self.new.since)) if self.old else F.lit(False)
 
+    def computed_once(self, changes: DataFrame) -> DataFrame:
+        """A merge reads its changes twice; a first load does not, and writes them straight to the table."""
+        return checkpoint(changes) if self.old else changes
+
     def commit(self, changed: DataFrame) -> None:
         """Write the changed rows together with the new coverage."""
         moments = [moment.isoformat() for moment in (self.new.since, self.new.loaded_through)]
@@ -71,7 +75,7 @@ def refresh_rollup(table: KeyedTable, ledger: Ledger, coverage: Coverage) -> Dat
     Returns every key of the rollup before or after, with both sums and the ``outcome``.
     """
     step, before = _Advance(table, ledger, coverage), table.read()
-    arrivals = checkpoint(roll_up(ledger.where(step.entering())))
+    arrivals = step.computed_once(roll_up(ledger.where(step.entering())))
     is_expired = F.col("dtmdate") < at(coverage.since)
     changed = table.combined(arrivals, table.sums()).unionByName(before.where(is_expired))
     step.commit(changed.withColumn("deleted", is_expired))
@@ -102,7 +106,7 @@ def refresh_baselines(table: KeyedTable, ledger: Ledger, coverage: Coverage) ->
     moving = ledger.debits().where(step.entering() | step.leaving())
     entering = F.col("entering")
     sign = F.when(entering, 1).otherwise(-1)
-    movements = checkpoint(
+    movements = step.computed_once(
         moving.totals(step.entering().alias("entering"))
         .groupBy("accountid")
         .agg(

@@ -13,6 +13,7 @@ from tallywatch.operators.detection import find_anomalies, stamp
 from tallywatch.operators.ledger import Ledger
 from tallywatch.plans.daily import FINDINGS
 from tallywatch.schemas import HISTORY, LONG, STAGED, TEXT, schema
+from tallywatch.sources.exports import as_listing
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.history import History
 from tallywatch.sources.tables import BatchTable
@@ -59,6 +60,6 @@ def detect_with_quarantine(
 
     checked, refused = findings.read(run.label), F.col("rejected_for").isNotNull()
     BatchTable(folder / "quarantine", CHECKED_FINDINGS).append(checked.where(refused), run.label)
-    if run.label not in history.batches:
-        history.append(history.with_ids(checked.where(~refused)), run.label, run.as_of)
+    if not history.has_run(run):
+        history.append_run(as_listing(checked.where(~refused)), run)
     return checked

@@ -65,6 +65,36 @@ SELECT accountid, amount, min(dtmdate) AS first_at, max(dtmdate) AS last_at, cou
 FROM chains GROUP BY accountid, amount, chain HAVING count(*) > 1"""
 
 
+def dormant_account_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that woke after 90 silent days. The daily rule has little or nothing to compare them with."""
+    return audits.dormant_accounts_woken(example.ledger(spark, data_dir), RUN.since, 90)
+
+
+DORMANT_ACCOUNT_POSTINGS_SQL = f"""{WITH_LEDGER},
+days AS (
+    SELECT accountid, dtmdate::DATE AS posting_day, count(*) AS postings, sum(amount)::DECIMAL(29,2) AS net_amount
+    FROM postings GROUP BY ALL)
+SELECT later.*, (later.posting_day - earlier.posting_day - 1)::INT AS silent_days
+FROM days later ASOF JOIN days earlier
+     ON later.accountid = earlier.accountid AND later.posting_day > earlier.posting_day
+WHERE silent_days >= 90 AND later.posting_day >= {SINCE_SQL}::DATE"""
+
+
+def first_digit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's leading digits against Benford's law, which invented amounts of ordinary size break."""
+    return audits.first_digit_profile(example.transactions(spark, data_dir))
+
+
+FIRST_DIGIT_PROFILE_SQL = f"""{WITH_LEDGER},
+tried AS (
+    SELECT date_trunc('month', dtmdate)::DATE AS month_start, unnest(range(1, 10))::INT AS digit,
+           ltrim(amount::VARCHAR, '0.')[1]::INT AS own_digit
+    FROM transactions)
+SELECT month_start, digit, count(*) FILTER (digit = own_digit) AS transactions,
+       transactions / count(*) * 100 AS share_pct, share_pct - log10(1 + 1 / digit) * 100 AS excess_pct
+FROM tried GROUP BY month_start, digit"""
+
+
 def reversed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which anomalies were undone within a week by an equal credit, which detection cannot see."""
     ledger = example.ledger(spark, data_dir)

@@ -8,7 +8,6 @@ from tallywatch.operators import detection, summaries
 from tallywatch.operators.ledger import TRANSACTION_COLUMNS
 from tallywatch.queries import example
 from tallywatch.queries.example import (
-    CLOCK_SQL,
     LISTING_ORDER_SQL,
     MEAN_SQL,
     RUN,

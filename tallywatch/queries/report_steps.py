@@ -60,7 +60,7 @@ SELECT anomalies, greatest(anomalies - 50, 0) AS more_anomalies FROM ({ANOMALY_T
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing record of the daily job: whose run, what it found and saved, and whether it alerted."""
     data = Dataset(spark, data_dir)
-    summary = DailyJob(RUN, example.outputs(data)).detect_and_alert(data.ledger(), data["app_settings"])
+    summary = DailyJob(RUN, example.outputs(data)).detect_and_alert(data)
     record = {**vars(summary), "company": RUN.company, "detection_date": CLOCK}
     return few_rows(spark, [record], schema(*SUMMARY, company=TEXT, detection_date=TIME))
 

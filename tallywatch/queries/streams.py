@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.config import DEFAULT_LOOKBACK_DAYS, Coverage, days_before, year_before
-from tallywatch.functions.times import at, epoch_seconds
+from tallywatch.functions.times import at, whole_seconds
 from tallywatch.operators.admission import SUPPLIED_COLUMNS
 from tallywatch.queries import example
 from tallywatch.queries.example import (
@@ -40,7 +40,7 @@ from tallywatch.streaming.totals import DayTotalsStream, RollupStream, Statistic
 
 def _as_they_landed(postings: DataFrame) -> Replay:
     folder = Folder.scratch(postings.sparkSession)
-    return Replay(postings.select(*POSTINGS.names), epoch_seconds("loaded_at"), folder)
+    return Replay(postings.select(*POSTINGS.names), whole_seconds("loaded_at"), folder)
 
 
 def recurring_detection(spark: SparkSession, data_dir: str) -> DataFrame:

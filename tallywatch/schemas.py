@@ -1,7 +1,9 @@
-"""The declared columns of the input tables."""
+"""The declared columns of the tables that several jobs share."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -35,6 +37,11 @@ def schema(*base: StructField, **columns: DataType) -> StructType:
     return StructType([*base, *(StructField(name, kind) for name, kind in columns.items())])
 
 
+def subset(whole: StructType, names: Iterable[str]) -> StructType:
+    """The named columns of a schema."""
+    return StructType([whole[name] for name in names])
+
+
 POSTINGS = schema(
     accountid=LONG, accountnumber=TEXT, dtmdate=TIME, curdebit=MONEY, curcredit=MONEY, loaded_at=TIME
 )
@@ -65,6 +72,11 @@ STAGED = schema(
     company=TEXT,
 )
 
+# Anomalies as detection finds them, unrounded.
+ANOMALIES = schema(
+    accountid=LONG, accountnumber=TEXT, account=TEXT, dtmdate=TIME, amount=NET, avg_amount=REAL, pct_diff_from_avg=REAL
+)
+
 # The history table allows no nulls; its text limits count Unicode code points.
 HISTORY = schema(
     anomaly_id=LONG,

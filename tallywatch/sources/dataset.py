@@ -62,6 +62,10 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, f"{self.path}/{name}.parquet", TABLES[name])
 
+    def settings(self) -> DataFrame:
+        """The key/value settings."""
+        return self["app_settings"]
+
     def ledger(self) -> Ledger:
         """The postings with their account catalogue."""
         return Ledger.of(self["ledger_postings"], self["ledger_accounts"])

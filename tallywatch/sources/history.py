@@ -8,10 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.config import Run
 from tallywatch.operators.admission import as_stored, rejected_for
 from tallywatch.operators.ledger import LISTING_ORDER
 from tallywatch.operators.ordering import Order, numbered
 from tallywatch.schemas import HISTORY, TEXT_LIMITS
+from tallywatch.sources.dataset import no_rows
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable
 
@@ -57,8 +59,10 @@ class History:
 
     def read(self) -> DataFrame:
         """All rows, including files that other writers put directly into the folder."""
-        reader = self.folder.spark.read.schema(HISTORY).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.create().path)
+        spark = self.folder.spark
+        if not self.folder.exists():
+            return no_rows(spark, HISTORY)
+        return spark.read.schema(HISTORY).option("recursiveFileLookup", True).parquet(self.folder.path)
 
     def highest_id(self) -> int:
         """The highest stored id, or 0."""
@@ -74,6 +78,18 @@ class History:
         guarded_id = F.when(rejected_for().isNull(), F.col("anomaly_id")).otherwise(refusal)
         self.batches.append(as_stored(rows.withColumn("anomaly_id", guarded_id), created_at), label)
 
+    def read_run(self, run: Run) -> DataFrame:
+        """The stored rows of ``run``."""
+        return self.batches.read(run.label)
+
+    def has_run(self, run: Run) -> bool:
+        """Whether ``run`` is stored."""
+        return run.label in self.batches
+
+    def append_run(self, listing: DataFrame, run: Run) -> None:
+        """Store a run's listed anomalies under the next free ids, in the order of their ``row_no``."""
+        self.append(listing.withColumn("anomaly_id", F.col("row_no") + self.highest_id()), run.label, run.as_of)
+
     def register(self, table_name: str, default_company: str) -> None:
         """Describe the folder in the catalog, with types, limits and defaults, unless the name is taken."""
         defaults = {

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywatch.operators.joins import lookup
-from tallywatch.schemas import FLAG, TEXT, schema
-from tallywatch.session import cached
+from tallywatch.schemas import FLAG, TEXT, schema, subset
+from tallywatch.session import checkpoint
 from tallywatch.sources.dataset import conformed, no_rows
 from tallywatch.sources.folder import Folder
 
@@ -45,8 +45,9 @@ class BatchTable:
         return [name.removeprefix(prefix) for name in self.folder.children() if name.startswith(prefix)]
 
     def next_label(self) -> str:
-        """A serial number for the next batch."""
-        return f"{len(self.labels()):010d}"
+        """The next serial number, for a table whose labels all start with one."""
+        last = max(self.labels(), default="0")
+        return f"{int(last.partition('-')[0]) + 1:010d}"
 
     def append(self, rows: DataFrame, label: str, note: dict[str, Any] | None = None) -> None:
         """Store ``rows`` as the batch ``label``, unless that batch is already there."""
@@ -115,12 +116,18 @@ class KeyedTable:
         live = self._live()
         return self._versions.batch(live[-1]).read_note() if live else None
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``only`` those whose key occurs in another table. Null keys match."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or at least those whose key is one of the rows of ``matching``.
+
+        Rows are picked by a hash of the key, which matches nulls and is small enough for Spark to
+        broadcast a usual delivery's worth, so that the table is scanned but not shuffled.
+        """
         live = self._live()
         rows = self._versions.read_labelled(live)
-        if only is not None:
-            rows = rows.join(only, [rows[key].eqNullSafe(only[key]) for key in self.keys], "left_semi")
+        if matching is not None:
+            key_hash = F.xxhash64(*self.keys)
+            wanted = conformed(matching, subset(self.schema, self.keys)).select(key_hash.alias("_wanted"))
+            rows = rows.join(wanted, key_hash == F.col("_wanted"), "left_semi")
         if len(live) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
@@ -138,16 +145,16 @@ class KeyedTable:
             versions.append(current, f"{versions.next_label()}-{_SNAPSHOT}", note)
 
     def combined(self, partial: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-        """The rows of ``partial``'s keys once its figures and the stored ones are aggregated together."""
+        """The rows to upsert so that ``partial``'s figures are aggregated with the stored ones."""
         partial = conformed(partial, self.schema)
         if not self._live():
             return partial
-        return self.read(only=partial).union(partial).groupBy(*self.keys).agg(*aggregates)
+        return self.read(matching=partial).union(partial).groupBy(*self.keys).agg(*aggregates)
 
     def merge(self, partial: DataFrame, aggregates: Sequence[Column], label: str) -> None:
         """Fold one row of partial figures per key into the table; only once per ``label``."""
-        with cached(partial):
-            self.upsert(self.combined(partial, aggregates), label)
+        if label not in self:
+            self.upsert(self.combined(checkpoint(partial) if self._live() else partial, aggregates), label)
 
     def sums(self) -> list[Column]:
         """The aggregates for a table whose figures all add up."""
@@ -172,8 +179,8 @@ def take_in_once(rows: DataFrame, register: BatchTable, store: Callable[[DataFra
         if not claims.read(label).join(rows.select(*unit).distinct(), unit, "left_anti").isEmpty():
             raise ValueError(f"the unfinished load in {claims.batch(label).path} needs its input again")
         take_in(label)
-    with cached(rows.select(*unit).distinct().join(register.read(), unit, "left_anti")) as new_units:
-        if not new_units.isEmpty():
-            label = register.next_label()
-            claims.append(new_units, label)
-            take_in(label)
+    new_units = checkpoint(rows.select(*unit).distinct().join(register.read(), unit, "left_anti"))
+    if not new_units.isEmpty():
+        label = register.next_label()
+        claims.append(new_units, label)
+        take_in(label)

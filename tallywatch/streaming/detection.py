@@ -15,12 +15,11 @@ from tallywatch.functions.times import at
 from tallywatch.operators.detection import reaches, with_deviation
 from tallywatch.operators.ledger import POSTING_KEY, Catalogue, Ledger, partial_totals
 from tallywatch.operators.ordering import as_of
-from tallywatch.plans.daily import DailyJob, Outputs
+from tallywatch.plans.daily import DailyJob, Outputs, RunHistory
 from tallywatch.plans.incremental import baseline_table
 from tallywatch.schemas import LONG, NET, POSTINGS, REAL, TEXT, TIME, schema
-from tallywatch.session import cached
+from tallywatch.session import checkpoint
 from tallywatch.sources.folder import Folder
-from tallywatch.sources.history import History
 from tallywatch.sources.tables import BatchTable
 from tallywatch.streaming.job import StreamJob
 
@@ -56,24 +55,26 @@ class RecurringDetection(StreamJob):
     def __init__(
         self,
         folder: Folder,
-        history: History,
+        history: RunHistory,
         read_accounts: Callable[[], DataFrame],
         read_settings: Callable[[], DataFrame],
         next_run: Callable[[], Run],
     ) -> None:
         super().__init__(folder)
-        self.read_accounts, self.read_settings, self.next_run = read_accounts, read_settings, next_run
+        self.accounts, self.settings, self.next_run = read_accounts, read_settings, next_run
         self.landed = BatchTable(folder / "ledger", POSTINGS)
         self.outputs = Outputs(history, folder)
 
+    def ledger(self) -> Ledger:
+        """Everything received so far."""
+        return Ledger.of(self.landed.read(), self.accounts())
+
     def take(self, delivery: DataFrame, label: str) -> None:
         run = self.next_run()
         # The clock is stored with the delivery, so a replay finishes the same run.
         self.landed.append(delivery, label, {"as_of": run.as_of.isoformat()})
         clock = datetime.fromisoformat(self.landed.batch(label).read_note()["as_of"])
-        ledger = Ledger.of(self.landed.read(), self.read_accounts())
-        job = DailyJob(replace(run, as_of=clock, tag=label), self.outputs)
-        job.detect_and_alert(ledger, self.read_settings())
+        DailyJob(replace(run, as_of=clock, tag=label), self.outputs).detect_and_alert(self)
 
 
 class FrozenBaselineDetection(StreamJob):
@@ -112,16 +113,17 @@ class ArrivalDetection(StreamJob):
 
     def take(self, delivery: DataFrame, label: str) -> None:
         transactions = Ledger.of(delivery, self.catalogue).transactions(self.since)
+        delivered = checkpoint(transactions.totals())
         # Findings go first: they are made from the totals as they stood before this delivery.
         if label not in self.findings:
-            with cached(transactions.rows().select(*POSTING_KEY, "loaded_at")) as arrivals:
-                self.findings.append(self._judge(arrivals), label)
-        self.totals.merge(transactions.totals(), self.totals.sums(), label)
+            self.findings.append(self._judge(transactions, self.totals.read(matching=delivered)), label)
+        self.totals.upsert(self.totals.combined(delivered, self.totals.sums()), label)
 
-    def _judge(self, arrivals: DataFrame) -> DataFrame:
-        # The stored totals have no time, and nulls sort first: they are each account's opening balance.
+    def _judge(self, transactions: Ledger, opening: DataFrame) -> DataFrame:
+        arrivals = checkpoint(transactions.rows().select(*POSTING_KEY, "loaded_at"))
         steps = arrivals.groupBy("accountid", "loaded_at").agg(*partial_totals())
-        events = steps.unionByName(self.totals.read(), allowMissingColumns=True)
+        # The opening totals have no time, and nulls sort first.
+        events = steps.unionByName(opening, allowMissingColumns=True)
         sums = {"count_transactions": F.sum, "total_amount": F.sum}
         so_far = as_of(arrivals, events, ["accountid"], "loaded_at", sums)
         return with_deviation(so_far.withColumn("avg_amount", mean_of())).where(reaches(self.threshold))

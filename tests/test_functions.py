@@ -12,7 +12,7 @@ from tallywatch.functions import text
 from tallywatch.functions.amounts import from_cents, percent_above, to_cents, to_hundredths
 from tallywatch.functions.bands import band
 from tallywatch.functions.parsing import parse_number
-from tallywatch.functions.times import at, days, epoch_seconds
+from tallywatch.functions.times import at, days, whole_seconds
 from tallywatch.operators.admission import stored_value
 from tallywatch.schemas import NET, NET_TOTAL, REAL, TEXT, TIME, schema
 from tests.builders import table
@@ -77,7 +77,7 @@ def test_bands_include_their_lower_limit(spark):
 def test_times_ignore_the_session_zone(large_spark):
     def views(time):
         return F.struct(
-            text.time_text(time), text.export_name(time), time + days(1), epoch_seconds("amount"), at(SKIPPED_HOUR)
+            text.time_text(time), text.export_name(time), time + days(1), whole_seconds("amount"), at(SKIPPED_HOUR)
         )
 
     [seen] = evaluate(large_spark, views, TIME, ["2023-03-12 02:30:00.5"])
@@ -85,6 +85,6 @@ def test_times_ignore_the_session_zone(large_spark):
         "2023-03-12 02:30:00",
         "anomalies_20230312_023000.csv",
         datetime(2023, 3, 13, 2, 30, 0, 500000),
-        Decimal("1678588200.5"),
+        (SKIPPED_HOUR - datetime.min).total_seconds(),
         SKIPPED_HOUR,
     )

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallywatch import Coverage, schemas
-from tallywatch.functions.times import epoch_seconds
+from tallywatch.functions.times import whole_seconds
 from tallywatch.operators.detection import account_statistics
 from tallywatch.operators.history import run_digests
 from tallywatch.operators.rollup import roll_up
@@ -37,7 +37,7 @@ def ledger(spark):
 @pytest.fixture
 def replay(spark, folder):
     postings = table(spark, schemas.POSTINGS, FIRST + LATE)
-    return Replay(postings, epoch_seconds("loaded_at"), folder / "replay", deliveries=2)
+    return Replay(postings, whole_seconds("loaded_at"), folder / "replay", deliveries=2)
 
 
 def crash_after_writing(job, stream):
