@@ -46,6 +46,8 @@ def average_path(size: int) -> float:
 
 def grow(points: np.ndarray, random: np.random.Generator) -> Tree:
     """Cut the plane at random until the ``points`` are isolated or the height limit is reached."""
+    if len(points) < 2:
+        return Tree([], [], [1.0])
     height_limit = math.ceil(math.log2(len(points)))
     cuts: tuple[list[float], list[float]] = ([], [])
     leaves = []
@@ -67,8 +69,8 @@ def grow(points: np.ndarray, random: np.random.Generator) -> Tree:
             pending.append((part, part_box, depth + 1))
 
     x_edges, y_edges = (np.array([-np.inf, *sorted(axis_cuts)]) for axis_cuts in cuts)
-    paths, expected = np.ones((len(x_edges), len(y_edges))), average_path(len(points))
-    for (x_span, y_span), path in leaves if expected else ():
+    paths, expected = np.empty((len(x_edges), len(y_edges))), average_path(len(points))
+    for (x_span, y_span), path in leaves:
         paths[slice(*x_edges.searchsorted(x_span)), slice(*y_edges.searchsorted(y_span))] = path / expected
     return Tree(x_edges[1:].tolist(), y_edges[1:].tolist(), paths.ravel().tolist())
 

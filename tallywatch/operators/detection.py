@@ -58,14 +58,18 @@ def may_reach(threshold: float, lowest_mean: Column) -> Column:
     return percent_above("amount", lowest_mean * (1 - _ROUNDING_MARGIN)) >= threshold
 
 
+def _scored(rows: DataFrame, baselines: DataFrame) -> DataFrame:
+    figures = [name for name in baselines.columns if name != "accountid"]
+    return with_deviation(rows.select(*TRANSACTION_COLUMNS, *figures))
+
+
 def score(transactions: Ledger, baselines: DataFrame | None = None) -> DataFrame:
     """Every transaction with its account's baseline and its deviation from the mean.
 
-    ``baselines`` has one row per account and at least ``avg_amount``; by default it is the means.
+    ``baselines`` has one row per account, with at least the columns of :meth:`Ledger.means`.
     """
     baselines = transactions.means() if baselines is None else baselines
-    figures = [name for name in baselines.columns if name != "accountid"]
-    return with_deviation(transactions.rows(baselines).select(*TRANSACTION_COLUMNS, *figures))
+    return _scored(transactions.rows(baselines), baselines)
 
 
 def flag(scored: DataFrame, threshold: float) -> DataFrame:
@@ -73,9 +77,16 @@ def flag(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.withColumn("is_anomaly", reaches(threshold))
 
 
+def _score_anomalies(transactions: Ledger, threshold: float, baselines: DataFrame) -> DataFrame:
+    """The rows of :func:`score` that reach the threshold, with the others dropped as early as possible."""
+    is_anomaly = percent_above("amount", "avg_amount") >= threshold
+    return _scored(transactions.rows_meeting(is_anomaly, baselines), baselines)
+
+
 def find_anomalies(transactions: Ledger, threshold: float, baselines: DataFrame | None = None) -> DataFrame:
     """The transactions that reach the threshold, with their account's mean and their deviation."""
-    return score(transactions, baselines).where(reaches(threshold)).select(*ANOMALIES.names)
+    baselines = transactions.means() if baselines is None else baselines
+    return _score_anomalies(transactions, threshold, baselines).select(*ANOMALIES.names)
 
 
 def stamp(anomalies: DataFrame, run: Run, threshold: float) -> DataFrame:
@@ -92,5 +103,5 @@ def stamp(anomalies: DataFrame, run: Run, threshold: float) -> DataFrame:
 def detect(ledger: Ledger, run: Run, threshold: float) -> DataFrame:
     """A run's anomalies in full: the transaction, its account's statistics and the run's stamps."""
     transactions = ledger.transactions(run.since)
-    flagged = flag(score(transactions, account_statistics(transactions)), threshold)
-    return stamp(flagged.where("is_anomaly"), run, threshold)
+    anomalies = _score_anomalies(transactions, threshold, account_statistics(transactions))
+    return stamp(flag(anomalies, threshold), run, threshold)

@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ ROW_BYTES = 128
 
 _BUCKETS_PER_TASK = 32
 _PIECES_PER_TASK = 4
-_SALT = "_salt"
+_BUCKET, _PIECES, _SALT = "_bucket", "_pieces", "_salt"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -88,11 +89,18 @@ class HotKeys:
             raise ValueError(f"a {how} join would repeat the unmatched rows of the copied side")
         if not self.pieces:
             return rows.join(table, list(self.keys), how)
-        by_bucket = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
-        pieces = F.when(self.bucket.isin(*self.pieces), by_bucket[self.bucket]).otherwise(1)
-        piece = F.pmod(F.hash(F.spark_partition_id(), *spread), pieces)
-        copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return rows.withColumn(_SALT, piece).join(copies, [*self.keys, _SALT], how).drop(_SALT)
+        piece = F.pmod(F.hash(F.spark_partition_id(), *spread), F.col(_PIECES))
+        every_piece = F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
+        return self._salt(rows, piece).join(self._salt(table, every_piece), [*self.keys, _SALT], how).drop(_SALT)
+
+    def _salt(self, side: DataFrame, salt: Column) -> DataFrame:
+        """Add the salt. The list of hot buckets has at most a few rows per shuffle task."""
+        hot = pa.table({_BUCKET: list(self.pieces), _PIECES: list(self.pieces.values())})
+        return (
+            side.join(F.broadcast(side.sparkSession.createDataFrame(hot)), self.bucket == F.col(_BUCKET), "left")
+            .fillna({_PIECES: 1})
+            .select(*side.columns, salt.alias(_SALT))
+        )
 
 
 def salted_join(

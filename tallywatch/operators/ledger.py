@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallywatch.config import Coverage
 from tallywatch.functions.amounts import mean_of, net_amount
 from tallywatch.functions.times import at
-from tallywatch.operators.joins import ROW_BYTES, HotKeys, Size
+from tallywatch.operators.joins import ROW_BYTES, HotKeys, Size, broadcast_limit
 from tallywatch.schemas import NET_TOTAL
 from tallywatch.session import checkpoint
 
@@ -88,14 +88,14 @@ class Ledger:
         """What detection looks at: net debits dated from ``since`` on, post-dated ones included."""
         return self.where(covered_by(Coverage(since, loaded_through))).debits()
 
-    def totals(self, *periods: Column, **extremes: Column) -> DataFrame:
+    def totals(self, *periods: Column, **others: Column) -> DataFrame:
         """``count_transactions`` and ``total_amount`` of the joined rows, per account and ``periods``.
 
-        ``periods`` must have few values per account, as days or months do. ``extremes`` are further
-        aggregates that repeating all rows does not change, such as a minimum.
+        ``periods`` must have few values per account, as days or months do. ``others`` are further
+        aggregates; they see each posting once, however often its account is listed.
         """
         sums = self.postings.groupBy("accountid", *periods).agg(
-            *partial_totals(), *(value.alias(name) for name, value in extremes.items())
+            *partial_totals(), *(value.alias(name) for name, value in others.items())
         )
         return as_listed(sums, self.catalogue)
 
@@ -110,12 +110,24 @@ class Ledger:
         names = self.catalogue.names
         if per_account is None:
             return self.attach(self.postings, names)
-        if self._can_broadcast(row_bytes) or "count_transactions" not in per_account.columns:
-            return self.attach(self.postings, names.join(per_account, "accountid", how), row_bytes)
-        # The counts already say which accounts are busy. Keeping them saves a pass over the postings.
-        per_account = checkpoint(per_account)
-        hot_accounts = HotKeys.of(per_account, ["accountid"], weight="count_transactions")
-        return _salted(self.postings, names.join(per_account, "accountid", how), hot_accounts)
+        if "count_transactions" in per_account.columns and not self._can_broadcast(row_bytes):
+            return self._salted_by_counts(checkpoint(per_account), how)
+        return self.attach(self.postings, names.join(per_account, "accountid", how), row_bytes)
+
+    def rows_meeting(self, condition: Column, baselines: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
+        """The :meth:`rows` that meet a ``condition`` on the posting and its account's ``baselines``.
+
+        If not all baselines can be broadcast, those of the busiest accounts still can: at most n accounts
+        hold more than an n-th of the ``count_transactions``. Their postings are tested before the shuffle.
+        """
+        capacity = broadcast_limit(self.postings.sparkSession) // row_bytes
+        if capacity < 1 or self._can_broadcast(row_bytes):
+            return self.rows(baselines, row_bytes=row_bytes).where(condition)
+        baselines, count = checkpoint(baselines), F.col("count_transactions")
+        busiest = baselines.where(count > baselines.agg(F.sum(count) / capacity).scalar())
+        tested = self.postings.join(F.broadcast(busiest), "accountid", "left").where(count.isNull() | condition)
+        narrowed = replace(self, postings=tested.select(*self.postings.columns))
+        return narrowed._salted_by_counts(baselines, "inner").where(condition)
 
     def attach(self, rows: DataFrame, dimension: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
         """Inner-join ``rows`` made from these postings to a table with at most the catalogue's rows.
@@ -129,6 +141,11 @@ class Ledger:
     def _can_broadcast(self, row_bytes: int) -> bool:
         return self.catalogue.size.fits_broadcast(self.postings.sparkSession, row_bytes)
 
+    def _salted_by_counts(self, per_account: DataFrame, how: str) -> DataFrame:
+        """The counts in ``per_account`` say which accounts are busy, which saves a pass over the postings."""
+        hot_accounts = HotKeys.of(per_account, ["accountid"], weight="count_transactions")
+        return _salted(self.postings, self.catalogue.names.join(per_account, "accountid", how), hot_accounts)
+
     @cached_property
     def _hot_accounts(self) -> HotKeys:
         return HotKeys.of(self.postings, ["accountid"])

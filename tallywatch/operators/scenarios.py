@@ -17,9 +17,10 @@ from tallywatch.operators.detection import may_reach, reaches, with_deviation
 from tallywatch.operators.joins import ROW_BYTES
 from tallywatch.operators.ledger import Ledger, covered_by
 from tallywatch.schemas import ANOMALIES
-from tallywatch.session import checkpoint
+from tallywatch.session import checkpoint, shuffle_partitions
 
 _TICK = timedelta(microseconds=1)
+_BYTES_PER_MEAN = 9
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,7 @@ class Scenarios:
 
     def rows(self) -> DataFrame:
         """Every transaction since the earliest start, ready for :meth:`deviation`."""
-        means = self.baselines.select("accountid", "means", F.array_max("counts").alias("count_transactions"))
-        return self.transactions.rows(means, row_bytes=ROW_BYTES + 9 * len(self.coverages))
+        return self.transactions.rows(self._means, row_bytes=self._row_bytes)
 
     def deviation(self, position: int) -> Column:
         """A row's deviation in one scenario; null if that scenario does not cover the row."""
@@ -80,16 +80,25 @@ class Scenarios:
 
     def candidates(self, threshold: float) -> DataFrame:
         """The :meth:`rows` that reach ``threshold`` against their account's lowest mean; no others can."""
-        return self.rows().where(may_reach(threshold, F.array_min("means")))
+        return self.transactions.rows_meeting(may_reach(threshold, F.array_min("means")), self._means, self._row_bytes)
 
     def anomalies(self, thresholds: Sequence[float]) -> DataFrame:
         """One row per ``scenario`` and anomaly, given each scenario's threshold."""
-        scenario = F.col("scenario")
-        tried = _in_each(self.candidates(min(thresholds)), self.coverages)
-        tried = tried.withColumn("avg_amount", F.col("means")[scenario])
+        scenario, candidates = F.col("scenario"), self.candidates(min(thresholds))
+        # Candidates bunch in the newest files and are about to multiply, so they are spread evenly first.
+        candidates = candidates.repartition(shuffle_partitions(candidates.sparkSession))
+        tried = _in_each(candidates, self.coverages).withColumn("avg_amount", F.col("means")[scenario])
         threshold = F.lit([float(value) for value in thresholds])[scenario]
         return with_deviation(tried).where(reaches(threshold)).select("scenario", *ANOMALIES.names)
 
+    @property
+    def _means(self) -> DataFrame:
+        return self.baselines.select("accountid", "means", F.array_max("counts").alias("count_transactions"))
+
+    @property
+    def _row_bytes(self) -> int:
+        return ROW_BYTES + _BYTES_PER_MEAN * len(self.coverages)
+
 
 def _in_each(rows: DataFrame, coverages: Sequence[Coverage]) -> DataFrame:
     """Repeat each row for every ``scenario`` that covers it."""

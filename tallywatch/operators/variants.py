@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 from tallywatch.config import days_before
 from tallywatch.functions.amounts import mean_of, percent_above, to_cents, total
 from tallywatch.functions.times import at, day_of, days
-from tallywatch.operators.detection import (
-    finish_statistics,
-    may_reach,
-    reaches,
-    score,
-    spread_aggregates,
-    with_deviation,
-)
+from tallywatch.operators.detection import finish_statistics, may_reach, reaches, spread_aggregates, with_deviation
 from tallywatch.operators.ledger import POSTING_KEY, Ledger
 from tallywatch.operators.ordering import as_of, running
 from tallywatch.schemas import NET_TOTAL
@@ -45,15 +38,12 @@ def daily_total_anomalies(transactions: Ledger, threshold: float) -> DataFrame:
 def leave_one_out_anomalies(transactions: Ledger, threshold: float) -> DataFrame:
     """Amounts far above the mean of the *others*; ``was_hidden`` marks those that the daily rule misses."""
     others_avg = mean_of(F.col("total_amount") - F.col("amount"), F.col("count_transactions") - 1)
-    return (
-        transactions.rows(transactions.totals())
-        .select(
-            *POSTING_KEY,
-            others_avg.alias("others_avg"),
-            percent_above("amount", others_avg).alias("pct_diff"),
-            (percent_above("amount", mean_of()) < threshold).alias("was_hidden"),
-        )
-        .where(F.col("pct_diff") >= threshold)
+    pct_diff = percent_above("amount", others_avg)
+    return transactions.rows_meeting(pct_diff >= threshold, transactions.totals()).select(
+        *POSTING_KEY,
+        others_avg.alias("others_avg"),
+        pct_diff.alias("pct_diff"),
+        (percent_above("amount", mean_of()) < threshold).alias("was_hidden"),
     )
 
 
@@ -69,13 +59,11 @@ def zscore_anomalies(transactions: Ledger, limit: float) -> DataFrame:
     )
     scatter = F.try_subtract(F.try_multiply(count, "squares"), F.try_multiply("cents", "cents"))
     variance = F.coalesce(scatter.cast("double") / F.pow(count * 100, 2), "variance")
-    baselines = finish_statistics(totals.withColumn("variance", variance))
+    statistics = finish_statistics(totals.withColumn("variance", variance))
+    baselines = statistics.select("accountid", "avg_amount", "std_amount", "count_transactions")
     z_score = F.try_divide(F.col("amount").cast("double") - F.col("avg_amount"), "std_amount")
-    return (
-        score(transactions, baselines.select("accountid", "avg_amount", "std_amount", "count_transactions"))
-        .select(*POSTING_KEY, "avg_amount", "std_amount", z_score.alias("z_score"), "pct_diff_from_avg")
-        .where(F.col("z_score") >= limit)
-    )
+    anomalies = transactions.rows_meeting(z_score >= limit, baselines)
+    return with_deviation(anomalies.select(*POSTING_KEY, "avg_amount", "std_amount", z_score.alias("z_score")))
 
 
 def trailing_anomalies(ledger: Ledger, since: datetime, lookback_days: int, threshold: float) -> DataFrame:

@@ -7,12 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.text import date_text
+from tallywatch.functions.times import at
 from tallywatch.schemas import DAY, HISTORY
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable
@@ -22,6 +25,11 @@ class ArchiveMismatch(RuntimeError):
     """The rewritten rows differ from their source."""
 
 
+def _detected_on(day: date) -> Column:
+    """A range on the stored column, so that the scan can skip other days."""
+    return F.col("detection_date").between(at(datetime.combine(day, time.min)), at(datetime.combine(day, time.max)))
+
+
 def _control_totals(rows: DataFrame) -> set[tuple]:
     """Per day: the count, the money and a checksum over every column."""
     checksum = F.sum(F.xxhash64(*HISTORY.names).cast("decimal(20,0)"))
@@ -43,7 +51,7 @@ class Archive:
         """Archive all days of ``history``, or ``only`` some. The copy is checked before it replaces any."""
         source = history.withColumn("run_date", date_text(F.col("detection_date")))
         if only:
-            source = source.where(F.col("run_date").isin([day.isoformat() for day in only]))
+            source = source.where(reduce(or_, map(_detected_on, only)))
         order = ("run_date", "accountid", "dtmdate", "anomaly_id")
         with self.days.replacing() as staged:
             staged.write_partitioned(source.repartitionByRange(*order).sortWithinPartitions(*order))

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -86,12 +87,12 @@ def run_profiles(
         share = stamp(anomalies.where(F.col("scenario") == position), runs[position], threshold)
         return share, check_findings(share, threshold, transactions[position])
 
-    alerts = {}
+    alerts, in_callers_job_group = {}, inheritable_thread_target(profiles.sparkSession)
     with ThreadPoolExecutor(_CONCURRENT_ALERTS) as pool:
         for position, profile in enumerate(runnable):
             job = DailyJob(runs[position], outputs)
             summary = _save_alone(job, partial(assess_share, position))
-            alerts[profile.profile_id] = pool.submit(job.alert, summary)
+            alerts[profile.profile_id] = pool.submit(in_callers_job_group(job.alert), summary)
     summaries.update((profile_id, alert.result()) for profile_id, alert in alerts.items())
     return dict(sorted(summaries.items()))
 

@@ -40,4 +40,4 @@ def set_value(settings: Settings, key: str, value: str) -> None:
 
 def merge_changes(settings: Settings, changes: DataFrame) -> None:
     """Apply a log of insert-if-absent and update statements as one new version."""
-    settings.write(apply_changes(settings.read().select(*SETTINGS.names), changes))
+    settings.write(apply_changes(settings.read(), changes))

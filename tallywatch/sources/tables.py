@@ -6,6 +6,7 @@ takes one writer at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -37,6 +38,8 @@ class BatchTable:
 
     def batch(self, label: str) -> Folder:
         """The folder of one batch."""
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label may hold only letters, digits, dots and dashes, not {label!r}")
         return self.folder / f"{self.column}={label}"
 
     def labels(self) -> list[str]:

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallywatch.config import Coverage, Run
 from tallywatch.functions.amounts import mean_of
@@ -84,15 +85,20 @@ class FrozenBaselineDetection(StreamJob):
         if frozen.loaded_through is None:
             raise ValueError("frozen baselines need the time up to which postings had landed")
         super().__init__(folder)
-        self.catalogue, self.frozen, self.threshold = ledger.catalogue, frozen, threshold
+        self.ledger, self.frozen, self.threshold = ledger, frozen, threshold
         self.findings = BatchTable(folder / "findings", FROZEN_FINDINGS)
         self.baselines = BatchTable(folder / "baselines", schema(accountid=LONG, avg_amount=REAL))
         self._label = f"{frozen.since:%Y%m%dT%H%M%S}-{frozen.loaded_through:%Y%m%dT%H%M%S}"
-        self.baselines.append(ledger.transactions(frozen.since, frozen.loaded_through).means(), self._label)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Write the baselines, unless an earlier start did, and follow ``stream``."""
+        transactions = self.ledger.transactions(self.frozen.since, self.frozen.loaded_through)
+        self.baselines.append(transactions.means(), self._label)
+        return super().start(stream, every)
 
     def take(self, delivery: DataFrame, label: str) -> None:
         later = delivery.where(F.col("loaded_at") > at(self.frozen.loaded_through))
-        transactions = Ledger.of(later, self.catalogue).transactions(self.frozen.since)
+        transactions = Ledger.of(later, self.ledger.catalogue).transactions(self.frozen.since)
         scored = with_deviation(transactions.rows(self.baselines.read(self._label), "left"))
         reason = F.when(F.col("avg_amount").isNull(), "no_baseline").when(reaches(self.threshold), "above_mean")
         self.findings.append(scored.withColumn("reason", reason).where(reason.isNotNull()), label)
@@ -114,6 +120,8 @@ class ArrivalDetection(StreamJob):
     def take(self, delivery: DataFrame, label: str) -> None:
         transactions = Ledger.of(delivery, self.catalogue).transactions(self.since)
         delivered = checkpoint(transactions.totals())
+        if delivered.isEmpty():
+            return
         # Findings go first: they are made from the totals as they stood before this delivery.
         if label not in self.findings:
             self.findings.append(self._judge(transactions, self.totals.read(matching=delivered)), label)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
@@ -64,13 +65,18 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(got, wanted)
 
 
-def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
-    """What ``explain`` prints."""
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
+        rows.explain("formatted")
     return printed.getvalue()
 
 
+def nodes(plan: str, kind: str) -> list[str]:
+    """The descriptions of a plan's nodes of one kind."""
+    return [node for node in plan.split("\n\n") if re.match(rf"\s*\(\d+\) {kind}\b", node)]
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest task of their last stage gets."""
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())

@@ -31,7 +31,7 @@ AWKWARD_TEXTS = [
     "tab\tand 100%s {0}",
     "é \U0001f9fe",
     '"',
-    "#hash",
+    '#hash\0"',
     "\U0001f9fe" * 50,
 ]
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.operators.joins import ROW_BYTES, Size, broadcast_limit, lookup, salted_join
-from tests.compare import assert_same_rows, largest_partition_share, plan_of
+from tests.compare import assert_same_rows, largest_partition_share, nodes, plan_of
 
 
 @pytest.fixture
@@ -41,7 +41,8 @@ def test_a_table_is_broadcast_only_within_the_limit(large_spark, facts, dimensio
     assert Size.of(named) == Size(rows=3000, text_bytes=60000)
     for limit, expected in ((3000 * ROW_BYTES + 60000, True), (3000 * ROW_BYTES + 59999, False)):
         large_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-        assert ("strategy=broadcast" in plan_of(lookup(facts, named, ["key"]), "extended")) is expected
+        broadcasts = nodes(plan_of(lookup(facts, named, ["key"])), "BroadcastExchange")
+        assert any("value" in node and "_salt" not in node for node in broadcasts) is expected
 
 
 @pytest.mark.parametrize("setting, size", [("-1", -1), ("10485760b", 10 << 20), ("64MB", 64 << 20), ("1g", 1 << 30)])

@@ -1,11 +1,10 @@
 """Properties of the physical plans that decide whether a job holds up on a large ledger."""
 
-import re
-
 import pytest
 
-from tallywatch.queries import detection, history, tuning
-from tests.compare import plan_of
+from tallywatch.operators.joins import ROW_BYTES
+from tallywatch.queries import detection, history, sql_of, tuning, variants
+from tests.compare import assert_matches_sql, nodes, plan_of
 
 
 @pytest.fixture
@@ -13,11 +12,6 @@ def data_dir(data_root):
     return str(data_root / "sf0.001")
 
 
-def nodes(plan, kind):
-    """The descriptions of a formatted plan's nodes of one kind."""
-    return [node for node in plan.split("\n\n") if re.match(rf"\s*\(\d+\) {kind}\b", node)]
-
-
 def ledger_scans(plan):
     return [scan for scan in nodes(plan, "Scan") if "curdebit" in scan]
 
@@ -39,7 +33,16 @@ def test_with_a_large_catalogue_postings_are_shuffled_once_and_salted(large_spar
     plan = plan_of(detection.detect_anomalies(large_spark, data_dir))
     [shuffle] = posting_shuffles(plan)
     assert "_salt" in shuffle and "curdebit" not in shuffle
-    assert "Broadcast" not in plan and "loaded_at" not in plan
+    assert not any("accountid" in broadcast for broadcast in nodes(plan, "BroadcastExchange"))
+    assert "loaded_at" not in plan
+
+
+@pytest.mark.parametrize("query", [detection.detect_anomalies, tuning.run_flag_changes, variants.zscore_anomalies])
+def test_busy_accounts_are_judged_before_the_shuffle(large_spark, data_dir, query):
+    large_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 40 * ROW_BYTES)
+    result = query(large_spark, data_dir)
+    assert any("isnull(count_transactions" in condition for condition in nodes(plan_of(result), "Filter"))
+    assert_matches_sql(result, sql_of(query), data_dir)
 
 
 @pytest.mark.parametrize("query", [tuning.threshold_sweep, tuning.lookback_comparison, tuning.run_flag_changes])

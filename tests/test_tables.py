@@ -27,6 +27,11 @@ def test_a_batch_appears_whole_and_once(folder, pairs):
     assert batches.batch("one").read_note() == {"by": "ñ"}
 
 
+def test_a_label_cannot_leave_the_table(folder, pairs):
+    with pytest.raises(ValueError, match="label"):
+        BatchTable(folder, PAIRS).append(pairs(), "x/../../elsewhere")
+
+
 def test_replaced_batches_are_hidden_but_kept(folder, pairs, tmp_path):
     batches = BatchTable(folder, PAIRS)
     batches.append(pairs(("a", 1)), "one")
