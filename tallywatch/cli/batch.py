@@ -64,7 +64,8 @@ def detect(call: Invocation) -> bool:
 @commands.add(*_LEDGER, "profiles", "settings", "history", "output", optional=["as-of", "sender"])
 def detect_profiles(call: Invocation) -> bool:
     """Run the daily job for every configured profile."""
-    profiles, clock = call.table("profiles", schemas.PROFILES), call.clock()
+    profiles = call.table("profiles", schemas.PROFILES)
+    clock = call.clock()
     summaries = run_profiles(call.ledger(), profiles, call.settings(), clock, call.outputs(), call.args.sender)
     outcomes = [_report(summary, as_of=clock, profile_id=number) for number, summary in summaries.items()]
     return all(outcomes)
@@ -73,7 +74,8 @@ def detect_profiles(call: Invocation) -> bool:
 @commands.add("url", "output", "company", optional=["table", "jdbc-option", "connections", *_DAILY_OPTIONS])
 def detect_database(call: Invocation) -> bool:
     """Run the daily job on the ledger, settings and history tables of a relational database."""
-    args, run = call.args, call.run()
+    args = call.args
+    run = call.run()
     connection = Database(call.spark, args.url, dict(args.jdbc_option), args.connections)
     tables = TableNames(**dict(args.table))
     return _report(detect_in_database(connection, tables, run, call.output()), as_of=run.as_of)
@@ -91,7 +93,8 @@ def detect_leniently(call: Invocation) -> None:
 @commands.add(*_LEDGER, "history", "output", "company", optional=["as-of", "lookback-days", "threshold"])
 def detect_unreported(call: Invocation) -> None:
     """Deliver only the anomalies that neither history nor an earlier delivery holds."""
-    run, reported = call.run(), ReportedPostings(call.output())
+    run = call.run()
+    reported = ReportedPostings(call.output())
     reported.start_from(call.history().read())
     anomalies = find_anomalies(call.ledger().transactions(run.since), call.args.threshold)
     print(f"{reported.report_new(anomalies, run.company).count()} new anomalies")
@@ -102,7 +105,8 @@ def detect_unreported(call: Invocation) -> None:
 )
 def backfill(call: Invocation) -> None:
     """Replay past daily runs, skipping those that are finished."""
-    args, runs = call.args, Backfill(call.output())
+    args = call.args
+    runs = Backfill(call.output())
     clocks = daily_clocks(args.first_day, args.last_day, args.run_time)
     runs.replay(call.ledger(), clocks, args.threshold, args.lookback_days, args.redo)
     runs.summary(clocks).orderBy("run_at").show(len(clocks))
@@ -111,7 +115,8 @@ def backfill(call: Invocation) -> None:
 @commands.add("output", optional=["files", "lines", "as-of"])
 def ingest(call: Invocation) -> None:
     """Load ledger export files, or a table of their lines, passing over files loaded before."""
-    files, lines = call.args.files, call.args.lines
+    files = call.args.files
+    lines = call.args.lines
     if bool(files) == bool(lines):
         raise SystemExit("give either --files or --lines")
     source = read_lines(call.spark, files) if files else call.table("lines", schemas.EXTRACT)
@@ -121,7 +126,8 @@ def ingest(call: Invocation) -> None:
 @commands.add("staged", "history", "output", "name", "company", optional=["as-of"])
 def import_history(call: Invocation) -> None:
     """Admit a named batch of another system's rows to history and quarantine the unfit ones."""
-    staged, args = call.table("staged", schemas.STAGED), call.args
+    staged = call.table("staged", schemas.STAGED)
+    args = call.args
     fates = quarantine.import_staged(staged, call.history(), call.output(), args.name, args.company, call.clock())
     fates.groupBy("rejected_for").count().show()
 
@@ -156,14 +162,16 @@ def check_rollup_view(call: Invocation) -> None:
 @commands.add(*_LEDGER, "output", optional=["as-of"])
 def refresh_rollup(call: Invocation) -> None:
     """Merge what has landed by the clock into the stored rollup and expire its old rows."""
-    clock, table = call.clock(), incremental.rollup_table(call.output())
+    clock = call.clock()
+    table = incremental.rollup_table(call.output())
     incremental.refresh_rollup(table, call.ledger(), Coverage(year_before(clock), clock))
 
 
 @commands.add(*_LEDGER, "output", optional=["as-of", "lookback-days"])
 def refresh_baselines(call: Invocation) -> None:
     """Roll the stored account baselines forward to the clock."""
-    clock, table = call.clock(), incremental.baseline_table(call.output())
+    clock = call.clock()
+    table = incremental.baseline_table(call.output())
     coverage = Coverage(days_before(clock, call.args.lookback_days), clock)
     incremental.refresh_baselines(table, call.ledger(), coverage)
 

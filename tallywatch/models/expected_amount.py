@@ -45,7 +45,8 @@ def expected_amounts(transactions: Ledger, judged_since: datetime, threshold: fl
 
     excess = _repeatable_sum(size - F.col("mean_size")) / F.count("*")
     kinds = examples.rollup(day_kind().alias("kind")).agg(excess.alias("effect"), mean_size.alias("size"))
-    effect, overall_level = F.lit(0.0), 0.0
+    effect = F.lit(0.0)
+    overall_level = 0.0
     for row in kinds.collect():
         if row.kind is None:
             overall_level = row.size or 0.0

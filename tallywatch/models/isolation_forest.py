@@ -54,7 +54,8 @@ def grow(points: np.ndarray, random: np.random.Generator) -> Tree:
     pending = [(points, np.array([[-np.inf, np.inf]] * 2), 0)]
     while pending:
         inside, box, depth = pending.pop()
-        low, high = inside.min(axis=0), inside.max(axis=0)
+        low = inside.min(axis=0)
+        high = inside.max(axis=0)
         axes = np.flatnonzero(low < high)
         if depth == height_limit or not len(axes):
             leaves.append((box, depth + average_path(len(inside))))
@@ -69,7 +70,8 @@ def grow(points: np.ndarray, random: np.random.Generator) -> Tree:
             pending.append((part, part_box, depth + 1))
 
     x_edges, y_edges = (np.array([-np.inf, *sorted(axis_cuts)]) for axis_cuts in cuts)
-    paths, expected = np.empty((len(x_edges), len(y_edges))), average_path(len(points))
+    paths = np.empty((len(x_edges), len(y_edges)))
+    expected = average_path(len(points))
     for (x_span, y_span), path in leaves:
         paths[slice(*x_edges.searchsorted(x_span)), slice(*y_edges.searchsorted(y_span))] = path / expected
     return Tree(x_edges[1:].tolist(), y_edges[1:].tolist(), paths.ravel().tolist())
@@ -89,7 +91,8 @@ def scorer(trees: Sequence[Tree]) -> Callable[[np.ndarray, np.ndarray], np.ndarr
     ]
 
     def scores(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        column, row = x_edges.searchsorted(x, "right") - 1, y_edges.searchsorted(y, "right") - 1
+        column = x_edges.searchsorted(x, "right") - 1
+        row = y_edges.searchsorted(y, "right") - 1
         path_sum = sum(paths[x_cell[column] + y_cell[row]] for x_cell, y_cell, paths in tables)
         return np.exp2(-path_sum / len(trees))
 
@@ -139,7 +142,8 @@ def score_transactions(
     """Score all transactions and mark as outliers the highest ``contamination`` share, with its ties."""
     amount = F.col("amount").cast("double")
     rows = checkpoint(scored.select(*POSTING_KEY, (amount / F.col("avg_amount")).alias("ratio")))
-    x, y = F.col("ratio"), F.log(amount)
+    x = F.col("ratio")
+    y = F.log(amount)
     count = rows.count()
     forest = train(rows.select(x.alias("x"), y.alias("y")), count, trees, seed)
     rows = checkpoint(rows.withColumn("score", isolation_score(forest, x, y)))

@@ -20,7 +20,8 @@ _WEIGHT_DIGITS = 5
 
 def features() -> list[Column]:
     """What the model sees of a stored anomaly: how far out, how large, how round and when posted."""
-    amount, hour = F.col("amount"), F.hour("dtmdate")
+    amount = F.col("amount")
+    hour = F.hour("dtmdate")
     has_time_of_day = F.col("dtmdate") != day_of("dtmdate").cast(TIME)
     columns = [
         F.log1p(F.greatest("pct_diff_from_avg", F.lit(0))),

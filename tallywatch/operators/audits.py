@@ -97,7 +97,10 @@ def repeated_postings(debits: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def dormant_accounts_woken(ledger: Ledger, since: datetime, silent_days: int) -> DataFrame:
-    """The days from ``since`` on when an account was posted to after at least ``silent_days`` of silence."""
+    """The days from ``since`` on when an account was posted to after at least ``silent_days`` of silence.
+
+    The window runs over one row per account and day, however busy the account is.
+    """
     day = F.col("posting_day")
     silence = F.datediff(day, F.lag(day).over(Window.partitionBy("accountid").orderBy(day))) - 1
     return (

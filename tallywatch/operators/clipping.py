@@ -50,7 +50,8 @@ _CLIPPED = "settled boolean, clips int, ceiling long, kept long, avg_amount doub
 
 def clip(count: int, cents: int, squares: int, largest: Iterable[tuple[int, int]]) -> Clipped:
     """Clip one account in whole numbers, given its power sums and its ``(cents, count)`` from the top."""
-    clips, ceiling = 0, math.inf
+    clips = 0
+    ceiling = math.inf
     for amount, weight in largest:
         if amount <= ceiling:
             scatter = count * squares - cents * cents
@@ -79,8 +80,10 @@ def _clip_accounts(accounts: pd.DataFrame) -> pd.DataFrame:
 
 def _one_pass(amounts: DataFrame) -> DataFrame:
     """Clip every account as far as its amounts above ``floor`` allow."""
-    cents, weight = F.col("cents"), F.col("count") * F.col("copies")
-    high, low = F.call_function("div", cents, F.lit(_HALF)), cents % _HALF
+    cents = F.col("cents")
+    weight = F.col("count") * F.col("copies")
+    high = F.call_function("div", cents, F.lit(_HALF))
+    low = cents % _HALF
     power_sums = {"cents": cents, "high_high": high * high, "high_low": high * low, "low_low": low * low}
     is_top = cents > F.col("floor")
     # The next amount down goes along without weight: it shows whether clipping ends above it.
@@ -114,7 +117,8 @@ def clipped_baselines(transactions: Ledger, top_amounts: int = TOP_AMOUNTS) -> D
         .withColumns({"transactions": F.col("postings") * F.col("copies"), "clips_so_far": F.lit(0)})
         .withColumn("floor", F.when(F.col("distinct") > top_amounts, ceiling - top_amounts).otherwise(0))
     )
-    remaining, settled = transactions.attach(amounts, unsettled), []
+    remaining = transactions.attach(amounts, unsettled)
+    settled = []
     while True:
         outcomes = checkpoint(_one_pass(remaining))
         settled.append(outcomes.where("settled"))

@@ -30,12 +30,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = links.select(other, F.col("leader").alias(end))
         links = checkpoint(_simplified(links))
 
-    final, final_size = links.toDF("node", "leader"), None
+    final = links.toDF("node", "leader")
+    final_size = None
     for leaders, size in reversed(merges):
         if final_size:
             onward = lookup(leaders, final.toDF("leader", "last"), ["leader"], "left", ["node"], final_size)
             leaders = onward.select("node", F.coalesce("last", "leader").alias("leader"))
-        final, final_size = leaders, size
+        final = leaders
+        final_size = size
     return final
 
 
@@ -47,7 +49,8 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
-    hash_a, hash_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
+    hash_a = F.xxhash64("a", F.lit(seed))
+    hash_b = F.xxhash64("b", F.lit(seed))
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("candidate"),

@@ -38,7 +38,8 @@ def run_digests(history: DataFrame) -> DataFrame:
 def run_trend(history: DataFrame) -> DataFrame:
     """Per run: its size, the company's run before it, and the findings gained and lost since then.
 
-    Each finding notes the run in which it was last seen, so no run has to be joined to another.
+    Each finding notes the run in which it was last seen, so no run has to be joined to another. Both
+    windows hold at most one row per run.
     """
     sightings = Window.partitionBy(*CASE_KEY).orderBy("detection_date")
     runs = Window.partitionBy("company").orderBy("detection_date")

@@ -24,7 +24,9 @@ ROW_BYTES = 128
 
 _BUCKETS_PER_TASK = 32
 _PIECES_PER_TASK = 4
-_BUCKET, _PIECES, _SALT = "_bucket", "_pieces", "_salt"
+_BUCKET = "_bucket"
+_PIECES = "_pieces"
+_SALT = "_salt"
 
 
 def broadcast_limit(spark: SparkSession) -> int:

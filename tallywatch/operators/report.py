@@ -121,7 +121,8 @@ def render(anomalies: DataFrame, run: Run, threshold: float) -> DataFrame:
 
 def alert_message(anomalies: DataFrame, run: Run, threshold: float) -> DataFrame:
     """Everything a mailer needs to send the run's alert; no row without anomalies."""
-    company, recipients = F.lit(run.company), F.lit(list(run.recipients)).cast("array<string>")
+    company = F.lit(run.company)
+    recipients = F.lit(list(run.recipients)).cast("array<string>")
     return render(anomalies, run, threshold).select(
         company.alias("company"),
         at(run.as_of).alias("detection_date"),

@@ -27,7 +27,8 @@ def precision_by_threshold(history: DataFrame, reviews: DataFrame, thresholds: S
     """Per threshold: the labelled anomalies that it would have kept, and their precision and recall."""
 
     def kept(threshold: float) -> Column:
-        reviewed, confirmed = F.count_if(reaches(threshold)), F.count_if(reaches(threshold) & F.col("label"))
+        reviewed = F.count_if(reaches(threshold))
+        confirmed = F.count_if(reaches(threshold) & F.col("label"))
         return F.struct(
             F.lit(threshold).alias("threshold"),
             reviewed.alias("reviewed"),
@@ -52,6 +53,7 @@ def monetary_unit_sample(anomalies: DataFrame, draws: int) -> DataFrame:
     def draws_up_to(reach: Column) -> Column:
         return F.call_function("div", reach * (2 * draws) + money, money * 2).cast("int")
 
-    first, last = draws_up_to(F.col("reach") - F.col("amount")) + 1, draws_up_to(F.col("reach"))
+    first = draws_up_to(F.col("reach") - F.col("amount")) + 1
+    last = draws_up_to(F.col("reach"))
     picked = F.when(first <= last, F.sequence(first, last))
     return laid_out.select(F.explode(picked).alias("draw_no"), *anomalies.columns)

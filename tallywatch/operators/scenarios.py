@@ -84,7 +84,8 @@ class Scenarios:
 
     def anomalies(self, thresholds: Sequence[float]) -> DataFrame:
         """One row per ``scenario`` and anomaly, given each scenario's threshold."""
-        scenario, candidates = F.col("scenario"), self.candidates(min(thresholds))
+        scenario = F.col("scenario")
+        candidates = self.candidates(min(thresholds))
         # Candidates bunch in the newest files and are about to multiply, so they are spread evenly first.
         candidates = candidates.repartition(shuffle_partitions(candidates.sparkSession))
         tried = _in_each(candidates, self.coverages).withColumn("avg_amount", F.col("means")[scenario])

@@ -14,6 +14,7 @@ from tallywatch.functions.bands import band
 from tallywatch.operators.ledger import POSTING_KEY, Ledger
 from tallywatch.operators.ordering import cumulative
 from tallywatch.operators.scenarios import Scenarios
+from tallywatch.operators.settings import resolve_thresholds
 from tallywatch.schemas import NET_TOTAL
 
 
@@ -37,7 +38,8 @@ def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float]) -> DataFram
         .agg(figures.alias("figures"))
         .agg(F.map_from_entries(F.collect_list(F.struct("level", "figures"))).alias("levels"))
     )
-    flagged, everything = F.try_element_at("levels", F.col("pos") + 1), F.try_element_at("levels", F.lit(0))
+    flagged = F.try_element_at("levels", F.col("pos") + 1)
+    everything = F.try_element_at("levels", F.lit(0))
     return levels.select("levels", F.posexplode(F.lit(thresholds))).select(
         F.col("col").alias("threshold"),
         or_zero(flagged["rows"]).alias("anomalies"),
@@ -47,6 +49,16 @@ def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float]) -> DataFram
     )
 
 
+def effect_of_settings(scored: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per stored key: its threshold and the anomalies that this flags; both null if it has no usable one."""
+    resolved = resolve_thresholds(settings, settings).select("settingkey", "threshold")
+    candidates = resolved.agg(F.collect_set("threshold")).first()[0]
+    if not candidates:
+        return resolved.withColumn("anomalies", F.lit(None).cast("long"))
+    flagged = sweep_thresholds(scored, candidates)
+    return resolved.join(flagged, "threshold", "left").select(*resolved.columns, "anomalies")
+
+
 def thresholds_for_budgets(scored: DataFrame, per_milles: Sequence[int]) -> DataFrame:
     """Per budget, the lowest occurring deviation that at most that share of transactions reach."""
     values = scored.groupBy("pct_diff_from_avg").count()

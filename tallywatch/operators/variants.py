@@ -24,7 +24,10 @@ _WHOLE = "decimal(38,0)"
 
 
 def daily_total_anomalies(transactions: Ledger, threshold: float) -> DataFrame:
-    """Days whose total is far above the account's mean day, which exposes sums split into small postings."""
+    """Days whose total is far above the account's mean day, which exposes sums split into small postings.
+
+    The window runs over one row per account and day, however busy the account is.
+    """
     all_days = Window.partitionBy("accountid")
     return (
         transactions.totals(day_of("dtmdate").alias("posting_day"), largest_amount=F.max("amount"))
@@ -53,7 +56,8 @@ def zscore_anomalies(transactions: Ledger, limit: float) -> DataFrame:
     The deviation decides a flag here, so it comes from exact sums that no row order can change. The
     floating-point aggregate only stands in for accounts whose squares outgrow 38 digits.
     """
-    cents, count = to_cents(F.col("amount")).cast(_WHOLE), F.col("postings")
+    cents = to_cents(F.col("amount")).cast(_WHOLE)
+    count = F.col("postings")
     totals = transactions.totals(
         **spread_aggregates(), postings=F.count("*"), cents=F.sum(cents), squares=F.try_sum(cents * cents)
     )
@@ -77,7 +81,8 @@ def trailing_anomalies(ledger: Ledger, since: datetime, lookback_days: int, thre
     postings = transactions.postings.where(F.col("accountid").isNotNull())
     time, amount = F.col("dtmdate"), F.col("amount")
     last_judged = at(postings.agg(F.max(time)).first()[0])
-    enters, leaves = F.greatest(time, at(since) - days(1)), time + days(lookback_days)
+    enters = F.greatest(time, at(since) - days(1))
+    leaves = time + days(lookback_days)
     changes = F.stack(F.lit(2), enters, F.lit(1), amount, leaves, F.lit(-1), -amount)
     events = (
         postings.select("accountid", changes.alias("dtmdate", "rows", "money"))
@@ -91,7 +96,8 @@ def trailing_anomalies(ledger: Ledger, since: datetime, lookback_days: int, thre
 
     prior_count = F.col("rows") * F.col("copies")
     prior_mean = mean_of(F.col("money").cast(NET_TOTAL) * F.col("copies"), prior_count)
-    baselines = transactions.attach(candidates, ledger.catalogue.names.join(ledger.catalogue.listings, "accountid"))
+    catalogue_rows = ledger.catalogue.names.join(ledger.catalogue.listings, "accountid")
+    baselines = transactions.attach(candidates, catalogue_rows)
     scored = baselines.select(*POSTING_KEY, prior_count.alias("prior_count"), prior_mean.alias("avg_amount"))
     return with_deviation(scored).where(reaches(threshold))
 
@@ -141,7 +147,8 @@ def median_anomalies(transactions: Ledger, limit: Decimal) -> DataFrame:
 def baseline_drift(transactions: Ledger, recent_since: datetime, threshold: float) -> DataFrame:
     """Each account's mean before and from ``recent_since``, and whether it moved by ``threshold`` percent."""
     periods = transactions.totals((F.col("dtmdate") >= at(recent_since)).alias("recent"))
-    earlier, recent = ~F.col("recent"), F.col("recent")
+    earlier = ~F.col("recent")
+    recent = F.col("recent")
     return (
         periods.groupBy("accountid")
         .agg(

@@ -14,8 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.text import date_text
-from tallywatch.functions.times import at
+from tallywatch.functions.times import at, day_of
 from tallywatch.schemas import DAY, HISTORY
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable
@@ -49,7 +48,7 @@ class Archive:
 
     def rewrite(self, history: DataFrame, only: Sequence[date] = ()) -> None:
         """Archive all days of ``history``, or ``only`` some. The copy is checked before it replaces any."""
-        source = history.withColumn("run_date", date_text(F.col("detection_date")))
+        source = history.withColumn("run_date", day_of("detection_date"))
         if only:
             source = source.where(reduce(or_, map(_detected_on, only)))
         order = ("run_date", "accountid", "dtmdate", "anomaly_id")
@@ -58,9 +57,9 @@ class Archive:
             for day in only:
                 # A day that history no longer holds is replaced by an empty one.
                 staged.batch(day.isoformat()).create()
-            differing = _control_totals(source) ^ _control_totals(staged.read_labelled(staged.labels()))
+            differing = _control_totals(source) ^ _control_totals(Archive(staged.folder).read())
             if differing:
-                raise ArchiveMismatch(f"the copy differs on {sorted({totals[0] for totals in differing})}")
+                raise ArchiveMismatch(f"the copy differs on {sorted({str(totals[0]) for totals in differing})}")
 
     def read(self) -> DataFrame:
         """All archived rows with their ``run_date``."""

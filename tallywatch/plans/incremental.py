@@ -74,7 +74,8 @@ def refresh_rollup(table: KeyedTable, ledger: Ledger, coverage: Coverage) -> Dat
 
     Returns every key of the rollup before or after, with both sums and the ``outcome``.
     """
-    step, before = _Advance(table, ledger, coverage), table.read()
+    step = _Advance(table, ledger, coverage)
+    before = table.read()
     arrivals = step.computed_once(roll_up(ledger.where(step.entering())))
     is_expired = F.col("dtmdate") < at(coverage.since)
     changed = table.combined(arrivals, table.sums()).unionByName(before.where(is_expired))
@@ -102,7 +103,8 @@ def refresh_baselines(table: KeyedTable, ledger: Ledger, coverage: Coverage) ->
 
     Returns every account of the table before or after, with its movements and its new baseline.
     """
-    step, before = _Advance(table, ledger, coverage), table.read()
+    step = _Advance(table, ledger, coverage)
+    before = table.read()
     moving = ledger.debits().where(step.entering() | step.leaving())
     entering = F.col("entering")
     sign = F.when(entering, 1).otherwise(-1)

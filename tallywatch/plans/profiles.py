@@ -19,7 +19,9 @@ from tallywatch.operators.ledger import Ledger
 from tallywatch.operators.scenarios import Scenarios
 from tallywatch.operators.settings import profile_keys, resolve_thresholds
 from tallywatch.plans.daily import DailyJob, Outputs, RunSummary, check_findings, log_outcome
-from tallywatch.session import checkpoint
+from tallywatch.schemas import ANOMALIES
+from tallywatch.sources.folder import Folder
+from tallywatch.sources.tables import BatchTable
 
 log = logging.getLogger(__name__)
 
@@ -80,14 +82,16 @@ def run_profiles(
     runs = [_run_of(profile, as_of, sender) for profile in runnable]
     scenarios = Scenarios.of(ledger, [Coverage(run.since) for run in runs]).checkpointed()
     transactions = scenarios.transaction_counts()
-    anomalies = checkpoint(scenarios.anomalies([profile.threshold for profile in runnable]))
+    shares = BatchTable(Folder.scratch(profiles.sparkSession), ANOMALIES, "scenario")
+    shares.write_partitioned(scenarios.anomalies([profile.threshold for profile in runnable]))
 
     def assess_share(position: int) -> tuple[DataFrame, RunSummary]:
         threshold = runnable[position].threshold
-        share = stamp(anomalies.where(F.col("scenario") == position), runs[position], threshold)
+        share = stamp(shares.read(str(position)), runs[position], threshold)
         return share, check_findings(share, threshold, transactions[position])
 
-    alerts, in_callers_job_group = {}, inheritable_thread_target(profiles.sparkSession)
+    alerts = {}
+    in_callers_job_group = inheritable_thread_target(profiles.sparkSession)
     with ThreadPoolExecutor(_CONCURRENT_ALERTS) as pool:
         for position, profile in enumerate(runnable):
             job = DailyJob(runs[position], outputs)

@@ -58,7 +58,8 @@ def detect_with_quarantine(
     anomalies = stamp(find_anomalies(ledger.transactions(run.since), threshold), run, threshold)
     findings.append(anomalies.withColumn("rejected_for", rejected_for()), run.label)
 
-    checked, refused = findings.read(run.label), F.col("rejected_for").isNotNull()
+    checked = findings.read(run.label)
+    refused = F.col("rejected_for").isNotNull()
     BatchTable(folder / "quarantine", CHECKED_FINDINGS).append(checked.where(refused), run.label)
     if not history.has_run(run):
         history.append_run(as_listing(checked.where(~refused)), run)

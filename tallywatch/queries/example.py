@@ -123,12 +123,18 @@ statistics AS (
 scored AS {scored_sql("transactions")},
 anomalies AS (SELECT * FROM scored WHERE pct_diff_from_avg >= {THRESHOLD})"""
 
-THRESHOLDS = r"""
+
+def thresholds_sql(settings: str) -> str:
+    """Common tables with each setting's usable number and each key's threshold."""
+    return rf"""
 setting_numbers AS (
     SELECT settingkey,
            CASE WHEN regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                  AND isfinite(TRY_CAST(text AS DOUBLE)) THEN TRY_CAST(text AS DOUBLE) END AS number
-    FROM (SELECT settingkey, trim(settingvalue, ' ') AS text FROM app_settings)),
+    FROM (SELECT settingkey, trim(settingvalue, ' ') AS text FROM {settings})),
 thresholds AS (
     SELECT settingkey, min(number) AS threshold FROM setting_numbers
     GROUP BY settingkey HAVING count(number) = count(*) AND min(number) = max(number))"""
+
+
+THRESHOLDS = thresholds_sql("app_settings")

@@ -84,7 +84,8 @@ FROM anomaly_history GROUP BY run_date"""
 
 def anomaly_case_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One case per flagged posting: built from January's runs, with the later runs merged in."""
-    stored, book = _stored(spark, data_dir), CaseBook(Folder.scratch(spark))
+    stored = _stored(spark, data_dir)
+    book = CaseBook(Folder.scratch(spark))
     earlier = F.col("detection_date") < at(datetime(2024, 2, 1))
     book.merge(stored.where(earlier))
     book.merge(stored.where(~earlier))

@@ -148,15 +148,17 @@ PAD_ACCOUNT_NAME_SQL = "SELECT accountid, rpad(description, 30, ' ') AS account_
 
 
 def recipient_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profile's number of recipients and its ``To`` line."""
+    """For each stored run and profile of its company: the number of recipients and their ``To`` line."""
+    data = Dataset(spark, data_dir)
     headers = report.address_headers(F.array_compact("recipients"))
-    return Dataset(spark, data_dir)["run_profiles"].withColumns(headers).select("profile_id", *headers)
+    runs = data["anomaly_history"].select(*RUN_KEY).distinct()
+    return runs.join(data["run_profiles"].withColumns(headers), "company").select(*RUN_KEY, "profile_id", *headers)
 
 
-RECIPIENT_LIST_SQL = """
-SELECT profile_id, list_count(recipients)::INT AS recipient_count,
+RECIPIENT_LIST_SQL = f"""
+SELECT company, detection_date, profile_id, list_count(recipients)::INT AS recipient_count,
        if(recipient_count = 0, '', array_to_string(recipients, ', ')) AS to_header
-FROM run_profiles"""
+FROM {_RUN_SIZES} JOIN run_profiles USING (company)"""
 
 
 def alert_headers(spark: SparkSession, data_dir: str) -> DataFrame:

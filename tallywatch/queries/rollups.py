@@ -62,7 +62,8 @@ FROM ({ROLLUP_VIEW_SQL}) QUALIFY row_no <= 5"""
 
 def rollup_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a month-old stored rollup up to date by merging, and show what happened to each row."""
-    ledger, table = example.ledger(spark, data_dir), incremental.rollup_table(Folder.scratch(spark))
+    ledger = example.ledger(spark, data_dir)
+    table = incremental.rollup_table(Folder.scratch(spark))
     incremental.refresh_rollup(table, ledger, Coverage(year_before(LAST_MONTH), LAST_MONTH))
     return incremental.refresh_rollup(table, ledger, Coverage(year_before(CLOCK)))
 
@@ -81,7 +82,8 @@ FROM marked WHERE is_old OR is_new GROUP BY accountid, accountnumber, account, d
 
 def baseline_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll stored baselines forward by a week, adding new transactions and removing expired ones."""
-    ledger, table = example.ledger(spark, data_dir), incremental.baseline_table(Folder.scratch(spark))
+    ledger = example.ledger(spark, data_dir)
+    table = incremental.baseline_table(Folder.scratch(spark))
     last_week = Coverage(days_before(LAST_WEEK, DEFAULT_LOOKBACK_DAYS), LAST_WEEK)
     incremental.refresh_baselines(table, ledger, last_week)
     return incremental.refresh_baselines(table, ledger, Coverage(RUN.since))

@@ -35,7 +35,8 @@ WHERE settingkey IS NOT NULL"""
 def history_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the history table and seed every missing threshold; return the settings afterwards."""
     data = Dataset(spark, data_dir)
-    settings, history = example.settings_copy(data), History(Folder.scratch(spark))
+    settings = example.settings_copy(data)
+    history = History(Folder.scratch(spark))
     table_name = f"anomaly_history_{uuid.uuid4().hex}"
     seeded = setup.install(history, table_name, RUN.company, settings, profile_keys(data["run_profiles"]))
     return (

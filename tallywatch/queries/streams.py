@@ -45,7 +45,8 @@ def _as_they_landed(postings: DataFrame) -> Replay:
 
 def recurring_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the whole window after each day's delivery; return what the last run stored in history."""
-    data, history = Dataset(spark, data_dir), History(Folder.scratch(spark))
+    data = Dataset(spark, data_dir)
+    history = History(Folder.scratch(spark))
     replay = _as_they_landed(data["ledger_postings"])
     job = RecurringDetection(
         Folder.scratch(spark),

@@ -62,7 +62,9 @@ class RecurringDetection(StreamJob):
         next_run: Callable[[], Run],
     ) -> None:
         super().__init__(folder)
-        self.accounts, self.settings, self.next_run = read_accounts, read_settings, next_run
+        self.accounts = read_accounts
+        self.settings = read_settings
+        self.next_run = next_run
         self.landed = BatchTable(folder / "ledger", POSTINGS)
         self.outputs = Outputs(history, folder)
 
@@ -85,7 +87,9 @@ class FrozenBaselineDetection(StreamJob):
         if frozen.loaded_through is None:
             raise ValueError("frozen baselines need the time up to which postings had landed")
         super().__init__(folder)
-        self.ledger, self.frozen, self.threshold = ledger, frozen, threshold
+        self.ledger = ledger
+        self.frozen = frozen
+        self.threshold = threshold
         self.findings = BatchTable(folder / "findings", FROZEN_FINDINGS)
         self.baselines = BatchTable(folder / "baselines", schema(accountid=LONG, avg_amount=REAL))
         self._label = f"{frozen.since:%Y%m%dT%H%M%S}-{frozen.loaded_through:%Y%m%dT%H%M%S}"
@@ -113,7 +117,9 @@ class ArrivalDetection(StreamJob):
 
     def __init__(self, folder: Folder, catalogue: Catalogue, since: datetime, threshold: float) -> None:
         super().__init__(folder)
-        self.catalogue, self.since, self.threshold = catalogue, since, threshold
+        self.catalogue = catalogue
+        self.since = since
+        self.threshold = threshold
         self.findings = BatchTable(folder / "findings", ARRIVAL_FINDINGS)
         self.totals = baseline_table(folder / "totals")
 

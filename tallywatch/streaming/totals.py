@@ -41,7 +41,8 @@ class RollupStream(StreamJob):
 
     def __init__(self, folder: Folder, catalogue: Catalogue, since: datetime) -> None:
         super().__init__(folder)
-        self.catalogue, self.since = catalogue, since
+        self.catalogue = catalogue
+        self.since = since
         self.rollup = rollup_table(folder / "rollup")
 
     def take(self, delivery: DataFrame, label: str) -> None:
@@ -54,7 +55,8 @@ class StatisticsStream(AggregatingStreamJob):
 
     def __init__(self, folder: Folder, catalogue: Catalogue, since: datetime) -> None:
         super().__init__(folder)
-        self.catalogue, self.since = catalogue, since
+        self.catalogue = catalogue
+        self.since = since
         self.statistics = KeyedTable(folder / "statistics", STATISTICS, ["accountid"])
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
