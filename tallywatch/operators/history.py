@@ -19,7 +19,7 @@ CASE_KEY = ("company", *POSTING_KEY)
 
 def latest(history: DataFrame, count: int) -> DataFrame:
     """The first ``count`` stored anomalies: newest run first, then largest deviation."""
-    return first_rows(history, [F.desc("detection_date"), F.desc("pct_diff_from_avg"), "anomaly_id"], count)
+    return first_rows(history, count, descending=["detection_date", "pct_diff_from_avg"], ascending=["anomaly_id"])
 
 
 def run_digests(history: DataFrame) -> DataFrame:

@@ -113,7 +113,24 @@ def as_of(
     return running(both, group, order, aggregates).where("_probe").select(*probes.columns, *aggregates)
 
 
-def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows, numbered as ``row_no``. Each task passes on only its own first rows."""
-    row_no = F.row_number().over(Window.orderBy(*order))
-    return rows.drop("row_no").orderBy(*order).limit(count).select(row_no.alias("row_no"), "*")
+def first_rows(rows: DataFrame, count: int, descending: Sequence[str] = (), ascending: Sequence[str] = ()) -> DataFrame:
+    """The first ``count`` rows by the ``descending`` and then the ``ascending`` columns, with a ``row_no``.
+
+    Each task passes on only its own first rows, and only the final ``count`` are gathered to be numbered.
+    """
+
+    def key(row: Column, other: Column) -> Column:
+        values = [*(other[name] for name in descending), *(row[name] for name in ascending)]
+        return F.struct(*(value.alias(f"key{at}") for at, value in enumerate(values)))
+
+    def compare(left: Column, right: Column) -> Column:
+        return F.when(key(left, right) < key(right, left), -1).when(key(left, right) > key(right, left), 1).otherwise(0)
+
+    return (
+        rows.drop("row_no")
+        .orderBy(*map(F.desc, descending), *ascending)
+        .limit(count)
+        .agg(F.collect_list(F.struct("*")).alias("rows"))
+        .select(F.posexplode(F.array_sort("rows", compare)))
+        .select((F.col("pos") + 1).alias("row_no"), "col.*")
+    )

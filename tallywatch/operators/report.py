@@ -76,7 +76,7 @@ def alert_totals(anomalies: DataFrame) -> DataFrame:
 
 def detail_rows(anomalies: DataFrame) -> DataFrame:
     """The report's table: the first anomalies in listing order, formatted, and how many more exist."""
-    return first_rows(anomalies, LISTING_ORDER, REPORT_ROWS).select(
+    return first_rows(anomalies, REPORT_ROWS, ascending=LISTING_ORDER).select(
         "row_no",
         "accountnumber",
         "account",

@@ -38,7 +38,7 @@ def last_year(ledger: Ledger, as_of: datetime) -> Ledger:
 
 def latest(rollup: DataFrame, count: int) -> DataFrame:
     """The ``count`` rows with the latest accounting time."""
-    return first_rows(rollup, [F.desc("dtmdate"), "accountid", "accountnumber", "account"], count)
+    return first_rows(rollup, count, descending=["dtmdate"], ascending=["accountid", "accountnumber", "account"])
 
 
 def health(rollup: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ class Folder:
     def _files(self) -> Any:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system, as another program needs it."""
+        return self._files.makeQualified(self._location).toString()
+
     @property
     def parent(self) -> Folder:
         """The folder that holds this one."""

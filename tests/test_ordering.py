@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallywatch.operators.ordering import as_of, cumulative, numbered, running
+from tallywatch.operators.ordering import as_of, cumulative, first_rows, numbered, running
 from tallywatch.schemas import LONG, schema
 from tests.builders import table, values
 from tests.compare import assert_same_rows, in_order, largest_partition_share, tuples
@@ -43,6 +43,13 @@ def test_nothing_to_number(rows):
     assert numbered(rows.where("id < 0"), ["id"], "number").isEmpty()
 
 
+def test_first_rows_follow_mixed_directions_and_place_nulls_as_a_sort_does(rows):
+    rows = rows.withColumns({name: F.nullif(F.col(name) % 3, F.lit(0)) for name in ("group", "value")}).where("id < 40")
+    row_no = F.row_number().over(Window.orderBy(F.desc("group"), "value", "id")).alias("row_no")
+    first = first_rows(rows, 38, descending=["group"], ascending=["value", "id"])
+    assert_same_rows(first, rows.select(row_no, "*").where("row_no <= 38"))
+
+
 def test_cumulative_sums(rows):
     order = [F.desc("group"), "id"]
     summed, whole = cumulative(rows, order, "value", "sum")
