@@ -21,7 +21,6 @@ from tallywatch.plans.profiles import run_profiles
 from tallywatch.queries import all_queries
 from tallywatch.sources.database import Database
 from tallywatch.sources.dataset import CATALOG_PREFIX, no_rows
-from tallywatch.sources.text_files import read_lines
 
 commands = Commands()
 _LEDGER = ("postings", "accounts")
@@ -115,12 +114,13 @@ def backfill(call: Invocation) -> None:
 @commands.add("output", optional=["files", "lines", "as-of"])
 def ingest(call: Invocation) -> None:
     """Load ledger export files, or a table of their lines, passing over files loaded before."""
-    files = call.args.files
-    lines = call.args.lines
-    if bool(files) == bool(lines):
+    if bool(call.args.files) == bool(call.args.lines):
         raise SystemExit("give either --files or --lines")
-    source = read_lines(call.spark, files) if files else call.table("lines", schemas.EXTRACT)
-    Landing(call.output()).ingest(source, call.clock())
+    landing = Landing(call.output())
+    if call.args.files:
+        landing.ingest_folder(call.args.files, call.clock())
+    else:
+        landing.ingest(call.table("lines", schemas.EXTRACT), call.clock())
 
 
 @commands.add("staged", "history", "output", "name", "company", optional=["as-of"])

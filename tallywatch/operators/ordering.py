@@ -52,11 +52,11 @@ def _before_slice(sliced: DataFrame, weight: Column) -> tuple[Column, int | Deci
 
 
 def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
-    """Number rows without gaps from ``after + 1``; with no ``order``, as they happen to lie.
+    """Number rows without gaps from ``after + 1``.
 
     The result's partitions follow one another in that order, and so do the files written from it.
     """
-    sliced = _pinned(_sorted_evenly(rows, order) if order else rows)
+    sliced = _pinned(_sorted_evenly(rows, order))
     offset, _ = _before_slice(sliced, F.lit(1))
     return sliced.select((offset + F.col(_POSITION) + (after + 1)).alias(name), *rows.columns)
 

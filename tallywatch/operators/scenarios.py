@@ -39,7 +39,8 @@ class Scenarios:
         """Total the postings between neighbouring cutoffs once, then add those cells up per scenario."""
         starts = sorted({coverage.since for coverage in coverages})
         ends = sorted({coverage.loaded_through for coverage in coverages} - {None})
-        transactions = ledger.transactions(starts[0])
+        open_ended = any(coverage.loaded_through is None for coverage in coverages)
+        transactions = ledger.transactions(starts[0], None if open_ended else ends[-1])
         cells = transactions.totals(
             band(F.col("dtmdate"), [at(start) for start in starts]).alias("date_band"),
             band(F.col("loaded_at"), [at(end + _TICK) for end in ends]).alias("load_band"),

@@ -14,6 +14,7 @@ from tallywatch.schemas import EXTRACT, LONG, POSTINGS, TEXT, schema
 from tallywatch.session import cached
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable, take_in_once
+from tallywatch.sources.text_files import list_files, read_lines
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,11 @@ class Landing:
         """Every other line, unchanged, with its status."""
         return BatchTable(self.folder / "quarantine", schema(*EXTRACT, status=TEXT))
 
+    @property
+    def files(self) -> BatchTable:
+        """The names of the files that :meth:`ingest` has loaded."""
+        return BatchTable(self.folder / "files", schema(file_name=TEXT))
+
     def store(self, parsed: DataFrame, label: str, loaded_at: datetime) -> None:
         """Divide parsed lines between the ledger and the quarantine; only once per ``label``."""
         accepted = F.col("status") == "ok"
@@ -45,7 +51,15 @@ class Landing:
             with cached(parse_lines(new_lines)) as parsed:
                 self.store(parsed, label, loaded_at)
 
-        take_in_once(lines, BatchTable(self.folder / "files", schema(file_name=TEXT)), store)
+        take_in_once(lines, self.files, store)
+
+    def ingest_folder(self, folder: str, loaded_at: datetime) -> None:
+        """Load the new text files in ``folder``, without opening those that were loaded before."""
+        spark = self.folder.spark
+        new_files = list_files(spark, folder).join(self.files.read(), "file_name", "left_anti")
+        paths = [file.path for file in new_files.collect()]
+        if paths:
+            self.ingest(read_lines(spark, paths), loaded_at)
 
     def outcomes(self) -> DataFrame:
         """Every loaded line with its status and, if it was accepted, its typed fields."""

@@ -1,11 +1,15 @@
-"""Reading a folder of ledger export files as lines."""
+"""Reading ledger export files as lines."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.operators.ordering import numbered
+from tallywatch.schemas import TEXT, schema
+from tallywatch.sources.dataset import few_rows
 
 
 def _line_columns() -> list[Column]:
@@ -14,11 +18,18 @@ def _line_columns() -> list[Column]:
     return [name.alias("file_name"), F.col("value").alias("line_text")]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under ``path`` with its ``file_name`` and a ``line_id`` that is unique within this read."""
-    return numbered(spark.read.text(path).select(*_line_columns()), (), "line_id")
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``file_name`` of each file in ``folder``, from Spark's listing alone."""
+    paths = map(unquote, spark.read.text(folder).inputFiles())
+    files = [{"path": path, "file_name": path.rpartition("/")[2]} for path in paths]
+    return few_rows(spark, files, schema(path=TEXT, file_name=TEXT))
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line of the given files with its ``file_name`` and a ``line_id`` that is unique within this read."""
+    return spark.read.text(list(paths)).select(F.monotonically_increasing_id().alias("line_id"), *_line_columns())
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files that keep arriving under ``path``. They carry no ``line_id``."""
-    return spark.readStream.text(path).select(F.lit(None).cast("long").alias("line_id"), *_line_columns())
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that keep arriving in ``folder``. They carry no ``line_id``."""
+    return spark.readStream.text(folder).select(F.lit(None).cast("long").alias("line_id"), *_line_columns())

@@ -146,6 +146,12 @@ def test_expected_amounts_beat_the_geometric_mean_repeatably(spark, data_dir, ex
     assert tuples(expected_amounts(reshuffled, estimates.PREDICTED_SINCE, 50)) == tuples(result)
 
 
+def test_fewer_kinds_of_account_than_groups(spark):
+    ledger = ledger_of(spark, [posting(1, 5), posting(2, 5), posting(3, 900)])
+    groups = dict(peer_groups(ledger).select("accountid", "peer_group").collect())
+    assert groups[1] == groups[2] != groups[3]
+
+
 def test_the_models_cope_with_a_single_transaction(spark):
     lone = ledger_of(spark, [posting(1, 5, "2024-02-10")])
     assert [row[-2:] for row in isolation_forest.score_transactions(score(lone)).collect()] == [(0.5, True)]

@@ -17,9 +17,12 @@ def test_text_files_are_loaded_once(spark, folder, tmp_path):
     files.mkdir()
     # The lines are made up, the unreadable ones on purpose.
     (files / "a +1.txt").write_text("accountid|n|d|x|y\n1|A|2024-01-10|5|\r\n1|A|2024-01-10|5|\n1|A|soon|5|\n")
-    landing.ingest(read_lines(spark, str(files)), CLOCK)
+    with stopped_before("quarantine/batch"):
+        landing.ingest_folder(str(files), CLOCK)
     (files / "b.txt").write_text("2|B|||7.5")
-    landing.ingest(read_lines(spark, str(files)), CLOCK)
+    for _ in range(2):
+        landing.ingest_folder(str(files), CLOCK)
+    landing.ingest(read_lines(spark, [str(files)]), CLOCK)
 
     postings = read_table(spark, landing.ledger.folder.path, schemas.POSTINGS)
     assert tuples(postings.select("accountid", "loaded_at")) == [(1, CLOCK), (1, CLOCK), (2, CLOCK)]
