@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.times import at, day_of, is_month_end, is_weekend
 from tallywatch.operators.reviews import labels
 from tallywatch.schemas import TIME
-from tallywatch.session import cached
+from tallywatch.session import checkpoint
 
 # Gradients are summed in no fixed order. Rounding the weights keeps that noise out of the probabilities.
 _WEIGHT_DIGITS = 5
@@ -41,12 +41,12 @@ def fit(labelled: DataFrame) -> Column:
     Without examples of both labels there is nothing to tell apart, and it is the smoothed base rate.
     """
     inputs = features()
-    examples = labelled.select(array_to_vector(F.array(*inputs)).alias("features"), F.col("label").cast("int"))
-    with cached(examples):
-        count, confirmed = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if confirmed in (0, count):
-            return F.lit((confirmed + 1) / (count + 2))
-        model = LogisticRegression(regParam=1 / count).fit(examples)
+    vector = array_to_vector(F.array(*inputs))
+    examples = checkpoint(labelled.select(vector.alias("features"), F.col("label").cast("int")))
+    count, confirmed = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if confirmed in (0, count):
+        return F.lit((confirmed + 1) / (count + 2))
+    model = LogisticRegression(regParam=1 / count).fit(examples)
     terms = (round(float(weight), _WEIGHT_DIGITS) * value for weight, value in zip(model.coefficients, inputs))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _WEIGHT_DIGITS)))))
 

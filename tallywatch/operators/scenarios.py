@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tallywatch.session import checkpoint, shuffle_partitions
 
 _TICK = timedelta(microseconds=1)
 _BYTES_PER_MEAN = 9
+_TRANSACTIONS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,7 @@ class Scenarios:
         """The same scenarios with their baselines computed once, for use in several actions."""
         return replace(self, baselines=checkpoint(self.baselines))
 
+    @cached_property
     def transaction_counts(self) -> list[int]:
         """The number of transactions in each scenario."""
         counts = dict(self.baselines.select(F.posexplode("counts")).groupBy("pos").sum("col").collect())
@@ -88,7 +91,8 @@ class Scenarios:
         scenario = F.col("scenario")
         candidates = self.candidates(min(thresholds))
         # Candidates bunch in the newest files and are about to multiply, so they are spread evenly first.
-        candidates = candidates.repartition(shuffle_partitions(candidates.sparkSession))
+        tasks = 1 + sum(self.transaction_counts) // _TRANSACTIONS_PER_TASK
+        candidates = candidates.repartition(min(tasks, shuffle_partitions(candidates.sparkSession)))
         tried = _in_each(candidates, self.coverages).withColumn("avg_amount", F.col("means")[scenario])
         threshold = F.lit([float(value) for value in thresholds])[scenario]
         return with_deviation(tried).where(reaches(threshold)).select("scenario", *ANOMALIES.names)

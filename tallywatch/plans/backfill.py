@@ -69,7 +69,7 @@ class Backfill:
         anomalies = scenarios.anomalies([threshold] * len(clocks)).withColumn("run_date", run_date)
         with self.runs.replacing() as staged:
             staged.write_partitioned(anomalies)
-            for clock, transactions in zip(clocks, scenarios.transaction_counts()):
+            for clock, transactions in zip(clocks, scenarios.transaction_counts):
                 staged.batch(_label(clock)).write_note({"run_at": str(clock), "transactions": transactions})
 
     def summary(self, clocks: Sequence[datetime]) -> DataFrame:

@@ -81,14 +81,13 @@ def run_profiles(
 
     runs = [_run_of(profile, as_of, sender) for profile in runnable]
     scenarios = Scenarios.of(ledger, [Coverage(run.since) for run in runs]).checkpointed()
-    transactions = scenarios.transaction_counts()
     shares = BatchTable(Folder.scratch(profiles.sparkSession), ANOMALIES, "scenario")
     shares.write_partitioned(scenarios.anomalies([profile.threshold for profile in runnable]))
 
     def assess_share(position: int) -> tuple[DataFrame, RunSummary]:
         threshold = runnable[position].threshold
         share = stamp(shares.read(str(position)), runs[position], threshold)
-        return share, check_findings(share, threshold, transactions[position])
+        return share, check_findings(share, threshold, scenarios.transaction_counts[position])
 
     alerts = {}
     in_callers_job_group = inheritable_thread_target(profiles.sparkSession)

@@ -10,6 +10,9 @@ from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import KeyedTable
 from tallywatch.streaming.job import AggregatingStreamJob
 
+# The state has one row per run, and tasks reduce their rows to runs before the shuffle.
+_STATE_PARTITIONS = 4
+
 DIGESTS = schema(
     company=TEXT,
     detection_date=TIME,
@@ -32,5 +35,8 @@ class DigestStream(AggregatingStreamJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return run_digests(stream)
 
+    def state_partitions(self) -> int:
+        return _STATE_PARTITIONS
+
     def take(self, delivery: DataFrame, label: str) -> None:
         self.outbox.upsert(delivery, label)

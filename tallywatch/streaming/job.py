@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallywatch.session import checkpoint
+from tallywatch.session import SHUFFLE_PARTITIONS, checkpoint
 from tallywatch.sources.folder import Folder
 
 
@@ -57,8 +57,19 @@ class AggregatingStreamJob(StreamJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """The streaming aggregation."""
 
+    @abstractmethod
+    def state_partitions(self) -> int:
+        """Into how many parts the state is divided. Spark fixes this at the first start and never adapts it."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return super().start(self.aggregate(stream), every)
+        # The query copies the session's settings as it starts.
+        settings = stream.sparkSession.conf
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, self.state_partitions())
+        try:
+            return super().start(self.aggregate(stream), every)
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The state store commits as the batch is computed: do that once and in full, even on a replay.

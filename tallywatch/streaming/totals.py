@@ -22,6 +22,10 @@ from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable, KeyedTable
 from tallywatch.streaming.job import AggregatingStreamJob, StreamJob
 
+# Small parts leave the state room to grow with the catalogue.
+_ACCOUNTS_PER_STATE_PARTITION = 500_000
+_MIN_STATE_PARTITIONS = 8
+
 STATISTICS = schema(
     accountid=LONG,
     avg_amount=REAL,
@@ -66,6 +70,9 @@ class StatisticsStream(AggregatingStreamJob):
             *partial_totals(), *(value.alias(name) for name, value in others.items())
         )
 
+    def state_partitions(self) -> int:
+        return max(_MIN_STATE_PARTITIONS, self.catalogue.size.rows // _ACCOUNTS_PER_STATE_PARTITION)
+
     def take(self, delivery: DataFrame, label: str) -> None:
         self.statistics.upsert(finish_statistics(as_listed(delivery, self.catalogue)), label)
 

@@ -14,6 +14,7 @@ from tallywatch.functions.times import whole_seconds
 from tallywatch.operators.detection import account_statistics
 from tallywatch.operators.history import run_digests
 from tallywatch.operators.rollup import roll_up
+from tallywatch.session import shuffle_partitions
 from tallywatch.sources.history import History
 from tallywatch.sources.text_files import stream_lines
 from tallywatch.streaming.alerts import DigestStream
@@ -72,6 +73,20 @@ def test_statistics(folder, ledger, replay):
     assert_same_rows(job.statistics.read().drop("last_loaded"), account_statistics(ledger))
 
 
+def test_a_running_stream_takes_deliveries_as_they_come(spark, folder, ledger, replay):
+    job, width = StatisticsStream(folder, ledger.catalogue, RUN.since), shuffle_partitions(spark)
+    query = job.start(replay.stream, every="100 milliseconds")
+    try:
+        while replay.remaining():
+            replay.deliver()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == job.state_partitions() != width
+    assert shuffle_partitions(spark) == width
+    assert values(job.statistics.read(), "count_transactions") == [1, 2, 3]
+
+
 def test_day_totals(folder, replay):
     job = run_with_crash(DayTotalsStream(folder), replay)
     assert tuples(job.totals.read().drop("posting_day")) == [(1, 2, 100, 1, 200), (2, 1, 20, 1, 20), (3, 0, 0, 1, 7)]
