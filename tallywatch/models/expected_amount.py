@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.amounts import or_zero, percent_above
+from tallywatch.functions.amounts import percent_above
 from tallywatch.functions.times import at, day_of, is_month_end, is_weekend
 from tallywatch.operators.ledger import POSTING_KEY, Ledger
 from tallywatch.session import checkpoint
@@ -20,6 +20,7 @@ from tallywatch.session import checkpoint
 # logarithm is further than TRUSTED_DISTANCE from the account's mean.
 HALF_LIFE_DAYS = 180
 TRUSTED_DISTANCE = 0.5
+_DAY_KINDS = 8
 _LEAST_WEIGHT = 1e-3
 _FIXED_POINT = 1e12
 
@@ -35,35 +36,51 @@ def _repeatable_sum(value: Column) -> Column:
     return F.sum(F.floor(value * _FIXED_POINT).cast("decimal(18,0)")).cast("double") / _FIXED_POINT
 
 
+def _log_amount() -> Column:
+    return F.log(F.col("amount").cast("double"))
+
+
+def _repeatable_mean(value: Column) -> Column:
+    return _repeatable_sum(value) / F.count("*")
+
+
+def _fit_calendar(examples: DataFrame) -> tuple[float, Column]:
+    """The overall level, which unseen accounts are given, and the effect of a row's kind of day."""
+    kinds = examples.rollup(day_kind().alias("kind")).agg(
+        _repeatable_mean(_log_amount()).alias("level"),
+        _repeatable_mean(_log_amount() - F.col("account_mean")).alias("effect"),
+    )
+    by_kind = {row.kind: row for row in kinds.dropna(subset=["level"]).collect()}
+    overall_level = by_kind[None].level if by_kind else 0.0
+    effects = [by_kind[kind].effect if kind in by_kind else 0.0 for kind in range(_DAY_KINDS)]
+    return overall_level, F.lit(effects)[day_kind()]
+
+
+def _fit_accounts(examples: DataFrame, day_effect: Column, today: datetime) -> DataFrame:
+    """Each account's ``level``: the weighted mean of what the calendar leaves unexplained."""
+    level = _log_amount() - day_effect
+    distance = F.abs(level - F.col("account_mean"))
+    trust = TRUSTED_DISTANCE / F.greatest(distance, F.lit(TRUSTED_DISTANCE))
+    freshness = F.pow(0.5, F.datediff(at(today).cast("date"), day_of("dtmdate")) / HALF_LIFE_DAYS)
+    weight = F.col("weight")
+    return (
+        examples.withColumn("weight", F.greatest(trust * freshness, F.lit(_LEAST_WEIGHT)))
+        .groupBy("accountid")
+        .agg((_repeatable_sum(weight * level) / _repeatable_sum(weight)).alias("level"))
+    )
+
+
 def expected_amounts(transactions: Ledger, judged_since: datetime, threshold: float) -> DataFrame:
     """Learn from the transactions before ``judged_since`` and judge the others by ``expected_amount``."""
     judged = F.col("dtmdate") >= at(judged_since)
     training = transactions.where(~judged)
-    size = F.log(F.col("amount").cast("double"))
-    mean_size = _repeatable_sum(size) / F.count("*")
-    examples = training.rows(checkpoint(training.totals(mean_size=mean_size).select("accountid", "mean_size")))
-
-    excess = _repeatable_sum(size - F.col("mean_size")) / F.count("*")
-    kinds = examples.rollup(day_kind().alias("kind")).agg(excess.alias("effect"), mean_size.alias("size"))
-    effect = F.lit(0.0)
-    overall_level = 0.0
-    for row in kinds.collect():
-        if row.kind is None:
-            overall_level = row.size or 0.0
-        else:
-            effect = F.when(day_kind() == row.kind, row.effect).otherwise(effect)
-
-    distance = F.greatest(F.abs(size - effect - F.col("mean_size")), F.lit(TRUSTED_DISTANCE))
-    age = F.datediff(at(judged_since).cast("date"), day_of("dtmdate"))
-    weight = F.greatest(TRUSTED_DISTANCE / distance * F.pow(0.5, age / HALF_LIFE_DAYS), F.lit(_LEAST_WEIGHT))
-    levels = (
-        examples.select("accountid", weight.alias("weight"), (size - effect - overall_level).alias("offset"))
-        .groupBy("accountid")
-        .agg((_repeatable_sum(F.col("weight") * F.col("offset")) / _repeatable_sum(F.col("weight"))).alias("offset"))
-    )
+    with_means = training.rows(training.totals(account_mean=_repeatable_mean(_log_amount())))
+    examples = checkpoint(with_means.select(*POSTING_KEY, "account_mean"))
+    overall_level, day_effect = _fit_calendar(examples)
+    expected = F.exp(F.coalesce("level", F.lit(overall_level)) + day_effect)
     return (
         transactions.where(judged)
-        .rows(levels, "left")
-        .select(*POSTING_KEY, F.exp(overall_level + or_zero("offset") + effect).alias("expected_amount"))
+        .rows(_fit_accounts(examples, day_effect, judged_since), "left")
+        .select(*POSTING_KEY, expected.alias("expected_amount"))
         .withColumn("is_anomaly", percent_above("amount", "expected_amount") >= threshold)
     )

@@ -107,5 +107,5 @@ class History:
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(table_name)}) "
             f"({', '.join(map(definition, HISTORY.names))}) "
             "USING parquet OPTIONS (recursiveFileLookup 'true') "
-            f"COMMENT {_quoted(TABLE_COMMENT)} LOCATION {_quoted(self.folder.create().path)}"
+            f"COMMENT {_quoted(TABLE_COMMENT)} LOCATION {_quoted(self.folder.create().uri)}"
         )

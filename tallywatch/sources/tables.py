@@ -22,7 +22,7 @@ from tallywatch.session import checkpoint
 from tallywatch.sources.dataset import conformed, no_rows
 from tallywatch.sources.folder import Folder
 
-_SNAPSHOT = "snapshot"
+_SNAPSHOT = ".snapshot"
 
 
 @dataclass(frozen=True)
@@ -94,6 +94,7 @@ class KeyedTable:
     """A table with one row per key. An upsert writes only the changed rows; the latest of each counts.
 
     After ``max_versions`` upserts the current rows are written as a snapshot, from which readers start.
+    It bears the last upsert's label, so that one stays known even if older versions are cleared away.
     """
 
     folder: Folder
@@ -106,12 +107,12 @@ class KeyedTable:
         return BatchTable(self.folder, schema(*self.schema, deleted=FLAG), "version")
 
     def __contains__(self, label: str) -> bool:
-        return any(version.partition("-")[2] == label for version in self._versions.labels())
+        return any(version.partition("-")[2].removesuffix(_SNAPSHOT) == label for version in self._versions.labels())
 
     def _live(self) -> list[str]:
         """The versions from the last snapshot on."""
         versions = self._versions.labels()
-        snapshots = [at for at, version in enumerate(versions) if version.partition("-")[2] == _SNAPSHOT]
+        snapshots = [at for at, version in enumerate(versions) if version.endswith(_SNAPSHOT)]
         return versions[max(snapshots, default=0) :]
 
     def note(self) -> dict[str, Any] | None:
@@ -140,12 +141,13 @@ class KeyedTable:
         """Insert or replace ``rows``, and delete those marked ``deleted``; only once per ``label``."""
         if label in self:
             return
-        versions, note = self._versions, {"label": label, **note}
+        versions = self._versions
+        note = {"label": label, **note}
         marked = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
         versions.append(marked, f"{versions.next_label()}-{label}", note)
         if len(self._live()) > self.max_versions:
             current = self.read().withColumn("deleted", F.lit(False))
-            versions.append(current, f"{versions.next_label()}-{_SNAPSHOT}", note)
+            versions.append(current, f"{versions.next_label()}-{label}{_SNAPSHOT}", note)
 
     def combined(self, partial: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """The rows to upsert so that ``partial``'s figures are aggregated with the stored ones."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tallywatch.session import build_session
 from tallywatch.sources.folder import Folder
+from tests import datasets
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -65,6 +66,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def dataset_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
+    """The folder of a dataset by name: one that the tests build, or one of the given scales."""
+    builders = (datasets.awkward, datasets.extreme, datasets.empty)
+    built = {build.__name__: datasets.write(build(), tmp_path_factory.mktemp(build.__name__)) for build in builders}
+    return lambda name: built.get(name) or str(data_root / name)
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     """An empty folder."""

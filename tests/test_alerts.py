@@ -10,9 +10,12 @@ import pytest
 
 from tallywatch.operators import report
 from tallywatch.operators.detection import find_anomalies, stamp
+from tallywatch.queries import alerts
+from tallywatch.queries.detection import ANOMALY_TOTALS_SQL
 from tallywatch.sources.exports import EXPORT, as_listing, write_export, write_listing
 from tallywatch.sources.folder import Folder
 from tests.builders import CLOCK, RUN, ledger_of, one_anomaly_each
+from tests.compare import run_sql, tuples
 from tests.datasets import AWKWARD_TEXTS
 
 
@@ -58,6 +61,19 @@ def test_the_message_carries_what_a_mailer_needs(spark):
     assert run.company in message.subject and "1001" in message.subject
 
 
+def test_report_and_outbox_agree_with_sql_on_awkward_data(large_spark, dataset_dir):
+    data_dir = dataset_dir("awkward")
+    [totals] = run_sql(ANOMALY_TOTALS_SQL, data_dir).to_pylist()
+    listed = sorted(tuples(run_sql(alerts.REPORT_ROWS_SQL, data_dir)))
+    [page] = alerts.alert_report(large_spark, data_dir).collect()
+    assert page[:3] == (totals["anomalies"], 50, totals["anomalies"] - 50)
+    assert page[3:5] == (f"${totals['total_amount']:,.2f}", f"{totals['mean_pct_diff']:.2f}%")
+    assert table_cells(page.body) == [[cell or "" for cell in row[1:-1]] for row in listed]
+
+    [message] = alerts.alert_outbox(large_spark, data_dir).collect()
+    assert (message.anomalies, message.recipient_count, message.body) == (page.anomalies, 2, page.body)
+
+
 def test_any_csv_reader_gets_the_text_back_in_order(large_spark, tmp_path):
     names = [*AWKWARD_TEXTS, None] * 3
     write_export(as_listing(anomalies_named(large_spark, names)), Folder(large_spark, str(tmp_path / "export.csv")))

@@ -1,6 +1,7 @@
 """Sketches stay within their error bounds, and models beat plain baselines on rows they did not learn from."""
 
 import math
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -15,16 +16,18 @@ from tallywatch.operators.detection import score
 from tallywatch.operators.sketches import account_quantiles
 from tallywatch.queries import estimates, example
 from tallywatch.sources.dataset import Dataset
-from tests.builders import ledger_of, posting, stored_anomaly, table, values
+from tests.builders import RUN, ledger_of, posting, stored_anomaly, table, values
 from tests.compare import run_sql, tuples
 
+on_sample_data = pytest.mark.parametrize("data_dir", ["sf0.01"], indirect=True)
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
 
+@pytest.fixture(params=["extreme", "sf0.01"])
+def data_dir(request, dataset_dir):
+    return dataset_dir(request.param)
 
-@pytest.fixture(scope="module")
+
+@pytest.fixture
 def exact(data_dir):
     """All scored transactions."""
     rows = run_sql(f"{example.WITH_LEDGER} FROM scored", data_dir).to_pandas()
@@ -112,11 +115,10 @@ def test_peer_groups_are_tight_and_repeatable(spark, data_dir, exact, reshuffled
     distances = ((features[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == groups).mean() >= 0.95
     assert ((features - centres[groups]) ** 2).sum() <= (features**2).sum() / 2
-    assert tuples(peer_groups(reshuffled).select("accountid", "peer_group")) == sorted(
-        accounts.peer_group.items(), key=lambda pair: str(pair[0])
-    )
+    assert dict(peer_groups(reshuffled).select("accountid", "peer_group").collect()) == accounts.peer_group.to_dict()
 
 
+@on_sample_data
 def test_triage_beats_the_deviation_and_ignores_recent_verdicts(spark, data_dir):
     data = Dataset(spark, data_dir)
     history, ranked = data["anomaly_history"], estimates.review_triage_model(spark, data_dir)
@@ -129,12 +131,31 @@ def test_triage_beats_the_deviation_and_ignores_recent_verdicts(spark, data_dir)
     assert tuples(blind.drop("label")) == tuples(ranked.drop("label"))
 
 
+def test_triage_learns_a_planted_rule_from_the_latest_verdicts(spark):
+    history, reviews = [], []
+    for number in range(400):
+        dated = datetime(2023, 6, 1) + timedelta(days=number % 91)
+        detected = "2024-02-20" if number % 4 == 0 else "2024-02-01"
+        odd = {"amount": -number, "pct_diff_from_avg": -5} if number % 25 == 0 else {}
+        history.append(stored_anomaly(number, dtmdate=dated, detection_date=detected, **odd))
+        # The real errors are the weekend postings. An earlier verdict always said otherwise.
+        first, last = ("dismissed", " Confirmed ") if dated.weekday() >= 5 else ("confirmed", "DISMISSED")
+        reviews += [(2 * number, number, "2024-02-22", last), (2 * number + 1, number, "2024-02-21", first)]
+    reviews += [(-1, 4, "2024-02-23", None), (-2, 9999, "2024-02-23", "confirmed")]
+
+    tables = table(spark, schemas.HISTORY, history), table(spark, schemas.REVIEWS, reviews)
+    held_out = rank_for_review(*tables, estimates.TRIAGED_SINCE).collect()
+    assert len(held_out) == 100 and [row.anomaly_id for row in held_out if row.label is None] == [4]
+    assert all((row.probability > 0.5) == row.label for row in held_out if row.label is not None)
+
+
 def test_triage_without_verdicts_is_undecided(spark):
     history = table(spark, schemas.HISTORY, [stored_anomaly(1, detection_date="2024-02-20")])
     ranked = rank_for_review(history, table(spark, schemas.REVIEWS, []), estimates.TRIAGED_SINCE)
     assert tuples(ranked) == [(1, 0.5, None)]
 
 
+@on_sample_data
 def test_expected_amounts_beat_the_geometric_mean_repeatably(spark, data_dir, exact, reshuffled):
     result = estimates.expected_amount_model(spark, data_dir).toArrow()
     rows, training = result.to_pandas(), exact[exact.dtmdate < estimates.PREDICTED_SINCE]
@@ -146,6 +167,25 @@ def test_expected_amounts_beat_the_geometric_mean_repeatably(spark, data_dir, ex
     assert tuples(expected_amounts(reshuffled, estimates.PREDICTED_SINCE, 50)) == tuples(result)
 
 
+def test_expected_amounts_pass_month_end_peaks_and_flag_the_same_amount_mid_month(spark):
+    def usual(account, day):
+        return 100 * account * (3 if (day + timedelta(days=2)).month != day.month else 1)
+
+    days = [datetime(2023, 9, 1) + timedelta(days=offset) for offset in range(182)]
+    postings = [posting(account, usual(account, day), day) for account in (1, 2, 50) for day in days]
+    odd = [posting(1, 0.01, "2023-10-10"), posting(2, 10**6, "2023-11-14"), posting(None, 5), posting(1, 5, None)]
+    surprises = [posting(1, 300, "2024-02-14"), posting(7, 1, "2024-02-14")]
+    transactions = ledger_of(spark, postings + odd + surprises).transactions(RUN.since)
+
+    held_out = expected_amounts(transactions, estimates.PREDICTED_SINCE, 50).collect()
+    assert [row[:3] for row in held_out if row.is_anomaly] == [(1, datetime(2024, 2, 14), 300)]
+    for row in held_out:
+        if row.accountid == 7:
+            assert 100 < row.expected_amount < 5000
+        else:
+            assert row.expected_amount == pytest.approx(usual(row.accountid, row.dtmdate), rel=0.05)
+
+
 def test_fewer_kinds_of_account_than_groups(spark):
     ledger = ledger_of(spark, [posting(1, 5), posting(2, 5), posting(3, 900)])
     groups = dict(peer_groups(ledger).select("accountid", "peer_group").collect())

@@ -7,12 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallywatch.queries import all_queries, sql_of
-from tests import datasets
 from tests.compare import assert_matches_sql
 from tests.conftest import LARGE_SCALE, session_with
 
 QUERIES = all_queries()
-BUILT = {"awkward": datasets.awkward, "extreme": datasets.extreme, "empty": datasets.empty}
 USUAL_DATASETS = ["sf0.001", "awkward"]
 FURTHER_DATASETS = ["extreme", "empty", "sf0.01"]
 
@@ -24,12 +22,11 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, tmp_path_factory):
+def comparisons(request, spark, dataset_dir):
     """The selected comparisons, started side by side: on tables this small Spark mostly plans and waits."""
-    folders = {name: datasets.write(build(), tmp_path_factory.mktemp(name)) for name, build in BUILT.items()}
 
     def compare(name, dataset):
-        data_dir = folders.get(dataset) or str(data_root / dataset)
+        data_dir = dataset_dir(dataset)
         result = QUERIES[name](session_with(spark, LARGE_SCALE if dataset == "awkward" else {}), data_dir)
         if sql := sql_of(QUERIES[name]):
             assert_matches_sql(result, sql, data_dir)

@@ -1,5 +1,6 @@
 """Installation, changes to the settings, and the rollup view."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tallywatch import schemas
 from tallywatch.config import DEFAULT_SETTING_KEY
 from tallywatch.plans import setup, views
+from tallywatch.sources.folder import Folder
 from tallywatch.sources.history import COLUMN_COMMENTS, TABLE_COMMENT, History
 from tallywatch.sources.settings import Settings
 from tests import datasets
@@ -22,7 +24,9 @@ def keys(spark, *names):
 
 
 def test_history_is_created_typed_and_described_even_without_settings(spark, folder, caplog):
-    history, absent = History(folder / "history"), Settings(folder / "settings")
+    # The catalog would take a relative path to lie in its warehouse.
+    history = History(Folder(spark, os.path.relpath(folder.path)) / "the history")
+    absent = Settings(folder / "settings")
     assert setup.install(history, "described", "O'Neil \\ Co", absent, keys(spark)).isEmpty()
     assert "no settings table" in caplog.text
     assert spark.catalog.getTable("described").description == TABLE_COMMENT

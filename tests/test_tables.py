@@ -49,6 +49,12 @@ def test_merges_match_null_keys_and_count_once_across_snapshots(folder, pairs):
     assert dict(totals.read().collect()) == {None: 3, "one": 10, "two": 10, "three": 10}
     assert all("snapshot" in name for name in totals.read().inputFiles())
 
+    for name in folder.children():
+        if name.startswith("version=") and "snapshot" not in name:
+            folder.set_aside(name)
+    totals.merge(pairs((None, 1), ("three", 10)), totals.sums(), "three")
+    assert dict(totals.read().collect())[None] == 3
+
 
 def test_a_deleted_key_starts_afresh(folder, pairs):
     totals = KeyedTable(folder, PAIRS, ["key"])
