@@ -42,9 +42,9 @@ def install(call: Invocation) -> None:
 
 
 @commands.add("settings", "value", optional=["setting-key"])
-def set_setting(call: Invocation) -> None:
+def set_setting(call: Invocation) -> bool:
     """Change the value of an existing setting, by default the threshold."""
-    setup.set_value(call.settings_store(), call.args.setting_key, call.args.value)
+    return setup.set_value(call.settings_store(), call.args.setting_key, call.args.value)
 
 
 @commands.add("settings", "changes")

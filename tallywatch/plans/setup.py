@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywatch.operators.settings import apply_changes, missing_defaults, with_value
 from tallywatch.schemas import SETTINGS
@@ -33,9 +34,14 @@ def install(history: History, table_name: str, company: str, settings: Settings,
     return seed_settings(settings, wanted)
 
 
-def set_value(settings: Settings, key: str, value: str) -> None:
-    """Change the value of an existing key."""
-    settings.write(with_value(settings.read(), key, value))
+def set_value(settings: Settings, key: str, value: str) -> bool:
+    """Change the value of an existing key, and say whether there was one. An absent key is not added."""
+    current = settings.read()
+    if current.where(F.col("settingkey") == key).isEmpty():
+        log.warning("there is no setting %r to change", key)
+        return False
+    settings.write(with_value(current, key, value))
+    return True
 
 
 def merge_changes(settings: Settings, changes: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """The command line, from installation to the daily job and the jobs around it."""
 
 import json
+import shutil
 
 import pytest
 
@@ -26,17 +27,20 @@ def inputs(spark, tmp_path_factory):
         "profiles": (schemas.PROFILES, [(1, "Acme", DEFAULT_SETTING_KEY)]),
         "staged": (schemas.STAGED, [stored_anomaly(0, stage_id=1)]),
         "old_history": (schemas.HISTORY, [stored_anomaly(1)]),
+        "changes": (schemas.SETTING_CHANGES, [("limit retail", "60", None, 1, "insert", "2024-02-01")]),
         "lines": (schemas.EXTRACT, [(1, "a.txt", "1|A|2024-01-10|5|")]),
     }
     for name, (schema, rows) in tables.items():
         table(spark, schema, rows).write.parquet(str(folder / name))
+    (folder / "files").mkdir()
+    (folder / "files" / "a.txt").write_text("1|A|2024-01-10|5|\n")
     return folder
 
 
 @pytest.fixture
 def command(spark, inputs, tmp_path):
     for source in inputs.iterdir():
-        (tmp_path / source.name).symlink_to(source)
+        shutil.copytree(source, tmp_path / source.name)
     return lambda line: main([word.format(tmp_path) for word in line.split()], spark)
 
 
@@ -45,6 +49,7 @@ def test_install_tune_and_detect(spark, command, tmp_path, capsys):
     assert command(f"{DETECT} {CLOCK}") == 1
     assert json.loads(capsys.readouterr().out)["status"] == "bad_threshold"
 
+    assert command("set-setting --settings {0}/settings --value 75") == 1
     assert command("install --history {0}/history --name installed --company Acme --settings {0}/settings") == 0
     assert command("set-setting --settings {0}/settings --value 75") == 0
     (tmp_path / "arguments").write_text("--as-of=2024-03-01 09:00\n")
@@ -63,6 +68,9 @@ def test_install_tune_and_detect(spark, command, tmp_path, capsys):
         (f"detect-unreported {LEDGER} {STORES} {CLOCK} --company Acme", "out/deliveries", 2),
         (f"backfill {LEDGER} --output {{0}}/out --first-day 2024-01-09 --last-day 2024-01-11", "out", 4),
         ("ingest --lines {0}/lines --output {0}/out", "out/ledger", 1),
+        ("ingest --files {0}/files --output {0}/out", "out/ledger", 1),
+        ("stream-ingest --files {0}/files --output {0}/out", "out/ledger", 1),
+        ("merge-settings --settings {0}/fixed_settings --changes {0}/changes", "fixed_settings/version=*", 2),
         (f"import-history --staged {{0}}/staged {STORES} --name feed --company Acme", "history", 1),
         ("merge-cases --history {0}/old_history --output {0}/out", "out/cases", 1),
         ("archive --history {0}/old_history --output {0}/out --day 2024-02-01", "out", 1),

@@ -55,7 +55,7 @@ def test_a_stopped_change_leaves_the_old_version(spark, folder):
         setup.set_value(settings, DEFAULT_SETTING_KEY, "75")
     assert values(settings.read(), "settingvalue") == ["50"]
     setup.set_value(settings, DEFAULT_SETTING_KEY, "75")
-    setup.set_value(settings, "absent", "1")
+    assert not setup.set_value(settings, "absent", "1")
     assert values(settings.read(), "settingvalue") == ["75"]
 
 
