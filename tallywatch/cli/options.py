@@ -16,7 +16,7 @@ from tallywatch import schemas
 from tallywatch.config import DEFAULT_LOOKBACK_DAYS, DEFAULT_SENDER, DEFAULT_SETTING_KEY, DEFAULT_THRESHOLD, Run
 from tallywatch.operators.ledger import Ledger
 from tallywatch.plans.daily import Outputs
-from tallywatch.sources.dataset import CATALOG_PREFIX, read_table
+from tallywatch.sources.dataset import CATALOG_PREFIX, read_ledger, read_table
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.history import History
 from tallywatch.sources.settings import Settings
@@ -107,7 +107,7 @@ class Invocation:
 
     def ledger(self) -> Ledger:
         """The postings with their catalogue."""
-        return Ledger.of(self.table("postings", schemas.POSTINGS), self.accounts())
+        return read_ledger(self.spark, self.args.postings, self.args.accounts)
 
     def settings_store(self) -> Settings:
         """The settings as a table that can be changed."""

@@ -84,8 +84,8 @@ class HotKeys:
     def join(self, rows: DataFrame, table: DataFrame, how: str, spread: Sequence[str]) -> DataFrame:
         """Join with each hot row sent to one piece and its partners in ``table`` copied to all of them.
 
-        The piece follows from the ``spread`` columns and the row's input partition. So identical rows
-        stay as spread out as they were read and, unlike with a random number, a retried task agrees.
+        The piece follows from the ``spread`` columns and the row's input partition. Unlike a random
+        number, it comes out the same when a task is retried.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the unmatched rows of the copied side")

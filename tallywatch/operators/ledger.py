@@ -27,6 +27,8 @@ TRANSACTION_COLUMNS = ("accountid", "accountnumber", "account", "dtmdate", "amou
 LISTING_ORDER = ("accountid", "dtmdate", "amount", "accountnumber", "account")
 # The ledger has no key. These columns are what tells one posting from another across runs.
 POSTING_KEY = ("accountid", "dtmdate", "amount")
+# A number that tells identical postings apart. It spreads copies over tasks and never reaches a result.
+ROW_INDEX = "row_index"
 
 
 def covered_by(coverage: Coverage) -> Column:
@@ -57,16 +59,21 @@ class Catalogue:
 
 @dataclass(frozen=True)
 class Ledger:
-    """Some postings, each with its net ``amount``, and the catalogue that they belong to."""
+    """Some postings, each with its net ``amount``, and the catalogue that they belong to.
+
+    ``index_column`` names a source for :data:`ROW_INDEX` that is the same each time a posting is read.
+    """
 
     postings: DataFrame
     catalogue: Catalogue
+    index_column: str | None = None
 
     @classmethod
     def of(cls, postings: DataFrame, accounts: DataFrame | Catalogue) -> Ledger:
         """The ledger of a postings table and an accounts table."""
         catalogue = accounts if isinstance(accounts, Catalogue) else Catalogue(accounts)
-        return cls(postings.withColumn("amount", net_amount()), catalogue)
+        index_column = ROW_INDEX if ROW_INDEX in postings.columns else None
+        return cls(postings.withColumn("amount", net_amount()), catalogue, index_column)
 
     def where(self, condition: Column) -> Ledger:
         """The postings that meet ``condition``."""
@@ -109,10 +116,11 @@ class Ledger:
         """The joined rows, with their ``account`` name and the columns of ``per_account``."""
         names = self.catalogue.names
         if per_account is None:
-            return self.attach(self.postings, names)
+            return self.attach(self.indexed_postings(), names)
+        postings = self.indexed_postings(row_bytes)
         if "count_transactions" in per_account.columns and not self._can_broadcast(row_bytes):
-            return self._salted_by_counts(checkpoint(per_account), how)
-        return self.attach(self.postings, names.join(per_account, "accountid", how), row_bytes)
+            return self._salted_by_counts(postings, checkpoint(per_account), how)
+        return self.attach(postings, names.join(per_account, "accountid", how), row_bytes)
 
     def rows_meeting(self, condition: Column, baselines: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
         """The :meth:`rows` that meet a ``condition`` on the posting and its account's ``baselines``.
@@ -125,9 +133,14 @@ class Ledger:
             return self.rows(baselines, row_bytes=row_bytes).where(condition)
         baselines, count = checkpoint(baselines), F.col("count_transactions")
         busiest = baselines.where(count > baselines.agg(F.sum(count) / capacity).scalar())
-        tested = self.postings.join(F.broadcast(busiest), "accountid", "left").where(count.isNull() | condition)
-        narrowed = replace(self, postings=tested.select(*self.postings.columns))
-        return narrowed._salted_by_counts(baselines, "inner").where(condition)
+        postings = self.indexed_postings(row_bytes)
+        tested = postings.join(F.broadcast(busiest), "accountid", "left").where(count.isNull() | condition)
+        return self._salted_by_counts(tested.select(*postings.columns), baselines, "inner").where(condition)
+
+    def indexed_postings(self, row_bytes: int = ROW_BYTES) -> DataFrame:
+        """The postings with a :data:`ROW_INDEX`, which is really read only if joins have to be salted."""
+        needed = self.index_column and not self._can_broadcast(row_bytes)
+        return self.postings.withColumn(ROW_INDEX, F.col(self.index_column) if needed else F.lit(0))
 
     def attach(self, rows: DataFrame, dimension: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
         """Inner-join ``rows`` made from these postings to a table with at most the catalogue's rows.
@@ -141,10 +154,10 @@ class Ledger:
     def _can_broadcast(self, row_bytes: int) -> bool:
         return self.catalogue.size.fits_broadcast(self.postings.sparkSession, row_bytes)
 
-    def _salted_by_counts(self, per_account: DataFrame, how: str) -> DataFrame:
+    def _salted_by_counts(self, postings: DataFrame, per_account: DataFrame, how: str) -> DataFrame:
         """The counts in ``per_account`` say which accounts are busy, which saves a pass over the postings."""
         hot_accounts = HotKeys.of(per_account, ["accountid"], weight="count_transactions")
-        return _salted(self.postings, self.catalogue.names.join(per_account, "accountid", how), hot_accounts)
+        return _salted(postings, self.catalogue.names.join(per_account, "accountid", how), hot_accounts)
 
     @cached_property
     def _hot_accounts(self) -> HotKeys:
@@ -152,7 +165,7 @@ class Ledger:
 
 
 def _salted(rows: DataFrame, dimension: DataFrame, hot_accounts: HotKeys) -> DataFrame:
-    spread = [name for name in ("dtmdate", "amount", "cents") if name in rows.columns]
+    spread = [name for name in ("dtmdate", "amount", "cents", ROW_INDEX) if name in rows.columns]
     return hot_accounts.join(rows, dimension, "inner", spread)
 
 

@@ -24,20 +24,19 @@ _POSITION = "_position"
 _POSITION_MASK = 2**33 - 1
 
 
-def _sorted_evenly(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort over many partitions. Ties are split by where they came from, so copies cannot pile up."""
-    return (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
-        .sortWithinPartitions(*order)
-        .drop("_source")
-    )
-
+def _sliced(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort into slices, and fix each row's slice and position for every later pass and retry.
 
-def _pinned(rows: DataFrame) -> DataFrame:
-    """Fix each row's slice and position, so that every later pass and retry sees the same ones."""
+    Rows first get a stored id that breaks ties, so identical rows spread over slices like any others.
+    Storing them also keeps the sampling for the range boundaries from computing ``rows`` a second time.
+    """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return checkpoint(rows.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
+    return checkpoint(
+        checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
+        .repartitionByRange(*order, "_id")
+        .sortWithinPartitions(*order)
+        .select(*rows.columns, F.spark_partition_id().alias(_SLICE), position.alias(_POSITION))
+    )
 
 
 def _before_slice(sliced: DataFrame, weight: Column) -> tuple[Column, int | Decimal]:
@@ -56,14 +55,14 @@ def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFr
 
     The result's partitions follow one another in that order, and so do the files written from it.
     """
-    sliced = _pinned(_sorted_evenly(rows, order))
+    sliced = _sliced(rows, order)
     offset, _ = _before_slice(sliced, F.lit(1))
     return sliced.select((offset + F.col(_POSITION) + (after + 1)).alias(name), *rows.columns)
 
 
 def cumulative(rows: DataFrame, order: Order, weight: str, name: str) -> tuple[DataFrame, int | Decimal]:
     """Add the running sum of a non-null ``weight`` over the whole table; also return the final sum."""
-    sliced = _pinned(_sorted_evenly(rows, order))
+    sliced = _sliced(rows, order)
     offset, whole = _before_slice(sliced, F.col(weight))
     so_far = Window.partitionBy(_SLICE).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, 0)
     return sliced.select(*rows.columns, (offset + F.sum(weight).over(so_far)).alias(name)), whole
@@ -74,7 +73,7 @@ def running(rows: DataFrame, group: Sequence[str], order: Order, aggregates: Agg
 
     A large group spans several slices. The ``group`` columns must not be null.
     """
-    sliced = _pinned(_sorted_evenly(rows, [*group, *order]))
+    sliced = _sliced(rows, [*group, *order])
     slice_openers = sliced.where(F.col(_POSITION) == 0).select(*group)
     earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (

@@ -91,8 +91,9 @@ class Scenarios:
         scenario = F.col("scenario")
         candidates = self.candidates(min(thresholds))
         # Candidates bunch in the newest files and are about to multiply, so they are spread evenly first.
-        tasks = 1 + sum(self.transaction_counts) // _TRANSACTIONS_PER_TASK
-        candidates = candidates.repartition(min(tasks, shuffle_partitions(candidates.sparkSession)))
+        spark = candidates.sparkSession
+        tasks = max(sum(self.transaction_counts) // _TRANSACTIONS_PER_TASK, spark.sparkContext.defaultParallelism)
+        candidates = candidates.repartition(min(tasks, shuffle_partitions(spark)))
         tried = _in_each(candidates, self.coverages).withColumn("avg_amount", F.col("means")[scenario])
         threshold = F.lit([float(value) for value in thresholds])[scenario]
         return with_deviation(tried).where(reaches(threshold)).select("scenario", *ANOMALIES.names)

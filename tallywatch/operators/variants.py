@@ -12,7 +12,7 @@ from tallywatch.config import days_before
 from tallywatch.functions.amounts import mean_of, percent_above, to_cents, total
 from tallywatch.functions.times import at, day_of, days
 from tallywatch.operators.detection import finish_statistics, may_reach, reaches, spread_aggregates, with_deviation
-from tallywatch.operators.ledger import POSTING_KEY, Ledger
+from tallywatch.operators.ledger import POSTING_KEY, ROW_INDEX, Ledger
 from tallywatch.operators.ordering import as_of, running
 from tallywatch.schemas import NET_TOTAL
 from tallywatch.session import checkpoint
@@ -78,7 +78,7 @@ def trailing_anomalies(ledger: Ledger, since: datetime, lookback_days: int, thre
     opening balance, and only rows near or above the threshold are joined to the catalogue.
     """
     transactions = ledger.transactions(days_before(since, lookback_days))
-    postings = transactions.postings.where(F.col("accountid").isNotNull())
+    postings = transactions.indexed_postings().where(F.col("accountid").isNotNull())
     time, amount = F.col("dtmdate"), F.col("amount")
     last_judged = at(postings.agg(F.max(time)).first()[0])
     enters = F.greatest(time, at(since) - days(1))
@@ -90,7 +90,7 @@ def trailing_anomalies(ledger: Ledger, since: datetime, lookback_days: int, thre
         .groupBy("accountid", time)
         .agg(F.sum("rows").alias("rows"), F.sum("money").alias("money"))
     )
-    judged = postings.where(time >= at(since)).select(*POSTING_KEY)
+    judged = postings.where(time >= at(since)).select(*POSTING_KEY, ROW_INDEX)
     prior = as_of(judged, events, ["accountid"], time, {"rows": F.sum, "money": F.sum}, inclusive=False)
     candidates = prior.where(may_reach(threshold, mean_of("money", "rows")))
 
@@ -123,7 +123,7 @@ def median_anomalies(transactions: Ledger, limit: Decimal) -> DataFrame:
     The median is counted in half cents and the median deviation in quarter cents, so all is exact.
     Repeating all of an account's rows moves neither, so both are taken before the join.
     """
-    amounts = transactions.postings.where(F.col("accountid").isNotNull()).select("accountid", "amount")
+    amounts = transactions.indexed_postings().select("accountid", "amount", ROW_INDEX).dropna(subset="accountid")
     cents = to_cents(F.col("amount"))
     medians = _doubled_medians(amounts.withColumn("value", cents), "halves")
     medians = checkpoint(medians.join(transactions.catalogue.listings, "accountid", "left_semi"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.operators.history import CASE_KEY, RUN_KEY, case_aggregates, cases
 from tallywatch.operators.joins import lookup, salted_join
-from tallywatch.operators.ledger import POSTING_KEY
+from tallywatch.operators.ledger import POSTING_KEY, ROW_INDEX
 from tallywatch.schemas import ANOMALIES, HISTORY, LONG, NET, PERCENT, TEXT, TIME, schema, subset
 from tallywatch.session import checkpoint
 from tallywatch.sources.folder import Folder
@@ -85,7 +85,8 @@ class ReportedPostings:
         """
         known = self.postings.read().where(F.col("company") == company).drop("company")
         label = self.deliveries.next_label()
-        self.deliveries.append(salted_join(checkpoint(anomalies), known, POSTING_KEY, "left_anti"), label)
+        indexed = checkpoint(anomalies.withColumn(ROW_INDEX, F.monotonically_increasing_id()))
+        self.deliveries.append(salted_join(indexed, known, POSTING_KEY, "left_anti", spread=[ROW_INDEX]), label)
         new = self.deliveries.read(label)
         if not new.isEmpty():
             self.postings.append(new.select(F.lit(company).alias("company"), *POSTING_KEY).distinct(), label)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +16,8 @@ from tallywatch import schemas
 from tallywatch.operators.ledger import Ledger
 
 CATALOG_PREFIX = "table:"
+# The hidden column in which Spark offers a row's position in its Parquet file.
+PARQUET_ROW_INDEX = "_metadata.row_index"
 
 TABLES = {
     "ledger_postings": schemas.POSTINGS,
@@ -52,6 +54,12 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(location).select(*schema.names)
 
 
+def read_ledger(spark: SparkSession, postings: str, accounts: str) -> Ledger:
+    """The ledger of two locations as :func:`read_table` takes them."""
+    ledger = Ledger.of(read_table(spark, postings, schemas.POSTINGS), read_table(spark, accounts, schemas.ACCOUNTS))
+    return ledger if postings.startswith(CATALOG_PREFIX) else replace(ledger, index_column=PARQUET_ROW_INDEX)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A folder that holds each of the :data:`TABLES` as ``NAME.parquet``."""
@@ -60,7 +68,10 @@ class Dataset:
     path: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.path}/{name}.parquet", TABLES[name])
+        return read_table(self.spark, self._location(name), TABLES[name])
+
+    def _location(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
 
     def settings(self) -> DataFrame:
         """The key/value settings."""
@@ -68,4 +79,4 @@ class Dataset:
 
     def ledger(self) -> Ledger:
         """The postings with their account catalogue."""
-        return Ledger.of(self["ledger_postings"], self["ledger_accounts"])
+        return read_ledger(self.spark, self._location("ledger_postings"), self._location("ledger_accounts"))

@@ -20,6 +20,7 @@ from tallywatch.plans.daily import DailyJob, Outputs, RunHistory
 from tallywatch.plans.incremental import baseline_table
 from tallywatch.schemas import LONG, NET, POSTINGS, REAL, TEXT, TIME, schema
 from tallywatch.session import checkpoint
+from tallywatch.sources.dataset import PARQUET_ROW_INDEX
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable
 from tallywatch.streaming.job import StreamJob
@@ -70,7 +71,7 @@ class RecurringDetection(StreamJob):
 
     def ledger(self) -> Ledger:
         """Everything received so far."""
-        return Ledger.of(self.landed.read(), self.accounts())
+        return replace(Ledger.of(self.landed.read(), self.accounts()), index_column=PARQUET_ROW_INDEX)
 
     def take(self, delivery: DataFrame, label: str) -> None:
         run = self.next_run()

@@ -5,16 +5,20 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallywatch.operators.ledger import ROW_INDEX
 from tallywatch.session import SHUFFLE_PARTITIONS, checkpoint
+from tallywatch.sources.dataset import PARQUET_ROW_INDEX
 from tallywatch.sources.folder import Folder
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that keep arriving under ``path``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    """The rows of the Parquet files that keep arriving under ``path``, each with its position in its file."""
+    rows = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    return rows.withColumn(ROW_INDEX, F.col(PARQUET_ROW_INDEX))
 
 
 class StreamJob(ABC):

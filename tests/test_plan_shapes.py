@@ -4,7 +4,9 @@ import pytest
 
 from tallywatch.operators.joins import ROW_BYTES
 from tallywatch.queries import detection, history, sql_of, tuning, variants
-from tests.compare import assert_matches_sql, nodes, plan_of
+from tests import datasets
+from tests.builders import posting
+from tests.compare import assert_matches_sql, largest_partition_share, nodes, plan_of
 
 
 @pytest.fixture
@@ -26,6 +28,7 @@ def test_detection_prunes_its_scans_and_shuffles_no_posting(spark, data_dir):
     for scan in ledger_scans(plan):
         assert "GreaterThanOrEqual(dtmdate,2023-03-02T09:00)" in scan and "loaded_at" not in scan
     assert posting_shuffles(plan) == []
+    assert "row_index" not in plan
     assert "Python" not in plan and "Window" not in plan
 
 
@@ -37,6 +40,13 @@ def test_with_a_large_catalogue_postings_are_shuffled_once_and_salted(large_spar
     assert "loaded_at" not in plan
 
 
+def test_identical_postings_of_one_file_are_spread_over_the_tasks(large_spark, tmp_path):
+    tables = {"ledger_postings": [posting(1, 5)] * 2000, "ledger_accounts": [{"accountid": 1}]}
+    transactions = detection.load_transactions(large_spark, datasets.write(tables, tmp_path))
+    assert transactions.count() == 2000
+    assert largest_partition_share(transactions) < 0.5
+
+
 @pytest.mark.parametrize("query", [detection.detect_anomalies, tuning.run_flag_changes, variants.zscore_anomalies])
 def test_busy_accounts_are_judged_before_the_shuffle(large_spark, data_dir, query):
     large_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 40 * ROW_BYTES)
