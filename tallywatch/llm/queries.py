@@ -5,15 +5,30 @@ Where an operator's output is a whole text or a run of token ids, the query give
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.llm.decontamination import find_contamination
+from tallywatch.llm.html_extraction import extract_main_text
+from tallywatch.llm.language_id import LanguageModels, identify_language
+from tallywatch.llm.near_dedup import near_duplicates
 from tallywatch.llm.packing import pack_documents
+from tallywatch.llm.pii import replace_personal_data
+from tallywatch.llm.quality import judge_quality, language_references
+from tallywatch.llm.shingles import Similarity
+from tallywatch.llm.substring_dedup import remove_repeats
 from tallywatch.llm.token_files import read_tokens, write_tokens
 from tallywatch.llm.tokenizing import TextEncoder, tokenizer_file
+from tallywatch.llm.toxicity import ToxicityChain, score_toxicity
+from tallywatch.llm.words import WORD_PATTERN
 from tallywatch.sources.folder import Folder
 
+SURROGATE_KEY_VARIABLE = "TALLYWATCH_SURROGATE_KEY"
+# Public, and therefore only fit for trying the queries out.
+EXAMPLE_SURROGATE_KEY = "example"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the dataset's tables: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
@@ -54,3 +69,62 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, what is left when the 13-word windows of earlier documents are cut from it."""
+    cleaned = remove_repeats(table(spark, data_dir, "documents"), window=13)
+    kept_words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0)
+    return cleaned.withColumn("words", kept_words).select(
+        "doc_id",
+        (F.size("words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "words"), 256).alias("kept_sha256"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models for which a quarter of the documents is held out."""
+    docs = table(spark, data_dir, "documents")
+    docs = docs.withColumn("held_out", (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2))
+    predicted = identify_language(docs, LanguageModels.fit(docs.where(~F.col("held_out"))))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def surrogate_key() -> str:
+    """The key for surrogates from the environment, or else the example key."""
+    return os.environ.get(SURROGATE_KEY_VARIABLE, EXAMPLE_SURROGATE_KEY)
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of its personal data."""
+    replaced = replace_personal_data(table(spark, data_dir, "documents"), surrogate_key())
+    return replaced.select("doc_id", "text", "n_replaced")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    return extract_main_text(table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_chain(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
+    """The chain of the two categories that the dataset labels: spam, which is text of quality 0, and toxic."""
+    return ToxicityChain.fit(docs, labels.withColumn("spam", 1 - F.col("quality")), ["spam", "toxic"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being spam and of being toxic, and the verdict."""
+    docs = table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_chain(docs, table(spark, data_dir, "labels")))
+    return scored.select("doc_id", "toxic", "toxic_score", "spam_score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked if they share 80% of their word pairs."""
+    return near_duplicates(table(spark, data_dir, "documents"), Similarity(shingle_words=2, percent=80))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from the histograms of its language, and whether it is kept."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return judge_quality(docs, language_references(docs)).drop("text", "lang")

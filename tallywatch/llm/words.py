@@ -78,9 +78,9 @@ class Words:
         return cls(words.indices.to_numpy(), np.searchsorted(starts, offsets), words.dictionary.view(pa.large_string()))
 
     @classmethod
-    def terms(cls, texts: pa.Array) -> Words:
-        """Lower-case runs of letters and digits, as a search index or a classifier wants them."""
-        return cls.of(pa.array([text.lower() for text in python_strings(texts)], pa.large_string()), ALPHANUMERIC)
+    def terms(cls, texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> Words:
+        """Words in lower case and without ASCII punctuation, as a search index or a model wants them."""
+        return cls.of(pa.array([text.lower() for text in python_strings(texts)], pa.large_string()), word_bytes)
 
     @cached_property
     def counts(self) -> np.ndarray:
