@@ -29,7 +29,9 @@ _LEAST_BYTES = 2048
 _LINKS = pa.schema({"doc_id": pa.int64(), "component_id": pa.int64()})
 
 
-def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id it is connected to) and ``kept``.
 
     A null or wordless text has an empty set and is linked with nothing; a long text counts whole. A row
@@ -122,6 +124,8 @@ def _tiles_of_member() -> Column:
     in_core = F.col("component_id") == F.col("core")
     own = F.when(in_core, others + F.pmod(point, cores)).otherwise(F.pmod(point, others))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(in_core, others).otherwise(others + cores) - 1), own)
-    return F.transform(
-        partners, lambda block: F.struct(F.least(own, block).alias("low_block"), F.greatest(own, block).alias("high_block"))
-    )
+
+    def tile(partner: Column) -> Column:
+        return F.struct(F.least(own, partner).alias("low_block"), F.greatest(own, partner).alias("high_block"))
+
+    return F.transform(partners, tile)

@@ -51,9 +51,10 @@ def replace_personal_data(docs: DataFrame, key: str, names: Names = Names()) ->
         return bind(entity_of(mention, names), of_entity)
 
     def rewrite(pattern: Column, mentions: Column) -> Column:
-        pieces = F.zip_with(F.split(text, pattern), F.transform(mentions, replacement), lambda a, b: F.concat_ws("", a, b))
-        rewritten = F.when(F.size(mentions) > 0, F.array_join(pieces, "")).otherwise(text)
-        return F.struct(rewritten.alias("text"), F.greatest(F.size(mentions), F.lit(0)).cast("long").alias("n_replaced"))
+        between, replaced = F.split(text, pattern), F.greatest(F.size(mentions), F.lit(0)).cast("long")
+        pieces = F.zip_with(between, F.transform(mentions, replacement), lambda kept, new: F.concat_ws("", kept, new))
+        rewritten = F.when(replaced > 0, F.array_join(pieces, "")).otherwise(text)
+        return F.struct(rewritten.alias("text"), replaced.alias("n_replaced"))
 
     def search(pattern: Column) -> Column:
         return bind(F.regexp_extract_all(text, pattern, 0), lambda mentions: rewrite(pattern, mentions))
@@ -87,5 +88,6 @@ def _retries_per_text(found: DataFrame, exceptions: DataFrame) -> DataFrame:
     mentioned = lookup(found.select("text_digest", "entity.*"), exceptions, ["kind", "value"], spread=["text_digest"])
     entries = F.collect_set(F.struct(F.struct("kind", "value"), "attempt"))
     per_text = checkpoint(mentioned.groupBy("text_digest").agg(F.map_from_entries(entries).alias("attempts")))
-    size = Size(*per_text.agg(total(F.size("attempts")), total(F.octet_length(F.col("attempts").cast("string")))).first())
+    text_bytes = F.octet_length(F.col("attempts").cast("string"))
+    size = Size(*per_text.agg(total(F.size("attempts")), total(text_bytes)).first())
     return F.broadcast(per_text) if size.fits_broadcast(found.sparkSession) else per_text

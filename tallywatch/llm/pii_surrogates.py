@@ -31,9 +31,36 @@ class _Script:
 
 
 _SCRIPTS = (
-    _Script("Cyrillic", "абвгдежзиклмнопрстуфхцчшэюя", "бвгдзклмнрст", "аеиоу", "на ла ра", "н р слав", "нов рин", "нова рина"),
-    _Script("Greek", "αβγδεζηθικλμνξοπρστυφχψω", "βγδθκλμνπρστ", "αειου", "νη ρα λια", "νος ρης", "κης πουλος", "κη πουλου"),
-    _Script("Latin", string.ascii_lowercase, "bdfgklmnprstv", "aeiou", "na lia ssa", "n rik lo", "son ner rez", "son ner rez"),
+    _Script(
+        "Cyrillic",
+        letters="абвгдежзиклмнопрстуфхцчшэюя",
+        consonants="бвгдзклмнрст",
+        vowels="аеиоу",
+        female="на ла ра",
+        male="н р слав",
+        family="нов рин",
+        female_family="нова рина",
+    ),
+    _Script(
+        "Greek",
+        letters="αβγδεζηθικλμνξοπρστυφχψω",
+        consonants="βγδθκλμνπρστ",
+        vowels="αειου",
+        female="νη ρα λια",
+        male="νος ρης",
+        family="κης πουλος",
+        female_family="κη πουλου",
+    ),
+    _Script(
+        "Latin",
+        letters=string.ascii_lowercase,
+        consonants="bdfgklmnprstv",
+        vowels="aeiou",
+        female="na lia ssa",
+        male="n rik lo",
+        family="son ner rez",
+        female_family="son ner rez",
+    ),
 )
 # Endings of the female forms of Slavic and Greek family names.
 _FEMALE_FAMILY = "(а|ая|ου|η|α)$"
@@ -153,7 +180,8 @@ def _name(kind: Column, name: Column, seed: Column, attempt: Column) -> Column:
             .when(name.rlike(_FEMALE_FAMILY), _pick(script.female_family.split(), seed, 0))
             .otherwise(_pick(script.family.split(), seed, 0))
         )
-        return F.concat(F.array_join(F.transform(F.sequence(F.lit(1), 2 + F.shiftright(attempt, 1)), syllable), ""), ending)
+        syllables = F.transform(F.sequence(F.lit(1), 2 + F.shiftright(attempt, 1)), syllable)
+        return F.concat(F.array_join(syllables, ""), ending)
 
     in_own_script = (F.when(name.rlike(rf"^\p{{Is{script.name}}}"), invent(script)) for script in _SCRIPTS[:-1])
     return F.coalesce(*in_own_script, invent(_SCRIPTS[-1]))

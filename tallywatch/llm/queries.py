@@ -1,11 +1,13 @@
 """The text operators with production parameters over a dataset folder, each a function of ``(spark, data_dir)``.
 
-Where an operator's output is a whole text or a run of token ids, the query gives a digest of it.
+Where an operator's output is a whole text or a run of token ids, the query gives a digest of it. Where SQL can
+state a result, a constant ``<NAME>_SQL`` beside the query does so in DuckDB's dialect, by brute force.
 """
 
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ SURROGATE_KEY_VARIABLE = "TALLYWATCH_SURROGATE_KEY"
 # Public, and therefore only fit for trying the queries out.
 EXAMPLE_SURROGATE_KEY = "example"
 
+_LOWER_SQL = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the dataset's tables: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
@@ -67,10 +71,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
-        F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
+items AS (
+    SELECT item_id, regexp_extract_all({_LOWER_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words,
+           least(len(words), 10) AS width
+    FROM benchmark WHERE width > 0),
+wanted AS (
+    SELECT item_id, unnest([words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS run FROM items),
+runs AS (
+    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start,
+           unnest([words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS run
+    FROM docs JOIN (SELECT DISTINCT width FROM items) ON width <= len(words)),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM runs JOIN wanted USING (run))
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, what is left when the 13-word windows of earlier documents are cut from it."""
     cleaned = remove_repeats(table(spark, data_dir, "documents"), window=13)
@@ -83,6 +108,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}') AS words FROM documents),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
+           unnest([array_to_string(words[n:n + 12], ' ') FOR n IN range(1, len(words) - 11)]) AS run
+    FROM docs),
+removed AS (
+    SELECT doc_id, unnest(range(start, start + 13)) AS place
+    FROM (FROM runs QUALIFY doc_id > min(doc_id) OVER (PARTITION BY run))),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM docs)
+    ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc_id)"""
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models for which a quarter of the documents is held out."""
     docs = table(spark, data_dir, "documents")

@@ -80,7 +80,8 @@ class Similarity:
         shared &= hopeful[owners]
 
         common = _intersections((np.cumsum(hopeful) - 1)[owners[shared]], shingles[shared], int(hopeful.sum()))
-        pairs = np.flatnonzero(hopeful)[np.argwhere(self._similar(common, np.add.outer(sizes[hopeful], sizes[hopeful])))]
+        similar = self._similar(common, np.add.outer(sizes[hopeful], sizes[hopeful]))
+        pairs = np.flatnonzero(hopeful)[np.argwhere(similar)]
         lowest = groups.copy()
         while (lowest[pairs[:, 0]] != lowest[pairs[:, 1]]).any():
             np.minimum.at(lowest, pairs[:, 0], lowest[pairs[:, 1]])

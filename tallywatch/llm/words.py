@@ -8,7 +8,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from tallywatch.llm.arrays import as_binaries, factorize, offsets_of, owners_of, ranges
