@@ -31,6 +31,8 @@ SYMBOLS = b"#*$%&|<>"
 CHARACTER_CLASSES = ("lower", "upper", "uncased", "digit", "space", "punctuation", "symbol", "control")
 
 _REPEAT_WINDOW = 3
+_SHARE_STEPS = 500
+_WORDS = "words"
 # By Unicode general category, or by its first letter.
 _CLASS_OF_CATEGORY = {
     "Ll": "lower",
@@ -42,7 +44,7 @@ _CLASS_OF_CATEGORY = {
     "P": "punctuation",
     "S": "symbol",
 }
-_BIN_COUNTS = pa.schema({"lang": pa.string(), "is_word": pa.bool_(), "bin": pa.string(), "count": pa.int64()})
+_BIN_COUNTS = pa.schema({"lang": pa.string(), "histogram": pa.string(), "bin": pa.string(), "count": pa.int64()})
 _VERDICTS = pa.schema(
     {
         **dict.fromkeys(["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], pa.int64()),
@@ -54,23 +56,27 @@ _VERDICTS = pa.schema(
 
 @dataclass(frozen=True)
 class Tolerance:
-    """How far a histogram may lie from its reference, and below how many observations it is not judged."""
+    """How far a histogram may lie from its reference, and below how many observations it is not judged.
+
+    ``run_length`` observations count as one independent draw: characters, for one, come a word at a time.
+    """
 
     distance: float
     min_observations: int
+    run_length: int = 1
 
     def allows(self, distances: np.ndarray, histograms: np.ndarray) -> np.ndarray:
         """Sampling alone adds about ``(bins - 1) / (8 n ln 2)`` to a squared distance; twice that is granted."""
         observations = histograms.sum(axis=1)
-        chance = (histograms.shape[1] - 1) / (4 * np.log(2) * np.maximum(observations, 1))
+        chance = (histograms.shape[1] - 1) * self.run_length / (4 * np.log(2) * np.maximum(observations, 1))
         return (observations < self.min_observations) | (distances**2 <= self.distance**2 + chance)
 
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's counts of each character class, and of its ``common_words`` followed by all other words."""
+    """A language's usual share of each character class, and its counts of the ``common_words`` and then all others."""
 
-    class_counts: np.ndarray
+    class_shares: np.ndarray
     common_words: Sequence[str]
     word_counts: np.ndarray
 
@@ -89,25 +95,26 @@ def jensen_shannon(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
 def language_references(docs: DataFrame, common_words: int = 20, min_words: int = 2_000) -> dict[str | None, Reference]:
     """The reference of each ``lang``, counted over all its texts that pass the base rules.
 
-    A language with fewer than ``min_words`` gets none. Texts without a ``lang`` make a reference only if no
-    language has one. Repeated rows count again, and equally common words are taken in alphabetical order.
+    A class's usual share is its median over the texts, so that the junk in a corpus does not pull the reference
+    towards itself. A language with fewer than ``min_words`` gets none. Texts without a ``lang`` make one only if no
+    language has any. Repeated rows count again, and equally common words are taken in alphabetical order.
     """
     counts = per_slice(docs.select("text", "lang"), _count_bins, _BIN_COUNTS)
-    counts = counts.groupBy("lang", "is_word", "bin").agg(F.sum("count").alias("count"))
-    # Spark applies this limit to every partition before the shuffle. The bin null counts all words.
-    rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("count"), "bin"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= max(common_words + 1, len(CHARACTER_CLASSES)))
-    bins: dict[tuple[str | None, bool], dict[str | None, int]] = defaultdict(dict)
+    counts = counts.groupBy("lang", "histogram", "bin").agg(F.sum("count").alias("count"))
+    # Spark applies this limit to every partition before the shuffle. It leaves the histograms of shares whole.
+    rank = F.row_number().over(Window.partitionBy("lang", "histogram").orderBy(F.desc("count"), "bin"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= max(common_words, _SHARE_STEPS) + 1)
+    bins: dict[tuple[str | None, str], dict[str | None, int]] = defaultdict(dict)
     for row in sorted(top.collect(), key=lambda row: row["rank"]):
-        bins[row["lang"], row["is_word"]][row["bin"]] = row["count"]
+        bins[row["lang"], row["histogram"]][row["bin"]] = row["count"]
 
     references = {}
     for language in sorted({language for language, _ in bins}, key=str):
-        words = bins[language, True]
-        if (total := words.pop(None)) >= max(min_words, 1):
+        words = bins[language, _WORDS]
+        if (total := words.pop(None, 0)) >= max(min_words, 1):
             common = dict(list(words.items())[:common_words])
             references[language] = Reference(
-                np.array([bins[language, False][name] for name in CHARACTER_CLASSES]),
+                np.array([_median_share(bins[language, name]) for name in CHARACTER_CLASSES]),
                 list(common),
                 np.array([*common.values(), total - sum(common.values())]),
             )
@@ -117,8 +124,8 @@ def language_references(docs: DataFrame, common_words: int = 20, min_words: int
 def judge_quality(
     docs: DataFrame,
     references: Mapping[str | None, Reference],
-    characters: Tolerance = Tolerance(distance=0.2, min_observations=200),
-    words: Tolerance = Tolerance(distance=0.3, min_observations=MIN_WORDS),
+    characters: Tolerance = Tolerance(distance=0.15, min_observations=200, run_length=4),
+    words: Tolerance = Tolerance(distance=0.25, min_observations=MIN_WORDS),
 ) -> DataFrame:
     """Add the counts, the two distances and the verdict ``kept`` to each row. Nothing is shuffled.
 
@@ -193,19 +200,32 @@ def _class_histograms(texts: pa.Array) -> np.ndarray:
     return _histograms(owners_of(offsets), classes.astype(np.uint8)[points], (len(texts), len(CHARACTER_CLASSES)))
 
 
+def _median_share(texts_by_step: Mapping[str, int]) -> float:
+    steps, texts = np.array(sorted((int(step), count) for step, count in texts_by_step.items())).T
+    return steps[np.searchsorted(np.cumsum(texts), texts.sum() / 2)] / _SHARE_STEPS
+
+
 def _count_bins(texts: pa.Array, languages: pa.Array) -> Columns:
+    """Per language: each word's uses, with all words in the bin null, and per class the texts by its share."""
     passed = ~_repetition(texts)["base_failed"]
     texts, languages = texts.filter(passed), languages.filter(passed).dictionary_encode(null_encoding="encode")
     words, classes = Words.terms(texts), _class_histograms(texts)
+    steps = np.rint(classes * _SHARE_STEPS / classes.sum(axis=1, keepdims=True)).astype(np.int64)
+    step_names = pa.array(range(_SHARE_STEPS + 1)).cast(pa.string())
+    word_names = pa.concat_arrays([pa.array([None], pa.string()), words.vocabulary.cast(pa.string())])
     parts = [_BIN_COUNTS.empty_table()]
+
+    def add(language: pa.Scalar, histogram: str, names: pa.Array, counts: np.ndarray) -> None:
+        filled = np.flatnonzero(counts)
+        keys = pa.repeat(language, len(filled)), pa.repeat(histogram, len(filled))
+        parts.append(pa.table([*keys, names.take(filled), counts[filled]], schema=_BIN_COUNTS))
+
     for number, language in enumerate(languages.dictionary):
         own = languages.indices.to_numpy() == number
         uses = np.bincount(words.codes[own[words.owners]])
-        used = words.vocabulary.take(np.flatnonzero(uses)).cast(pa.string())
-        bins = pa.concat_arrays([pa.array([*CHARACTER_CLASSES, None]), used])
-        counts = np.concatenate([classes[own].sum(axis=0), [uses.sum()], uses[uses > 0]])
-        is_word = np.arange(len(bins)) >= len(CHARACTER_CLASSES)
-        parts.append(pa.table([pa.repeat(language, len(bins)), is_word, bins, counts], schema=_BIN_COUNTS))
+        add(language, _WORDS, word_names, np.append(uses.sum(), uses))
+        for name, own_steps in zip(CHARACTER_CLASSES, steps[own].T):
+            add(language, name, step_names, np.bincount(own_steps))
     table = pa.concat_tables(parts)
     return {name: table[name].combine_chunks() for name in table.column_names}
 
@@ -226,7 +246,7 @@ def _divergence(
         other = len(reference.common_words)
         bins = pc.index_in(words.vocabulary, pa.array(reference.common_words, pa.large_string())).fill_null(other)
         histograms = classes, _histograms(words.owners, bins.to_numpy()[words.codes], (len(texts), other + 1))
-        distances = np.array(list(map(jensen_shannon, histograms, (reference.class_counts, reference.word_counts))))
+        distances = np.array(list(map(jensen_shannon, histograms, (reference.class_shares, reference.word_counts))))
         nearer = applies & (distances.sum(axis=0) < nearest.sum(axis=0))
         nearest[:, nearer] = distances[:, nearer]
         allowed[nearer] = np.all(list(map(Tolerance.allows, tolerances, distances, histograms)), axis=0)[nearer]
