@@ -1,154 +1,84 @@
 """An isolation forest (Liu, Ting and Zhou, 2008) over a transaction's size and its ratio to the mean.
 
-Spark draws each tree's small sample and grows the trees in parallel. With two features a tree is a grid
-of rectangles, so scoring a batch of rows is one table lookup per tree.
+Every tree is shaped by every transaction. Spark counts them into the cells of a fixed logarithmic grid, and
+the trees cut between cells, so the ranges of their nodes and the counts of their leaves are those of the whole
+ledger. The types of the amounts bound the grid to under a million cells, of which a ledger fills some thousands.
+The trees are grown on that histogram, and the cells' scores are joined back without shuffling a transaction.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.ledger import POSTING_KEY
-from tallywatch.operators.ordering import cumulative
 from tallywatch.session import checkpoint
 
-# Executors get the functions below with their tasks and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SAMPLE_SIZE = 256
+def average_path(sizes: np.ndarray) -> np.ndarray:
+    """The mean number of random cuts that isolate one of so many points: twice their harmonic number, less two."""
+    harmonic = np.log(sizes) + np.euler_gamma + 0.5 / sizes - 1 / (12.0 * sizes * sizes)
+    return np.where(sizes > 1, 2 * (harmonic - 1), 0)
 
 
-class Tree(NamedTuple):
-    """A tree's cuts along both axes, and for each cell between them its relative path length."""
+def path_lengths(points: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Grow one tree on distinct ``points`` that stand for ``counts`` rows, and give each one's path length.
 
-    x_cuts: list[float]
-    y_cuts: list[float]
-    paths: list[float]
-
-
-_TREE = "x_cuts array<double>, y_cuts array<double>, paths array<double>"
-
-
-def average_path(size: int) -> float:
-    """The mean number of random cuts that isolate one of ``size`` points."""
-    return 2 * sum(1 / n for n in range(2, size + 1))
-
-
-def grow(points: np.ndarray, random: np.random.Generator) -> Tree:
-    """Cut the plane at random until the ``points`` are isolated or the height limit is reached."""
-    if len(points) < 2:
-        return Tree([], [], [1.0])
-    height_limit = math.ceil(math.log2(len(points)))
-    cuts: tuple[list[float], list[float]] = ([], [])
-    leaves = []
-    pending = [(points, np.array([[-np.inf, np.inf]] * 2), 0)]
-    while pending:
-        inside, box, depth = pending.pop()
-        low = inside.min(axis=0)
-        high = inside.max(axis=0)
-        axes = np.flatnonzero(low < high)
-        if depth == height_limit or not len(axes):
-            leaves.append((box, depth + average_path(len(inside))))
-            continue
-        axis = axes[random.integers(len(axes))]
-        cut = max(random.uniform(low[axis], high[axis]), np.nextafter(low[axis], np.inf))
-        cuts[axis].append(cut)
-        above = inside[:, axis] >= cut
-        for side, part in enumerate((inside[above], inside[~above])):
-            part_box = box.copy()
-            part_box[axis, side] = cut
-            pending.append((part, part_box, depth + 1))
-
-    x_edges, y_edges = (np.array([-np.inf, *sorted(axis_cuts)]) for axis_cuts in cuts)
-    paths = np.empty((len(x_edges), len(y_edges)))
-    expected = average_path(len(points))
-    for (x_span, y_span), path in leaves:
-        paths[slice(*x_edges.searchsorted(x_span)), slice(*y_edges.searchsorted(y_span))] = path / expected
-    return Tree(x_edges[1:].tolist(), y_edges[1:].tolist(), paths.ravel().tolist())
-
-
-def scorer(trees: Sequence[Tree]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function from features to scores in (0, 1]. It searches the cuts of all trees only once."""
-    x_edges = np.unique([-np.inf, *(cut for tree in trees for cut in tree.x_cuts)])
-    y_edges = np.unique([-np.inf, *(cut for tree in trees for cut in tree.y_cuts)])
-    tables = [
-        (
-            np.searchsorted(tree.x_cuts, x_edges, "right") * (len(tree.y_cuts) + 1),
-            np.searchsorted(tree.y_cuts, y_edges, "right"),
-            np.array(tree.paths),
-        )
-        for tree in trees
-    ]
-
-    def scores(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        column = x_edges.searchsorted(x, "right") - 1
-        row = y_edges.searchsorted(y, "right") - 1
-        path_sum = sum(paths[x_cell[column] + y_cell[row]] for x_cell, y_cell, paths in tables)
-        return np.exp2(-path_sum / len(trees))
-
-    return scores
-
-
-def train(points: DataFrame, count: int, trees: int, seed: int) -> list[Tree]:
-    """Grow a forest on the ``count`` rows of ``points``, which has the features ``x`` and ``y``.
-
-    The trees that a point goes to follow from a hash of its value, and how many from how often it
-    occurs, so the samples do not depend on how the rows are partitioned.
+    All nodes of a level are cut at once. A point's node is a leaf if it holds no other, or at the height limit.
     """
-    rate = trees * min(SAMPLE_SIZE, count) / max(count, 1)
-    luck = F.pmod(F.xxhash64("x", "y", F.lit(seed)), F.lit(2**53)) / 2**53
-    first_tree = F.pmod(F.hash("x", "y", F.lit(seed)), F.lit(trees))
-    samples = (
-        points.groupBy("x", "y")
-        .agg(F.floor(F.count("*") * rate + luck).alias("draws"))
-        .where(F.col("draws") > 0)
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), "draws")))
-        .select(((first_tree + F.col("draw")) % trees).alias("tree"), "x", "y")
-    )
-
-    def grow_one(sample: pd.DataFrame) -> pd.DataFrame:
-        random = np.random.default_rng([seed, int(sample["tree"].iloc[0])])
-        return pd.DataFrame([grow(sample[["x", "y"]].to_numpy(), random)])
-
-    tasks = min(trees, points.sparkSession.sparkContext.defaultParallelism)
-    grown = samples.repartition(tasks, "tree").groupBy("tree").applyInPandas(grow_one, _TREE)
-    return sorted(Tree(*row) for row in grown.collect())
-
-
-def isolation_score(forest: Sequence[Tree], x: Column, y: Column) -> Column:
-    """The forest's score of the features ``x`` and ``y``; higher means more isolated."""
-
-    def score_batches(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        scores = scorer(forest)
-        for xs, ys in batches:
-            yield pd.Series(scores(xs.to_numpy(), ys.to_numpy()))
-
-    return F.pandas_udf(score_batches, "double")(x, y)
+    height_limit = math.ceil(math.log2(counts.sum()))
+    paths = np.zeros(len(points))
+    # The points that are still undecided, each node's side by side, and where the nodes start among them.
+    pending, starts = np.arange(len(points)), np.zeros(1, int)
+    for depth in range(height_limit + 1):
+        sizes = np.diff(starts, append=len(pending))
+        paths[pending] = np.repeat(depth + average_path(np.add.reduceat(counts[pending], starts)), sizes)
+        pending, sizes = pending[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        starts, nodes = np.cumsum(sizes) - sizes, np.arange(len(sizes))
+        inside = points.take(pending, axis=0)
+        low, high = np.minimum.reduceat(inside, starts), np.maximum.reduceat(inside, starts)
+        axes = np.argmax((low < high) + random.random(low.shape), axis=1)
+        cuts = random.uniform(low[nodes, axes], high[nodes, axes])
+        above = inside[np.arange(len(pending)), np.repeat(axes, sizes)] > np.repeat(cuts, sizes)
+        children = np.repeat(2 * nodes, sizes) + above
+        regrouped = np.argsort(above, kind="stable")
+        pending, starts = pending[regrouped], np.flatnonzero(np.diff(children[regrouped], prepend=-1))
+    return paths
+
+
+def forest_scores(points: np.ndarray, counts: np.ndarray, trees: int, seed: int) -> np.ndarray:
+    """Each point's score in (0, 1]; higher means more isolated."""
+    if len(points) < 2:
+        return np.full(len(points), 0.5)
+    random = np.random.default_rng(seed)
+    mean_paths = sum(path_lengths(points, counts, random) for _ in range(trees)) / trees
+    return np.exp2(-mean_paths / average_path(counts.sum()))
 
 
 def score_transactions(
-    scored: DataFrame, trees: int = 100, seed: int = 42, contamination: float = 0.02
+    scored: DataFrame, trees: int = 100, seed: int = 42, contamination: float = 0.02, cell_width: float = 1 / 16
 ) -> DataFrame:
-    """Score all transactions and mark as outliers the highest ``contamination`` share, with its ties."""
+    """Score all transactions and mark as outliers the highest ``contamination`` share, with its ties.
+
+    ``cell_width`` is in natural logarithms: by default, values within about 6% of each other may score alike.
+    """
     amount = F.col("amount").cast("double")
     rows = checkpoint(scored.select(*POSTING_KEY, (amount / F.col("avg_amount")).alias("ratio")))
-    x = F.col("ratio")
-    y = F.log(amount)
-    count = rows.count()
-    forest = train(rows.select(x.alias("x"), y.alias("y")), count, trees, seed)
-    rows = checkpoint(rows.withColumn("score", isolation_score(forest, x, y)))
-
-    outliers = math.ceil(count * Fraction(str(contamination)))
-    ranked, _ = cumulative(rows.groupBy("score").count(), [F.desc("score")], "count", "reaching")
-    lowest_outlier = ranked.where(F.col("reaching") >= outliers).agg(F.max("score")).scalar()
-    return rows.withColumn("is_outlier", F.col("score") >= lowest_outlier)
+    cell = {"ratio_step": F.floor(F.log("ratio") / cell_width), "amount_step": F.floor(F.log(amount) / cell_width)}
+    rows = rows.withColumns(cell)
+    cells = rows.groupBy(*cell).count().toArrow().sort_by([(name, "ascending") for name in cell])
+    ratio_steps, amount_steps, counts = (column.to_numpy() for column in cells.columns)
+    points = np.column_stack([np.exp(ratio_steps * cell_width), amount_steps * cell_width])
+    scores = forest_scores(points, counts, trees, seed)
+
+    ranking = np.argsort(-scores)
+    ahead = np.cumsum(counts[ranking]) - counts[ranking]
+    reached = scores[ranking][ahead < math.ceil(int(counts.sum()) * Fraction(str(contamination)))]
+    verdicts = {"score": scores, "is_outlier": scores >= reached.min(initial=np.inf)}
+    scored_cells = rows.sparkSession.createDataFrame(pa.table({name: cells[name] for name in cell} | verdicts))
+    return rows.join(F.broadcast(scored_cells), list(cell)).drop(*cell)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,8 @@ from tallywatch.operators.detection import population_variance, spread_aggregate
 from tallywatch.operators.ledger import Ledger
 from tallywatch.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 # K-means seeds itself per partition. Laying the accounts out by their number alone, not by the size of
 # the cluster or of the input files, makes the groups repeatable.
 _ACCOUNTS_PER_TASK = 500_000
@@ -22,8 +25,14 @@ _MIN_TASKS = 4
 _DIGITS = 9
 
 
-def peer_groups(transactions: Ledger, groups: int = 8, seed: int = 42) -> DataFrame:
-    """Per account: its count, mean, coefficient of variation and learned ``peer_group``."""
+def peer_groups(
+    transactions: Ledger, groups: int = 8, seed: int = 42, tolerance: float = 0.02, max_iterations: int = 100
+) -> DataFrame:
+    """Per account: its count, mean, coefficient of variation and learned ``peer_group``.
+
+    K-means stops when no centre moves by more than ``tolerance`` standard deviations. If ``max_iterations``
+    stop it first, a warning says so.
+    """
     accounts = checkpoint(
         transactions.totals(**spread_aggregates()).select(
             "accountid",
@@ -43,5 +52,8 @@ def peer_groups(transactions: Ledger, groups: int = 8, seed: int = 42) -> DataFr
     points = accounts.withColumn("features", array_to_vector(F.array(*varying)))
     tasks = max(_MIN_TASKS, math.ceil(count / _ACCOUNTS_PER_TASK))
     laid_out = points.repartition(tasks, "accountid").sortWithinPartitions("accountid")
-    model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.02, predictionCol="peer_group").fit(laid_out)
+    k_means = KMeans(k=groups, seed=seed, maxIter=max_iterations, tol=tolerance, predictionCol="peer_group")
+    model = k_means.fit(laid_out)
+    if model.summary.numIter >= max_iterations:
+        log.warning("the peer groups reached the limit of %d iterations and may not have settled", max_iterations)
     return model.transform(points).drop("features")

@@ -1,139 +1,114 @@
 """Sigma clipping: remove an account's extreme amounts again and again until none is left.
 
-Clipping only ever takes amounts off the top. So Spark reduces each account to its exact power sums and
-its largest amounts, and a task clips as far as those reach. Most accounts settle at once; the few that
-need more go through another pass, over what is left of their own amounts only.
+Clipping only ever takes amounts off the top, so what remains of an account is known by its largest amount.
+Running power sums therefore give the outcome of every round that could occur, all at once, as a *hop* from one
+largest amount to the next. Hops are then joined end to end, doubling their reach in each pass. The amounts are
+sorted twice however many rounds there are, and a busy account spreads over many tasks.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterable
-from functools import reduce
-from typing import NamedTuple
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.amounts import from_cents, or_zero, to_cents
+from tallywatch.operators.joins import Size, lookup
 from tallywatch.operators.ledger import Ledger
+from tallywatch.operators.ordering import as_of, running
 from tallywatch.session import checkpoint
 
-# Executors get the functions below with their tasks and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SIGMAS = 3
-# The most distinct amounts of one account that a task is given: about 3 MB.
-TOP_AMOUNTS = 200_000
-# Squares are summed in two halves of nine digits, so that even the largest amounts stay exact.
+
+_WHOLE = "decimal(38,0)"
+# Squares are summed in two halves of nine digits, so that the sums of even the largest amounts fit.
 _HALF = 10**9
-# What an account carries from pass to pass.
-_PROGRESS = ("copies", "transactions", "clips_so_far")
-
-
-class Clipped(NamedTuple):
-    """How far clipping got. Unless it is ``settled``, amounts above ``ceiling`` have yet to be removed."""
-
-    settled: bool
-    clips: int
-    ceiling: int
-    kept: int = 0
-    avg_amount: float | None = None
-    std_amount: float | None = None
-
-
-_CLIPPED = "settled boolean, clips int, ceiling long, kept long, avg_amount double, std_amount double"
-
-
-def clip(count: int, cents: int, squares: int, largest: Iterable[tuple[int, int]]) -> Clipped:
-    """Clip one account in whole numbers, given its power sums and its ``(cents, count)`` from the top."""
-    clips = 0
-    ceiling = math.inf
-    for amount, weight in largest:
-        if amount <= ceiling:
-            scatter = count * squares - cents * cents
-            reach = math.isqrt(SIGMAS**2 * count * scatter // max(count - 1, 1))
-            ceiling = (cents + reach) // count
-            if amount <= ceiling:
-                deviation = math.sqrt(scatter / (count * (count - 1))) / 100 if count > 1 else None
-                return Clipped(True, clips, amount, count, cents / 100 / count, deviation)
-            clips += 1
-        count, cents, squares = count - weight, cents - weight * amount, squares - weight * amount * amount
-    return Clipped(False, clips, ceiling)
-
-
-def _clip_accounts(accounts: pd.DataFrame) -> pd.DataFrame:
-    outcomes = [
-        clip(
-            int(row.rows),
-            int(row.cents),
-            (int(row.high_high) * _HALF + 2 * int(row.high_low)) * _HALF + int(row.low_low),
-            zip(map(int, row.amounts), map(int, row.weights)),
-        )
-        for row in accounts.itertuples()
-    ]
-    return pd.DataFrame(outcomes, columns=Clipped._fields)
-
-
-def _one_pass(amounts: DataFrame) -> DataFrame:
-    """Clip every account as far as its amounts above ``floor`` allow."""
-    cents = F.col("cents")
-    weight = F.col("count") * F.col("copies")
-    high = F.call_function("div", cents, F.lit(_HALF))
-    low = cents % _HALF
-    power_sums = {"cents": cents, "high_high": high * high, "high_low": high * low, "low_low": low * low}
-    is_top = cents > F.col("floor")
-    # The next amount down goes along without weight: it shows whether clipping ends above it.
-    next_down = F.struct(or_zero(F.max(F.when(~is_top, cents))).alias("cents"), F.lit(0).alias("weight"))
-    top = F.collect_list(F.when(is_top, F.struct(cents, weight.alias("weight"))))
-    accounts = amounts.groupBy("accountid", *_PROGRESS).agg(
-        F.sum(weight).alias("rows"),
-        *(F.sum(weight.cast("decimal(38,0)") * term).alias(name) for name, term in power_sums.items()),
-        F.sort_array(F.concat(top, F.array(next_down)), asc=False).alias("top"),
+
+
+def clipped_baselines(transactions: Ledger) -> DataFrame:
+    """Per account: how often it was clipped, how many amounts that removed, and the baseline of the rest."""
+    prefixes = checkpoint(_prefixes(transactions))
+    hops = _to_their_ends(_hops(prefixes))
+    ends = (
+        prefixes.where(F.col("rows") == F.col("transactions"))
+        .join(hops, ["accountid", "excess"], "left")
+        .select("accountid", F.coalesce("target", "excess").alias("excess"), or_zero("rounds").alias("rounds"))
     )
-    lists = F.col("top.cents").alias("amounts"), F.col("top.weight").alias("weights")
-    outcome = F.pandas_udf(_clip_accounts, _CLIPPED)(F.struct("rows", *power_sums, *lists))
-    clipped = accounts.select("accountid", *_PROGRESS, outcome.alias("outcome"))
-    return clipped.select("accountid", *_PROGRESS, "outcome.*").withColumn(
-        "clips_so_far", F.col("clips_so_far") + F.col("clips")
+    rows = F.col("rows")
+    return prefixes.join(ends, ["accountid", "excess"]).select(
+        "accountid",
+        "rounds",
+        rows.alias("kept"),
+        (F.col("transactions") - rows).alias("removed"),
+        ((F.col("total") + rows.cast(_WHOLE) * F.col("least")).cast("double") / 100 / rows).alias("avg_amount"),
+        (_deviation() / 100).alias("std_amount"),
+        from_cents(F.col("least") + F.col("excess")).alias("max_amount"),
     )
 
 
-def clipped_baselines(transactions: Ledger, top_amounts: int = TOP_AMOUNTS) -> DataFrame:
-    """Per account: how often it was clipped, how many amounts that removed, and the baseline of the rest.
+def _prefixes(transactions: Ledger) -> DataFrame:
+    """For each distinct amount of an account, the power sums of all its amounts up to that one.
 
-    A task gets all of an account's distinct amounts if there are at most ``top_amounts``, and otherwise
-    those within that many cents of its ceiling, which cannot be more.
+    An amount is held as its ``excess`` in cents over the account's ``least``, which keeps the sums small.
     """
-    cents, ceiling = F.col("cents"), F.col("ceiling")
     amounts = checkpoint(transactions.postings.groupBy("accountid", to_cents(F.col("amount")).alias("cents")).count())
+    accounts = amounts.groupBy("accountid").agg(F.min("cents").alias("least"), F.sum("count").alias("postings"))
+    weight, excess = F.col("count") * F.col("copies"), F.col("cents") - F.col("least")
+    high, low = F.call_function("div", excess, F.lit(_HALF)), excess % _HALF
+    terms = {"total": excess, "high_high": high * high, "high_low": high * low, "low_low": low * low}
+    weighted = transactions.attach(amounts, accounts.join(transactions.catalogue.listings, "accountid")).select(
+        "accountid",
+        "least",
+        excess.alias("excess"),
+        (F.col("postings") * F.col("copies")).alias("transactions"),
+        weight.alias("rows"),
+        *((weight.cast(_WHOLE) * term).alias(name) for name, term in terms.items()),
+    )
+    sums = running(weighted, ["accountid"], ["excess"], dict.fromkeys(["rows", *terms], F.sum))
+
+    def scatter(kind: str) -> Column:
+        """The count times the sum of squares, less the squared sum; null where ``kind`` cannot hold it."""
+        rows, total, high_high, high_low, low_low = (F.col(name).cast(kind) for name in ("rows", *terms))
+        upper = F.try_add(F.try_multiply(high_high, F.lit(_HALF)), high_low * 2)
+        squares = F.try_add(F.try_multiply(upper, F.lit(_HALF)), low_low)
+        return F.try_subtract(F.try_multiply(rows, squares), F.try_multiply(total, total))
+
+    return sums.withColumns({"scatter": scatter(_WHOLE), "rough_scatter": scatter("double")}).drop(*list(terms)[1:])
+
+
+def _deviation() -> Column:
+    """The sample standard deviation in cents; null for one amount."""
+    rows = F.col("rows").cast("double")
+    return F.sqrt(F.try_divide(F.coalesce(F.col("scatter").cast("double"), "rough_scatter"), rows * (rows - 1)))
+
+
+def _hops(prefixes: DataFrame) -> DataFrame:
+    """For each prefix from which a round removes something, the ``target``: the largest excess that it leaves.
+
+    Floating point finds the whole number nearest to the limit. Whether that number is itself above the limit is
+    decided exactly, unless the products outgrow 38 digits.
+    """
+    rows, total, nearest = F.col("rows"), F.col("total"), F.col("nearest")
+    limit = total.cast("double") / rows + SIGMAS * or_zero(_deviation())
+    lead = F.greatest(rows.cast(_WHOLE) * nearest - total, F.lit(0))
+    is_above = F.try_multiply(F.try_multiply(lead, lead), rows - 1) > F.try_multiply("scatter", SIGMAS**2 * rows)
+    ceiling = nearest - F.coalesce(is_above, nearest > limit).cast("long")
     unsettled = (
-        amounts.groupBy("accountid")
-        .agg(F.count("*").alias("distinct"), F.sum("count").alias("postings"), F.max(cents).alias("ceiling"))
-        .join(transactions.catalogue.listings, "accountid")
-        .withColumns({"transactions": F.col("postings") * F.col("copies"), "clips_so_far": F.lit(0)})
-        .withColumn("floor", F.when(F.col("distinct") > top_amounts, ceiling - top_amounts).otherwise(0))
+        prefixes.withColumn("nearest", F.floor(limit + 0.5))
+        .select("accountid", "excess", ceiling.alias("level"))
+        .where(F.col("level") < F.col("excess"))
     )
-    remaining = transactions.attach(amounts, unsettled)
-    settled = []
+    amounts = prefixes.select("accountid", F.col("excess").alias("level"), F.col("excess").alias("target"))
+    return as_of(unsettled, amounts, ["accountid"], "level", {"target": F.max}).drop("level")
+
+
+def _to_their_ends(hops: DataFrame) -> DataFrame:
+    """Extend every hop to the prefix at which clipping stops, counting its ``rounds``."""
+    hops, reach = checkpoint(hops.withColumn("rounds", F.lit(1))), 1
     while True:
-        outcomes = checkpoint(_one_pass(remaining))
-        settled.append(outcomes.where("settled"))
-        unsettled = outcomes.where(~F.col("settled")).select("accountid", *_PROGRESS, ceiling)
-        if unsettled.isEmpty():
-            break
-        unsettled = unsettled.withColumn("floor", ceiling - top_amounts)
-        remaining = transactions.attach(remaining.select(*amounts.columns), unsettled)
-        remaining = checkpoint(remaining.where(cents <= ceiling))
-    return reduce(DataFrame.union, settled).select(
-        "accountid",
-        F.col("clips_so_far").alias("rounds"),
-        "kept",
-        (F.col("transactions") - F.col("kept")).alias("removed"),
-        "avg_amount",
-        "std_amount",
-        from_cents(ceiling).alias("max_amount"),
-    )
+        count, longest = hops.agg(F.count("*"), F.max("rounds")).first()
+        if longest != reach:
+            return hops
+        onward = hops.toDF("accountid", "target", "next_target", "next_rounds")
+        joined = lookup(hops, onward, ["accountid", "target"], "left", ["excess"], Size(count))
+        further = {"target": F.coalesce("next_target", "target"), "rounds": F.col("rounds") + or_zero("next_rounds")}
+        hops, reach = checkpoint(joined.withColumns(further).select(*hops.columns)), 2 * reach

@@ -98,10 +98,21 @@ def test_the_forest_finds_the_extreme_ratios_repeatably(spark, data_dir, exact,
 
 
 def test_a_tree_isolates_a_lone_point_with_one_cut():
-    points = np.array([[0.0, 0.0]] * 7 + [[9.0, 9.0]])
-    scores = isolation_forest.scorer([isolation_forest.grow(points, np.random.default_rng(0))])(*points.T)
-    paths = -np.log2(scores) * isolation_forest.average_path(8)
-    assert paths.tolist() == pytest.approx([1 + isolation_forest.average_path(7)] * 7 + [1])
+    points, counts = np.array([[0.0, 0.0], [9.0, 9.0]]), np.array([7, 1])
+    paths = isolation_forest.path_lengths(points, counts, np.random.default_rng(0))
+    assert paths.tolist() == pytest.approx([1 + 2 * sum(1 / n for n in range(2, 8)), 1], abs=1e-4)
+
+
+def test_one_row_in_a_trillion_still_shapes_the_forest():
+    points, counts = np.array([[1.0, 0.0], [2.0, 0.0], [900.0, 0.0]]), np.array([10**12, 10**12, 1])
+    scores = isolation_forest.forest_scores(points, counts, trees=20, seed=0)
+    assert max(scores[:2]) < 0.5 and scores[2] > 0.95
+
+
+def test_peer_groups_say_when_they_were_cut_short(spark, caplog):
+    ledger = ledger_of(spark, [posting(account, account**2) for account in range(1, 40)])
+    peer_groups(ledger, tolerance=0, max_iterations=1)
+    assert "limit of 1 iterations" in caplog.text
 
 
 def test_peer_groups_are_tight_and_repeatable(spark, data_dir, exact, reshuffled):

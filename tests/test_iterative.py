@@ -5,10 +5,8 @@ import statistics
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from tallywatch.operators.clipping import clip, clipped_baselines
+from tallywatch.operators.clipping import clipped_baselines
 from tallywatch.operators.families import connected_components
 from tallywatch.operators.variants import zscore_anomalies
 from tallywatch.schemas import LONG, schema
@@ -30,20 +28,16 @@ def clip_by_definition(amounts):
     return clips, amounts
 
 
-@settings(deadline=None)
-@given(st.lists(st.integers(1, 50), min_size=1, max_size=80), st.lists(st.integers(1, 10**18), max_size=4))
-def test_clipping_in_whole_numbers_follows_the_definition(usual, extreme):
-    amounts = sorted(usual * 3 + extreme, reverse=True)
-    clips, kept = clip_by_definition(amounts)
-    outcome = clip(len(amounts), sum(amounts), sum(n * n for n in amounts), [(n, 1) for n in amounts])
-    assert outcome[:4] == (True, clips, max(kept), len(kept))
-
-
-def test_clipping_goes_on_past_the_largest_amounts_of_a_pass(spark):
+def test_clipping_follows_the_definition(large_spark):
     chance = random.Random(5)
-    amounts = {1: [int(chance.lognormvariate(4, 1.4)) + 1 for _ in range(150)], 2: ON_THE_LIMIT, 3: [5]}
-    ledger = ledger_of(spark, [posting(account, debit) for account in amounts for debit in amounts[account]])
-    found = {row.accountid: row for row in clipped_baselines(ledger, top_amounts=4).collect()}
+    amounts = {1: [int(chance.lognormvariate(4, 1.4)) + 1 for _ in range(1500)], 2: ON_THE_LIMIT, 3: [5]}
+    amounts |= {4: [10**15 + amount for amount in ON_THE_LIMIT], 5: [1] * 50 + [5**power for power in range(1, 22)]}
+    for account in range(6, 60):
+        usual = chance.choices(range(1, 51), k=chance.randrange(1, 25))
+        amounts[account] = usual * 3 + [chance.randint(1, 10 ** chance.randrange(16)) for _ in range(account % 5)]
+    ledger = ledger_of(large_spark, [posting(account, debit) for account in amounts for debit in amounts[account]])
+    found = {row.accountid: row for row in clipped_baselines(ledger).collect()}
+    assert found.keys() == amounts.keys() and found[5].rounds > 16
     assert found[1].removed > 8
     for account, row in found.items():
         clips, kept = clip_by_definition(amounts[account])
