@@ -39,7 +39,7 @@ def finish_statistics(totals: DataFrame) -> DataFrame:
 
 def account_statistics(transactions: Ledger) -> DataFrame:
     """Each account's baseline: mean, standard deviation, minimum, maximum and count."""
-    totals = transactions.totals(**spread_aggregates())
+    totals = transactions.baseline_totals(**spread_aggregates())
     return finish_statistics(totals).select("accountid", *STATISTICS_COLUMNS)
 
 

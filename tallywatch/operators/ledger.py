@@ -8,7 +8,7 @@ then shuffled at most once, and not at all while the catalogue is small enough t
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -67,6 +67,8 @@ class Ledger:
     postings: DataFrame
     catalogue: Catalogue
     index_column: str | None = None
+    # What has been found out about these very postings; a derived ledger starts without it.
+    _known: dict[str, HotKeys] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, postings: DataFrame, accounts: DataFrame | Catalogue) -> Ledger:
@@ -101,14 +103,28 @@ class Ledger:
         ``periods`` must have few values per account, as days or months do. ``others`` are further
         aggregates; they see each posting once, however often its account is listed.
         """
-        sums = self.postings.groupBy("accountid", *periods).agg(
+        return as_listed(self._sums(*periods, **others), self.catalogue)
+
+    def baseline_totals(self, **others: Column) -> DataFrame:
+        """The :meth:`totals` per account, for joining back to the postings.
+
+        If that join has to be salted, their counts also tell which accounts are busy, which saves a pass. The
+        counts are taken before the catalogue is met: an unlisted account's postings reach the shuffle too.
+        """
+        sums = self._sums(**others)
+        if not self._can_broadcast(ROW_BYTES):
+            sums = checkpoint(sums)
+            self._known["hot_accounts"] = HotKeys.of(sums, ["accountid"], weight="count_transactions")
+        return as_listed(sums, self.catalogue)
+
+    def _sums(self, *periods: Column, **others: Column) -> DataFrame:
+        return self.postings.groupBy("accountid", *periods).agg(
             *partial_totals(), *(value.alias(name) for name, value in others.items())
         )
-        return as_listed(sums, self.catalogue)
 
     def means(self) -> DataFrame:
         """Each account's ``avg_amount`` and ``count_transactions``."""
-        return self.totals().select("accountid", mean_of().alias("avg_amount"), "count_transactions")
+        return self.baseline_totals().select("accountid", mean_of().alias("avg_amount"), "count_transactions")
 
     def rows(
         self, per_account: DataFrame | None = None, how: str = "inner", row_bytes: int = ROW_BYTES
@@ -117,10 +133,7 @@ class Ledger:
         names = self.catalogue.names
         if per_account is None:
             return self.attach(self.indexed_postings(), names)
-        postings = self.indexed_postings(row_bytes)
-        if "count_transactions" in per_account.columns and not self._can_broadcast(row_bytes):
-            return self._salted_by_counts(postings, checkpoint(per_account), how)
-        return self.attach(postings, names.join(per_account, "accountid", how), row_bytes)
+        return self.attach(self.indexed_postings(row_bytes), names.join(per_account, "accountid", how), row_bytes)
 
     def rows_meeting(self, condition: Column, baselines: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
         """The :meth:`rows` that meet a ``condition`` on the posting and its account's ``baselines``.
@@ -135,7 +148,8 @@ class Ledger:
         busiest = baselines.where(count > baselines.agg(F.sum(count) / capacity).scalar())
         postings = self.indexed_postings(row_bytes)
         tested = postings.join(F.broadcast(busiest), "accountid", "left").where(count.isNull() | condition)
-        return self._salted_by_counts(tested.select(*postings.columns), baselines, "inner").where(condition)
+        dimension = self.catalogue.names.join(baselines, "accountid")
+        return self.attach(tested.select(*postings.columns), dimension, row_bytes).where(condition)
 
     def indexed_postings(self, row_bytes: int = ROW_BYTES) -> DataFrame:
         """The postings with a :data:`ROW_INDEX`, which is really read only if joins have to be salted."""
@@ -149,25 +163,14 @@ class Ledger:
         """
         if self._can_broadcast(row_bytes):
             return rows.join(F.broadcast(dimension), "accountid")
-        return _salted(rows, dimension, self._hot_accounts)
+        if "hot_accounts" not in self._known:
+            self._known["hot_accounts"] = HotKeys.of(self.postings, ["accountid"])
+        spread = [name for name in ("dtmdate", "amount", "cents", ROW_INDEX) if name in rows.columns]
+        return self._known["hot_accounts"].join(rows, dimension, "inner", spread)
 
     def _can_broadcast(self, row_bytes: int) -> bool:
         return self.catalogue.size.fits_broadcast(self.postings.sparkSession, row_bytes)
 
-    def _salted_by_counts(self, postings: DataFrame, per_account: DataFrame, how: str) -> DataFrame:
-        """The counts in ``per_account`` say which accounts are busy, which saves a pass over the postings."""
-        hot_accounts = HotKeys.of(per_account, ["accountid"], weight="count_transactions")
-        return _salted(postings, self.catalogue.names.join(per_account, "accountid", how), hot_accounts)
-
-    @cached_property
-    def _hot_accounts(self) -> HotKeys:
-        return HotKeys.of(self.postings, ["accountid"])
-
-
-def _salted(rows: DataFrame, dimension: DataFrame, hot_accounts: HotKeys) -> DataFrame:
-    spread = [name for name in ("dtmdate", "amount", "cents", ROW_INDEX) if name in rows.columns]
-    return hot_accounts.join(rows, dimension, "inner", spread)
-
 
 def partial_totals() -> list[Column]:
     """Aggregates: the count and sum of postings that have not met the catalogue yet."""

@@ -6,48 +6,65 @@ then corrected by what the slices before it hold, which takes at most two rows p
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
+from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywatch.operators.joins import HotKeys
 from tallywatch.session import checkpoint
 
 Order = Sequence[Column | str]
 Aggregates = Mapping[str, Callable[[str], Column]]
 
-_SLICE = "_slice"
-_POSITION = "_position"
+SLICE = "_slice"
+POSITION = "_position"
 # monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = 2**33 - 1
+# Doubles fall into at most 180,000 buckets of this many to a natural logarithm.
+_BUCKETS_PER_LOG = 128
 
 
-def _sliced(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort into slices, and fix each row's slice and position for every later pass and retry.
+def in_slices(stored: DataFrame, order: Order) -> DataFrame:
+    """Sort rows that are read from storage into slices, adding each one's :data:`SLICE` and :data:`POSITION`.
 
-    Rows first get a stored id that breaks ties, so identical rows spread over slices like any others.
-    Storing them also keeps the sampling for the range boundaries from computing ``rows`` a second time.
+    A row's place in storage breaks ties, so identical rows spread over slices like any others, the same way
+    in every retry. The slices are cut anew by each action, so the result must be stored in turn.
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return checkpoint(
-        checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
+    return (
+        stored.withColumn("_id", F.monotonically_increasing_id())
         .repartitionByRange(*order, "_id")
         .sortWithinPartitions(*order)
-        .select(*rows.columns, F.spark_partition_id().alias(_SLICE), position.alias(_POSITION))
+        .select(*stored.columns, F.spark_partition_id().alias(SLICE), position.alias(POSITION))
     )
 
 
+def _sliced(rows: DataFrame, order: Order) -> DataFrame:
+    """Storing the rows first also keeps the sampling for the range boundaries from computing them twice."""
+    return checkpoint(in_slices(checkpoint(rows), order))
+
+
 def _before_slice(sliced: DataFrame, weight: Column) -> tuple[Column, int | Decimal]:
     """The weight of all slices before a row's own, and the weight of the whole table."""
-    per_slice = sliced.groupBy(_SLICE).agg(F.sum(weight).alias("weight"))
+    per_slice = sliced.groupBy(SLICE).agg(F.sum(weight).alias("weight"))
     weights = dict(per_slice.collect())
     in_order = (weights.get(number, 0) for number in range(max(weights, default=0) + 1))
     offsets = list(accumulate(in_order, initial=0))
     kind = per_slice.schema["weight"].dataType.simpleString()
     table = F.split(F.lit(" ".join(map(str, offsets))), " ").cast(f"array<{kind}>")
-    return table[F.col(_SLICE)], offsets[-1]
+    return table[F.col(SLICE)], offsets[-1]
+
+
+def number_slices(sliced: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Turn the slices and positions of a stored result of :func:`in_slices` into numbers from ``after + 1``."""
+    offset, _ = _before_slice(sliced, F.lit(1))
+    return sliced.select((offset + F.col(POSITION) + (after + 1)).alias(name), "*").drop(SLICE, POSITION)
 
 
 def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
@@ -55,39 +72,68 @@ def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFr
 
     The result's partitions follow one another in that order, and so do the files written from it.
     """
-    sliced = _sliced(rows, order)
-    offset, _ = _before_slice(sliced, F.lit(1))
-    return sliced.select((offset + F.col(_POSITION) + (after + 1)).alias(name), *rows.columns)
+    return number_slices(_sliced(rows, order), name, after)
+
+
+def highest_values(values: DataFrame, shares: Sequence[Fraction]) -> tuple[DataFrame, int]:
+    """Rank a column of doubles just finely enough to cut off each of the ``shares`` from the top.
+
+    Returns rows of a ``value`` and the number of values ``reaching`` it, among them the two on either side of
+    every cut; and the number of all values. Values are counted by bucket, and only the buckets in which a cut
+    falls are taken apart and sorted.
+    """
+    value = F.col("value")
+    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG)
+    values = checkpoint(values.toDF("value"))
+    histogram = sorted(values.groupBy(bucket).count().collect(), reverse=True)
+    reaching = list(accumulate(count for _, count in histogram))
+    places = (bisect_right(reaching, math.floor(reaching[-1] * share)) for share in shares if reaching)
+    cut = [histogram[place][0] for place in places if place < len(histogram)]
+    groups = values.groupBy(bucket, F.when(bucket.isin(cut), value)).agg(F.min(value), F.count("*"))
+    return cumulative(groups.toDF("bucket", "part", "value", "count"), [F.desc("value")], "count", "reaching")
 
 
 def cumulative(rows: DataFrame, order: Order, weight: str, name: str) -> tuple[DataFrame, int | Decimal]:
     """Add the running sum of a non-null ``weight`` over the whole table; also return the final sum."""
     sliced = _sliced(rows, order)
     offset, whole = _before_slice(sliced, F.col(weight))
-    so_far = Window.partitionBy(_SLICE).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
     return sliced.select(*rows.columns, (offset + F.sum(weight).over(so_far)).alias(name)), whole
 
 
 def running(rows: DataFrame, group: Sequence[str], order: Order, aggregates: Aggregates) -> DataFrame:
     """Replace each column in ``aggregates`` by its running sum, minimum or maximum within its group.
 
-    A large group spans several slices. The ``group`` columns must not be null.
+    A group that would overfill a task spans several slices; the others take a plain window, which saves them a
+    shuffle. The ``group`` columns must not be null.
     """
-    sliced = _sliced(rows, [*group, *order])
-    slice_openers = sliced.where(F.col(_POSITION) == 0).select(*group)
-    earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    rows = checkpoint(rows)
+    hot_groups = HotKeys.of(rows, group)
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    windowed = {name: function(name).over(so_far) for name, function in aggregates.items()}
+    if not hot_groups.pieces:
+        return rows.withColumns(windowed)
+    is_hot = hot_groups.bucket.isin(list(hot_groups.pieces))
+    in_pieces = _running_in_slices(rows.where(is_hot), group, order, aggregates)
+    return rows.where(~is_hot).withColumns(windowed).union(in_pieces)
+
+
+def _running_in_slices(rows: DataFrame, group: Sequence[str], order: Order, aggregates: Aggregates) -> DataFrame:
+    sliced = checkpoint(in_slices(rows, [*group, *order]))
+    slice_openers = sliced.where(F.col(POSITION) == 0).select(*group)
+    earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
         sliced.join(F.broadcast(slice_openers), list(group), "left_semi")
-        .groupBy(_SLICE, *group)
+        .groupBy(SLICE, *group)
         .agg(*(function(name).alias(name) for name, function in aggregates.items()))
         .withColumns({name: function(name).over(earlier_slices) for name, function in aggregates.items()})
-        .withColumn(_POSITION, F.lit(-1))
+        .withColumn(POSITION, F.lit(-1))
     )
-    so_far = Window.partitionBy(_SLICE, *group).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(SLICE, *group).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.unionByName(carried_in, allowMissingColumns=True)
         .withColumns({name: function(name).over(so_far) for name, function in aggregates.items()})
-        .where(F.col(_POSITION) >= 0)
+        .where(F.col(POSITION) >= 0)
         .select(*rows.columns)
     )
 

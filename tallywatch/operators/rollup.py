@@ -43,9 +43,11 @@ def latest(rollup: DataFrame, count: int) -> DataFrame:
 
 def health(rollup: DataFrame) -> DataFrame:
     """The rollup's size beside its latest rows, formatted for an operator's console."""
+    # A count that needs the amounts has the same shuffle below it as the latest rows, so Spark builds it once.
+    all_rows = F.count("amount") + F.count_if(F.col("amount").isNull())
     return (
         latest(rollup, HEALTH_ROWS)
-        .withColumn("total_rows", rollup.agg(F.count("*")).scalar())
+        .withColumn("total_rows", rollup.agg(all_rows).scalar())
         .select(
             "row_no",
             "total_rows",

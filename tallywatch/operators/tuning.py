@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,8 @@ from tallywatch.config import Coverage, days_before
 from tallywatch.functions.amounts import or_zero, percent_of
 from tallywatch.functions.bands import band
 from tallywatch.operators.ledger import POSTING_KEY, Ledger
-from tallywatch.operators.ordering import cumulative
+from tallywatch.operators.ordering import highest_values
 from tallywatch.operators.scenarios import Scenarios
-from tallywatch.operators.settings import resolve_thresholds
 from tallywatch.schemas import NET_TOTAL
 
 
@@ -49,20 +49,10 @@ def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float]) -> DataFram
     )
 
 
-def effect_of_settings(scored: DataFrame, settings: DataFrame) -> DataFrame:
-    """Per stored key: its threshold and the anomalies that this flags; both null if it has no usable one."""
-    resolved = resolve_thresholds(settings, settings).select("settingkey", "threshold")
-    candidates = resolved.agg(F.collect_set("threshold")).first()[0]
-    if not candidates:
-        return resolved.withColumn("anomalies", F.lit(None).cast("long"))
-    flagged = sweep_thresholds(scored, candidates)
-    return resolved.join(flagged, "threshold", "left").select(*resolved.columns, "anomalies")
-
-
 def thresholds_for_budgets(scored: DataFrame, per_milles: Sequence[int]) -> DataFrame:
     """Per budget, the lowest occurring deviation that at most that share of transactions reach."""
-    values = scored.groupBy("pct_diff_from_avg").count()
-    ranked, transactions = cumulative(values, [F.desc("pct_diff_from_avg")], "count", "reaching")
+    shares = [Fraction(per_mille, 1000) for per_mille in per_milles]
+    ranked, transactions = highest_values(scored.select("pct_diff_from_avg"), shares)
 
     def answer(per_mille: int) -> Column:
         allowed = transactions * per_mille // 1000
@@ -70,7 +60,7 @@ def thresholds_for_budgets(scored: DataFrame, per_milles: Sequence[int]) -> Data
         return F.struct(
             F.lit(per_mille).alias("per_mille"),
             F.lit(allowed).cast("long").alias("allowed"),
-            F.min(F.when(affordable, F.col("pct_diff_from_avg"))).alias("threshold"),
+            F.min(F.when(affordable, F.col("value"))).alias("threshold"),
             or_zero(F.max(F.when(affordable, F.col("reaching")))).alias("anomalies"),
         )
 

@@ -42,7 +42,7 @@ def leave_one_out_anomalies(transactions: Ledger, threshold: float) -> DataFrame
     """Amounts far above the mean of the *others*; ``was_hidden`` marks those that the daily rule misses."""
     others_avg = mean_of(F.col("total_amount") - F.col("amount"), F.col("count_transactions") - 1)
     pct_diff = percent_above("amount", others_avg)
-    return transactions.rows_meeting(pct_diff >= threshold, transactions.totals()).select(
+    return transactions.rows_meeting(pct_diff >= threshold, transactions.baseline_totals()).select(
         *POSTING_KEY,
         others_avg.alias("others_avg"),
         pct_diff.alias("pct_diff"),
@@ -58,7 +58,7 @@ def zscore_anomalies(transactions: Ledger, limit: float) -> DataFrame:
     """
     cents = to_cents(F.col("amount")).cast(_WHOLE)
     count = F.col("postings")
-    totals = transactions.totals(
+    totals = transactions.baseline_totals(
         **spread_aggregates(), postings=F.count("*"), cents=F.sum(cents), squares=F.try_sum(cents * cents)
     )
     scatter = F.try_subtract(F.try_multiply(count, "squares"), F.try_multiply("cents", "cents"))

@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide whether a job holds up on a large ledger."""
 
+from unittest.mock import patch
+
 import pytest
 
-from tallywatch.operators.joins import ROW_BYTES
-from tallywatch.queries import detection, history, sql_of, tuning, variants
+from tallywatch.operators.detection import score
+from tallywatch.operators.joins import ROW_BYTES, HotKeys
+from tallywatch.queries import detection, history, rollups, sql_of, tuning, variants
 from tests import datasets
-from tests.builders import posting
+from tests.builders import ledger_of, posting
 from tests.compare import assert_matches_sql, largest_partition_share, nodes, plan_of
 
 
@@ -47,6 +50,23 @@ def test_identical_postings_of_one_file_are_spread_over_the_tasks(large_spark, t
     assert largest_partition_share(transactions) < 0.5
 
 
+def test_a_busy_unlisted_account_is_split_before_the_shuffle(large_spark):
+    large_spark.conf.set("spark.sql.shuffle.partitions", 16)
+    postings = [posting(n if n % 3 else 0, n + 1) for n in range(3000)]
+    ledger = ledger_of(large_spark, postings, [(n, "Listed") for n in range(1, 3000)])
+    with patch.object(HotKeys, "join", autospec=True, side_effect=HotKeys.join) as join:
+        score(ledger)
+    hot_keys, rows, *_ = join.call_args.args
+    busy_bucket = rows.where("accountid = 0").select(hot_keys.bucket).first()[0]
+    assert 1000 / hot_keys.pieces.get(busy_bucket, 1) < len(postings) / 16
+
+
+def test_the_health_check_builds_the_rollup_once(spark, data_dir):
+    health = rollups.rollup_health(spark, data_dir)
+    health.collect()
+    assert any("dtmdate" in node for node in nodes(plan_of(health), "ReusedExchange"))
+
+
 @pytest.mark.parametrize("query", [detection.detect_anomalies, tuning.run_flag_changes, variants.zscore_anomalies])
 def test_busy_accounts_are_judged_before_the_shuffle(large_spark, data_dir, query):
     large_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 40 * ROW_BYTES)
