@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.amounts import mean_of, or_zero
 from tallywatch.functions.text import export_name
+from tallywatch.functions.times import at
 from tallywatch.operators.joins import lookup, salted_join
 from tallywatch.operators.ledger import POSTING_KEY, Ledger
 from tallywatch.operators.ordering import first_rows
@@ -66,12 +67,14 @@ def run_trend(history: DataFrame) -> DataFrame:
 
 
 def case_aggregates() -> list[Column]:
-    """Aggregates that combine the cases of disjoint sets of runs, in any order."""
+    """Aggregates that combine the cases of disjoint sets of stored rows, in any order.
+
+    A case lists the runs that found it, so that a run which arrives in parts counts once.
+    """
     newest = F.max(F.struct("last_detected", "latest_id", "account", "pct_diff_from_avg"))
     return [
-        F.min("first_detected").alias("first_detected"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("detected")))).alias("detected"),
         F.max("last_detected").alias("last_detected"),
-        F.sum("runs").alias("runs"),
         F.sum("stored_rows").alias("stored_rows"),
         *(newest[name].alias(name) for name in ("latest_id", "account", "pct_diff_from_avg")),
     ]
@@ -83,7 +86,7 @@ def cases(history: DataFrame) -> DataFrame:
     return (
         history.groupBy(*CASE_KEY, F.col("detection_date").alias("last_detected"))
         .agg(F.count("*").alias("stored_rows"), newest.alias("newest"))
-        .select("*", "newest.*", F.col("last_detected").alias("first_detected"), F.lit(1).alias("runs"))
+        .select("*", "newest.*", F.array("last_detected").alias("detected"))
         .groupBy(*CASE_KEY)
         .agg(*case_aggregates())
     )
@@ -104,7 +107,9 @@ def day_totals(history: DataFrame) -> DataFrame:
 def reconcile(history: DataFrame, ledger: Ledger) -> DataFrame:
     """Per stored anomaly: whether today's ledger and catalogue still hold its posting, account and name."""
     catalogue = ledger.catalogue
-    postings = ledger.postings.groupBy(*POSTING_KEY).agg(F.count("*").alias("matches"))
+    first, last, least, most = history.agg(F.min("dtmdate"), F.max("dtmdate"), F.min("amount"), F.max("amount")).first()
+    in_range = F.col("dtmdate").between(at(first), at(last)) & F.col("amount").between(F.lit(least), F.lit(most))
+    postings = ledger.postings.where(in_range).groupBy(*POSTING_KEY).agg(F.count("*").alias("matches"))
     names = catalogue.names.distinct().withColumn("named", F.lit(True))
     rows = history.select("anomaly_id", "account", *POSTING_KEY)
     rows = lookup(rows, catalogue.listings, ["accountid"], "left", ["anomaly_id"], catalogue.size)

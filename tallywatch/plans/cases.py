@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallywatch.operators.history import CASE_KEY, RUN_KEY, case_aggregates, cases
+from tallywatch.operators.history import CASE_KEY, case_aggregates, cases
 from tallywatch.operators.joins import lookup, salted_join
 from tallywatch.operators.ledger import POSTING_KEY, ROW_INDEX
 from tallywatch.schemas import ANOMALIES, HISTORY, LONG, NET, PERCENT, TEXT, TIME, schema, subset
@@ -17,9 +18,8 @@ from tallywatch.sources.tables import BatchTable, KeyedTable, take_in_once
 
 CASES = schema(
     *subset(HISTORY, CASE_KEY),
-    first_detected=TIME,
+    detected=ArrayType(TIME),
     last_detected=TIME,
-    runs=LONG,
     stored_rows=LONG,
     latest_id=LONG,
     account=TEXT,
@@ -27,34 +27,53 @@ CASES = schema(
 )
 REPORTED = schema(company=TEXT, accountid=LONG, dtmdate=TIME, amount=NET)
 
+_FROM_HISTORY = "history."
+
 
 @dataclass(frozen=True)
 class CaseBook:
-    """One case per company and flagged posting, with a register of the runs that went into it."""
+    """One case per company and flagged posting, by posting date, with a register of the rows that went in."""
 
     folder: Folder
 
     @property
     def _cases(self) -> KeyedTable:
-        return KeyedTable(self.folder / "cases", CASES, CASE_KEY)
+        return KeyedTable(self.folder / "cases", CASES, CASE_KEY, dated_by="dtmdate")
 
     @property
-    def _runs(self) -> BatchTable:
-        return BatchTable(self.folder / "runs", subset(HISTORY, RUN_KEY))
+    def _merged(self) -> BatchTable:
+        return BatchTable(self.folder / "merged", subset(HISTORY, ["anomaly_id"]))
 
     def merge(self, history: DataFrame) -> None:
-        """Upsert the whole runs in ``history``, in any order. Runs merged before are passed over."""
+        """Upsert history rows, cut up and ordered in any way. Rows that were merged before are passed over."""
 
         def store(rows: DataFrame, label: str) -> None:
             self._cases.merge(cases(rows), case_aggregates(), label)
 
-        take_in_once(history, self._runs, store)
+        lowest, highest = history.agg(F.min("anomaly_id"), F.max("anomaly_id")).first()
+        take_in_once(history, self._merged, store, among=F.col("anomaly_id").between(F.lit(lowest), F.lit(highest)))
+
+    def follow(self, history: DataFrame) -> None:
+        """Merge what a whole history has gained. Its ids rise, so the rows below the last merge's are not read."""
+        for last_merge in self._merged.labels()[-1:]:
+            (highest,) = self._merged.read(last_merge).agg(F.max("anomaly_id")).first()
+            history = history.where(F.col("anomaly_id") > highest)
+        self.merge(history)
 
     def read(self) -> DataFrame:
         """All cases; ``is_current`` marks those that their company's latest run still found."""
-        latest_runs = self._runs.read().groupBy("company").agg(F.max("detection_date").alias("latest_run"))
-        return lookup(self._cases.read(), latest_runs, ["company"], spread=POSTING_KEY).select(
-            *CASES.names, (F.col("last_detected") == F.col("latest_run")).alias("is_current")
+        stored = self._cases.read()
+        latest_runs = checkpoint(stored.groupBy("company").agg(F.max("last_detected").alias("latest_run")))
+        return lookup(stored, latest_runs, ["company"], spread=POSTING_KEY).select(
+            *CASE_KEY,
+            F.array_min("detected").alias("first_detected"),
+            "last_detected",
+            F.array_size("detected").cast(LONG).alias("runs"),
+            "stored_rows",
+            "latest_id",
+            "account",
+            "pct_diff_from_avg",
+            (F.col("last_detected") == F.col("latest_run")).alias("is_current"),
         )
 
 
@@ -75,8 +94,13 @@ class ReportedPostings:
         return BatchTable(self.folder / "deliveries", ANOMALIES)
 
     def start_from(self, history: DataFrame) -> None:
-        """Count everything in ``history`` as reported. Only the first call has an effect."""
-        self.postings.append(history.select(*CASE_KEY).distinct(), "history")
+        """Count everything in ``history`` as reported. Its ids rise, so each call reads only the new rows."""
+        labels = [label for label in self.postings.labels() if label.startswith(_FROM_HISTORY)]
+        if seen := [int(label.removeprefix(_FROM_HISTORY)) for label in labels]:
+            history = history.where(F.col("anomaly_id") > max(seen))
+        (highest,) = history.agg(F.max("anomaly_id")).first()
+        if highest is not None:
+            self.postings.append(history.select(*CASE_KEY).distinct(), f"{_FROM_HISTORY}{highest}")
 
     def report_new(self, anomalies: DataFrame, company: str) -> DataFrame:
         """Return the anomalies not yet reported for ``company``, and count them as reported from now on.

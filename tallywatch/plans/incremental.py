@@ -3,6 +3,9 @@
 Each table notes which postings it covers. A refresh reads only the postings that have entered or left
 since then, and moves the note in the same write, so repeating it counts nothing twice. This takes it
 that postings land in ``loaded_at`` order and that neither they nor the catalogue are edited afterwards.
+
+Many postings share a ``loaded_at``, and more with the newest stamp may land after a refresh. So each refresh
+keeps a copy of that stamp's postings as it saw them, its *edge*, and the next one takes in what the copy lacks.
 """
 
 from __future__ import annotations
@@ -17,17 +20,19 @@ from tallywatch.functions.amounts import mean_of, total
 from tallywatch.functions.times import at
 from tallywatch.operators.ledger import Ledger, covered_by
 from tallywatch.operators.rollup import ROLLUP, ROLLUP_KEY, roll_up
-from tallywatch.schemas import LONG, NET_TOTAL, schema
+from tallywatch.schemas import LONG, NET, NET_TOTAL, TEXT, TIME, schema
 from tallywatch.session import checkpoint
+from tallywatch.sources.dataset import conformed
 from tallywatch.sources.folder import Folder
-from tallywatch.sources.tables import KeyedTable
+from tallywatch.sources.tables import BatchTable, KeyedTable
 
 BASELINES = schema(accountid=LONG, count_transactions=LONG, total_amount=NET_TOTAL)
+_EDGE = schema(accountid=LONG, accountnumber=TEXT, dtmdate=TIME, amount=NET, loaded_at=TIME)
 
 
 def rollup_table(folder: Folder) -> KeyedTable:
-    """The stored rollup."""
-    return KeyedTable(folder, ROLLUP, ROLLUP_KEY)
+    """The stored rollup, laid out by posting date."""
+    return KeyedTable(folder, ROLLUP, ROLLUP_KEY, dated_by="dtmdate")
 
 
 def baseline_table(folder: Folder) -> KeyedTable:
@@ -41,23 +46,43 @@ class _Advance:
     def __init__(self, table: KeyedTable, ledger: Ledger, wanted: Coverage) -> None:
         note = table.note()
         self.table = table
+        self.ledger = ledger
         self.old = note and Coverage(*map(datetime.fromisoformat, note["coverage"]))
         loaded_through = wanted.loaded_through
         if loaded_through is None:
-            landed = ledger.postings.agg(F.max("loaded_at")).first()[0] or datetime.min
-            loaded_through = max(landed, self.old.loaded_through) if self.old else landed
+            known = self.old.loaded_through if self.old else datetime.min
+            later = ledger.postings.where(F.col("loaded_at") > at(known))
+            loaded_through = later.agg(F.max("loaded_at")).first()[0] or known
         self.new = Coverage(wanted.since, loaded_through)
         if self.old and (self.new.since < self.old.since or loaded_through < self.old.loaded_through):
             raise ValueError(f"a stored table cannot move back from {self.old} to {self.new}")
 
-    def entering(self) -> Column:
-        """Whether a posting is covered now and was not before."""
-        landed_since = F.col("loaded_at") > at(self.old.loaded_through) if self.old else F.lit(True)
-        return covered_by(self.new) & landed_since
-
-    def leaving(self) -> Column:
-        """Whether a posting was covered and no longer is."""
-        return covered_by(self.old) & (F.col("dtmdate") < at(self.new.since)) if self.old else F.lit(False)
+        edges = BatchTable(table.folder / "_edges", _EDGE)
+        self.label = edges.next_label()
+        edges.append(self._landed(F.col("loaded_at") == at(loaded_through)), self.label)
+        self._old_edge, self._new_edge = note and edges.read(note["label"]), edges.read(self.label)
+
+    def _landed(self, condition: Column) -> DataFrame:
+        return conformed(self.ledger.postings.where(condition), _EDGE)
+
+    def _seen(self, coverage: Coverage, edge: DataFrame) -> DataFrame:
+        """The postings that had landed when the refresh to ``coverage`` kept its ``edge``."""
+        return self._landed(F.col("loaded_at") < at(coverage.loaded_through)).union(edge)
+
+    def entering(self) -> DataFrame:
+        """The postings that are covered now and were not before."""
+        seen = self._seen(self.new, self._new_edge)
+        if self.old:
+            stamp = at(self.old.loaded_through)
+            stragglers = seen.where(F.col("loaded_at") == stamp).exceptAll(self._old_edge)
+            seen = seen.where(F.col("loaded_at") > stamp).union(stragglers)
+        return seen.where(covered_by(self.new))
+
+    def leaving(self) -> DataFrame:
+        """The postings that were covered and no longer are."""
+        if not self.old:
+            return self._landed(F.lit(False))
+        return self._seen(self.old, self._old_edge).where(covered_by(self.old) & ~covered_by(Coverage(self.new.since)))
 
     def computed_once(self, changes: DataFrame) -> DataFrame:
         """A merge reads its changes twice; a first load does not, and writes them straight to the table."""
@@ -66,7 +91,7 @@ class _Advance:
     def commit(self, changed: DataFrame) -> None:
         """Write the changed rows together with the new coverage."""
         moments = [moment.isoformat() for moment in (self.new.since, self.new.loaded_through)]
-        self.table.upsert(changed, "_".join(moments).replace(":", ""), coverage=moments)
+        self.table.upsert(changed, self.label, self.new.since.date(), coverage=moments)
 
 
 def refresh_rollup(table: KeyedTable, ledger: Ledger, coverage: Coverage) -> DataFrame:
@@ -76,10 +101,11 @@ def refresh_rollup(table: KeyedTable, ledger: Ledger, coverage: Coverage) -> Dat
     """
     step = _Advance(table, ledger, coverage)
     before = table.read()
-    arrivals = step.computed_once(roll_up(ledger.where(step.entering())))
+    arrivals = step.computed_once(roll_up(Ledger(step.entering(), ledger.catalogue)))
     is_expired = F.col("dtmdate") < at(coverage.since)
-    changed = table.combined(arrivals, table.sums()).unionByName(before.where(is_expired))
-    step.commit(changed.withColumn("deleted", is_expired))
+    # Earlier days expire whole; only that of the cutoff has to be read.
+    expiring = table.read_day(coverage.since.date()).where(is_expired)
+    step.commit(table.combined(arrivals, table.sums()).unionByName(expiring).withColumn("deleted", is_expired))
 
     old_amount, merged = F.col("old_amount"), F.col("merged")
     outcome = (
@@ -105,11 +131,13 @@ def refresh_baselines(table: KeyedTable, ledger: Ledger, coverage: Coverage) ->
     """
     step = _Advance(table, ledger, coverage)
     before = table.read()
-    moving = ledger.debits().where(step.entering() | step.leaving())
+    moving = step.entering().withColumn("entering", F.lit(True)).union(step.leaving().select("*", F.lit(False)))
     entering = F.col("entering")
     sign = F.when(entering, 1).otherwise(-1)
     movements = step.computed_once(
-        moving.totals(step.entering().alias("entering"))
+        Ledger(moving, ledger.catalogue)
+        .debits()
+        .totals(entering)
         .groupBy("accountid")
         .agg(
             total("count_transactions", entering).alias("added"),

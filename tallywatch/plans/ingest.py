@@ -11,11 +11,21 @@ from pyspark.sql import functions as F
 from tallywatch.functions.times import at
 from tallywatch.operators.extract import FIELDS, parse_lines
 from tallywatch.schemas import EXTRACT, LONG, POSTINGS, TEXT, schema
-from tallywatch.session import cached
+from tallywatch.session import cached, checkpoint
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable, take_in_once
 from tallywatch.sources.text_files import list_files, read_lines
 
+_FILES = schema(file_path=TEXT, file_size=LONG)
+
+
+@dataclass(frozen=True)
+class FolderLoad:
+    """How many of a folder's files were loaded, and how many were skipped because they had been before."""
+
+    loaded: int
+    skipped: int
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -35,31 +45,49 @@ class Landing:
 
     @property
     def files(self) -> BatchTable:
-        """The names of the files that :meth:`ingest` has loaded."""
-        return BatchTable(self.folder / "files", schema(file_name=TEXT))
+        """The files that :meth:`ingest` has loaded."""
+        return BatchTable(self.folder / "files", _FILES)
 
-    def store(self, parsed: DataFrame, label: str, loaded_at: datetime) -> None:
+    def store(self, parsed: DataFrame, label: str, loaded_at: datetime, **note: int) -> None:
         """Divide parsed lines between the ledger and the quarantine; only once per ``label``."""
         accepted = F.col("status") == "ok"
-        self.ledger.append(parsed.where(accepted).withColumn("loaded_at", at(loaded_at)), label)
-        self.quarantine.append(parsed.where(~accepted), label)
+        self.ledger.append(parsed.where(accepted).withColumn("loaded_at", at(loaded_at)), label, note)
+        self.quarantine.append(parsed.where(~accepted), label, note)
 
     def ingest(self, lines: DataFrame, loaded_at: datetime) -> None:
-        """Load the lines of all files whose names were not loaded before."""
+        """Load the lines of all files that were not loaded before.
+
+        A file is known by its ``file_path`` and ``file_size`` where the lines carry them, and otherwise by its
+        ``file_name``. Lines that come without a ``line_id`` get rising ones above all that are stored.
+        """
+        if "file_path" not in lines.columns:
+            lines = lines.withColumns({"file_path": F.col("file_name"), "file_size": F.lit(-1).cast(LONG)})
 
         def store(new_lines: DataFrame, label: str) -> None:
+            highest = self._highest_line_id()
+            if "line_id" not in new_lines.columns:
+                new_lines = checkpoint(new_lines.withColumn("line_id", F.monotonically_increasing_id() + highest + 1))
             with cached(parse_lines(new_lines)) as parsed:
-                self.store(parsed, label, loaded_at)
+                (highest,) = parsed.agg(F.greatest(F.max("line_id"), F.lit(highest))).first()
+                self.store(parsed, label, loaded_at, highest_line_id=highest)
 
         take_in_once(lines, self.files, store)
 
-    def ingest_folder(self, folder: str, loaded_at: datetime) -> None:
-        """Load the new text files in ``folder``, without opening those that were loaded before."""
+    def ingest_folder(self, folder: str, loaded_at: datetime) -> FolderLoad:
+        """Load the new text files in ``folder``, without opening those that were loaded before.
+
+        A file that was replaced by one of another size counts as new, so files must be complete when they appear.
+        """
         spark = self.folder.spark
-        new_files = list_files(spark, folder).join(self.files.read(), "file_name", "left_anti")
-        paths = [file.path for file in new_files.collect()]
+        present = list_files(spark, folder)
+        paths = [file.file_path for file in present.join(self.files.read(), _FILES.names, "left_anti").collect()]
         if paths:
             self.ingest(read_lines(spark, paths), loaded_at)
+        return FolderLoad(loaded=len(paths), skipped=present.count() - len(paths))
+
+    def _highest_line_id(self) -> int:
+        last_batches = (table.batch(label) for table in (self.ledger, self.quarantine) for label in table.labels()[-1:])
+        return max((batch.read_note().get("highest_line_id", 0) for batch in last_batches), default=0)
 
     def outcomes(self) -> DataFrame:
         """Every loaded line with its status and, if it was accepted, its typed fields."""

@@ -1,7 +1,8 @@
 """Folders on whichever file system Spark writes to.
 
 Output is written to a hidden place and then renamed, so readers see all of it or nothing. That needs a
-file system with atomic renames, such as HDFS. Nothing here ever deletes.
+file system with atomic renames, such as HDFS. The only thing that is ever deleted is a temporary folder, by the
+block that made it.
 """
 
 from __future__ import annotations
@@ -36,6 +37,16 @@ class Folder:
         """A new, unused folder in the application's shared folder."""
         return cls(spark, shared_folder(spark)) / f"work-{uuid.uuid4().hex}"
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[Folder]:
+        """A new scratch folder that is removed again after the block."""
+        folder = cls.scratch(spark)
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._location, True)
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -104,7 +115,9 @@ class Folder:
             stream.close()
 
     def read_note(self) -> dict[str, Any]:
-        """The facts kept by :meth:`write_note`."""
+        """The facts kept by :meth:`write_note`, if any."""
+        if not (self / _NOTE).exists():
+            return {}
         stream = self._files.open((self / _NOTE)._location)
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -10,12 +10,14 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywatch.functions.times import day_of
 from tallywatch.operators.joins import lookup
 from tallywatch.schemas import FLAG, TEXT, schema, subset
 from tallywatch.session import checkpoint
@@ -23,6 +25,11 @@ from tallywatch.sources.dataset import conformed, no_rows
 from tallywatch.sources.folder import Folder
 
 _SNAPSHOT = ".snapshot"
+_DAY = "day"
+_UNDATED = "undated"
+
+# The labels of the versions that hold each part's rows.
+_Parts = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -93,61 +100,95 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key. An upsert writes only the changed rows; the latest of each counts.
 
-    After ``max_versions`` upserts the current rows are written as a snapshot, from which readers start.
-    It bears the last upsert's label, so that one stays known even if older versions are cleared away.
+    If the key column ``dated_by`` is given, the table has one *part* per calendar day, and otherwise a single
+    one. A merge reads only the parts that it touches, and a day expires without being read. Each version's note
+    lists the live versions of every part. A part with more than ``max_versions`` is rewritten as a snapshot,
+    which bears the last upsert's label, so that one stays known even if older versions are cleared away.
     """
 
     folder: Folder
     schema: StructType
     keys: Sequence[str]
     max_versions: int = 16
+    dated_by: str | None = None
 
     @property
     def _versions(self) -> BatchTable:
-        return BatchTable(self.folder, schema(*self.schema, deleted=FLAG), "version")
+        return BatchTable(self.folder, schema(*self.schema, deleted=FLAG, **{_DAY: TEXT}), "version")
 
     def __contains__(self, label: str) -> bool:
         return any(version.partition("-")[2].removesuffix(_SNAPSHOT) == label for version in self._versions.labels())
 
-    def _live(self) -> list[str]:
-        """The versions from the last snapshot on."""
-        versions = self._versions.labels()
-        snapshots = [at for at, version in enumerate(versions) if version.endswith(_SNAPSHOT)]
-        return versions[max(snapshots, default=0) :]
-
     def note(self) -> dict[str, Any] | None:
         """The note left with the last upsert; None for a table that was never written."""
-        live = self._live()
-        return self._versions.batch(live[-1]).read_note() if live else None
+        versions = self._versions.labels()
+        return self._versions.batch(versions[-1]).read_note() if versions else None
+
+    def _live(self) -> _Parts:
+        return (self.note() or {"parts": {}})["parts"]
+
+    def _part_of_row(self) -> Column:
+        undated = F.lit(_UNDATED)
+        return F.coalesce(day_of(self.dated_by).cast(TEXT), undated) if self.dated_by else undated
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or at least those whose key is one of the rows of ``matching``.
 
-        Rows are picked by a hash of the key, which matches nulls and is small enough for Spark to
-        broadcast a usual delivery's worth, so that the table is scanned but not shuffled.
+        Within the parts that ``matching`` touches, rows are picked by a hash of the key, which matches nulls and
+        is small enough for Spark to broadcast a usual delivery's worth, so that they are scanned but not shuffled.
         """
         live = self._live()
-        rows = self._versions.read_labelled(live)
+        if matching is not None and self.dated_by and live:
+            touched = {row[0] for row in matching.select(self._part_of_row()).distinct().collect()}
+            live = {part: versions for part, versions in live.items() if part in touched}
+        return self._current(live, matching)
+
+    def read_day(self, day: date) -> DataFrame:
+        """The current rows of one day."""
+        return self._current({part: versions for part, versions in self._live().items() if part == day.isoformat()})
+
+    def _current(self, parts: _Parts, matching: DataFrame | None = None) -> DataFrame:
+        if not parts:
+            return no_rows(self.folder.spark, self.schema)
+        stored = self._versions
+        paths = [(stored.batch(label) / f"{_DAY}={part}").path for part, labels in parts.items() for label in labels]
+        reader = self.folder.spark.read.schema(schema(*stored.schema, version=TEXT))
+        rows = reader.option("basePath", self.folder.path).parquet(*paths)
         if matching is not None:
             key_hash = F.xxhash64(*self.keys)
             wanted = conformed(matching, subset(self.schema, self.keys)).select(key_hash.alias("_wanted"))
             rows = rows.join(wanted, key_hash == F.col("_wanted"), "left_semi")
-        if len(live) > 1:
+        if len(paths) > len(parts):
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.where(~F.col("deleted")).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, label: str, **note: Any) -> None:
-        """Insert or replace ``rows``, and delete those marked ``deleted``; only once per ``label``."""
+    def upsert(self, rows: DataFrame, label: str, first_day: date = date.min, **note: Any) -> None:
+        """Insert or replace ``rows``, and delete those marked ``deleted``; only once per ``label``.
+
+        The days before ``first_day`` expire in the same step.
+        """
         if label in self:
             return
-        versions = self._versions
         note = {"label": label, **note}
+        live = {part: versions for part, versions in self._live().items() if part >= first_day.isoformat()}
+        live = self._add_version(rows, label, note, live)
+        crowded = {part: live.pop(part) for part in list(live) if len(live[part]) > self.max_versions}
+        if crowded:
+            self._add_version(self._current(crowded), f"{label}{_SNAPSHOT}", note, live)
+
+    def _add_version(self, rows: DataFrame, name: str, note: dict[str, Any], live: _Parts) -> _Parts:
+        """Write ``rows`` on top of the ``live`` versions, and return those that are live afterwards."""
+        version = f"{self._versions.next_label()}-{name}"
         marked = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
-        versions.append(marked, f"{versions.next_label()}-{label}", note)
-        if len(self._live()) > self.max_versions:
-            current = self.read().withColumn("deleted", F.lit(False))
-            versions.append(current, f"{versions.next_label()}-{label}{_SNAPSHOT}", note)
+        marked = conformed(marked.withColumn(_DAY, self._part_of_row()), self._versions.schema)
+        with self._versions.batch(version).publishing() as staged:
+            # Rebalancing gives a day one file, or several if it is busy.
+            (marked.hint("rebalance", _DAY) if self.dated_by else marked).write.partitionBy(_DAY).parquet(staged.path)
+            written = BatchTable(staged, self.schema, _DAY).labels()
+            live = live | {part: [*live.get(part, []), version] for part in written}
+            staged.write_note({**note, "parts": live})
+        return live
 
     def combined(self, partial: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """The rows to upsert so that ``partial``'s figures are aggregated with the stored ones."""
@@ -166,12 +207,15 @@ class KeyedTable:
         return [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
 
 
-def take_in_once(rows: DataFrame, register: BatchTable, store: Callable[[DataFrame, str], None]) -> None:
-    """Hand ``store`` the rows of every unit, such as a file or a run, that ``register`` does not list yet.
+def take_in_once(
+    rows: DataFrame, register: BatchTable, store: Callable[[DataFrame, str], None], among: Column | None = None
+) -> None:
+    """Hand ``store`` the rows of every unit, such as a file, that ``register`` does not list yet.
 
     The register's columns name the unit. New units are first claimed under a label, then stored under
     that label, and then registered. ``store`` must ignore a label that it has seen, so that a stop at
-    any point is put right by calling this again with the same rows.
+    any point is put right by calling this again with the same rows. ``among`` is a condition that all
+    the rows' units meet; it spares reading the rest of the register.
     """
     unit = register.schema.names
     claims = BatchTable(register.folder / "_claimed", register.schema)
@@ -184,7 +228,8 @@ def take_in_once(rows: DataFrame, register: BatchTable, store: Callable[[DataFra
         if not claims.read(label).join(rows.select(*unit).distinct(), unit, "left_anti").isEmpty():
             raise ValueError(f"the unfinished load in {claims.batch(label).path} needs its input again")
         take_in(label)
-    new_units = checkpoint(rows.select(*unit).distinct().join(register.read(), unit, "left_anti"))
+    listed = register.read() if among is None else register.read().where(among)
+    new_units = checkpoint(rows.select(*unit).distinct().join(listed, unit, "left_anti"))
     if not new_units.isEmpty():
         label = register.next_label()
         claims.append(new_units, label)

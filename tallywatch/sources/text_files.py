@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.schemas import TEXT, schema
-from tallywatch.sources.dataset import few_rows
+
+def _decoded(name: str) -> Column:
+    # Names and paths come percent-encoded, as in a URI, where a plus sign stands for itself.
+    return F.url_decode(F.replace(f"_metadata.{name}", F.lit("+"), F.lit("%2B"))).alias(name)
+
+
+def _file_columns() -> list[Column]:
+    return [_decoded("file_path"), F.col("_metadata.file_size").alias("file_size")]
 
 
 def _line_columns() -> list[Column]:
-    # The name comes percent-encoded, as in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return [name.alias("file_name"), F.col("value").alias("line_text")]
+    return [_decoded("file_name"), F.col("value").alias("line_text")]
+
+
+def _literally(path: str) -> str:
+    """Spark reads every path as a glob pattern; this is the one that matches just ``path``."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``file_name`` of each file in ``folder``, from Spark's listing alone."""
-    paths = map(unquote, spark.read.text(folder).inputFiles())
-    files = [{"path": path, "file_name": path.rpartition("/")[2]} for path in paths]
-    return few_rows(spark, files, schema(path=TEXT, file_name=TEXT))
+    """The ``file_path`` and ``file_size`` of each file in ``folder``. No file is opened."""
+    return spark.read.format("binaryFile").load(_literally(folder)).select(*_file_columns())
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line of the given files with its ``file_name`` and a ``line_id`` that is unique within this read."""
-    return spark.read.text(list(paths)).select(F.monotonically_increasing_id().alias("line_id"), *_line_columns())
+    """Every line of the given files as ``line_text``, with its ``file_name``, ``file_path`` and ``file_size``."""
+    return spark.read.text([_literally(path) for path in paths]).select(*_line_columns(), *_file_columns())
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,7 @@ class DayTotalsStream(StreamJob):
     def __init__(self, folder: Folder, open_days: int = 7) -> None:
         super().__init__(folder)
         self.open_days = open_days
-        self.totals = KeyedTable(folder / "totals", DAY_TOTALS, ["accountid", "posting_day"])
+        self.totals = KeyedTable(folder / "totals", DAY_TOTALS, ["accountid", "posting_day"], dated_by="posting_day")
         self.late_postings = BatchTable(folder / "late_postings", POSTINGS)
 
     def take(self, delivery: DataFrame, label: str) -> None:

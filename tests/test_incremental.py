@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from tallywatch import Coverage, schemas
 from tallywatch.operators.detection import find_anomalies
-from tallywatch.operators.history import cases
 from tallywatch.operators.rollup import roll_up
 from tallywatch.plans.cases import CaseBook, ReportedPostings
 from tallywatch.plans.incremental import baseline_table, refresh_baselines, refresh_rollup, rollup_table
+from tallywatch.queries.history import ANOMALY_CASE_MERGE_SQL
 from tests import datasets
 from tests.builders import RUN, ledger_of, one_anomaly_each, posting, stopped_before, stored_anomaly, table, values
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, tuples
 
 EARLIER = Coverage(datetime(2022, 6, 1), datetime(2023, 12, 1))
 NOW = Coverage(RUN.since)
 
-
-@pytest.mark.parametrize(
+for_both_tables = pytest.mark.parametrize(
     "open_table, refresh, rebuild",
     [
         (rollup_table, refresh_rollup, roll_up),
@@ -27,6 +26,9 @@ NOW = Coverage(RUN.since)
     ],
     ids=["rollup", "baselines"],
 )
+
+
+@for_both_tables
 def test_a_refreshed_table_equals_a_rebuild(spark, folder, open_table, refresh, rebuild):
     ledger = ledger_of(spark, [*datasets.awkward()["ledger_postings"], posting(77, 5, "2022-07-01")])
     stored = open_table(folder)
@@ -40,13 +42,41 @@ def test_a_refreshed_table_equals_a_rebuild(spark, folder, open_table, refresh,
         refresh(stored, ledger, EARLIER)
 
 
-def test_cases_do_not_depend_on_the_order_or_repetition_of_merges(spark, folder):
+@for_both_tables
+def test_postings_that_land_late_with_the_newest_stamp_count_once(spark, folder, open_table, refresh, rebuild):
+    stored, postings = open_table(folder), [posting(1, 5), posting(1, 10)]
+    for arrivals, coverage in [
+        ([], NOW),
+        ([posting(1, 10), posting(1, 90)], NOW),
+        ([posting(1, 7), posting(1, 3, "2024-01-10 12:00")], Coverage(datetime(2024, 1, 10, 6))),
+    ]:
+        postings += arrivals
+        refresh(stored, ledger_of(spark, postings), coverage)
+        assert_same_rows(stored.read(), rebuild(ledger_of(spark, postings).since(coverage.since)))
+
+
+def test_cases_do_not_depend_on_the_order_cutting_or_repetition_of_merges(spark, folder, dataset_dir):
     history, book = table(spark, schemas.HISTORY, datasets.awkward()["anomaly_history"]), CaseBook(folder)
-    book.merge(history.where(F.month("detection_date") == 2))
-    with stopped_before("runs/batch"):
+    book.merge(history.where((F.month("detection_date") == 2) & (F.col("anomaly_id") % 2 == 0)))
+    with stopped_before("merged/batch"):
         book.merge(history)
     book.merge(history)
-    assert_same_rows(book.read().drop("is_current"), cases(history))
+    assert_matches_sql(book.read(), ANOMALY_CASE_MERGE_SQL, dataset_dir("awkward"))
+
+
+def test_cases_follow_a_run_that_gains_rows(spark, folder):
+    rows, book = [stored_anomaly(1), stored_anomaly(2), stored_anomaly(3, accountid=2)], CaseBook(folder)
+    for stored in (1, 3, 3):
+        book.follow(table(spark, schemas.HISTORY, rows[:stored]))
+    assert tuples(book.read().select("accountid", "runs", "stored_rows", "latest_id")) == [(1, 1, 2, 2), (2, 1, 1, 3)]
+
+
+def test_a_posting_that_history_gained_meanwhile_is_not_delivered(spark, folder):
+    rows, reported = [stored_anomaly(1), stored_anomaly(2, accountid=2)], ReportedPostings(folder)
+    for stored in (0, 1, 2, 2):
+        reported.start_from(table(spark, schemas.HISTORY, rows[:stored]))
+    anomalies = find_anomalies(ledger_of(spark, one_anomaly_each(3)), 50)
+    assert values(reported.report_new(anomalies, RUN.company), "accountid") == [3]
 
 
 def test_a_posting_is_reported_once_per_company(spark, folder):

@@ -3,7 +3,7 @@
 import math
 
 from tallywatch import schemas
-from tallywatch.plans.ingest import Landing
+from tallywatch.plans.ingest import FolderLoad, Landing
 from tallywatch.plans.quarantine import detect_with_quarantine, import_staged
 from tallywatch.sources.dataset import read_table
 from tallywatch.sources.history import History
@@ -32,6 +32,18 @@ def test_text_files_are_loaded_once(spark, folder, tmp_path):
     ]
 
 
+def test_odd_and_repeated_file_names_each_load_once_under_unique_ids(folder, tmp_path):
+    landing = Landing(folder / "landing")
+    names = ["jan/gl[1].txt", "jan/gl1.txt", "jan/{a,b}.txt", "jan/*.txt", "jan/gl?%20.txt", "feb[2]/gl1.txt"]
+    for account, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"{account}|A|2024-01-10|5|\nmade-up bad line\n")
+    loads = [landing.ingest_folder(str(tmp_path / month), CLOCK) for month in ("jan", "feb[2]", "jan")]
+    assert loads == [FolderLoad(5, 0), FolderLoad(1, 0), FolderLoad(0, 5)]
+    assert values(landing.ledger.read(), "accountid") == list(range(6))
+    assert len(set(values(landing.outcomes(), "line_id"))) == 12
+
+
 def test_a_restarted_import_takes_the_ids_that_are_free_by_then(spark, folder):
     offered = [stored_anomaly(0, stage_id=1, company=None, amount=math.nan), stored_anomaly(0, stage_id=2)]
     staged, history = table(spark, schemas.STAGED, offered), History(folder / "history")

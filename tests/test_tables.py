@@ -1,8 +1,10 @@
 """Appends and upserts that happen once, whole or not at all."""
 
+from datetime import date
+
 import pytest
 
-from tallywatch.schemas import LONG, TEXT, schema
+from tallywatch.schemas import DAY, LONG, TEXT, schema
 from tallywatch.sources.tables import BatchTable, KeyedTable, take_in_once
 from tests.builders import stopped_before, table
 from tests.compare import tuples
@@ -56,6 +58,20 @@ def test_merges_match_null_keys_and_count_once_across_snapshots(folder, pairs):
     assert dict(totals.read().collect())[None] == 3
 
 
+def test_a_delivery_reads_and_rewrites_only_its_own_day(spark, folder, tmp_path):
+    columns, first, second = schema(posted=DAY, value=LONG), date(2024, 1, 1), date(2024, 1, 2)
+    totals = KeyedTable(folder, columns, ["posted"], max_versions=1, dated_by="posted")
+    totals.merge(table(spark, columns, [(first, 1), (second, 2), (None, 3)]), totals.sums(), "load")
+    # The file is spoilt on purpose, so that any attempt to read it fails.
+    [other_day] = tmp_path.glob("*/day=2024-01-01/part-*")
+    other_day.write_bytes(b"made-up damage")
+
+    totals.merge(table(spark, columns, [(second, 10)]), totals.sums(), "delivery")
+    assert [day.name for day in tmp_path.glob("*delivery*/day=*")] == ["day=2024-01-02"] * 2
+    totals.upsert(table(spark, columns, []), "expiry", first_day=second)
+    assert dict(totals.read().collect()) == {second: 12, None: 3}
+
+
 def test_a_deleted_key_starts_afresh(folder, pairs):
     totals = KeyedTable(folder, PAIRS, ["key"])
     totals.upsert(pairs(("a", 1), ("b", 2)), "load")
