@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 
+from pyspark.sql import DataFrame
+
 from tallywatch import schemas
 from tallywatch.cli.options import ALERT_OPTIONS, Commands, Invocation
 from tallywatch.config import Coverage, days_before, year_before
@@ -29,10 +31,17 @@ _DAILY_OPTIONS = ("as-of", "lookback-days", "setting-key", *ALERT_OPTIONS)
 
 def _report(summary: RunSummary, **identity: object) -> bool:
     """Print a run's summary as one line of JSON and say whether the run is ok."""
-    print(json.dumps({**identity, **asdict(summary)}, default=str))
+    print(json.dumps({**identity, **summary.record()}, default=str))
     return summary.status == "ok"
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 @commands.add("history", "name", "company", "settings", optional=["profiles"])
 def install(call: Invocation) -> None:
     """Create the history table in the catalog and insert the missing default thresholds."""
@@ -118,7 +127,7 @@ def ingest(call: Invocation) -> None:
         raise SystemExit("give either --files or --lines")
     landing = Landing(call.output())
     if call.args.files:
-        landing.ingest_folder(call.args.files, call.clock())
+        print(json.dumps(asdict(landing.ingest_folder(call.args.files, call.clock()))))
     else:
         landing.ingest(call.table("lines", schemas.EXTRACT), call.clock())
 
@@ -134,8 +143,23 @@ def import_history(call: Invocation) -> None:
 
 @commands.add("history", "output")
 def merge_cases(call: Invocation) -> None:
-    """Fold the runs that are new in history into the table of cases."""
-    CaseBook(call.output()).merge(call.history().read())
+    """Fold the rows that are new in history into the table of cases."""
+    CaseBook(call.output()).follow(call.history().read())
+
+
+@commands.add("history", optional=["run-dates", "transaction-dates", "account", "output"])
+def look_up(call: Invocation) -> None:
+    """Show or write the stored anomalies of some run dates, some transaction dates or one account."""
+    args, history = call.args, call.history()
+    if sum(option is not None for option in (args.run_dates, args.transaction_dates, args.account)) != 1:
+        raise SystemExit("give one of --run-dates, --transaction-dates and --account")
+    if args.run_dates:
+        found = history.by_run_date(*args.run_dates)
+    elif args.transaction_dates:
+        found = history.by_transaction_date(*args.transaction_dates)
+    else:
+        found = history.by_account(args.account)
+    _deliver(found, args.output)
 
 
 @commands.add("history", "output", optional=["day"])
@@ -182,8 +206,4 @@ def query(call: Invocation) -> None:
     queries = all_queries()
     if call.args.name not in queries:
         raise SystemExit(f"unknown query; choose one of: {', '.join(sorted(queries))}")
-    result = queries[call.args.name](call.spark, call.args.data)
-    if call.args.output:
-        result.write.parquet(call.args.output)
-    else:
-        result.show()
+    _deliver(queries[call.args.name](call.spark, call.args.data), call.args.output)

@@ -51,6 +51,7 @@ def key_and_value(text: str) -> tuple[str, str]:
 
 _TABLE = "Parquet path, or table:NAME for a catalog table"
 _MANY = {"action": "append", "default": []}
+_DAY_RANGE = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
 
 OPTIONS: dict[str, dict[str, Any]] = {
     "postings": {"help": f"the ledger postings ({_TABLE})"},
@@ -80,6 +81,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "run-time": {"type": time.fromisoformat, "default": time(9), "help": "the runs' time of day"},
     "redo": {"action": "store_true", "help": "replace days that are already finished"},
     "day": {**_MANY, "type": date.fromisoformat, "help": "only this run date; may be repeated"},
+    "run-dates": {**_DAY_RANGE, "help": "the days on which the anomalies were detected"},
+    "transaction-dates": {**_DAY_RANGE, "help": "the days on which their postings are dated"},
+    "account": {"type": int, "help": "the id of their account"},
     "url": {"help": "the database's JDBC address"},
     "jdbc-option": {**_MANY, "type": key_and_value, "help": "KEY=VALUE; keep passwords in an @FILE"},
     "table": {**_MANY, "type": key_and_value, "help": "postings=, accounts=, settings= or history=NAME"},

@@ -34,6 +34,10 @@ def _label(clock: datetime) -> str:
     return clock.date().isoformat()
 
 
+def _parameters(clock: datetime, threshold: float, lookback_days: int) -> dict[str, str | float]:
+    return {"run_at": str(clock), "threshold": float(threshold), "lookback_days": lookback_days}
+
+
 @dataclass(frozen=True)
 class Backfill:
     """A folder with each replayed run's anomalies under ``run_date=<day>``."""
@@ -53,8 +57,15 @@ class Backfill:
         lookback_days: int = DEFAULT_LOOKBACK_DAYS,
         redo: bool = False,
     ) -> list[datetime]:
-        """Compute the runs that are not finished yet, or with ``redo`` all of them; return their clocks."""
+        """Compute the runs that are not finished yet, or with ``redo`` all of them; return their clocks.
+
+        A day that was finished with another time, threshold or lookback is an error unless it is redone.
+        """
         finished = set() if redo else set(self.runs.labels())
+        for clock in clocks:
+            wanted = _parameters(clock, threshold, lookback_days)
+            if _label(clock) in finished and not wanted.items() <= self.runs.batch(_label(clock)).read_note().items():
+                raise ValueError(f"{_label(clock)} was finished with other parameters; redo it or use another folder")
         pending = [clock for clock in clocks if _label(clock) not in finished]
         for start in range(0, len(pending), RUNS_PER_PASS):
             self._replay_together(ledger, pending[start : start + RUNS_PER_PASS], threshold, lookback_days)
@@ -70,7 +81,8 @@ class Backfill:
         with self.runs.replacing() as staged:
             staged.write_partitioned(anomalies)
             for clock, transactions in zip(clocks, scenarios.transaction_counts):
-                staged.batch(_label(clock)).write_note({"run_at": str(clock), "transactions": transactions})
+                note = {**_parameters(clock, threshold, lookback_days), "transactions": transactions}
+                staged.batch(_label(clock)).write_note(note)
 
     def summary(self, clocks: Sequence[datetime]) -> DataFrame:
         """Per finished run among ``clocks``: its transactions, anomalies, flagged accounts and money."""

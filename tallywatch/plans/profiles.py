@@ -81,21 +81,21 @@ def run_profiles(
 
     runs = [_run_of(profile, as_of, sender) for profile in runnable]
     scenarios = Scenarios.of(ledger, [Coverage(run.since) for run in runs]).checkpointed()
-    shares = BatchTable(Folder.scratch(profiles.sparkSession), ANOMALIES, "scenario")
-    shares.write_partitioned(scenarios.anomalies([profile.threshold for profile in runnable]))
-
-    def assess_share(position: int) -> tuple[DataFrame, RunSummary]:
-        threshold = runnable[position].threshold
-        share = stamp(shares.read(str(position)), runs[position], threshold)
-        return share, check_findings(share, threshold, scenarios.transaction_counts[position])
-
     alerts = {}
     in_callers_job_group = inheritable_thread_target(profiles.sparkSession)
-    with ThreadPoolExecutor(_CONCURRENT_ALERTS) as pool:
+    with Folder.temporary(profiles.sparkSession) as scratch, ThreadPoolExecutor(_CONCURRENT_ALERTS) as pool:
+        shares = BatchTable(scratch, ANOMALIES, "scenario")
+        shares.write_partitioned(scenarios.anomalies([profile.threshold for profile in runnable]))
+
+        def assess_share(position: int) -> tuple[DataFrame, RunSummary]:
+            threshold = runnable[position].threshold
+            share = stamp(shares.read(str(position)), runs[position], threshold)
+            return share, check_findings(share, threshold, scenarios.transaction_counts[position])
+
         for position, profile in enumerate(runnable):
             job = DailyJob(runs[position], outputs)
             summary = _save_alone(job, partial(assess_share, position))
-            alerts[profile.profile_id] = pool.submit(in_callers_job_group(job.alert), summary)
+            alerts[profile.profile_id] = pool.submit(in_callers_job_group(job.finish), summary)
     summaries.update((profile_id, alert.result()) for profile_id, alert in alerts.items())
     return dict(sorted(summaries.items()))
 

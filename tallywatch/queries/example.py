@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatch.config import DEFAULT_THRESHOLD, Run
 from tallywatch.operators.detection import find_anomalies, flag, score, stamp
 from tallywatch.operators.ledger import Ledger
-from tallywatch.plans.daily import Outputs
+from tallywatch.plans.daily import DailyJob, Outputs
 from tallywatch.sources.dataset import Dataset
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.history import History
 from tallywatch.sources.settings import Settings
 
 CLOCK = datetime(2024, 3, 1, 9)
+END_OF_RUN = datetime(2024, 3, 1, 9, 5)
 LAST_WEEK = datetime(2024, 2, 23, 9)
 LAST_MONTH = datetime(2024, 2, 1, 9)
 RUN = Run("Example Co", CLOCK, recipients=("audit@ledger.example",))
@@ -62,6 +63,14 @@ def outputs(data: Dataset) -> Outputs:
     return Outputs(history_copy(data), Folder.scratch(data.spark))
 
 
+def journal_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole daily job, with a clock that stands at :data:`END_OF_RUN`, and read its journal back."""
+    data = Dataset(spark, data_dir)
+    job = DailyJob(RUN, outputs(data), clock=lambda: END_OF_RUN)
+    job.detect_and_alert(data)
+    return job.outputs.journal.read()
+
+
 CLOCK_SQL = f"TIMESTAMP '{CLOCK}'"
 SINCE_SQL = f"TIMESTAMP '{RUN.since}'"
 STAMPS_SQL = f"{CLOCK_SQL} AS detection_date, {THRESHOLD}::DOUBLE AS threshold_used, '{RUN.company}' AS company"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tallywatch.queries import example
 from tallywatch.queries.example import RUN, TRANSACTION_SQL, WITH_LEDGER
 from tallywatch.sources.dataset import Dataset
 from tallywatch.sources.folder import Folder
+from tallywatch.sources.history import History
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,28 @@ SELECT (row_number() OVER (ORDER BY detection_date DESC, pct_diff_from_avg DESC,
 FROM anomaly_history QUALIFY row_no <= 100"""
 
 
+def history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a live history in two loads, and look up four run dates, one month's postings and one account."""
+    stored, live = _stored(spark, data_dir), History(Folder.scratch(spark))
+    earlier = F.col("detection_date") < at(datetime(2024, 2, 1, 12))
+    live.load(stored.where(earlier), "earlier")
+    live.load(stored.where(~earlier), "later")
+    found = {
+        "run_date": live.by_run_date(date(2024, 1, 29), date(2024, 2, 1)),
+        "transaction_date": live.by_transaction_date(date(2023, 12, 1), date(2023, 12, 31)),
+    }
+    if worst := history.latest(live.read(), 1).first():
+        found["account"] = live.by_account(worst.accountid)
+    return reduce(DataFrame.union, (rows.select(F.lit(by).alias("lookup_by"), "*") for by, rows in found.items()))
+
+
+HISTORY_LOOKUP_SQL = f"""
+SELECT 'run_date' AS lookup_by, * FROM anomaly_history WHERE detection_date::DATE BETWEEN '2024-01-29' AND '2024-02-01'
+UNION ALL SELECT 'transaction_date', * FROM anomaly_history WHERE dtmdate::DATE BETWEEN '2023-12-01' AND '2023-12-31'
+UNION ALL SELECT 'account', * FROM anomaly_history
+          WHERE accountid = (SELECT accountid FROM ({LATEST_ANOMALIES_SQL}) WHERE row_no = 1)"""
+
+
 def history_run_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored runs over time: their size, the run before, and findings gained and lost."""
     return history.run_trend(_stored(spark, data_dir))

@@ -9,14 +9,13 @@ from tallywatch.functions import text
 from tallywatch.functions.amounts import to_hundredths
 from tallywatch.operators import report, rollup, summaries
 from tallywatch.operators.history import RUN_KEY, run_digests
-from tallywatch.plans.daily import SUMMARY, DailyJob
+from tallywatch.plans.daily import SUMMARY
 from tallywatch.queries import example
 from tallywatch.queries.detection import ANOMALY_TOTALS_SQL
-from tallywatch.queries.example import CLOCK, CLOCK_SQL, RUN, WITH_LEDGER, money_sql
+from tallywatch.queries.example import CLOCK_SQL, END_OF_RUN, RUN, WITH_LEDGER, money_sql
 from tallywatch.queries.rollups import ROLLUP_VIEW_SQL, rollup_view
 from tallywatch.queries.runs import DETECT_AND_ALERT_SQL
-from tallywatch.schemas import TEXT, TIME, schema
-from tallywatch.sources.dataset import Dataset, few_rows
+from tallywatch.sources.dataset import Dataset
 
 _RUN_SIZES = "(SELECT company, detection_date, count(*) AS anomalies FROM anomaly_history GROUP BY ALL)"
 
@@ -58,15 +57,13 @@ SELECT anomalies, greatest(anomalies - 50, 0) AS more_anomalies FROM ({ANOMALY_T
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closing record of the daily job: whose run, what it found and saved, and whether it alerted."""
-    data = Dataset(spark, data_dir)
-    summary = DailyJob(RUN, example.outputs(data)).detect_and_alert(data)
-    record = {**vars(summary), "company": RUN.company, "detection_date": CLOCK}
-    return few_rows(spark, [record], schema(*SUMMARY, company=TEXT, detection_date=TIME))
+    """The closing record of the daily job: what it found and saved, whether it alerted, and when it ended."""
+    return example.journal_of_run(spark, data_dir).select(*SUMMARY.names, "company", "started_at", "ended_at")
 
 
 RUN_SUMMARY_SQL = f"""
-SELECT *, '{RUN.company}' AS company, {CLOCK_SQL} AS detection_date FROM ({DETECT_AND_ALERT_SQL})"""
+SELECT *, '{RUN.company}' AS company, {CLOCK_SQL} AS started_at, TIMESTAMP '{END_OF_RUN}' AS ended_at
+FROM ({DETECT_AND_ALERT_SQL})"""
 
 
 def rollup_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,17 +145,15 @@ PAD_ACCOUNT_NAME_SQL = "SELECT accountid, rpad(description, 30, ' ') AS account_
 
 
 def recipient_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stored run and profile of its company: the number of recipients and their ``To`` line."""
-    data = Dataset(spark, data_dir)
+    """For each profile: the number of its recipients and their ``To`` line."""
     headers = report.address_headers(F.array_compact("recipients"))
-    runs = data["anomaly_history"].select(*RUN_KEY).distinct()
-    return runs.join(data["run_profiles"].withColumns(headers), "company").select(*RUN_KEY, "profile_id", *headers)
+    return Dataset(spark, data_dir)["run_profiles"].withColumns(headers).select("profile_id", *headers)
 
 
-RECIPIENT_LIST_SQL = f"""
-SELECT company, detection_date, profile_id, list_count(recipients)::INT AS recipient_count,
+RECIPIENT_LIST_SQL = """
+SELECT profile_id, list_count(recipients)::INT AS recipient_count,
        if(recipient_count = 0, '', array_to_string(recipients, ', ')) AS to_header
-FROM {_RUN_SIZES} JOIN run_profiles USING (company)"""
+FROM run_profiles"""
 
 
 def alert_headers(spark: SparkSession, data_dir: str) -> DataFrame:

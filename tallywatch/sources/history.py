@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallywatch.config import Run
+from tallywatch.functions.times import at, day_of
 from tallywatch.operators.admission import as_stored, rejected_for
 from tallywatch.operators.ledger import LISTING_ORDER
 from tallywatch.operators.ordering import Order, numbered
 from tallywatch.schemas import HISTORY, TEXT_LIMITS
-from tallywatch.sources.dataset import no_rows
+from tallywatch.sources.dataset import conformed, no_rows
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable
 
@@ -33,23 +35,33 @@ COLUMN_COMMENTS = {
     "created_at": "When the row was stored",
 }
 
+_RUN_DATE = "run_date"
+
 
 def _quoted(text: str) -> str:
     """A Spark SQL string literal; DDL takes no parameters for comments and defaults."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _on_days(name: str, first: date, last: date) -> Column:
+    return F.col(name).between(at(datetime.combine(first, time.min)), at(datetime.combine(last, time.max)))
+
+
 @dataclass(frozen=True)
 class History:
-    """A folder of Parquet files. Each run is added as a sub-folder, whole or not at all."""
+    """A folder of Parquet files. Each run or load is added as a sub-folder, whole or not at all.
+
+    Within it, rows lie in a folder per run date, and a note holds their highest id. So neither an append nor a
+    lookup by run date opens the files of other runs.
+    """
 
     folder: Folder
 
     @classmethod
     def copy_of(cls, rows: DataFrame, folder: Folder) -> History:
-        """A history that starts with the rows of another, ids included."""
+        """A history to try jobs on, which starts with a plain copy of another's rows, ids included."""
         history = cls(folder)
-        history.batches.append(rows, "initial")
+        history._add(conformed(rows, HISTORY).write, "initial")
         return history
 
     @property
@@ -59,24 +71,61 @@ class History:
 
     def read(self) -> DataFrame:
         """All rows, including files that other writers put directly into the folder."""
-        spark = self.folder.spark
-        if not self.folder.exists():
-            return no_rows(spark, HISTORY)
-        return spark.read.schema(HISTORY).option("recursiveFileLookup", True).parquet(self.folder.path)
+        return self._read([self.folder] if self.folder.exists() else [])
+
+    def by_run_date(self, first: date, last: date) -> DataFrame:
+        """The rows that were detected from the ``first`` through the ``last`` day."""
+        places = []
+        for entry in self._entries():
+            days = BatchTable(entry, HISTORY, _RUN_DATE)
+            labels = days.labels()
+            places += [days.batch(day) for day in labels if str(first) <= day <= str(last)] if labels else [entry]
+        return self._read(places).where(_on_days("detection_date", first, last))
+
+    def by_transaction_date(self, first: date, last: date) -> DataFrame:
+        """The rows whose posting is dated from the ``first`` through the ``last`` day."""
+        return self.read().where(_on_days("dtmdate", first, last))
+
+    def by_account(self, accountid: int) -> DataFrame:
+        """The rows of one account. Files are sorted by account, so Parquet's statistics skip most of each."""
+        return self.read().where(F.col("accountid") == accountid)
 
     def highest_id(self) -> int:
-        """The highest stored id, or 0."""
-        return self.read().agg(F.max("anomaly_id")).first()[0] or 0
+        """The highest stored id, or 0. Only what was written without a note has to be read."""
+        notes = [(entry, entry.read_note()) for entry in self._entries()]
+        unnoted = self._highest_in([entry for entry, note in notes if not note])
+        return max([unnoted, *(note["highest_id"] for _, note in notes if note)])
 
     def with_ids(self, rows: DataFrame, order: Order = LISTING_ORDER) -> DataFrame:
         """``rows`` in ``order`` with the ids that follow the highest stored one without a gap."""
         return numbered(rows, order, "anomaly_id", after=self.highest_id())
 
+    def load(self, rows: DataFrame, label: str) -> None:
+        """Store complete history rows, of any runs, as they are; only once per ``label``."""
+        dated = conformed(rows, HISTORY).withColumn(_RUN_DATE, day_of("detection_date"))
+        self._add(dated.sortWithinPartitions(_RUN_DATE, "accountid", "dtmdate").write.partitionBy(_RUN_DATE), label)
+
     def append(self, rows: DataFrame, label: str, created_at: datetime) -> None:
         """Store rows that have their ids. A single unfit row fails the write, and nothing is added."""
         refusal = F.raise_error(F.concat(F.lit("history refuses a value of "), rejected_for()))
         guarded_id = F.when(rejected_for().isNull(), F.col("anomaly_id")).otherwise(refusal)
-        self.batches.append(as_stored(rows.withColumn("anomaly_id", guarded_id), created_at), label)
+        self.load(as_stored(rows.withColumn("anomaly_id", guarded_id), created_at), label)
+
+    def _add(self, writer: DataFrameWriter, label: str) -> None:
+        if label not in self.batches:
+            with self.batches.batch(label).publishing() as staged:
+                writer.parquet(staged.path)
+                staged.write_note({"highest_id": self._highest_in([staged])})
+
+    def _entries(self) -> list[Folder]:
+        return [self.folder / name for name in self.folder.children() if not name.startswith(("_", "."))]
+
+    def _read(self, places: Sequence[Folder]) -> DataFrame:
+        reader = self.folder.spark.read.schema(HISTORY).option("recursiveFileLookup", True)
+        return reader.parquet(*(place.path for place in places)) if places else no_rows(self.folder.spark, HISTORY)
+
+    def _highest_in(self, places: Sequence[Folder]) -> int:
+        return (self._read(places).agg(F.max("anomaly_id")).first()[0] or 0) if places else 0
 
     def read_run(self, run: Run) -> DataFrame:
         """The stored rows of ``run``."""

@@ -38,6 +38,9 @@ def test_a_backfill_resumes_and_redoes_single_days(spark, folder, tmp_path):
     summary = backfill.summary(CLOCKS).orderBy("run_at").collect()
     assert [row[1:] for row in summary] == [(0, 0, 0, 0), (2, 1, 1, 90), (3, 2, 1, 185)]
 
+    for threshold, lookback_days in ((500, 365), (30, 7)):
+        with pytest.raises(ValueError, match="other parameters"):
+            backfill.replay(ledger, CLOCKS, threshold, lookback_days)
     backfill.replay(ledger, CLOCKS[2:], 500, redo=True)
     assert tuples(backfill.summary(CLOCKS[2:])) == [(CLOCKS[2], 3, 0, 0, 0)]
     assert files_of(tmp_path, "2024-01-10") == untouched
