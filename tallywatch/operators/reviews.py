@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.amounts import percent_of
+from tallywatch.functions.amounts import percent_of, total
 from tallywatch.functions.text import folded
+from tallywatch.functions.times import day_of
 from tallywatch.operators.detection import reaches
 from tallywatch.operators.ledger import POSTING_KEY
-from tallywatch.operators.ordering import cumulative
+from tallywatch.operators.ordering import cumulative, running
 from tallywatch.schemas import NET_TOTAL
 
 
@@ -57,3 +59,31 @@ def monetary_unit_sample(anomalies: DataFrame, draws: int) -> DataFrame:
     last = draws_up_to(F.col("reach"))
     picked = F.when(first <= last, F.sequence(first, last))
     return laid_out.select(F.explode(picked).alias("draw_no"), *anomalies.columns)
+
+
+def backlog(history: DataFrame, reviews: DataFrame, today: date) -> DataFrame:
+    """Each company's worklist: the cases whose latest review is not final, longest waiting first."""
+    is_final = folded("verdict").isin("confirmed", "dismissed").eqNullSafe(True)
+    per_row = reviews.groupBy("anomaly_id").agg(
+        F.count("*").alias("reviews"),
+        F.bool_or(is_final).alias("was_final"),
+        F.max(F.struct("reviewed_at", "review_id", is_final.alias("is_final"))).alias("latest"),
+    )
+    status = F.when(total("reviews") == 0, "unreviewed").when(F.bool_or("was_final"), "reopened").otherwise("in_review")
+    unsettled = (
+        history.join(per_row, "anomaly_id", "left")
+        .groupBy("company", *POSTING_KEY)
+        .agg(
+            F.max("anomaly_id").alias("last_id"),
+            F.min("detection_date").alias("first_detected"),
+            total("reviews").alias("reviews"),
+            status.alias("status"),
+            F.max("latest")["is_final"].eqNullSafe(True).alias("settled"),
+        )
+        .where(~F.col("settled"))
+        .withColumns({"age_days": F.datediff(F.lit(today), day_of("first_detected")), "queue_no": F.lit(1)})
+    )
+    order = [F.desc("age_days"), F.desc("amount"), "accountid", "dtmdate"]
+    return running(unsettled, ["company"], order, {"queue_no": F.sum}).select(
+        "company", "queue_no", *POSTING_KEY, "last_id", "first_detected", "age_days", "reviews", "status"
+    )

@@ -6,11 +6,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.operators import audits, reviews
+from tallywatch.operators import audits, feed, reviews
 from tallywatch.operators.detection import find_anomalies
 from tallywatch.operators.ledger import POSTING_KEY
 from tallywatch.queries import example
-from tallywatch.queries.example import RUN, SINCE_SQL, THRESHOLD, WITH_LEDGER
+from tallywatch.queries.example import CLOCK, CLOCK_SQL, RUN, SINCE_SQL, THRESHOLD, WITH_LEDGER
+from tallywatch.sources.dataset import Dataset
 
 
 def ledger_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +126,71 @@ laid_out AS (
 SELECT k::INT AS draw_no, accountid, dtmdate, amount, pct_diff_from_avg
 FROM generate_series(1, 200) draws(k) JOIN laid_out ON reach * 400 >= total * (2 * k - 1)
 QUALIFY reach = min(reach) OVER (PARTITION BY k)"""
+
+
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's worklist: every flagged posting that still lacks a final verdict, longest waiting first."""
+    data = Dataset(spark, data_dir)
+    return reviews.backlog(data["anomaly_history"], data["anomaly_reviews"], CLOCK.date())
+
+
+REVIEW_BACKLOG_SQL = f"""
+WITH judged AS (
+    SELECT *, coalesce(lower(trim(verdict, ' ')) IN ('confirmed', 'dismissed') AND strlen(verdict) = length(verdict),
+                       false) AS is_final
+    FROM anomaly_history LEFT JOIN anomaly_reviews USING (anomaly_id)),
+unsettled AS (
+    SELECT company, accountid, dtmdate, amount, max(anomaly_id) AS last_id, min(detection_date) AS first_detected,
+           ({CLOCK_SQL}::DATE - first_detected::DATE)::INT AS age_days, count(review_id) AS reviews,
+           CASE WHEN reviews = 0 THEN 'unreviewed' WHEN bool_or(is_final) THEN 'reopened' ELSE 'in_review' END AS status
+    FROM judged GROUP BY company, accountid, dtmdate, amount
+    HAVING NOT last(is_final ORDER BY reviewed_at NULLS FIRST, review_id NULLS FIRST))
+SELECT company,
+       row_number() OVER (PARTITION BY company ORDER BY age_days DESC, amount DESC, accountid, dtmdate) AS queue_no,
+       * EXCLUDE (company)
+FROM unsettled"""
+
+
+def ledger_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What landed on each complete day of the run's window, marking days with nothing or far too little."""
+    postings = Dataset(spark, data_dir)["ledger_postings"]
+    return feed.daily_arrivals(postings, RUN.since.date(), CLOCK.date() - timedelta(days=1))
+
+
+LEDGER_FEED_MONITOR_SQL = f"""
+WITH landed AS (
+    SELECT loaded_at::DATE AS day, count(*) AS n, count(DISTINCT accountid) AS ids, max(loaded_at) AS latest
+    FROM ledger_postings GROUP BY day),
+days AS (
+    SELECT load_day, coalesce(n, 0) AS postings, coalesce(ids, 0) AS accounts,
+           (SELECT max(l.latest) FROM landed l WHERE l.day <= load_day) AS last_loaded
+    FROM (SELECT range::DATE AS load_day FROM range({SINCE_SQL}, {CLOCK_SQL}, INTERVAL 1 DAY))
+    LEFT JOIN landed ON day = load_day),
+usual AS (
+    SELECT load_day, median(coalesce(n, 0))::DOUBLE AS usual_postings
+    FROM (SELECT load_day, load_day - unnest([7, 14, 21, 28]) AS day FROM days) LEFT JOIN landed USING (day)
+    GROUP BY load_day)
+SELECT *, CASE WHEN postings = 0 THEN 'silent' WHEN 2 * postings <= usual_postings THEN 'thin' ELSE 'ok' END AS status
+FROM days JOIN usual USING (load_day)"""
+
+
+def resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files that send earlier files' lines again under a new name, which ingest would load twice."""
+    return feed.resent_files(Dataset(spark, data_dir)["ledger_extract"])
+
+
+RESENT_FILE_AUDIT_SQL = """
+WITH files AS (SELECT file_name, min(line_id) AS place FROM ledger_extract GROUP BY file_name),
+data AS (
+    SELECT file_name, place, min(place) OVER (PARTITION BY line_text) AS origin
+    FROM ledger_extract JOIN files USING (file_name)
+    WHERE trim(line_text, ' ') <> '' AND trim(split_part(line_text, '|', 1), ' ') <> 'accountid'),
+sources AS (
+    SELECT d.file_name, f.file_name AS source_file, count(*) AS n
+    FROM data d JOIN files f ON f.place = origin WHERE origin < d.place GROUP BY d.file_name, f.file_name, origin
+    QUALIFY row_number() OVER (PARTITION BY d.file_name ORDER BY count(*) DESC, origin) = 1)
+SELECT file_name, count(origin) AS data_lines, count(*) FILTER (origin < data.place) AS resent_lines, source_file,
+       coalesce(n, 0) AS source_lines,
+       CASE WHEN data_lines = 0 THEN 'empty' WHEN resent_lines = data_lines THEN 'resent'
+            WHEN resent_lines > 0 THEN 'overlap' ELSE 'new' END AS status
+FROM files LEFT JOIN data USING (file_name) LEFT JOIN sources USING (file_name) GROUP BY file_name, source_file, n"""

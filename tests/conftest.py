@@ -25,7 +25,7 @@ LARGE_SCALE = {
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--every-dataset", action="store_true", help="compare the queries on further datasets")
+    parser.addoption("--every-dataset", action="store_true", help="compare the queries on a larger dataset too")
 
 
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
@@ -63,6 +63,8 @@ def large_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the datasets of each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the datasets sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -11,8 +11,8 @@ from tests.compare import assert_matches_sql
 from tests.conftest import LARGE_SCALE, session_with
 
 QUERIES = all_queries()
-USUAL_DATASETS = ["sf0.001", "awkward"]
-FURTHER_DATASETS = ["extreme", "empty", "sf0.01"]
+USUAL_DATASETS = ["sf0.001", "awkward", "extreme", "empty"]
+FURTHER_DATASETS = ["sf0.01"]
 
 
 def pytest_generate_tests(metafunc):
