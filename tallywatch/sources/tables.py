@@ -7,10 +7,13 @@ takes one writer at a time.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,8 +31,8 @@ _SNAPSHOT = ".snapshot"
 _DAY = "day"
 _UNDATED = "undated"
 
-# The labels of the versions that hold each part's rows.
-_Parts = dict[str, list[str]]
+# For each part, its live versions by label, and of each the names of the files that hold the part's rows.
+_Parts = dict[str, dict[str, list[str]]]
 
 
 @dataclass(frozen=True)
@@ -101,9 +104,11 @@ class KeyedTable:
     """A table with one row per key. An upsert writes only the changed rows; the latest of each counts.
 
     If the key column ``dated_by`` is given, the table has one *part* per calendar day, and otherwise a single
-    one. A merge reads only the parts that it touches, and a day expires without being read. Each version's note
-    lists the live versions of every part. A part with more than ``max_versions`` is rewritten as a snapshot,
-    which bears the last upsert's label, so that one stays known even if older versions are cleared away.
+    one. A busy day has files of its own; small days share one, in which they are sorted. Each version's note lists
+    the live files of every part, so a merge reads only the days that it touches, and a day expires unread.
+
+    A part with more than ``max_versions`` is rewritten as a snapshot. That bears the last upsert's label, so
+    the label stays known even if older versions are cleared away.
     """
 
     folder: Folder
@@ -151,14 +156,18 @@ class KeyedTable:
         if not parts:
             return no_rows(self.folder.spark, self.schema)
         stored = self._versions
-        paths = [(stored.batch(label) / f"{_DAY}={part}").path for part, labels in parts.items() for label in labels]
+        paths, by_oldest_version = set(), defaultdict(list)
+        for part, versions in parts.items():
+            paths.update((stored.batch(label) / name).path for label, names in versions.items() for name in names)
+            by_oldest_version[min(versions)].append(part)
         reader = self.folder.spark.read.schema(schema(*stored.schema, version=TEXT))
-        rows = reader.option("basePath", self.folder.path).parquet(*paths)
+        live = (F.col(_DAY).isin(days) & (F.col("version") >= oldest) for oldest, days in by_oldest_version.items())
+        rows = reader.option("basePath", self.folder.path).parquet(*sorted(paths)).where(reduce(or_, live))
         if matching is not None:
             key_hash = F.xxhash64(*self.keys)
             wanted = conformed(matching, subset(self.schema, self.keys)).select(key_hash.alias("_wanted"))
             rows = rows.join(wanted, key_hash == F.col("_wanted"), "left_semi")
-        if len(paths) > len(parts):
+        if any(len(versions) > 1 for versions in parts.values()):
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.where(~F.col("deleted")).select(*self.schema.names)
@@ -182,14 +191,21 @@ class KeyedTable:
         version = f"{self._versions.next_label()}-{name}"
         marked = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
         marked = conformed(marked.withColumn(_DAY, self._part_of_row()), self._versions.schema)
+        if self.dated_by:
+            marked = marked.hint("rebalance", _DAY).sortWithinPartitions(_DAY)
         with self._versions.batch(version).publishing() as staged:
-            # Rebalancing gives a day one file, or several if it is busy.
-            (marked.hint("rebalance", _DAY) if self.dated_by else marked).write.partitionBy(_DAY).parquet(staged.path)
-            written = BatchTable(staged, self.schema, _DAY).labels()
-            live = live | {part: [*live.get(part, []), version] for part in written}
+            marked.write.parquet(staged.path)
+            written = self._files_by_part(staged)
+            live = live | {part: {**live.get(part, {}), version: names} for part, names in written.items()}
             staged.write_note({**note, "parts": live})
         return live
 
+    def _files_by_part(self, version: Folder) -> dict[str, list[str]]:
+        if not self.dated_by:
+            return {_UNDATED: ["part-*"]}
+        rows = self.folder.spark.read.schema(self._versions.schema).parquet(version.path)
+        return dict(rows.groupBy(_DAY).agg(F.collect_set("_metadata.file_name")).collect())
+
     def combined(self, partial: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """The rows to upsert so that ``partial``'s figures are aggregated with the stored ones."""
         partial = conformed(partial, self.schema)

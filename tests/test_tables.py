@@ -2,12 +2,14 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallywatch.schemas import DAY, LONG, TEXT, schema
+from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable, KeyedTable, take_in_once
 from tests.builders import stopped_before, table
-from tests.compare import tuples
+from tests.compare import in_order, tuples
 
 PAIRS = schema(key=TEXT, value=LONG)
 
@@ -58,18 +60,24 @@ def test_merges_match_null_keys_and_count_once_across_snapshots(folder, pairs):
     assert dict(totals.read().collect())[None] == 3
 
 
-def test_a_delivery_reads_and_rewrites_only_its_own_day(spark, folder, tmp_path):
-    columns, first, second = schema(posted=DAY, value=LONG), date(2024, 1, 1), date(2024, 1, 2)
-    totals = KeyedTable(folder, columns, ["posted"], max_versions=1, dated_by="posted")
-    totals.merge(table(spark, columns, [(first, 1), (second, 2), (None, 3)]), totals.sums(), "load")
-    # The file is spoilt on purpose, so that any attempt to read it fails.
-    [other_day] = tmp_path.glob("*/day=2024-01-01/part-*")
-    other_day.write_bytes(b"made-up damage")
-
-    totals.merge(table(spark, columns, [(second, 10)]), totals.sums(), "delivery")
-    assert [day.name for day in tmp_path.glob("*delivery*/day=*")] == ["day=2024-01-02"] * 2
-    totals.upsert(table(spark, columns, []), "expiry", first_day=second)
-    assert dict(totals.read().collect()) == {second: 12, None: 3}
+def test_a_delivery_reads_and_rewrites_only_its_own_day(large_spark, tmp_path):
+    columns, days = schema(posted=DAY, value=LONG), [date(2024, 1, day) for day in range(1, 21)]
+    totals = KeyedTable(Folder(large_spark, str(tmp_path)), columns, ["posted"], max_versions=1, dated_by="posted")
+    totals.merge(table(large_spark, columns, [(day, 1) for day in [*days, None]]), totals.sums(), "load")
+
+    # The other files are spoilt on purpose for a while, so that any attempt to read them fails.
+    files = {path: path.read_bytes() for path in tmp_path.glob("*/part-*")}
+    others = [path for path in files if days[10] not in pq.ParquetFile(path).read()["posted"].to_pylist()]
+    assert len(others) == len(files) - 1 > 1
+    for path in others:
+        path.write_bytes(b"made-up damage")
+    totals.merge(table(large_spark, columns, [(days[10], 5)]), totals.sums(), "delivery")
+    for path in others:
+        path.write_bytes(files[path])
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("*delivery*/part-*")) == 2
+
+    totals.upsert(table(large_spark, columns, []), "expiry", first_day=days[10])
+    assert tuples(totals.read()) == in_order([(None, 1), (days[10], 6), *((day, 1) for day in days[11:])])
 
 
 def test_a_deleted_key_starts_afresh(folder, pairs):
