@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
+from enum import IntEnum
 from html.parser import HTMLParser
 
 # Elements that end a block, that have no end tag, that show no text, and that surround the content.
@@ -25,7 +26,8 @@ _FRAME_WORDS = frozenset(
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
-_CONTENT_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_MAIN_WORDS = frozenset("content main".split())
 # A class such as "has-sidebar" describes the layout around the content.
 _LAYOUT_WORDS = frozenset("has no with without".split())
 # For each of these elements, the open elements that its start tag ends.
@@ -35,11 +37,19 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Content(IntEnum):
+    """How closely the markup declares a part of the page to be its content."""
+
+    UNDECLARED = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
 @dataclass(frozen=True)
 class Place:
-    """What the open elements say about the text within them. ``article`` numbers the page's articles from 1."""
+    """What the open elements say about the text within them."""
 
-    article: int = 0
+    content: Content = Content.UNDECLARED
     frame: bool = False
     form: bool = False
     heading: bool = False
@@ -73,7 +83,6 @@ class _BlockReader(HTMLParser):
         self._open: list[tuple[str, Place]] = [("", Place())]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[tuple[str, Place]] = []
-        self._articles = 0
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -126,18 +135,17 @@ class _BlockReader(HTMLParser):
             return replace(place, form=True)
         if tag in _FRAME_TAGS or words & _FRAME_WORDS:
             return replace(place, frame=True)
-        if tag in ("article", "main") or attributes.get("role") == "main" or words & _CONTENT_WORDS:
+        if not _ARTICLE_WORDS.isdisjoint([tag, *words]):
             # Some sites wrap the whole page in a form.
-            place = place if place.article else replace(place, article=self._next_article(), form=False)
+            place = replace(place, content=Content.ARTICLE, form=False)
+        elif not place.content and not _MAIN_WORDS.isdisjoint([tag, *words]):
+            place = replace(place, content=Content.MAIN, form=False)
         if tag in _HEADINGS:
-            is_title = tag == "h1" and place.article and self._open[-1][0] == "header" and not self._open[-2][1].frame
+            # Of an article's own header, the title belongs to the text.
+            is_title = tag == "h1" and place.content and not self._open[-2][1].frame
             return replace(place, heading=True, frame=place.frame and not is_title)
         return replace(place, link=True) if tag == "a" and "href" in attributes else place
 
-    def _next_article(self) -> int:
-        self._articles += 1
-        return self._articles
-
 
 def _announced(attributes: dict[str, str | None]) -> set[str]:
     """The words of an element's class, id and role."""

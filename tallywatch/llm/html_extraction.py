@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.html_blocks import Block, blocks_of
+from tallywatch.llm.html_blocks import Block, Content, blocks_of
 from tallywatch.llm.tasks import Columns, per_row, with_fields
 from tallywatch.llm.words import python_strings
 
@@ -56,21 +56,22 @@ class BlockRules:
     max_article_link_density: float = 0.6
 
     def main_text(self, html: str) -> str:
-        """The good blocks of a page, one to a line. If a declared article has any, nothing outside counts."""
+        """The good blocks of a page, one to a line. If the declared content holds most of them, only it counts."""
         good = []
-        for article, run in groupby(blocks_of(html), key=lambda block: block.place.article):
-            # An advert or link list within an article interrupts it without ending it.
+        for declared, run in groupby(blocks_of(html), key=lambda block: block.place.content):
+            # An advert or link list within the content interrupts it without ending it.
             labelled = [(block, self.classify(block)) for block in run]
-            labelled = [(block, label) for block, label in labelled if not (article and label is Label.BAD)]
-            verdicts = resolve([label for _, label in labelled], edge=Label.GOOD if article else Label.BAD)
+            labelled = [(block, label) for block, label in labelled if not (declared and label is Label.BAD)]
+            verdicts = resolve([label for _, label in labelled], edge=Label.GOOD if declared else Label.BAD)
             good += [block for (block, _), is_good in zip(labelled, verdicts) if is_good]
-        return "\n".join(block.text for block in [block for block in good if block.place.article] or good)
+        texts = ["\n".join(block.text for block in good if block.place.content >= least) for least in reversed(Content)]
+        return next(text for text in texts if 2 * len(text) >= len(texts[-1]))
 
     def classify(self, block: Block) -> Label:
         """The first pass."""
         place = block.place
-        link_limit = self.max_article_link_density if place.article else self.max_link_density
-        if place.frame or place.form or block.link_density > link_limit or ("©" in block.text and not place.article):
+        link_limit = self.max_article_link_density if place.content else self.max_link_density
+        if place.frame or place.form or block.link_density > link_limit or ("©" in block.text and not place.content):
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.NEAR_GOOD if place.heading else Label.SHORT
@@ -80,7 +81,7 @@ class BlockRules:
             return Label.GOOD
         if stop_density >= self.low_stop_density or place.heading:
             return Label.NEAR_GOOD
-        return Label.SHORT if place.article else Label.BAD
+        return Label.SHORT if place.content or len(block.text) < self.good_length else Label.BAD
 
 
 def resolve(labels: Sequence[Label], edge: Label) -> list[bool]:

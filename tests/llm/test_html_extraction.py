@@ -41,6 +41,16 @@ def test_without_any_markup_hints_densities_and_neighbours_decide():
     assert BlockRules().main_text(page).split("\n") == ["Flood", LONG, "It fell.", LONG, MEDIUM]
 
 
+def test_a_long_block_without_stop_words_is_bad_even_between_good_ones():
+    assert BlockRules().main_text(f"<p>{LONG}<p>{KEYWORDS * 3}<p>{LONG}") == f"{LONG}\n{LONG}"
+
+
+def test_the_closest_declaration_counts_only_if_it_holds_most_of_the_text():
+    nested = f'<div id="content"><p>{MEDIUM}</p><div class="post"><p>{LONG}</p></div></div>'
+    assert BlockRules().main_text(nested) == LONG
+    assert LONG in BlockRules().main_text(f'<div class="post-date">Monday</div><p>{LONG}</p>')
+
+
 @pytest.mark.parametrize(
     ("labels", "good"),
     [("GSG", "111"), ("GSB", "100"), ("BSSB", "0000"), ("GBNB", "1000"), ("GSNSB", "11100"), ("BNB", "010")],
