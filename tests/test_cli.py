@@ -73,6 +73,7 @@ def test_install_tune_and_detect(spark, command, tmp_path, capsys):
         ("merge-settings --settings {0}/fixed_settings --changes {0}/changes", "fixed_settings/version=*", 2),
         (f"import-history --staged {{0}}/staged {STORES} --name feed --company Acme", "history", 1),
         ("merge-cases --history {0}/old_history --output {0}/out", "out/cases", 1),
+        ("look-up --history {0}/old_history --output {0}/out --run-dates 2024-02-01 2024-02-01", "out", 1),
         ("archive --history {0}/old_history --output {0}/out --day 2024-02-01", "out", 1),
         (f"refresh-rollup {LEDGER} {CLOCK} --output {{0}}/out", "out", 2),
         (f"refresh-baselines {LEDGER} {CLOCK} --output {{0}}/out", "out", 2),

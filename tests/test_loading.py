@@ -1,14 +1,26 @@
 """Loading export files and unchecked anomalies, with their quarantines."""
 
 import math
+from datetime import date, datetime
 
 from tallywatch import schemas
+from tallywatch.operators.feed import daily_arrivals
 from tallywatch.plans.ingest import FolderLoad, Landing
 from tallywatch.plans.quarantine import detect_with_quarantine, import_staged
 from tallywatch.sources.dataset import read_table
 from tallywatch.sources.history import History
 from tallywatch.sources.text_files import read_lines
-from tests.builders import CLOCK, RUN, ledger_of, one_anomaly_each, stopped_before, stored_anomaly, table, values
+from tests.builders import (
+    CLOCK,
+    RUN,
+    ledger_of,
+    one_anomaly_each,
+    posting,
+    stopped_before,
+    stored_anomaly,
+    table,
+    values,
+)
 from tests.compare import tuples
 
 
@@ -67,3 +79,13 @@ def test_stored_and_quarantined_anomalies_add_up(spark, folder):
     assert tuples(history.read().select("anomaly_id", "accountid")) == [(1, 1), (2, 3)]
     quarantined = spark.read.parquet((folder / "quarantine").path)
     assert tuples(quarantined.select("account", "rejected_for")) == [("n" * 3000, "account")]
+
+
+def test_a_day_with_half_of_the_usual_postings_is_thin_and_one_without_is_silent(spark):
+    landed = {"2024-01-08": 3, "2024-01-15": 5, "2024-01-22": 90, "2024-01-29": 2, "2024-01-31": 1}
+    postings = table(spark, schemas.POSTINGS, [posting(1, 5, day) for day, rows in landed.items() for _ in range(rows)])
+    assert [row[1:] for row in tuples(daily_arrivals(postings, date(2024, 1, 29), date(2024, 1, 31)))] == [
+        (2, 1, datetime(2024, 1, 29), 4, "thin"),
+        (0, 0, datetime(2024, 1, 29), 0, "silent"),
+        (1, 1, datetime(2024, 1, 31), 0, "ok"),
+    ]
