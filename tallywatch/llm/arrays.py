@@ -62,11 +62,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, starts: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of the ``width`` element hashes from each start. Seeds give unrelated hashes."""
-    count = max(len(hashes) - width + 1, 0)
-    totals = np.zeros(count, np.uint64)
+    totals = np.zeros(len(starts), np.uint64)
     for place, factor in enumerate(mix(np.arange(width) + (seed << 32)) | 1):
-        totals += hashes[place : place + count] * factor
-    return mix(totals[starts])
+        totals += hashes[place:].take(starts) * factor
+    return mix(totals)
 
 
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:

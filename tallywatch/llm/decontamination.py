@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.amounts import total
 from tallywatch.llm.arrays import as_lists, bounded_slices, offsets_of, owners_of, ranges
+from tallywatch.llm.columns import spare_name
 from tallywatch.llm.suffix_array import NO_WORD, SuffixArray
-from tallywatch.llm.tasks import Columns, per_row, per_slice, spare_name
+from tallywatch.llm.tasks import Columns, per_row, per_slice
 from tallywatch.llm.words import ALPHANUMERIC, Words
 from tallywatch.session import checkpoint
 

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.llm.columns import with_fields
 from tallywatch.llm.html_blocks import Block, Content, blocks_of
-from tallywatch.llm.tasks import Columns, per_row, with_fields
+from tallywatch.llm.tasks import Columns, per_row
 from tallywatch.llm.words import python_strings
 
 # The most frequent function words of English, French, German and Spanish.

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.amounts import total
+from tallywatch.llm.columns import spare_name, with_fields
 from tallywatch.llm.pii_entities import Names, bind, entity_of, mention_pattern
 from tallywatch.llm.pii_surrogates import surrogate_of, written_like
-from tallywatch.llm.tasks import spare_name, with_fields
 from tallywatch.operators.joins import Size, lookup
 from tallywatch.session import checkpoint
 
@@ -33,19 +33,18 @@ def replace_personal_data(docs: DataFrame, key: str, names: Names = Names()) ->
     """
     if not key:
         raise ValueError("surrogates need a key")
-    text, text_digest = F.col("text"), F.unhex(F.sha2("text", 256))
+    text = F.col("text")
     mentions = F.array_distinct(F.regexp_extract_all(text, mention_pattern(text, names), 0))
-    found = docs.select(text_digest.alias("text_digest"), F.explode(mentions).alias("mention"))
+    found = docs.select(_text_digest(), F.explode(mentions).alias("mention"))
     found = checkpoint(found.select("text_digest", entity_of(F.col("mention"), names).alias("entity")))
 
     exceptions = assign_surrogates(found, key).where(F.col("attempt") > 0).select("entity.*", "attempt")
     retries = spare_name(docs, "retries")
-    per_text = _retries_per_text(found, exceptions).select(F.struct("*").alias(retries))
-    docs = docs.join(per_text, text_digest == F.col(retries)["text_digest"], "left")
+    docs = _with_retries(docs, found, exceptions, retries)
 
     def replacement(mention: Column) -> Column:
         def of_entity(entity: Column) -> Column:
-            attempt = F.coalesce(F.try_element_at(F.col(retries)["attempts"], entity), F.lit(0))
+            attempt = F.coalesce(F.try_element_at(F.col(retries), entity), F.lit(0))
             return bind(surrogate_of(entity, attempt, key), lambda surrogate: written_like(mention, entity, surrogate))
 
         return bind(entity_of(mention, names), of_entity)
@@ -83,11 +82,15 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return reduce(DataFrame.union, passes)
 
 
-def _retries_per_text(found: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """For each text that mentions an exception, a map from entity to attempt; broadcast if measured to be small."""
+def _text_digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("text_digest")
+
+
+def _with_retries(docs: DataFrame, found: DataFrame, exceptions: DataFrame, name: str) -> DataFrame:
+    """Add a map from entity to attempt where a text mentions exceptions. While those are few, no text moves."""
     mentioned = lookup(found.select("text_digest", "entity.*"), exceptions, ["kind", "value"], spread=["text_digest"])
     entries = F.collect_set(F.struct(F.struct("kind", "value"), "attempt"))
-    per_text = checkpoint(mentioned.groupBy("text_digest").agg(F.map_from_entries(entries).alias("attempts")))
-    text_bytes = F.octet_length(F.col("attempts").cast("string"))
-    size = Size(*per_text.agg(total(F.size("attempts")), total(text_bytes)).first())
-    return F.broadcast(per_text) if size.fits_broadcast(found.sparkSession) else per_text
+    per_text = checkpoint(mentioned.groupBy("text_digest").agg(F.map_from_entries(entries).alias(name)))
+    size = Size(*per_text.agg(total(F.size(name)), total(F.octet_length(F.col(name).cast("string")))).first())
+    rows = docs.select(_text_digest(), "doc_id", F.struct("*").alias("row"))
+    return lookup(rows, per_text, ["text_digest"], "left", ["doc_id"], size).select("row.*", name)

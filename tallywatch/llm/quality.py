@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.llm.arrays import covered, factorize, owners_of, sums
-from tallywatch.llm.tasks import Columns, per_row, per_slice, with_fields
+from tallywatch.llm.columns import with_fields
+from tallywatch.llm.tasks import Columns, per_row, per_slice
 from tallywatch.llm.words import NON_SPACE, WHOLE_LINE, Words, code_points, python_strings, utf8_bytes
 
 MIN_WORDS = 50

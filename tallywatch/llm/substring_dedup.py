@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.amounts import total
 from tallywatch.llm import arrays
-from tallywatch.llm.tasks import Columns, per_group, per_row, per_slice, spare_name
+from tallywatch.llm.columns import spare_name
+from tallywatch.llm.tasks import Columns, per_group, per_row, per_slice
 from tallywatch.llm.words import NON_SPACE, Words, utf8_bytes, word_edges
 from tallywatch.session import shuffle_partitions
 

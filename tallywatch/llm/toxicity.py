@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.arrays import as_lists, from_lists, mix, offsets_of, owners_of
+from tallywatch.llm.columns import with_fields
 from tallywatch.llm.logistic import SparseMatrix, fit_logistic, probabilities
-from tallywatch.llm.tasks import Columns, per_row, with_fields
+from tallywatch.llm.tasks import Columns, per_row
 from tallywatch.llm.words import Words
 from tallywatch.session import checkpoint
 
