@@ -12,7 +12,6 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,9 +96,9 @@ class HotKeys:
 
     def _salt(self, side: DataFrame, salt: Column) -> DataFrame:
         """Add the salt. The list of hot buckets has at most a few rows per shuffle task."""
-        hot = pa.table({_BUCKET: list(self.pieces), _PIECES: list(self.pieces.values())})
+        hot = side.sparkSession.sql(f"VALUES {', '.join(map(str, self.pieces.items()))} AS hot({_BUCKET}, {_PIECES})")
         return (
-            side.join(F.broadcast(side.sparkSession.createDataFrame(hot)), self.bucket == F.col(_BUCKET), "left")
+            side.join(F.broadcast(hot), self.bucket == F.col(_BUCKET), "left")
             .fillna({_PIECES: 1})
             .select(*side.columns, salt.alias(_SALT))
         )
