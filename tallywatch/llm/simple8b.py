@@ -77,15 +77,17 @@ def _shifts(selectors: np.ndarray) -> np.ndarray:
 
 def _cheapest_selectors(ids: np.ndarray) -> np.ndarray:
     """For each position, the best selector for a word that starts there. An escape costs half a word."""
-    positions = np.arange(len(ids))
-    room = np.minimum(BLOCK_IDS - positions % BLOCK_IDS, len(ids) - positions).astype(np.uint16)
+    blocks, rest = divmod(len(ids), BLOCK_IDS)
+    countdown = np.arange(BLOCK_IDS, 0, -1, dtype=np.uint16)
+    room = np.concatenate([np.tile(countdown, blocks), countdown[BLOCK_IDS - rest :]])
     whole = int(np.lcm.reduce(COUNTS))
-    best = np.full(len(ids), np.iinfo(np.uint32).max, np.uint32)
+    worst = np.uint16(0xFFFF)
+    best = np.full(len(ids), worst)
     for selector, (count, bits, limit) in enumerate(zip(COUNTS.tolist(), BITS.tolist(), _LIMITS.tolist())):
         escapes = _counts_ahead(ids >= limit, count)
-        allowed = room >= count if bits else (room >= count) & (escapes == 0)
-        cost = (escapes + np.uint32(2)) * (whole // count)
-        np.minimum(best, cost << 4 | selector, out=best, where=allowed)
+        barred = room < count if bits else (room < count) | (escapes > 0)
+        cost_and_selector = (escapes + np.uint16(2)) * (whole // count * 16) + selector
+        np.minimum(best, cost_and_selector | barred * worst, out=best)
     return (best & 15).astype(np.uint8)
 
 

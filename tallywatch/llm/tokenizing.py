@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import os
-from array import array
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallywatch.llm.arrays import as_binaries, offsets_of, ranges
-from tallywatch.llm.words import python_bytes, utf8_bytes
+from tallywatch.llm.arrays import as_binaries, as_lists, bounded_slices, from_lists
+from tallywatch.llm.words import python_strings, utf8_bytes
 
-_CACHED_PIECES = 600_000
+_CACHED_PIECES = 400_000
 _CACHED_PIECE_BYTES = 32
-_PIECES_PER_CALL = 2_000
+_BYTES_PER_CALL = 32 << 10
+_WORDS_PER_RUN = 64
+_IDS = pa.list_(pa.uint32())
+_CACHE = pa.schema({"piece": pa.large_binary(), "ids": _IDS})
 # Made-up text on which a tokenizer must give the same ids whole and in pieces before it is fed pieces.
 _PROBE = "It's 12 o'clock.\n\n  New York,\tcafé -- of the  end!\nNo. \n"
 
@@ -29,15 +32,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library that ends every text with ``end_id``.
 
-    Texts are cut before the white space that follows a word, where tokenizers that split on words cut
-    anyway, and the ids of the pieces are cached. Other tokenizers are given whole texts. The file is
-    read once, by whoever creates the encoder; broadcast it, and each worker keeps one cache.
+    Texts are cut after their words, where tokenizers that split on words cut anyway, and the ids of the
+    pieces are cached. Other tokenizers are given whole texts. The file is read once, by whoever creates
+    the encoder; broadcast it, and each worker keeps one cache.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
         self.end_id = end_id
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = pa.RecordBatch.from_pylist([], _CACHE)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -47,6 +50,15 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _word_marks(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which ids begin with a space, and which carry the model's suffix for the end of a word."""
+        ids = range(max(self._tokenizer.get_vocab().values()) + 1)
+        tokens = [self._tokenizer.id_to_token(id_) or "" for id_ in ids]
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        opens, closes = np.array([(token.startswith("Ġ"), token.endswith(suffix)) for token in tokens]).T
+        return opens, closes
+
     @cached_property
     def _splits_on_words(self) -> bool:
         probe = pa.array([_PROBE])
@@ -63,31 +75,45 @@ class TextEncoder:
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         pieces = as_binaries(data, edges).dictionary_encode()
-        encoded = self._encode_pieces(python_bytes(pieces.dictionary))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        codes = pieces.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(offsets_of(lengths)[codes], lengths[codes])]
-        return ids, offsets_of(lengths[codes])[np.searchsorted(edges, offsets)]
-
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._cache.get, pieces))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _PIECES_PER_CALL):
-            places = unknown[first : first + _PIECES_PER_CALL]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if len(pieces[place]) <= _CACHED_PIECE_BYTES:
-                    self._cache[pieces[place]] = encoded[place]
-        # Frequent words are met early, so a full cache forgets its newest quarter.
-        if len(self._cache) > _CACHED_PIECES:
-            for _ in range(len(self._cache) - _CACHED_PIECES * 3 // 4):
-                self._cache.popitem()
-        return encoded
+        ids, id_offsets = from_lists(self._look_up(pieces.dictionary).take(pieces.indices))
+        return ids, id_offsets[np.searchsorted(edges, offsets)]
+
+    def _look_up(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces, from the cache or else the tokenizer."""
+        hits = pc.index_in(self._cache["piece"], pieces)
+        new = pieces.filter(~np.isin(np.arange(len(pieces)), hits.drop_null().to_numpy(), kind="table"))
+        is_word = pc.match_substring_regex(new.view(pa.large_string()), r"^ \pL+$")
+        words, others = new.filter(is_word), new.filter(pc.invert(is_word))
+        learned = [
+            pa.record_batch([words, self._tokenize_joined(words)], _CACHE),
+            pa.record_batch([others, self._tokenize(others)], _CACHE),
+        ]
+        used = pa.concat_batches([self._cache.filter(hits.is_valid()), *learned])
+        # The most recently used pieces come first, and the last fall out.
+        recent = used.filter(pc.less_equal(pc.binary_length(used["piece"]), _CACHED_PIECE_BYTES))
+        self._cache = pa.concat_batches([recent, self._cache.filter(hits.is_null())])[:_CACHED_PIECES]
+        return used["ids"].take(pc.index_in(pieces, used["piece"]))
+
+    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], _IDS)]
+        for rows in bounded_slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(python_strings(texts[rows]), add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.concat_arrays(parts)
+
+    def _tokenize_joined(self, words: pa.Array) -> pa.ListArray:
+        """Tokenize words in runs, which is twice as fast, provided that the tokens show where each word begins."""
+        if not len(words):
+            return self._tokenize(words)
+        data, offsets = utf8_bytes(words)
+        ids, _ = from_lists(self._tokenize(as_binaries(data, np.append(offsets[:-1:_WORDS_PER_RUN], offsets[-1]))))
+        opens, closes = self._word_marks
+        starts = np.flatnonzero(np.append(True, opens[ids[1:]] | closes[ids[:-1]]))
+        return as_lists(ids, np.append(starts, len(ids))) if len(starts) == len(words) else self._tokenize(words)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Mark each space or line feed whose preceding character is certainly no white space.
+    """Mark each space or line feed after what is certainly no white space, and punctuation after an ASCII letter.
 
     All white space beyond ASCII is a two-byte sequence led by C2, or a three-byte one led by E1 to E3.
     """
@@ -95,4 +121,6 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     marks[1:] &= data > 0x20
     marks[2:] &= data[:-1] != 0xC2
     marks[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    marks[1:-1] |= is_letter[:-1] & (data[1:] >= ord("!")) & (data[1:] <= ord("/"))
     return marks
