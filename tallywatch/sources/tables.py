@@ -82,7 +82,7 @@ class BatchTable:
         if not labels:
             return no_rows(self.folder.spark, columns)
         reader = self.folder.spark.read.schema(columns).option("basePath", self.folder.path)
-        return reader.parquet(*(self.batch(label).path for label in labels))
+        return reader.parquet(*(self.batch(label).path for label in labels)).select(*columns.names)
 
     def write_partitioned(self, rows: DataFrame) -> None:
         """Fill a new table in one job, taking each row's batch from the label column."""
