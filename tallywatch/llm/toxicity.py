@@ -1,4 +1,4 @@
-"""Toxicity by a classifier chain (Read et al., 2011) of logistic models over words.
+"""Toxicity by a classifier chain (Read et al., 2011) of logistic models over words and punctuation.
 
 Categories are predicted one after the other, and each model also sees the probabilities of the categories
 before it. In training it gets them out of fold, from models that were fitted without the example, so it
@@ -16,14 +16,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.arrays import as_lists, from_lists, mix, offsets_of, owners_of
 from tallywatch.llm.columns import with_fields
 from tallywatch.llm.logistic import SparseMatrix, fit_logistic, probabilities
 from tallywatch.llm.tasks import Columns, per_row
-from tallywatch.llm.words import Words
+from tallywatch.llm.words import PUNCTUATION, Words
 from tallywatch.session import checkpoint
 
 # Short texts are scaled as if they had this many more words, so that one word alone decides little.
@@ -73,10 +73,8 @@ class ToxicityChain:
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """Each category's probability for each text."""
-        words = Words.terms(texts)
-        docs, codes, _ = words.frequencies()
-        hashes = words.vocabulary_hashes.view(np.int64)
-        columns = pc.index_in(hashes, pa.array(self.terms)).fill_null(-1).to_numpy()[codes]
+        docs, terms = _terms(texts)
+        columns = pc.index_in(terms, pa.array(self.terms)).fill_null(-1).to_numpy()
         sizes = np.bincount(docs, minlength=len(texts))
         features = _features(docs[columns >= 0], columns[columns >= 0], sizes, len(self.terms))
         predictions = []
@@ -133,11 +131,20 @@ def _features(rows: np.ndarray, columns: np.ndarray, sizes: np.ndarray, width: i
     return SparseMatrix(rows, columns, np.sqrt(_PRIOR_WORDS / (sizes + _PRIOR_WORDS))[rows], (len(sizes), width))
 
 
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the text and the hash of each of its distinct words and runs of punctuation."""
+    docs, terms = [], []
+    for words in (Words.terms(texts), Words.of(texts, PUNCTUATION)):
+        owners, codes, _ = words.frequencies()
+        docs.append(owners)
+        terms.append(words.vocabulary_hashes.view(np.int64)[codes])
+    return np.concatenate(docs), np.concatenate(terms)
+
+
 def _distinct_terms(texts: pa.Array) -> Columns:
-    words = Words.terms(texts)
-    docs, codes, _ = words.frequencies()
+    docs, terms = _terms(texts)
     offsets = offsets_of(np.bincount(docs, minlength=len(texts)))
-    return {"terms": as_lists(words.vocabulary_hashes.view(np.int64)[codes], offsets)}
+    return {"terms": as_lists(terms[np.argsort(docs, kind="stable")], offsets)}
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -153,12 +160,15 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _telling_terms(examples: DataFrame, names: Sequence[str], terms_per_category: int) -> np.ndarray:
-    """For each category, the terms whose positive examples most exceed what chance would give."""
+    """For each category, the terms that at least double its odds, and of those the least likely to do so by chance."""
+
+    def excess(name: str, rate: float) -> Column:
+        doubles_odds = F.avg(name) >= 2 * rate / (1 + rate)
+        return F.when(doubles_odds, (F.sum(name) - F.count(name) * rate) / F.sqrt(F.count(name) + 1)).alias(name)
+
     rates = examples.agg(*(F.coalesce(F.avg(name), F.lit(0.0)) for name in names)).first()
-    excess = [
-        (F.sum(F.col(name) - rate) / F.sqrt(F.count(name) + 1)).alias(name) for name, rate in zip(names, rates)
-    ]
     uses = examples.select(F.explode("terms").alias("term"), *names)
-    scores = checkpoint(uses.groupBy("term").agg(F.count("*").alias("uses"), *excess).where(F.col("uses") > 1))
+    scores = uses.groupBy("term").agg(F.count("*").alias("uses"), *map(excess, names, rates))
+    scores = checkpoint(scores.where(F.col("uses") > 1).dropna("all", subset=names))
     best = (scores.where(F.col(name) > 0).orderBy(F.desc(name), "term").limit(terms_per_category) for name in names)
     return np.unique(np.concatenate([top.select("term").toArrow()["term"].to_numpy() for top in best]))

@@ -17,10 +17,11 @@ def _all_bytes_but(separators: str) -> np.ndarray:
     return ~np.isin(np.arange(256), list(separators.encode("ascii")))
 
 
-# Which bytes a word consists of. Only ASCII characters separate, so UTF-8 sequences stay whole.
+# Which bytes a word consists of. All bytes beyond ASCII count alike, so UTF-8 sequences stay whole.
 NON_SPACE = _all_bytes_but(string.whitespace)
 ALPHANUMERIC = _all_bytes_but("".join(char for char in map(chr, range(128)) if not char.isalnum()))
 ALPHABETIC = _all_bytes_but("".join(char for char in map(chr, range(128)) if not char.isalpha()))
+PUNCTUATION = ~_all_bytes_but(string.punctuation)
 WHOLE_LINE = _all_bytes_but("\n")
 
 # The words of NON_SPACE, for Spark's regular expressions.
