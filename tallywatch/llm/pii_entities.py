@@ -67,16 +67,23 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def mention_pattern(text: Column, names: Names) -> Column:
-    """The pattern of all mentions in ``text``.
+    """The pattern of all mentions in ``text``; null if a quick look shows that there can be none.
 
     A capitalised word after a given name or a title is a family name, and then is one throughout this text.
     """
-    lead = rf"(?:{names.given}|(?:{'|'.join(TITLES)})\.?)"
-    introduced = rf"(?=\p{{Lu}}){_OPENS}{lead} (?=({_CAPITALISED}){_CLOSES})"
-    families = F.array_distinct(F.regexp_extract_all(text, F.lit(introduced), 1))
-    forms = rf"(?<![{_ADDRESS_CHARACTER}])(?:{'|'.join(FORMS.values())}|(?=\p{{Lu}}){_OPENS}(?:{names.given}"
-    # In descending order a double name comes before its first half.
-    return F.concat(F.concat_ws("|", F.lit(forms), F.sort_array(families, asc=False)), F.lit(f"){_CLOSES})"))
+    capital = rf"(?=\p{{Lu}}){_OPENS}"
+    lead = rf"{capital}(?:{names.given}|(?:{'|'.join(TITLES)})\.?(?= ))"
+    families = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"{lead} (?=({_CAPITALISED}){_CLOSES})"), 1))
+    numbers = "|".join(form for kind, form in FORMS.items() if kind not in ("email", "secret"))
+    alternatives = F.concat_ws(
+        "|",
+        F.when(text.contains("@"), FORMS["email"]),
+        F.lit(rf"{FORMS['secret']}|(?=[\d+(])(?:{numbers})|{capital}(?:{names.given}"),
+        # In descending order a double name comes before its first half.
+        F.sort_array(families, asc=False),
+    )
+    pattern = F.concat(F.lit(rf"(?<![{_ADDRESS_CHARACTER}])(?:"), alternatives, F.lit(f"){_CLOSES})"))
+    return F.when(text.rlike(rf"[\d@]|AKIA|ASIA|{lead}"), pattern)
 
 
 def entity_of(mention: Column, names: Names) -> Column:
