@@ -149,6 +149,8 @@ def pack_documents(
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         encoded = [shared_encoder.value.encode(shard["text"][rows]) for rows in text_slices(shard.columns)]
         tokens = np.concatenate([np.diff(offsets) for _, offsets in encoded])
+        # Arrow would keep the tokenizer's freed buffers while numpy allocates the index beside them.
+        pa.default_memory_pool().release_unused()
         pieces = fill_sequences(Bm25Index(shard["text"], statistics.value), tokens.tolist(), capacity, query_terms)
         # In document order, the pieces lie end to end in the ids.
         doc, start, length, sequence, offset = np.array(sorted(pieces)).T
