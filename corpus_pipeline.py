@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and correct ``n_chars`` of the texts that change."""
-    replaced = replace_personal_data(docs.select("text", F.struct("*").alias("row")), surrogate_key())
+    replaced = replace_personal_data(docs.select("doc_id", "text", F.struct("*").alias("row")), surrogate_key())
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
