@@ -102,18 +102,18 @@ def language_references(docs: DataFrame, common_words: int = 20, min_words: int
     """
     counts = per_slice(docs.select("text", "lang"), _count_bins, _BIN_COUNTS)
     counts = counts.groupBy("lang", "histogram", "bin").agg(F.sum("count").alias("count"))
-    # Spark applies this limit to every partition before the shuffle. It leaves the histograms of shares whole.
-    rank = F.row_number().over(Window.partitionBy("lang", "histogram").orderBy(F.desc("count"), "bin"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= max(common_words, _SHARE_STEPS) + 1)
+    # Spark applies the limit to every partition before the shuffle. Bins of shares are ranked alone, so all stay.
+    contest = Window.partitionBy("lang", "histogram", F.when(F.col("histogram") != _WORDS, F.col("bin")))
+    rank = F.row_number().over(contest.orderBy(F.desc("count"), "bin"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= common_words + 1)
     bins: dict[tuple[str | None, str], dict[str | None, int]] = defaultdict(dict)
     for row in sorted(top.collect(), key=lambda row: row["rank"]):
         bins[row["lang"], row["histogram"]][row["bin"]] = row["count"]
 
     references = {}
     for language in sorted({language for language, _ in bins}, key=str):
-        words = bins[language, _WORDS]
-        if (total := words.pop(None, 0)) >= max(min_words, 1):
-            common = dict(list(words.items())[:common_words])
+        common = bins[language, _WORDS]
+        if (total := common.pop(None, 0)) >= max(min_words, 1):
             references[language] = Reference(
                 np.array([_median_share(bins[language, name]) for name in CHARACTER_CLASSES]),
                 list(common),
