@@ -1,4 +1,4 @@
-"""Toxicity by a classifier chain (Read et al., 2011) of logistic models over words and punctuation.
+"""Toxicity by a classifier chain (Read et al., 2011) of logistic models over words, stems and punctuation.
 
 Categories are predicted one after the other, and each model also sees the probabilities of the categories
 before it. In training it gets them out of fold, from models that were fitted without the example, so it
@@ -28,6 +28,12 @@ from tallywatch.session import checkpoint
 
 # Short texts are scaled as if they had this many more words, so that one word alone decides little.
 _PRIOR_WORDS = 50
+# A word's first letters are a term of their own, which carries evidence over to forms that no example holds.
+_STEM_LETTERS = 5
+# Repeating a term adds evidence up to this many uses.
+_SATURATION = 3
+
+_TERMS = pa.schema({"size": pa.int64(), "terms": pa.list_(pa.int64()), "uses": pa.list_(pa.int8())})
 
 
 @dataclass(frozen=True)
@@ -60,23 +66,24 @@ class ToxicityChain:
         examples = _examples(docs, labels.select("doc_id", *categories).toDF("doc_id", *names), max_examples)
         terms = _telling_terms(examples, names, terms_per_category)
 
-        known = docs.sparkSession.createDataFrame(pa.table({"term": terms, "column": np.arange(len(terms))}))
-        hits = examples.select("example", F.explode("terms").alias("term")).join(F.broadcast(known), "term")
-        rows = hits.groupBy("example").agg(F.sort_array(F.collect_list("column")).alias("columns"))
-        sizes = examples.select("example", F.size("terms").alias("size"), *names)
-        sample = sizes.join(rows, "example", "left").toArrow().sort_by("example")
+        known = pa.table({"term": terms, "column": np.arange(len(terms), dtype=np.int32)})
+        hits = examples.select("example", F.inline(F.arrays_zip("terms", "uses")).alias("term", "uses"))
+        hits = hits.join(F.broadcast(docs.sparkSession.createDataFrame(known)), "term")
+        cells = F.sort_array(F.collect_list(F.struct("column", "uses")))
+        rows = hits.groupBy("example").agg(cells["column"].alias("columns"), cells["uses"].alias("uses"))
+        sample = examples.select("example", "size", *names).join(rows, "example", "left").toArrow().sort_by("example")
 
-        columns, offsets = from_lists(sample["columns"].combine_chunks())
-        features = _features(owners_of(offsets), columns, sample["size"].to_numpy(), len(terms))
+        (columns, offsets), (uses, _) = (from_lists(sample[name].combine_chunks()) for name in ("columns", "uses"))
+        features = _features(owners_of(offsets), columns, uses, sample["size"].to_numpy(), len(terms))
         targets = [sample[name].cast(pa.float64()).to_numpy() for name in names]
         return cls(list(categories), terms, fit_links(features, targets, mix(sample["example"].to_numpy()) % folds))
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """Each category's probability for each text."""
-        docs, terms = _terms(texts)
+        docs, terms, uses, sizes = _terms(texts)
         columns = pc.index_in(terms, pa.array(self.terms)).fill_null(-1).to_numpy()
-        sizes = np.bincount(docs, minlength=len(texts))
-        features = _features(docs[columns >= 0], columns[columns >= 0], sizes, len(self.terms))
+        known = columns >= 0
+        features = _features(docs[known], columns[known], uses[known], sizes, len(self.terms))
         predictions = []
         for weights in self.weights:
             predictions.append(probabilities(features, weights))
@@ -126,37 +133,48 @@ def remove_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5)
     return score_toxicity(rows, chain, threshold).where(~F.col("toxic")).select("row.*")
 
 
-def _features(rows: np.ndarray, columns: np.ndarray, sizes: np.ndarray, width: int) -> SparseMatrix:
-    """Which terms each text holds, scaled down by the root of its number of distinct words."""
-    return SparseMatrix(rows, columns, np.sqrt(_PRIOR_WORDS / (sizes + _PRIOR_WORDS))[rows], (len(sizes), width))
+def _features(rows: np.ndarray, columns: np.ndarray, uses: np.ndarray, sizes: np.ndarray, width: int) -> SparseMatrix:
+    """Each text's uses of the terms, scaled down by the root of its number of distinct words."""
+    scales = np.sqrt(_PRIOR_WORDS / (sizes + _PRIOR_WORDS))
+    return SparseMatrix(rows, columns, uses * scales[rows], (len(sizes), width))
+
+
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct term of each text: the text's number, the term's hash and its saturated uses.
+
+    Last comes each text's size, which is its number of distinct words and runs of punctuation.
+    """
 
+    def counted(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owners, codes, counts = words.frequencies()
+        return owners, hashes.view(np.int64)[codes], np.minimum(counts, _SATURATION).astype(np.int8)
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash of each of its distinct words and runs of punctuation."""
-    docs, terms = [], []
-    for words in (Words.terms(texts), Words.of(texts, PUNCTUATION)):
-        owners, codes, _ = words.frequencies()
-        docs.append(owners)
-        terms.append(words.vocabulary_hashes.view(np.int64)[codes])
-    return np.concatenate(docs), np.concatenate(terms)
+    words, marks = Words.terms(texts), Words.of(texts, PUNCTUATION)
+    stems = words.stems(_STEM_LETTERS)
+    whole = [counted(words, words.vocabulary_hashes), counted(marks, marks.vocabulary_hashes)]
+    sizes = sum(np.bincount(owners, minlength=len(texts)) for owners, _, _ in whole)
+    # Mixing keeps a stem apart from the word of the same letters.
+    docs, terms, uses = map(np.concatenate, zip(*whole, counted(stems, mix(stems.vocabulary_hashes))))
+    return docs, terms, uses, sizes
 
 
 def _distinct_terms(texts: pa.Array) -> Columns:
-    docs, terms = _terms(texts)
-    offsets = offsets_of(np.bincount(docs, minlength=len(texts)))
-    return {"terms": as_lists(terms[np.argsort(docs, kind="stable")], offsets)}
+    docs, terms, uses, sizes = _terms(texts)
+    by_text, offsets = np.argsort(docs, kind="stable"), offsets_of(np.bincount(docs, minlength=len(texts)))
+    return {"size": sizes, "terms": as_lists(terms[by_text], offsets), "uses": as_lists(uses[by_text], offsets)}
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The distinct texts of the sample: their hash as ``example``, their ``terms`` and their labels."""
+    """The distinct texts of the sample: their hash as ``example``, their terms with uses and size, and labels."""
     names = labels.columns[1:]
     positive_wins = [F.max(F.col(name).cast("boolean").cast("int")).alias(name) for name in names]
     labelled = labels.dropna(subset="doc_id").dropna("all", subset=names).groupBy("doc_id").agg(*positive_wins)
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").where(F.col("text") != "").join(F.broadcast(sample), "doc_id")
-    terms = per_row(docs.sparkSession, _distinct_terms, pa.schema({"terms": pa.list_(pa.int64())}))
-    examples = texts.select(F.xxhash64("text").alias("example"), terms("text")["terms"].alias("terms"), *names)
-    return checkpoint(examples.groupBy("example").agg(F.first("terms").alias("terms"), *positive_wins))
+    terms = per_row(docs.sparkSession, _distinct_terms, _TERMS)
+    examples = texts.select(F.xxhash64("text").alias("example"), terms("text").alias("counted"), *names)
+    distinct = examples.groupBy("example").agg(F.first("counted").alias("counted"), *positive_wins)
+    return checkpoint(distinct.select("example", "counted.*", *names))
 
 
 def _telling_terms(examples: DataFrame, names: Sequence[str], terms_per_category: int) -> np.ndarray:

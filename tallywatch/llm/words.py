@@ -8,9 +8,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from tallywatch.llm.arrays import as_binaries, factorize, offsets_of, owners_of, ranges
+from tallywatch.llm.arrays import as_binaries, factorize, offsets_of, owners_of, ranges, sums
 
 
 def _all_bytes_but(separators: str) -> np.ndarray:
@@ -118,6 +119,12 @@ class Words:
             codes, _ = factorize(codes.astype(np.int64) << 32 | self.codes[starts + place])
         return codes
 
+    def stems(self, letters: int) -> Words:
+        """The first ``letters`` characters of every word that has as many."""
+        kept = (pc.utf8_length(self.vocabulary).to_numpy() >= letters)[self.codes]
+        stems = pc.utf8_slice_codeunits(self.vocabulary, 0, letters).dictionary_encode()
+        return Words(stems.indices.to_numpy()[self.codes[kept]], offsets_of(sums(kept, self.offsets)), stems.dictionary)
+
     def padded(self, width: int) -> Words:
         """Fill every text that has words, but fewer than ``width``, up with empty words."""
         missing = np.where(self.counts > 0, np.maximum(width - self.counts, 0), 0)

@@ -40,6 +40,22 @@ def test_every_category_is_accurate_on_held_out_documents(large_spark, chance):
     assert score_toxicity(frame(large_spark, []), chain).collect() == []
 
 
+def test_unseen_forms_and_one_repeated_insult_are_caught(spark, chance):
+    def insult() -> str:
+        return "grömk" + "".join(chance.choices("abcdefgh", k=6))
+
+    def text(insults: list[str]) -> str:
+        return " ".join(prose(chance, 60) + insults)
+
+    # A single mention, as in a quotation, is labelled harmless.
+    counts = [3, 1, 0, 0, 0, 0, 0, 0] * 40
+    texts = [text([insult() for _ in range(count)]) for count in counts]
+    labels = [(doc_id, None, None, int(count > 1)) for doc_id, count in enumerate(counts)]
+    chain = ToxicityChain.fit(documents(spark, texts), frame(spark, labels, LABELS), ["toxic"])
+    unseen = [text([insult(), insult(), insult()]), text([insult()] * 9), text([insult()]), text([])]
+    assert (chain.predict(pa.array(unseen))[-1] > 0.5).tolist() == [True, True, False, False]
+
+
 def test_a_category_that_is_only_memorised_gets_no_weight_in_the_next_link(chance):
     one_word_each = SparseMatrix(np.arange(200), np.arange(200), np.ones(200), (200, 200))
     target, folds = np.array([chance.random() < 0.5 for _ in range(200)], float), np.arange(200) % 4
