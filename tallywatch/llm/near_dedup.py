@@ -8,6 +8,10 @@ others, yet no step lists the pairs of a bucket:
    large, that is linear work and settles it.
 3. In the buckets that still span several components, the members outside the largest one are compared with
    all others. They are cut into blocks of bounded size, and each pair of blocks gives a link per member at most.
+
+A notice or template that many different documents carry fills buckets with members that are not similar, on which
+step 3 would spend time in the square of their number. Such a crowd is first thinned in linear time: counting which
+shingles another component holds too shows who cannot reach the threshold with anyone.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.components import lowest_reachable
-from tallywatch.llm.shingles import SKETCH, Similarity
+from tallywatch.llm.shingles import HASHED_SET, SKETCH, Similarity
 from tallywatch.llm.tasks import Columns, per_group, per_row
 from tallywatch.operators.joins import lookup
 from tallywatch.session import checkpoint
@@ -25,6 +29,8 @@ from tallywatch.session import checkpoint
 BLOCK_BYTES = 1 << 20
 # Short texts count as this long, which bounds the number of texts in a block.
 _LEAST_BYTES = 2048
+# Beyond this many blocks, counting a bucket's shingles costs less than pairing its blocks. The links are the same.
+_CROWDED_BLOCKS = 4
 
 _LINKS = pa.schema({"doc_id": pa.int64(), "component_id": pa.int64()})
 
@@ -88,8 +94,12 @@ def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -
 def _remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Links between the components that share a bucket."""
     weights = texts.groupBy("doc_id").agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))).alias("bytes"))
-    members = checkpoint(members.join(weights, "doc_id"))
-    members = lookup(members, checkpoint(_open_buckets(members, block_bytes)), ["bucket"], spread=["doc_id"])
+    members = members.join(weights, "doc_id").withColumn("party", F.col("component_id"))
+    members, buckets = _in_open_buckets(members, block_bytes)
+    crowded = F.col("other_blocks") > _CROWDED_BLOCKS
+    if not buckets.where(crowded).isEmpty():
+        thinned = _thinned(checkpoint(members.where(crowded)), texts, similarity)
+        members, _ = _in_open_buckets(members.where(~crowded).unionByName(thinned), block_bytes)
     tiles = members.select("doc_id", "component_id", "bucket", F.inline(_tiles_of_member()))
 
     def connect(tile: pa.RecordBatch) -> Columns:
@@ -100,16 +110,50 @@ def _remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarit
     return per_group(tiles.join(texts, "doc_id"), ["bucket", "low_block", "high_block"], connect, _LINKS)
 
 
+def _thinned(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of crowded buckets that may be similar to a member of another component.
+
+    Two sets of similarity t share at least t of the larger and 2t / (1 + t) of the smaller. A document that shares
+    less than the first with all other components together goes. Those that share less than the second cannot be
+    similar to each other, and form the party null.
+    """
+    hashed_set = per_row(crowd.sparkSession, similarity.hashed_set, HASHED_SET)
+    sets = texts.join(crowd.select("doc_id", "component_id").distinct(), "doc_id")
+    sets = checkpoint(sets.select("doc_id", "component_id", hashed_set("text")["shingles"].alias("shingles")))
+    shingle = F.explode("shingles").alias("shingle")
+    holders = sets.select(F.col("component_id").alias("doc_id"), shingle)
+    in_several = checkpoint(_lowest_of_several(holders, "shingle", "holder"))
+
+    uses = sets.select("doc_id", F.xxhash64("shingles").alias("set"), "shingles").select("doc_id", "set", shingle)
+    uses = lookup(uses, in_several, ["shingle"], "left", ["doc_id"])
+    shared, size, percent = F.count("holder"), F.count("*"), similarity.percent
+    roles = uses.groupBy("doc_id", "set").agg(
+        (100 * shared >= percent * size).alias("as_larger"),
+        ((100 + percent) * shared >= 2 * percent * size).alias("as_smaller"),
+    )
+    roles = roles.where("as_larger").groupBy("doc_id").agg(F.bool_or("as_smaller").alias("as_smaller"))
+    party = F.when(F.col("as_smaller"), F.col("party"))
+    return crowd.join(roles, "doc_id").withColumn("party", party).drop("as_smaller")
+
+
+def _in_open_buckets(members: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The members of the open buckets, each with its bucket's columns, and those buckets."""
+    members = checkpoint(members.select("doc_id", "component_id", "party", "bucket", "bytes"))
+    buckets = checkpoint(_open_buckets(members, block_bytes))
+    return lookup(members, buckets, ["bucket"], spread=["doc_id"]), buckets
+
+
 def _open_buckets(members: DataFrame, block_bytes: int) -> DataFrame:
-    """The buckets with several components: the largest as ``core``, and how many blocks it and the rest take.
+    """The buckets with several parties: the largest as ``core``, and how many blocks it and the rest take.
 
-    Similar texts meet in many bands, so of buckets with the very same members one is enough.
+    A party is a set of members that need not be compared with each other, such as a component. Similar texts
+    meet in many bands, so of buckets with the very same members one is enough.
     """
-    parts = members.groupBy("bucket", "component_id").agg(
+    parts = members.groupBy("bucket", "party").agg(
         F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
     )
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("bytes", "component_id"))["component_id"].alias("core"),
+        F.max(F.struct("bytes", "party"))["party"].alias("core"),
         F.ceil(F.max("bytes") / block_bytes).alias("core_blocks"),
         F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("other_blocks"),
         F.bit_xor("members").alias("members"),
@@ -121,7 +165,7 @@ def _open_buckets(members: DataFrame, block_bytes: int) -> DataFrame:
 def _tiles_of_member() -> Column:
     """The pairs of blocks that a member belongs to. Blocks of the core are numbered last and never paired."""
     others, cores, point = F.col("other_blocks"), F.col("core_blocks"), F.xxhash64("doc_id")
-    in_core = F.col("component_id") == F.col("core")
+    in_core = F.col("party").eqNullSafe(F.col("core"))
     own = F.when(in_core, others + F.pmod(point, cores)).otherwise(F.pmod(point, others))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(in_core, others).otherwise(others + cores) - 1), own)
 

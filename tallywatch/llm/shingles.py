@@ -13,6 +13,7 @@ from tallywatch.llm.tasks import Columns
 from tallywatch.llm.words import Words
 
 SKETCH = pa.schema({"n_shingles": pa.int64(), "digest": pa.binary(), "buckets": pa.list_(pa.int64())})
+HASHED_SET = pa.schema({"shingles": pa.list_(pa.int64())})
 
 _SHINGLES_PER_PRODUCT = 4096
 
@@ -40,10 +41,7 @@ class Similarity:
 
     def sketch(self, texts: pa.Array) -> Columns:
         """Of each text's set: the size, a 128-bit digest, and one bucket per band unless it is empty."""
-        words, starts = self._shingles(texts)
-        hashes, owners = window_hashes(words.hashes, starts, self.shingle_words), words.owners[starts]
-        _, distinct = factorize(hashes + mix(owners))
-        hashes, sizes = hashes[distinct], np.bincount(owners[distinct], minlength=len(texts))
+        hashes, sizes = self._hashed_sets(texts)
         offsets = offsets_of(sizes)
         digests = np.column_stack([sums(hashes, offsets), sums(mix(hashes), offsets)])
 
@@ -57,6 +55,11 @@ class Similarity:
             "buckets": as_lists(buckets.T.astype(np.int64).ravel(), offsets_of((sizes > 0) * self.bands)),
         }
 
+    def hashed_set(self, texts: pa.Array) -> Columns:
+        """The 64-bit hashes of each text's ``shingles``."""
+        hashes, sizes = self._hashed_sets(texts)
+        return {"shingles": as_lists(hashes.view(np.int64), offsets_of(sizes))}
+
     def compare_pairs(self, left: pa.Array, right: pa.Array) -> Columns:
         """Whether the two texts of each row are ``similar``."""
         pairs = len(left)
@@ -94,6 +97,13 @@ class Similarity:
         words = Words.of(pc.ascii_lower(texts)).padded(self.shingle_words)
         return words, words.window_starts(self.shingle_words)
 
+    def _hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all sets, one after the other, and the size of each."""
+        words, starts = self._shingles(texts)
+        hashes, owners = window_hashes(words.hashes, starts, self.shingle_words), words.owners[starts]
+        _, distinct = factorize(hashes + mix(owners))
+        return hashes[distinct], np.bincount(owners[distinct], minlength=len(texts))
+
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(text, shingle) for the full sets, with shingles numbered by their words instead of hashed."""
         words, starts = self._shingles(texts)

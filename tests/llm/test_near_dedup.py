@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallywatch.llm import near_dedup
 from tallywatch.llm.arrays import mix
 from tallywatch.llm.components import lowest_reachable
 from tallywatch.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tallywatch.llm.shingles import Similarity, min_max_signatures
+from tallywatch.llm.tasks import per_group
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, frame, prose, words_of
 
 
@@ -82,6 +84,30 @@ def test_links_behind_an_unrelated_pivot_are_found_across_blocks(spark, chance):
     assert [found[number].component_id for number in range(24)] == components_of(24, links)
 
 
+def test_a_crowd_behind_one_notice_is_thinned_without_losing_a_link(large_spark, monkeypatch):
+    def text(owner: int, own_words: int) -> str:
+        return " ".join([*(f"notice{n}" for n in range(100)), *(f"own{owner}x{n}" for n in range(own_words))])
+
+    # The notice is 83% of some texts and 71% of the others; the last eight are shortened copies.
+    texts = [text(owner, 20 + 20 * (owner % 2)) for owner in range(300)]
+    texts += [text(owner, 14 + 14 * (owner % 2)) for owner in range(100, 108)]
+    similarity = Similarity(shingle_words=1, bands=2, rows_per_band=1)
+    buckets = [set(row) for row in similarity.sketch(pa.array(texts))["buckets"].to_pylist()]
+    links = [(a, b) for a, b in similar_pairs([shingle_set(text, 1) for text in texts]) if buckets[a] & buckets[b]]
+    assert len(links) > 4
+
+    compared = []
+
+    def counting(rows, *arguments):
+        compared.append(rows.count())
+        return per_group(rows, *arguments)
+
+    monkeypatch.setattr(near_dedup, "per_group", counting)
+    found = by_id(near_duplicates(documents(large_spark, texts), similarity, block_bytes=16_384))
+    assert [found[number].component_id for number in range(len(texts))] == components_of(len(texts), links)
+    assert sum(compared) < 4 * len(texts), "pairing all blocks would read each text some fifty times"
+
+
 def test_a_block_connects_through_chains_and_groups():
     texts = ["a b c d e", "a b c d e f", "a b c d e f g", "x y z", "x y z", None, None]
     lowest = Similarity(shingle_words=1).connect(pa.array(texts), np.array([9, 8, 7, 5, 6, 1, 2]))
