@@ -1,6 +1,6 @@
 """Replacing personal data with surrogates, in Spark's own expressions only.
 
-Names, e-mail and IPv4 addresses, telephone, card and social security numbers, and secrets get stand-ins of
+Names, e-mail, IP and MAC addresses, telephone, card, bank and social security numbers, and secrets get stand-ins of
 the same kind, gender, script and format. An entity has the same stand-in throughout the corpus, however it is
 written. No two entities share one, and none is given the value of another entity of the corpus.
 

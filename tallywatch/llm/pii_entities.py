@@ -29,6 +29,7 @@ TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}"
 _ADDRESS_CHARACTER = r"\p{Lu}\p{Ll}\d"
 SECRET_PREFIX = (
     r"""(?:(?i:token|secret|password|passwd|api[_-]?key)["']? {0,3}[:=] {0,3}["']?|AKIA|ASIA|gh[pousr]_|sk-)"""
@@ -40,6 +41,11 @@ FORMS = {
     rf"(?:[{_ADDRESS_CHARACTER}-]{{1,63}}\.){{1,8}}[\p{{Lu}}\p{{Ll}}]{{2,24}}",
     "secret": rf"(?:AKIA|ASIA)[A-Z\d]{{16}}|{SECRET_PREFIX}(?=[\w/+-]{{0,255}}\d)[\w/+-]{{8,256}}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
+    "mac": rf"(?<!\p{{XDigit}}{{2}}:)\p{{XDigit}}{{2}}(?::\p{{XDigit}}{{2}}){{5}}(?!:\p{{XDigit}}){_CLOSES}",
+    # Global, unique local and link-local addresses; others, such as the loopback, identify nobody.
+    "ipv6": r"(?:[23]\p{XDigit}{3}|(?i:f[cd])\p{XDigit}{2}|(?i:fe80))"
+    rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}){_CLOSES}",
+    "iban": rf"[A-Z]{{2}}\d\d ?[A-Z\d]{{4}}(?: ?(?=[A-Z]{{0,3}}\d)[A-Z\d]{{4}}){{2,6}}(?: ?\d{{1,3}})?{_CLOSES}",
     "card": r"(?<!\d\.)(?:[2-6]\d{12,18}|\d{16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}(?!\d)",
     "phone": r"(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14})(?!\d)",
@@ -74,16 +80,17 @@ def mention_pattern(text: Column, names: Names) -> Column:
     capital = rf"(?=\p{{Lu}}){_OPENS}"
     lead = rf"{capital}(?:{names.given}|(?:{'|'.join(TITLES)})\.?(?= ))"
     families = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"{lead} (?=({_CAPITALISED}){_CLOSES})"), 1))
-    numbers = "|".join(form for kind, form in FORMS.items() if kind not in ("email", "secret"))
+    numbers = "|".join(FORMS[kind] for kind in ("ip", "card", "ssn", "phone"))
     alternatives = F.concat_ws(
         "|",
         F.when(text.contains("@"), FORMS["email"]),
-        F.lit(rf"{FORMS['secret']}|(?=[\d+(])(?:{numbers})|{capital}(?:{names.given}"),
+        F.when(text.contains(":"), f"{FORMS['mac']}|{FORMS['ipv6']}"),
+        F.lit(rf"{FORMS['secret']}|(?=[\d+(])(?:{numbers})|{capital}(?:{FORMS['iban']}|{names.given}"),
         # In descending order a double name comes before its first half.
         F.sort_array(families, asc=False),
     )
     pattern = F.concat(F.lit(rf"(?<![{_ADDRESS_CHARACTER}])(?:"), alternatives, F.lit(f"){_CLOSES})"))
-    return F.when(text.rlike(rf"[\d@]|AKIA|ASIA|{lead}"), pattern)
+    return F.when(text.rlike(rf"[\d@:]|AKIA|ASIA|{lead}"), pattern)
 
 
 def entity_of(mention: Column, names: Names) -> Column:
@@ -99,6 +106,7 @@ def entity_of(mention: Column, names: Names) -> Column:
         value = (
             F.when(kind == "phone", F.right(digits, F.lit(PHONE_DIGITS)))
             .when(kind.isin("card", "ssn"), digits)
+            .when(kind == "iban", F.replace(mention, F.lit(" ")))
             .when(kind == "secret", F.regexp_replace(mention, f"^{SECRET_PREFIX}+", ""))
             .otherwise(F.lower(mention))
         )

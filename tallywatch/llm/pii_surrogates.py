@@ -77,13 +77,15 @@ def surrogate_of(entity: Column, attempt: Column, key: str) -> Column:
     """A stand-in for the entity's ``value``, which only the key, the entity and the attempt decide."""
     kind, value = entity["kind"], entity["value"]
     extra = F.greatest(attempt - ATTEMPTS_IN_FORM + 1, F.lit(0))
-    template = F.concat(F.repeat(F.lit("0"), extra), value)
+    padding = F.repeat(F.lit("0"), extra)
+    template = F.concat(padding, value)
 
     def draw(seed: Column) -> Column:
         return (
             F.when(kind == "email", _email(template, seed, key))
             .when(kind == "ip", _address(value, seed, extra))
             .when(kind == "card", _card(template, seed))
+            .when(kind == "iban", _iban(F.concat(value, padding), seed))
             .when(kind.endswith("_name"), _name(kind, value, seed, attempt))
             .otherwise(_same_shape(template, seed))
         )
@@ -97,6 +99,7 @@ def written_like(mention: Column, entity: Column, surrogate: Column) -> Column:
     return (
         F.when(kind.isin("phone", "card", "ssn"), _in_layout(mention, length, surrogate))
         .when(kind == "secret", F.concat(F.left(mention, F.length(mention) - length), surrogate))
+        .when((kind == "iban") & mention.contains(" "), F.regexp_replace(surrogate, "(.{4})(?=.)", "$1 "))
         .when(kind.endswith("_name"), F.initcap(surrogate))
         .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(surrogate)
@@ -127,7 +130,7 @@ def _same_shape(value: Column, seed: Column) -> Column:
     def replace_all(hexadecimal: Column) -> Column:
         return F.array_join(F.transform(F.split(value, ""), lambda char, place: replace(char, place, hexadecimal)), "")
 
-    return bind(value.rlike(r"^\p{XDigit}{16,}$"), replace_all)
+    return bind(value.rlike(r"^(?:\p{XDigit}{16,}|\p{XDigit}++:[\p{XDigit}:]+)$"), replace_all)
 
 
 def _email(address: Column, seed: Column, key: str) -> Column:
@@ -167,6 +170,21 @@ def _card(number: Column, seed: Column) -> Column:
     return bind(F.concat(F.left(number, F.lit(1)), _same_shape(middle, seed)), with_check_digit)
 
 
+def _iban(number: Column, seed: Column) -> Column:
+    """A bank account of the same country and layout, whose check digits hold modulo 97."""
+
+    def with_check_digits(account: Column) -> Column:
+        def shifted_in(so_far: Column, value: Column) -> Column:
+            return (so_far * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+        country = F.left(number, F.lit(2))
+        values = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda char: F.conv(char, 36, 10))
+        check = 98 - F.reduce(values.cast("array<int>"), F.lit(0), shifted_in)
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+    return bind(_same_shape(F.substr(number, F.lit(5)), seed), with_check_digits)
+
+
 def _name(kind: Column, name: Column, seed: Column, attempt: Column) -> Column:
     """Syllables and an ending in the name's script. Every second collision adds a syllable."""
 
