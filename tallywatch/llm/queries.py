@@ -47,12 +47,16 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tokens(folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack documents by language into sequences of 2,048 tokens, and give each piece's place and checksum."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Pack documents by language into sequences of 2,048 tokens."""
     encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"), end_id=1)
-    pieces = pack_documents(docs, encoder, capacity=2048, together=["lang"] if "lang" in docs.columns else [])
+    return pack_documents(docs, encoder, capacity=2048, together=["lang"] if "lang" in docs.columns else [])
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The place and checksum of each of the :func:`packed_pieces`."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return packed_pieces(docs).select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
