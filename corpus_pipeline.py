@@ -5,24 +5,31 @@ return the columns they were given. Null and empty texts pass every filter and a
 rows without a ``doc_id``, or with a repeated one, are treated as each operator describes. No rows give no rows.
 
     spark-submit --py-files tallywatch.zip corpus_pipeline.py DATA_DIR OUTPUT_DIR
+
+The command keeps each stage's documents in ``OUTPUT_DIR`` and ends with ``sequences``, the token ids that a
+trainer reads. Started again, it goes on after the last stage that was completed.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.llm.decontamination import remove_contaminated
 from tallywatch.llm.near_dedup import drop_near_duplicates
+from tallywatch.llm.packing import training_sequences
 from tallywatch.llm.pii import replace_personal_data
-from tallywatch.llm.queries import packing_plan, surrogate_key, table, toxicity_chain
+from tallywatch.llm.queries import packed_pieces, packing_plan, surrogate_key, table, toxicity_chain
 from tallywatch.llm.shingles import Similarity
 from tallywatch.llm.toxicity import remove_toxic
 from tallywatch.session import build_session
 from tallywatch.sources.folder import Folder
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn toxicity from the labelled ones among the documents, and drop those that it rejects."""
@@ -65,11 +72,31 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back from there."""
-    folder = Folder.scratch(spark)
-    docs = table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet((folder / name).path)
-        docs = spark.read.parquet((folder / name).path)
+    return _apply(STAGES, data_dir, Folder.scratch(spark))
+
+
+def build_sequences(data_dir: str, output: Folder) -> DataFrame:
+    """As :func:`run`, but into ``output``, and with the last stage's pieces joined into rows of token ids."""
+
+    def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        return training_sequences(packed_pieces(docs))
+
+    return _apply([*STAGES[:-1], ("sequences", sequences)], data_dir, output)
+
+
+def _apply(stages: Sequence[Stage], data_dir: str, folder: Folder) -> DataFrame:
+    """Run the stages whose result ``folder`` lacks. A result appears whole or not at all."""
+    spark = folder.spark
+    docs, origin = table(spark, data_dir, "documents"), {"data_dir": Folder(spark, data_dir).uri}
+    for name, stage in stages:
+        result = folder / name
+        if not result.exists():
+            with result.publishing() as staged:
+                stage(spark, docs, data_dir).write.parquet(staged.path)
+                staged.write_note(origin)
+        elif result.read_note() != origin:
+            raise FileExistsError(f"{result.path} was not made from {data_dir}")
+        docs = spark.read.parquet(result.path)
     return docs
 
 
@@ -77,9 +104,9 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output_dir", help="new folder for the pieces")
+    parser.add_argument("output_dir", help="folder for each stage's documents and the sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    build_sequences(arguments.data_dir, Folder(build_session(), arguments.output_dir))
 
 
 if __name__ == "__main__":
