@@ -2,10 +2,14 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallywatch.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, prose
 
 TABLES = {
@@ -62,5 +66,29 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path, chance, monkey
     assert packed == Counter(row[0] for row in given["packing"].elements())
 
 
+def test_a_broken_off_build_goes_on_after_its_last_whole_stage(folder, tmp_path, tmp_path_factory, monkeypatch):
+    data_dir, calls = write_dataset(tmp_path, documents=[(1, "good words"), (2, "bad words")]), []
+
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.where("doc_id = 1")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise ConnectionError
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.build_sequences(data_dir, folder / "out")
+    [sequence] = corpus_pipeline.build_sequences(data_dir, folder / "out").collect()
+    assert calls == ["first", "second", "second"]
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*tokenizer.encode("good words").ids, 1]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.build_sequences(write_dataset(tmp_path_factory.mktemp("other")), folder / "out")
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_dataset(tmp_path)).collect() == []
