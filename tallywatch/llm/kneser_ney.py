@@ -14,6 +14,8 @@ from tallywatch.llm.arrays import mix
 
 # Below the lowest order, all of this many characters are equally likely.
 ALPHABET = 1 << 16
+# For an order that has too few rare n-grams to estimate its own.
+DEFAULT_DISCOUNT = 0.75
 
 
 def row_hashes(grams: np.ndarray) -> np.ndarray:
@@ -33,6 +35,8 @@ class HashArray:
 
     def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
         """The number of each wanted hash, or ``default``."""
+        if not len(self.hashes):
+            return np.full(len(wanted), default, self.values.dtype)
         places = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
         return np.where(self.hashes[places] == wanted, self.values[places], default)
 
@@ -70,7 +74,7 @@ class CharacterModel:
         for level in levels_of(grams):
             counts = np.bincount(level.from_above, counts)
             once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = once / (once + 2 * twice) if once and twice else 0.75
+            discount = once / (once + 2 * twice) if once and twice else DEFAULT_DISCOUNT
             contexts, context_of = np.unique(level.context_hashes, return_inverse=True)
             totals = np.bincount(context_of, counts)
             discounted.append(HashArray(level.hashes, ((counts - discount) / totals[context_of]).astype(np.float32)))

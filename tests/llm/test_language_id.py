@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.llm.kneser_ney import ALPHABET, CharacterModel, levels_of
 from tallywatch.llm.language_id import LanguageModels, identify_language
-from tests.llm.corpus import SYLLABLES, documents, frame, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, frame, prose
 
 
 def samples(chance, count: int, languages=("aa", "bb")) -> list[tuple[int, str, str]]:
@@ -68,6 +68,37 @@ def test_a_bounded_model_keeps_small_languages_and_ties_go_to_the_first(spark, c
     assert predicted["score"][2] == pytest.approx(0.5, abs=0.01)
 
 
+@pytest.mark.parametrize(("order", "max_grams"), [(4, 300), (2, 1)])
+def test_the_broadcast_limit_changes_no_result(large_spark, chance, order, max_grams):
+    training = frame(large_spark, [*samples(chance, 300) * 2, (None, "𐐨𐐩 漢字 e\u0301", "dd"), (None, "123", "zz")])
+    whole = LanguageModels.fit(training, order, rejection_rate=0.2)
+    split = LanguageModels.fit(training, order, max_grams, rejection_rate=0.2)
+    assert (split.languages, split.sharpness) == (whole.languages, whole.sharpness)
+    assert split.limits == pytest.approx(whole.limits, rel=1e-12)
+    assert sum(len(part.hashes) for model in split.models for part in [*model.discounted, *model.backoff]) <= max_grams
+
+    texts = [*ODD_TEXTS, "𐐨𐐩𐐨 字", *(text for _, text, _ in samples(chance, 60, list(SYLLABLES)))]
+    docs = documents(large_spark, texts + ["kita einber"] * 200 + [None] * 50)
+    docs = docs.withColumns({name: F.lit("own") for name in ("score", "digest", "verdict")})
+    expected, found = by_id(identify_language(docs, whole)), identify_language(docs, split).collect()
+    assert sorted(row.doc_id for row in found) == sorted(expected)
+    for row in found:
+        wanted = expected[row.doc_id].asDict()
+        numbers = {name: pytest.approx(value, rel=1e-9) for name, value in wanted.items() if isinstance(value, float)}
+        assert row.asDict() == wanted | numbers
+
+
+def test_a_language_of_only_rare_n_grams_is_learned(spark, chance):
+    # A made-up language with so many characters that hardly any n-gram comes twice.
+    texts = ["".join(chr(0x4E00 + chance.randrange(300)) for _ in range(40)) for _ in range(60)]
+    training = samples(chance, 200) + [(None, text, "zz") for text in texts[10:]]
+    models = LanguageModels.fit(frame(spark, training), max_grams=200)
+    assert models.languages == ["aa", "bb", "zz"]
+    assert [row.lang_pred for row in identify_language(documents(spark, texts[:10]), models).collect()] == ["zz"] * 10
+    assert [row.lang_pred for row in identify_language(documents(spark, [None, "12"]), models).collect()] == ["und"] * 2
+    assert identify_language(frame(spark, []), models).collect() == []
+
+
 def test_empty_tables(spark):
     models = LanguageModels.fit(frame(spark, []))
     assert identify_language(documents(spark, ["text"]), models).first().lang_pred == "und"
