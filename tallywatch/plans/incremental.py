rollup_incremental_merge: stop rereading the ledger and the table

Symptom: Loading the rollup and refreshing it once read 48.6 million rows for a ledger of 4.5 million postings.
Evidence: The refresh alone scanned the ledger six times: for the newest stamp, for its edge, and twice each for busy accounts and sums. The outcomes then read the whole table before and after the merge and shuffled 327 MB.
Fix: A refresh, of the baselines too, reads what landed since the last one once and works from a checkpoint of it. Outcomes come from joining the old table to the rows that were upserted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1284 -> 724 s, shuffle 7.34 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 3.38 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4650 -> 3647 s, shuffle 44.36 -> 27.69 GB, spill 0.00 -> 0.00 GB, read 38.25 -> 20.16 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 1062 -> 1104 s, shuffle 7.13 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 3.29 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -49,9 +49,10 @@ class _Advance:
         self.ledger = ledger
         self.old = note and Coverage(*map(datetime.fromisoformat, note["coverage"]))
         loaded_through = wanted.loaded_through
+        self._recent = self._landed_since_last_refresh(loaded_through) if self.old else ledger.postings
         if loaded_through is None:
             known = self.old.loaded_through if self.old else datetime.min
-            later = ledger.postings.where(F.col("loaded_at") > at(known))
+            later = self._recent.where(F.col("loaded_at") > at(known))
             loaded_through = later.agg(F.max("loaded_at")).first()[0] or known
         self.new = Coverage(wanted.since, loaded_through)
         if self.old and (self.new.since < self.old.since or loaded_through < self.old.loaded_through):
@@ -59,24 +60,30 @@ class _Advance:
 
         edges = BatchTable(table.folder / "_edges", _EDGE)
         self.label = edges.next_label()
-        edges.append(self._landed(F.col("loaded_at") == at(loaded_through)), self.label)
+        edges.append(self._recent.where(F.col("loaded_at") == at(loaded_through)), self.label)
         self._old_edge, self._new_edge = note and edges.read(note["label"]), edges.read(self.label)
 
     def _landed(self, condition: Column) -> DataFrame:
         return conformed(self.ledger.postings.where(condition), _EDGE)
 
+    def _landed_since_last_refresh(self, through: datetime | None) -> DataFrame:
+        """The postings from the old stamp on, read once for the new stamp, its edge and all that enters."""
+        recent = F.col("loaded_at") >= at(self.old.loaded_through)
+        if through is not None:
+            recent &= F.col("loaded_at") <= at(through)
+        return checkpoint(self._landed(recent))
+
     def _seen(self, coverage: Coverage, edge: DataFrame) -> DataFrame:
         """The postings that had landed when the refresh to ``coverage`` kept its ``edge``."""
         return self._landed(F.col("loaded_at") < at(coverage.loaded_through)).union(edge)
 
     def entering(self) -> DataFrame:
         """The postings that are covered now and were not before."""
-        seen = self._seen(self.new, self._new_edge)
-        if self.old:
-            stamp = at(self.old.loaded_through)
-            stragglers = seen.where(F.col("loaded_at") == stamp).exceptAll(self._old_edge)
-            seen = seen.where(F.col("loaded_at") > stamp).union(stragglers)
-        return seen.where(covered_by(self.new))
+        if not self.old:
+            return self._seen(self.new, self._new_edge).where(covered_by(self.new))
+        stamp = at(self.old.loaded_through)
+        stragglers = self._recent.where(F.col("loaded_at") == stamp).exceptAll(self._old_edge)
+        return self._recent.where(F.col("loaded_at") > stamp).union(stragglers).where(covered_by(self.new))
 
     def leaving(self) -> DataFrame:
         """The postings that were covered and no longer are."""
@@ -114,13 +121,14 @@ def refresh_rollup(table: KeyedTable, ledger: Ledger, coverage: Coverage) -> Dat
         .when(merged.isNotNull(), "updated")
         .otherwise("kept")
     )
+    # A row that was neither upserted nor expired is as it was, so the table need not be read a second time.
+    amount = F.when(~is_expired, F.coalesce(merged, old_amount))
+    old = before.withColumnRenamed("amount", "old_amount")
+    new = table.upserted(step.label).withColumnRenamed("amount", "merged")
     return (
-        before.withColumnRenamed("amount", "old_amount")
-        .unionByName(table.read(), allowMissingColumns=True)
-        .unionByName(arrivals.withColumnRenamed("amount", "merged"), allowMissingColumns=True)
-        .groupBy(*ROLLUP_KEY)
-        .agg(*(F.max(name).alias(name) for name in ("old_amount", "amount", "merged")))
-        .select(*ROLLUP_KEY, "old_amount", "amount", outcome.alias("outcome"))
+        old.join(new, [old[key].eqNullSafe(new[key]) for key in ROLLUP_KEY], "full")
+        .select(*(F.coalesce(old[key], new[key]).alias(key) for key in ROLLUP_KEY), old_amount, merged)
+        .select(*ROLLUP_KEY, old_amount, amount.alias("amount"), outcome.alias("outcome"))
     )
 
 

@@ -152,6 +152,11 @@ class KeyedTable:
         """The current rows of one day."""
         return self._current({part: versions for part, versions in self._live().items() if part == day.isoformat()})
 
+    def upserted(self, label: str) -> DataFrame:
+        """The rows that the upsert ``label`` inserted or replaced. Its version must not have been cleared away."""
+        by_label = {version.partition("-")[2]: version for version in self._versions.labels()}
+        return self._versions.read(by_label[label]).where(~F.col("deleted")).select(*self.schema.names)
+
     def _current(self, parts: _Parts, matching: DataFrame | None = None) -> DataFrame:
         if not parts:
             return no_rows(self.folder.spark, self.schema)

@@ -6,12 +6,13 @@ import io
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +78,18 @@ def nodes(plan: str, kind: str) -> list[str]:
     return [node for node in plan.split("\n\n") if re.match(rf"\s*\(\d+\) {kind}\b", node)]
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that goes up by one whenever one of them is read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest task of their last stage gets."""
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())

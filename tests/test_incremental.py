@@ -1,5 +1,6 @@
 """Merged tables equal a rebuild, however often a merge is stopped or repeated."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -11,9 +12,10 @@ from tallywatch.operators.rollup import roll_up
 from tallywatch.plans.cases import CaseBook, ReportedPostings
 from tallywatch.plans.incremental import baseline_table, refresh_baselines, refresh_rollup, rollup_table
 from tallywatch.queries.history import ANOMALY_CASE_MERGE_SQL
+from tallywatch.sources.folder import Folder
 from tests import datasets
 from tests.builders import RUN, ledger_of, one_anomaly_each, posting, stopped_before, stored_anomaly, table, values
-from tests.compare import assert_matches_sql, assert_same_rows, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, counting_reads, nodes, plan_of, tuples
 
 EARLIER = Coverage(datetime(2022, 6, 1), datetime(2023, 12, 1))
 NOW = Coverage(RUN.since)
@@ -55,6 +57,52 @@ def test_postings_that_land_late_with_the_newest_stamp_count_once(spark, folder,
         assert_same_rows(stored.read(), rebuild(ledger_of(spark, postings).since(coverage.since)))
 
 
+@pytest.mark.parametrize(
+    "open_table, refresh, passes", [(rollup_table, refresh_rollup, 1), (baseline_table, refresh_baselines, 2)]
+)
+def test_a_refresh_reads_the_ledger_once_for_all_that_enters(large_spark, tmp_path, open_table, refresh, passes):
+    ledger = ledger_of(large_spark, [posting(1, 5, "2023-06-01"), posting(1, 7), posting(2, 9)])
+    stored = open_table(Folder(large_spark, str(tmp_path)))
+    refresh(stored, ledger, EARLIER)
+    postings, read = counting_reads(ledger.postings)
+    refresh(stored, replace(ledger, postings=postings), NOW).collect()
+    assert read.value == 3 * passes
+
+
+@pytest.mark.parametrize("max_versions", [1, 16])
+def test_outcomes_come_from_the_old_and_the_upserted_rows_alone(spark, folder, max_versions):
+    late = {"loaded_at": "2024-01-10"}
+    postings = [
+        posting(1, 1, "2022-07-01"),
+        posting(1, 2, "2023-03-02 08:00"),
+        posting(1, 3, "2023-03-02 10:00"),
+        *[posting(2, 4, "2023-06-01", accountnumber=None)] * 2,
+        posting(2, 5, "2023-06-01", accountnumber=None, **late),
+        posting(1, 6, "2023-07-01"),
+        posting(1, None, "2023-07-01", **late),
+        posting(2, 7, "2023-06-01", accountnumber="", **late),
+        posting(None, 8),
+        posting(1, 9, None),
+    ]
+    ledger = ledger_of(spark, postings, [(1, "Cash"), (2, None), (2, None), (None, "No id")])
+    stored = replace(rollup_table(folder), max_versions=max_versions)
+    assert values(refresh_rollup(stored, ledger, EARLIER), "outcome") == ["inserted"] * 5
+
+    outcomes = refresh_rollup(stored, ledger, NOW)
+    plan = plan_of(outcomes)
+    assert len(nodes(plan, "Scan")) == 2 and not nodes(plan, "Window")
+    assert outcomes.orderBy("dtmdate", "accountnumber").select("old_amount", "amount", "outcome").collect() == [
+        (1, None, "expired"),
+        (2, None, "expired"),
+        (3, 3, "kept"),
+        (16, 26, "updated"),
+        (None, 14, "inserted"),
+        (6, 6, "updated"),
+    ]
+    assert_same_rows(outcomes.where("outcome <> 'expired'").drop("old_amount", "outcome"), stored.read())
+    assert values(refresh_rollup(stored, ledger, NOW), "outcome") == ["kept"] * 4
+
+
 def test_cases_do_not_depend_on_the_order_cutting_or_repetition_of_merges(spark, folder, dataset_dir):
     history, book = table(spark, schemas.HISTORY, datasets.awkward()["anomaly_history"]), CaseBook(folder)
     book.merge(history.where((F.month("detection_date") == 2) & (F.col("anomaly_id") % 2 == 0)))
