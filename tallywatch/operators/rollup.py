stream_ledger_rollup: read and sum each delivery only once

Symptom: Streaming 4.5 million postings into the rollup read 23.6 million rows and shuffled 478 MB.
Evidence: Each delivery was scanned twice, for its busy accounts and for its sums. Sums of days not yet stored were then grouped again in the merge, and reading the table ranked all 2.3 million rows (116 MB) although three quarters lay in days written once.
Fix: Busy accounts are counted on a checkpoint of the delivery's sums. Tables laid out by day group and rank again only the days that several upserts share.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 734 -> 731 s, shuffle 5.29 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.70 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3550 -> 2807 s, shuffle 31.94 -> 20.44 GB, spill 0.00 -> 0.00 GB, read 21.64 -> 15.81 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 931 -> 665 s, shuffle 5.14 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.61 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -12,6 +12,7 @@ from tallywatch.functions.text import count_text, fixed_width, money_text
 from tallywatch.operators.ledger import Ledger
 from tallywatch.operators.ordering import first_rows
 from tallywatch.schemas import LONG, NET_TOTAL, TEXT, TIME, schema
+from tallywatch.session import checkpoint
 
 ROLLUP_KEY = ("accountid", "accountnumber", "account", "dtmdate")
 ROLLUP = schema(accountid=LONG, accountnumber=TEXT, account=TEXT, dtmdate=TIME, amount=NET_TOTAL)
@@ -21,11 +22,18 @@ HEALTH_ROWS = 5
 NAME_WIDTH = 30
 
 
-def roll_up(ledger: Ledger) -> DataFrame:
-    """Sum all of ``ledger``'s postings. Names are joined to the sums, so they are never shuffled per row."""
+def roll_up(ledger: Ledger, read_once: bool = False) -> DataFrame:
+    """Sum all of ``ledger``'s postings. Names are joined to the sums, so they are never shuffled per row.
+
+    If that join has to be salted, finding the busy accounts takes a second pass over the postings. With
+    ``read_once`` the sums are stored at once, and the accounts are counted on them instead.
+    """
     sums = ledger.postings.groupBy("accountid", "accountnumber", "dtmdate").agg(
         F.sum("amount").alias("amount")
     )
+    if read_once and not ledger.catalogue.size.fits_broadcast(sums.sparkSession):
+        sums = checkpoint(sums)
+        ledger = Ledger(sums, ledger.catalogue)
     names = ledger.catalogue.names.groupBy("accountid", "account").agg(F.count("*").alias("copies"))
     amount = (F.col("amount") * F.col("copies")).cast(NET_TOTAL)
     return ledger.attach(sums, names).select(*ROLLUP_KEY, amount.alias("amount"))

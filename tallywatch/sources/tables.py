@@ -143,6 +143,11 @@ class KeyedTable:
         is small enough for Spark to broadcast a usual delivery's worth, so that they are scanned but not shuffled.
         """
         live = self._live()
+        revised = {part: versions for part, versions in live.items() if len(versions) > 1}
+        if matching is None and 0 < len(revised) < len(live):
+            # A part with one version holds each key once, so only the others are shuffled to find the latest rows.
+            written_once = {part: versions for part, versions in live.items() if part not in revised}
+            return self._current(revised).union(self._current(written_once))
         if matching is not None and self.dated_by and live:
             touched = {row[0] for row in matching.select(self._part_of_row()).distinct().collect()}
             live = {part: versions for part, versions in live.items() if part in touched}
@@ -212,11 +217,17 @@ class KeyedTable:
         return dict(rows.groupBy(_DAY).agg(F.collect_set("_metadata.file_name")).collect())
 
     def combined(self, partial: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-        """The rows to upsert so that ``partial``'s figures are aggregated with the stored ones."""
-        partial = conformed(partial, self.schema)
-        if not self._live():
+        """The rows to upsert so that ``partial``'s figures are aggregated with the stored ones.
+
+        ``partial`` has one row per key, so its rows for parts that are not stored yet are final as they are.
+        """
+        partial, live = conformed(partial, self.schema), self._live()
+        if not live:
             return partial
-        return self.read(matching=partial).union(partial).groupBy(*self.keys).agg(*aggregates)
+        in_stored_part = self._part_of_row().isin(list(live))
+        overlapping = partial.where(in_stored_part)
+        merged = self.read(matching=overlapping).union(overlapping).groupBy(*self.keys).agg(*aggregates)
+        return conformed(merged, self.schema).union(partial.where(~in_stored_part))
 
     def merge(self, partial: DataFrame, aggregates: Sequence[Column], label: str) -> None:
         """Fold one row of partial figures per key into the table; only once per ``label``."""

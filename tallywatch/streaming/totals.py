@@ -50,8 +50,10 @@ class RollupStream(StreamJob):
         self.rollup = rollup_table(folder / "rollup")
 
     def take(self, delivery: DataFrame, label: str) -> None:
-        ledger = Ledger.of(delivery, self.catalogue).since(self.since)
-        self.rollup.merge(roll_up(ledger), self.rollup.sums(), label)
+        if label not in self.rollup:
+            # Spark prunes no column from a delivery, so each pass over it would read all of it again.
+            ledger = Ledger.of(delivery, self.catalogue).since(self.since)
+            self.rollup.merge(roll_up(ledger, read_once=True), self.rollup.sums(), label)
 
 
 class StatisticsStream(AggregatingStreamJob):

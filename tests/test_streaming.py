@@ -15,6 +15,7 @@ from tallywatch.operators.detection import account_statistics
 from tallywatch.operators.history import run_digests
 from tallywatch.operators.rollup import roll_up
 from tallywatch.session import shuffle_partitions
+from tallywatch.sources.folder import Folder
 from tallywatch.sources.history import History
 from tallywatch.sources.text_files import stream_lines
 from tallywatch.streaming.alerts import DigestStream
@@ -68,6 +69,23 @@ def test_rollup(folder, ledger, replay):
     assert_same_rows(job.rollup.read(), roll_up(ledger))
 
 
+def test_the_rollup_reads_each_delivery_once(large_spark, tmp_path):
+    expired = [posting(1, 5, "2020-01-01")] * 2
+    odd = [posting(2, 4, accountnumber=None), posting(1, None), posting(None, 8), posting(1, 9, None), posting(7, 1)]
+    deliveries = [expired, odd * 2, [], [*odd, posting(2, 3, "2024-01-11")]]
+    accounts = [(1, "Cash"), (1, "Till"), (2, None), (2, None), (None, "No id")]
+    ledger = ledger_of(large_spark, [row for rows in deliveries for row in rows], accounts)
+    job = RollupStream(Folder(large_spark, str(tmp_path / "job")), ledger.catalogue, RUN.since)
+    inbox, rows_read = str(tmp_path / "inbox"), []
+    for rows in deliveries:
+        table(large_spark, schemas.POSTINGS, rows).coalesce(1).write.parquet(inbox, mode="append")
+        query = job.start(parquet_stream(large_spark, inbox, schemas.POSTINGS))
+        query.awaitTermination()
+        rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+    assert_same_rows(job.rollup.read(), roll_up(ledger.since(RUN.since)))
+    assert rows_read == [len(rows) for rows in deliveries]
+
+
 def test_statistics(folder, ledger, replay):
     job = run_with_crash(StatisticsStream(folder, ledger.catalogue, RUN.since), replay)
     assert_same_rows(job.statistics.read().drop("last_loaded"), account_statistics(ledger))

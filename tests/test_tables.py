@@ -4,12 +4,13 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallywatch.schemas import DAY, LONG, TEXT, schema
 from tallywatch.sources.folder import Folder
 from tallywatch.sources.tables import BatchTable, KeyedTable, take_in_once
 from tests.builders import stopped_before, table
-from tests.compare import in_order, tuples
+from tests.compare import in_order, nodes, plan_of, tuples
 
 PAIRS = schema(key=TEXT, value=LONG)
 
@@ -80,6 +81,25 @@ def test_a_delivery_reads_and_rewrites_only_its_own_day(large_spark, tmp_path):
     assert tuples(totals.read()) == in_order([(None, 1), (days[10], 6), *((day, 1) for day in days[11:])])
 
 
+def test_only_days_that_were_stored_before_are_aggregated_and_ranked_again(spark, folder):
+    columns, (quiet, revised, new) = schema(posted=DAY, value=LONG), (date(2024, 1, day) for day in (1, 2, 3))
+    totals = KeyedTable(folder, columns, ["posted"], dated_by="posted")
+    totals.merge(table(spark, columns, [(quiet, 10), (revised, 20)]), totals.sums(), "load")
+    delivery = table(spark, columns, [(revised, 5), (new, 6), (None, 7)])
+    counted = totals.combined(delivery, [F.count("*").alias("value")])
+    assert dict(counted.collect()) == {revised: 2, new: 6, None: 7}
+
+    totals.merge(delivery, totals.sums(), "first")
+    plan = plan_of(totals.read())
+    ranked, passed_on = nodes(plan, "Scan")
+    [window] = nodes(plan, "Window")
+    assert plan.index(ranked) < plan.index(window) < plan.index(passed_on)
+    assert [str(day) in ranked for day in (quiet, revised, new)] == [False, True, False]
+
+    totals.merge(delivery, totals.sums(), "second")
+    assert tuples(totals.read()) == in_order([(quiet, 10), (revised, 30), (new, 12), (None, 14)])
+
+
 def test_a_deleted_key_starts_afresh(folder, pairs):
     totals = KeyedTable(folder, PAIRS, ["key"])
     totals.upsert(pairs(("a", 1), ("b", 2)), "load")
