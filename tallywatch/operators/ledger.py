@@ -97,13 +97,20 @@ class Ledger:
         """What detection looks at: net debits dated from ``since`` on, post-dated ones included."""
         return self.where(covered_by(Coverage(since, loaded_through))).debits()
 
-    def totals(self, *periods: Column, **others: Column) -> DataFrame:
+    def totals(self, *periods: Column, row_bytes: int | None = None, **others: Column) -> DataFrame:
         """``count_transactions`` and ``total_amount`` of the joined rows, per account and ``periods``.
 
         ``periods`` must have few values per account, as days or months do. ``others`` are further
         aggregates; they see each posting once, however often its account is listed.
+
+        Give ``row_bytes`` if a row of that size per account will be joined back to the postings. The counts then
+        also tell which accounts are busy, as those of :meth:`baseline_totals` do.
         """
-        return as_listed(self._sums(*periods, **others), self.catalogue)
+        sums = self._sums(*periods, **others)
+        if row_bytes is not None and not self._can_broadcast(row_bytes):
+            sums = checkpoint(sums)
+            self._known["hot_accounts"] = HotKeys.of(sums, ["accountid"], weight="count_transactions")
+        return as_listed(sums, self.catalogue)
 
     def baseline_totals(self, **others: Column) -> DataFrame:
         """The :meth:`totals` per account, for joining back to the postings.

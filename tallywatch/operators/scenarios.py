@@ -43,11 +43,12 @@ class Scenarios:
         ends = sorted({coverage.loaded_through for coverage in coverages} - {None})
         open_ended = any(coverage.loaded_through is None for coverage in coverages)
         transactions = ledger.transactions(starts[0], None if open_ended else ends[-1])
+        bounded_times = ["dtmdate", "loaded_at"] if ends else ["dtmdate"]
         cells = transactions.totals(
             band(F.col("dtmdate"), [at(start) for start in starts]).alias("date_band"),
             band(F.col("loaded_at"), [at(end + _TICK) for end in ends]).alias("load_band"),
-            dtmdate=F.min("dtmdate"),
-            loaded_at=F.min("loaded_at"),
+            row_bytes=_row_bytes(coverages),
+            **{name: F.min(name) for name in bounded_times},
         )
         count = F.sum("count_transactions")
         figures = F.struct(mean_of(F.sum("total_amount"), count).alias("mean"), count.alias("count"))
@@ -104,7 +105,12 @@ class Scenarios:
 
     @property
     def _row_bytes(self) -> int:
-        return ROW_BYTES + _BYTES_PER_MEAN * len(self.coverages)
+        return _row_bytes(self.coverages)
+
+
+def _row_bytes(coverages: Sequence[Coverage]) -> int:
+    """The size of one account's row with a mean for each of the ``coverages``."""
+    return ROW_BYTES + _BYTES_PER_MEAN * len(coverages)
 
 
 def _in_each(rows: DataFrame, coverages: Sequence[Coverage]) -> DataFrame:

@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide whether a job holds up on a large ledger."""
 
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
 
+from tallywatch import Coverage
 from tallywatch.operators.detection import score
 from tallywatch.operators.joins import ROW_BYTES, HotKeys
+from tallywatch.operators.scenarios import Scenarios
 from tallywatch.queries import detection, history, rollups, sql_of, tuning, variants
 from tests import datasets
 from tests.builders import ledger_of, posting
@@ -61,6 +64,18 @@ def test_a_busy_unlisted_account_is_split_before_the_shuffle(large_spark):
     assert 1000 / hot_keys.pieces.get(busy_bucket, 1) < len(postings) / 16
 
 
+def test_scenarios_find_the_same_busy_accounts_in_their_totals_as_in_the_postings(large_spark):
+    postings = [posting((0, None, n)[n % 3], n + 1, datetime(2024, 1, 1 + n % 20)) for n in range(600)]
+    ledger = ledger_of(large_spark, postings, [(n, "Listed") for n in range(1, 600)])
+    scenarios = Scenarios.of(ledger, [Coverage(datetime(2024, 1, day)) for day in (3, 10)])
+    with patch.object(HotKeys, "of") as count_again, patch.object(HotKeys, "join", autospec=True) as join:
+        scenarios.rows()
+    count_again.assert_not_called()
+    hot_keys, *_ = join.call_args.args
+    assert len(hot_keys.pieces) == 2
+    assert hot_keys.pieces == HotKeys.of(scenarios.transactions.postings, ["accountid"]).pieces
+
+
 def test_the_health_check_builds_the_rollup_once(spark, data_dir):
     health = rollups.rollup_health(spark, data_dir)
     health.collect()
